@@ -1,0 +1,99 @@
+"""Finds many literal terms in an Arrow batch of texts at once."""
+
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Tasks receive this module's code with the trie, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CODE_POINT_BITS = 21
+_END_OF_TEXT = 0x110000  # one past the last code point, so no term holds it
+
+
+class TermTrie:
+    """A trie over distinct terms, each of which carries a list of tags.
+
+    All positions of all texts in a batch descend the trie together, one array operation per
+    level. The cost follows the amount of text and not the number of terms.
+    """
+
+    def __init__(self, terms: Sequence[str], tags: pa.ListArray):
+        # Node 0 is the root, and edge number i leads to node i + 1.
+        edges: dict[int, int] = {}
+        last_nodes = []
+        for term in terms:
+            node = 0
+            for character in term:
+                node = edges.setdefault(node << _CODE_POINT_BITS | ord(character), len(edges) + 1)
+            last_nodes.append(node)
+        self._edges = pd.Index(list(edges), dtype=np.int64)
+        initials = [ord(term[0]) for term in terms if term]
+        self._is_initial = np.zeros(max(initials, default=0) + 2, bool)
+        self._is_initial[initials] = True
+        self._term_at = np.full(len(edges) + 1, -1)
+        self._term_at[last_nodes] = np.arange(len(terms))
+        self._tags = tags
+
+    def contained(self, texts: pa.Array) -> pa.Array:
+        """Per text, the tags of the terms in it. A term counts once however often it occurs."""
+        rows, _, _, terms = self._occurrences(texts)
+        width = max(len(self._tags), 1)
+        pairs = rows * width + terms
+        if (empty_term := self._term_at[0]) >= 0:
+            present = np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False))
+            pairs = np.concatenate([pairs, present * width + empty_term])
+        pairs.sort()
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        return self._tag_lists(pairs // width, pairs % width, len(texts))
+
+    def longest(self, texts: pa.Array) -> pa.Array:
+        """Per text, the tags of its leftmost-longest, non-overlapping matches in reading order."""
+        rows, starts, ends, terms = self._occurrences(texts)
+        order = np.lexsort((-ends, starts))
+        successor = np.searchsorted(starts[order], ends[order]).tolist()
+        path, current = [], 0
+        while current < len(successor):
+            path.append(current)
+            current = successor[current]
+        taken = order[path]
+        return self._tag_lists(rows[taken], terms[taken], len(texts))
+
+    def _occurrences(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """Row, start, end and term number of every occurrence of a non-empty term."""
+        code_points, text_ends = _concatenate(texts)
+        starts = np.flatnonzero(self._is_initial.take(code_points, mode="clip"))
+        nodes, depth = np.zeros_like(starts), 0
+        found = [np.empty((3, 0), np.int64)]
+        while len(starts):
+            edges = nodes << _CODE_POINT_BITS | code_points[depth:].take(starts)
+            nodes, depth = self._edges.get_indexer(edges) + 1, depth + 1
+            alive = np.flatnonzero(nodes)
+            starts, nodes = starts[alive], nodes[alive]
+            terms = self._term_at[nodes]
+            done = np.flatnonzero(terms >= 0)
+            found.append(np.stack([starts[done], starts[done] + depth, terms[done]]))
+        starts, ends, terms = np.concatenate(found, axis=1)
+        return np.searchsorted(text_ends, starts), starts, ends, terms
+
+    def _tag_lists(self, rows: np.ndarray, terms: np.ndarray, row_count: int) -> pa.Array:
+        """Joins the tags of ``terms``, which are sorted by row, into one list per row."""
+        tags = self._tags.take(terms)
+        offsets = tags.offsets.take(np.searchsorted(rows, np.arange(row_count + 1)))
+        return pa.ListArray.from_arrays(offsets, tags.flatten())
+
+
+def _concatenate(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts, each closed by an end mark, and the places of those marks."""
+    texts = texts.fill_null("")
+    batch = pa.ListArray.from_arrays([0, len(texts)], texts)
+    joined = pc.binary_join(batch, pa.scalar(" ", texts.type))[0].as_py() + " "
+    code_points = np.frombuffer(joined.encode("utf-32-le"), "<i4").copy()
+    text_ends = np.cumsum(pc.utf8_length(texts).to_numpy() + 1, dtype=np.int64) - 1
+    code_points[text_ends] = _END_OF_TEXT
+    return code_points, text_ends
