@@ -1,0 +1,70 @@
+"""Matrix steps of the neighbour search, each on one Arrow batch of unit vectors."""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Tasks receive this module's code, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_COSINES_AT_ONCE = 500_000
+_ROUNDING_ERROR = 1e-12
+
+
+def nearest_pivots(units: pa.Array, pivots: np.ndarray) -> pa.Array:
+    """The number of each vector's nearest pivot, which names its cell."""
+    nearest = [cosines.argmax(axis=1) for _, cosines in _cosines(units, pivots)]
+    return pa.array(np.concatenate(nearest), pa.int32())
+
+
+def cells_within(units: pa.Array, homes: pa.Array, radii: pa.Array, pivots: np.ndarray) -> pa.Array:
+    """Per vector, the other cells whose border with its home cell lies within its radius."""
+    sizes, chosen = [], []
+    for rows, cosines in _cosines(units, pivots):
+        home = homes[rows].to_numpy()[:, None]
+        lead = np.take_along_axis(cosines, home, axis=1) - cosines
+        apart = np.sqrt(np.maximum(2 - 2 * pivots[home[:, 0]] @ pivots.T, _ROUNDING_ERROR))
+        within = lead / apart <= radii[rows].to_numpy()[:, None] + _ROUNDING_ERROR
+        np.put_along_axis(within, home, False, axis=1)
+        sizes.append(within.sum(axis=1))
+        chosen.append(np.nonzero(within)[1])
+    return _lists(sizes, pa.array(np.concatenate(chosen), pa.int32()))
+
+
+def best(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Array:
+    """Per visitor, up to ``count`` other residents more similar than its floor, the best first."""
+    resident_ids, count = residents["id"].to_numpy(), min(count, len(residents))
+    sizes, neighbours, similarities = [], [], []
+    for rows, cosines in _cosines(visitors["unit"], _matrix(residents["unit"])):
+        cosines[visitors["id"][rows].to_numpy()[:, None] == resident_ids] = -np.inf
+        top = np.argpartition(cosines, -count, axis=1)[:, -count:]
+        top = np.take_along_axis(top, np.argsort(-np.take_along_axis(cosines, top, axis=1)), axis=1)
+        similarity = np.take_along_axis(cosines, top, axis=1)
+        better = similarity > visitors["floor"][rows].to_numpy()[:, None]
+        sizes.append(better.sum(axis=1))
+        neighbours.append(resident_ids[top[better]])
+        similarities.append(np.minimum(similarity[better], 1.0))
+    columns = [np.concatenate(neighbours), np.concatenate(similarities)]
+    return _lists(sizes, pa.StructArray.from_arrays(columns, ["neighbour", "similarity"]))
+
+
+def _matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(units).to_numpy().reshape(len(units), -1)
+
+
+def _cosines(
+    units: pa.Array | pa.ChunkedArray, others: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """The cosines with ``others``, a slice of rows at a time so that memory stays bounded."""
+    matrix, step = _matrix(units), max(_COSINES_AT_ONCE // len(others), 1)
+    for start in range(0, len(matrix), step):
+        rows = slice(start, start + step)
+        yield rows, matrix[rows] @ others.T
+
+
+def _lists(sizes: list[np.ndarray], values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(np.concatenate([[0], *sizes]).cumsum(), values)

@@ -41,7 +41,12 @@ def occurrences(text: Column, term: Column) -> Column:
     return (removed / F.octet_length(term)).cast("long")
 
 
+def digest(text: Column) -> Column:
+    """A 32-byte key that stands for the text, however long it is."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def _distinct_runs(text: Column, character: str, lengths: Iterable[int]) -> Column:
     # A look-ahead consumes nothing, so every position starts a run of its own.
-    runs = [F.regexp_extract_all(text, F.lit(f"(?=({character}{{{n}}}))")) for n in lengths]
-    return F.array_distinct(F.concat(*runs))
+    patterns = [f"(?=({character}{{{n}}}))" if n else r"\A()" for n in lengths]
+    return F.array_distinct(F.concat(*[F.regexp_extract_all(text, F.lit(p)) for p in patterns]))

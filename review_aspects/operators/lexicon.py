@@ -1,6 +1,7 @@
 """The dictionaries of a taxonomy's leaves, and the ways in which a comment can match them."""
 
-from functools import cached_property
+from collections.abc import Mapping
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +39,11 @@ class Lexicon:
 
     def mentions(self, rows: DataFrame, text: str = "comment") -> DataFrame:
         """One row per mention, with the leaf as ``aspect_id``."""
-        return self._mention_matcher.explode(rows, text, "aspect_id")
+        return self.mention_matcher.explode(rows, text, "aspect_id")
 
     def with_mentions(self, rows: DataFrame, text: str = "comment") -> DataFrame:
         """Adds ``mentioned``, an array with one leaf id per mention."""
-        return self._mention_matcher.tag(rows, text, "mentioned")
+        return self.mention_matcher.tag(rows, text, "mentioned")
 
     def with_leaves(self, rows: DataFrame, text: str = "comment") -> DataFrame:
         """Adds ``leaves``, the ascending ids of the leaves that the text discusses."""
@@ -58,13 +59,23 @@ class Lexicon:
         return self._term_matcher.tag(rows, text, "matches")
 
     @cached_property
-    def _mention_matcher(self) -> TermMatcher:
+    def mention_matcher(self) -> TermMatcher:
+        """Matches all entries, and tags each with its leaf."""
         return term_matcher(self.entries.withColumnRenamed("aspect_id", "tag"))
 
     @cached_property
     def _leaf_matcher(self) -> TermMatcher:
-        return self.without_empty_terms()._mention_matcher
+        return self.without_empty_terms().mention_matcher
 
     @cached_property
     def _term_matcher(self) -> TermMatcher:
         return term_matcher(self.terms.withColumn("tag", F.struct("aspect_id", "term")))
+
+
+def edition_matcher(editions: Mapping[str, Lexicon]) -> TermMatcher:
+    """One matcher for several editions of the dictionaries. Tags are ``edition, aspect_id``."""
+    entries = [
+        lexicon.entries.withColumn("tag", F.struct(F.lit(name).alias("edition"), "aspect_id"))
+        for name, lexicon in editions.items()
+    ]
+    return term_matcher(reduce(DataFrame.unionByName, entries))

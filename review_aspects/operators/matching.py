@@ -15,10 +15,10 @@ from typing import Any, Protocol
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
 
-from review_aspects.functions.text import substrings
+from review_aspects.functions.text import digest, substrings
 from review_aspects.functions.trie import TermTrie
 
 MAX_BROADCAST_ENTRIES = "spark.reviewAspects.maxBroadcastEntries"
@@ -30,6 +30,8 @@ _MAX_BROADCAST_CHARACTERS = 2_000_000
 class TermMatcher(Protocol):
     """Matches entries against the column ``text`` of ``rows`` and adds the column ``output``."""
 
+    is_broadcast: bool
+
     def tag(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         """Adds the array of the tags of all entries in the text, in no particular order."""
 
@@ -62,12 +64,14 @@ def term_matcher(entries: DataFrame) -> TermMatcher:
 class TrieMatcher:
     """Sends the entries to every task as a trie, so texts are matched without a shuffle."""
 
+    is_broadcast = True
+
     def __init__(self, entries: Iterable[tuple[str, Any]], tag_type: DataType):
         tags = defaultdict(list)
         for term, tag in entries:
             tags[term].append(tag)
-        self._result_type = ArrayType(tag_type).toNullable()
-        tag_lists = pa.array(list(tags.values()), to_arrow_type(self._result_type))
+        tag_lists = pa.array(list(tags.values()), to_arrow_type(ArrayType(tag_type).toNullable()))
+        self._result_type = from_arrow_type(tag_lists.type)
         self._trie = TermTrie(list(tags), tag_lists)
 
     def tag(self, rows: DataFrame, text: str, output: str) -> DataFrame:
@@ -94,6 +98,8 @@ class JoinMatcher:
     joined back by the text's digest. Both joins are equi-joins whose hot keys Spark splits.
     """
 
+    is_broadcast = False
+
     def __init__(self, entries: DataFrame):
         self._entries = entries.select(F.col("term").alias("_term"), F.col("tag").alias("_tag"))
         self._no_tags = F.array().cast(ArrayType(entries.schema["tag"].dataType).toNullable())
@@ -142,13 +148,9 @@ class JoinMatcher:
         return F.aggregate(matches, reading(F.lit(1), self._no_tags), advance).tags
 
     def _join_back(self, rows: DataFrame, text: str, tags: DataFrame, output: str) -> DataFrame:
-        joined = rows.withColumn("_digest", _digest(text)).join(tags, "_digest", "left")
+        joined = rows.withColumn("_digest", digest(F.col(text))).join(tags, "_digest", "left")
         return joined.select(*rows.columns, F.coalesce(output, self._no_tags).alias(output))
 
 
-def _digest(text: str) -> Column:
-    return F.unhex(F.sha2(text, 256))
-
-
 def _distinct_texts(rows: DataFrame, text: str) -> DataFrame:
-    return rows.select(text).dropna().distinct().withColumn("_digest", _digest(text))
+    return rows.select(text).dropna().distinct().withColumn("_digest", digest(F.col(text)))

@@ -1,15 +1,12 @@
 """Checks of the dictionaries against the texts that they are used on."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from review_aspects.functions.arrays import each
 from review_aspects.functions.bands import HIGH, LOW, MIDDLE
-from review_aspects.operators.lexicon import Lexicon
-from review_aspects.operators.matching import TermMatcher, term_matcher
+from review_aspects.operators.lexicon import Lexicon, edition_matcher
+from review_aspects.operators.matching import term_matcher
 from review_aspects.operators.ranking import top_per_group
 from review_aspects.operators.totals import band_grid, roll_up
 
@@ -135,15 +132,6 @@ def accuracy(tagged_clauses: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def edition_matcher(editions: Mapping[str, Lexicon]) -> TermMatcher:
-    """One matcher for several editions of the dictionaries. Tags are ``edition, aspect_id``."""
-    entries = [
-        lexicon.entries.withColumn("tag", F.struct(F.lit(name).alias("edition"), "aspect_id"))
-        for name, lexicon in editions.items()
-    ]
-    return term_matcher(reduce(DataFrame.unionByName, entries))
-
-
 def change_impact(reviews: DataFrame, old: Lexicon, new: Lexicon) -> DataFrame:
     """Per band and leaf: the mentions under each edition, and the reviews whose score differs.
 

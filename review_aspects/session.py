@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +47,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Caches ``rows`` for the length of a block. Lost blocks are recomputed from their lineage."""
+    if rows.is_cached:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Gives a small scan one partition per core. A scan that has that many is not shuffled."""
     cores = max(rows.sparkSession.sparkContext.defaultParallelism, 2)

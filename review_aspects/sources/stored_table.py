@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from review_aspects.functions.constants import constant_frame
+from review_aspects.session import persisted
 from review_aspects.sources.filesystem import FileSystem, escape_glob
 
 Delivery = str | int
@@ -99,13 +100,10 @@ class StoredTable:
         if not version.folders:
             self._publish(version, changes, delivery, replaced=())
             return
-        changes = changes.persist()
-        try:
+        with persisted(changes):
             touched = self._partitions_of(changes)
             merged = combine(self._read(version, touched), changes)
             self._publish(version, merged, delivery, replaced=touched)
-        finally:
-            changes.unpersist()
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use, for a retention job to remove.
