@@ -5,7 +5,7 @@ from review_aspects.operators.labels import with_aspect_ids, with_labels
 from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.report import format_report
 from review_aspects.operators.reviews import in_band, parse_reviews, rated_reviews, rejected_lines
-from review_aspects.operators.scoring import with_leaf_scores, with_parent_scores, with_score_vector
+from review_aspects.operators.scoring import with_leaf_scores, with_parent_scores
 from review_aspects.operators.totals import band_totals, report_totals
 from review_aspects.report_job import build_report, run_report
 from review_aspects.sources.dictionary_files import dictionary_paths, read_dictionaries
@@ -39,5 +39,4 @@ __all__ = [
     "with_labels",
     "with_leaf_scores",
     "with_parent_scores",
-    "with_score_vector",
 ]

@@ -1,14 +1,22 @@
-"""Generators over array columns."""
+"""Generators that keep Spark from computing a costly expression more than once."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def once(value: Column) -> Column:
+    """The value itself, computed once however many later filters use it.
+
+    Spark pushes a filter below a plain projection by copying the expression into the filter.
+    """
+    return F.explode(F.array(value))
+
+
 def each(values: Column) -> Column:
-    """Like ``explode``, for a column that is costly to compute.
+    """Like ``explode``, for an array that is costly to compute.
 
-    When a bare column is exploded, Spark adds a filter against empty arrays and pushes it down,
-    which computes the column twice. It does not do so for any other expression.
+    When a bare column is exploded, Spark adds a filter against empty arrays and pushes that down.
+    It does not do so for any other expression.
     """
     return F.explode(F.concat(values))
 

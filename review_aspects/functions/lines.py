@@ -7,51 +7,43 @@ trimmed, and commas at the end of a line are padding rather than empty fields.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any id, a score of one or two ASCII digits, any time. The patterns end in \z because $ would
-# also accept a trailing line separator.
-_LEADING_FIELDS = r"\A[^,]*+,[0-9]{1,2},[^,]*+,"
-_REVIEW = _LEADING_FIELDS + r"[^,]++,*+\z"
-_REVIEW_WITH_COMMAS = _LEADING_FIELDS + r",*+[^,]"
-_WRITTEN_DATE = r"\AT[0-9]{2}-[0-9]{1,2}-[0-9]{1,2}\z"
-
 FIELD_NAMES = ("review_id", "score_text", "review_time", "comment")
 
+# The patterns end in \z because $ would also accept a trailing line separator.
+_SCORE = r"\A[0-9][0-9]?\z"
+_WRITTEN_DATE = r"\AT[0-9]{2}-[0-9]{1,2}-[0-9]{1,2}\z"
 
-def fields(line: Column) -> Column:
-    """All fields of any line. An empty line has one empty field; a line of only commas has none."""
-    unpadded = _unpadded(line)
-    only_commas = (line != "") & (unpadded == "")
-    return F.when(only_commas, F.array().cast("array<string>")).otherwise(F.split(unpadded, ","))
-
-
-def field(line: Column, name: str) -> Column:
-    """One field of a line that is known to have it, cut out without splitting the rest."""
-    return F.substring_index(F.substring_index(line, ",", FIELD_NAMES.index(name) + 1), ",", -1)
 
+def split_fields(line: Column, comment_takes_rest: bool = False) -> Column:
+    """The fields of any line. An empty line has one empty field; a line of only commas has none.
 
-def is_review(line: Column) -> Column:
-    """Whether the line has exactly four fields and a well-formed score."""
-    return line.rlike(_REVIEW)
+    With ``comment_takes_rest``, commas after the third do not separate fields.
+    """
+    limit = len(FIELD_NAMES) if comment_takes_rest else -1
+    unpadded = F.rtrim(line, F.lit(","))
+    return (
+        F.when(~line.endswith(","), F.split(line, ",", limit))
+        .when(unpadded != "", F.split(unpadded, ",", limit))
+        .otherwise(F.array())
+    )
 
 
-def is_review_with_commas(line: Column) -> Column:
-    """Whether the line would be a review if comments were allowed to hold commas."""
-    return line.rlike(_REVIEW_WITH_COMMAS)
+def field(fields: Column, name: str) -> Column:
+    """One of the ``FIELD_NAMES``; null if the line is too short to have it."""
+    return F.get(fields, FIELD_NAMES.index(name))
 
 
-def comment_with_commas(line: Column) -> Column:
-    """Everything between the third comma and the padding."""
-    return F.get(F.split(_unpadded(line), ",", len(FIELD_NAMES)), len(FIELD_NAMES) - 1)
+def is_review(fields: Column) -> Column:
+    """Whether there are exactly four fields, and the score is one or two ASCII digits."""
+    return (F.size(fields) == len(FIELD_NAMES)) & field(fields, "score_text").rlike(_SCORE)
 
 
-def reject_reason(line: Column) -> Column:
+def reject_reason(fields: Column) -> Column:
     """Why a line that is not a review was rejected."""
-    unpadded = _unpadded(line)
-    field_count = F.size(F.split(unpadded, ","))
     return (
-        F.when(unpadded == "", "blank")
-        .when(field_count < len(FIELD_NAMES), "too_few_fields")
-        .when(field_count > len(FIELD_NAMES), "too_many_fields")
+        F.when(F.concat_ws("", fields) == "", "blank")
+        .when(F.size(fields) < len(FIELD_NAMES), "too_few_fields")
+        .when(F.size(fields) > len(FIELD_NAMES), "too_many_fields")
         .otherwise("bad_score")
     )
 
@@ -60,7 +52,3 @@ def written_date(time_field: Column) -> Column:
     """The date in a time field such as ``T16-7-4``; null for other forms and impossible dates."""
     iso_date = F.concat(F.lit("20"), F.substr(time_field, F.lit(2)))
     return F.when(time_field.rlike(_WRITTEN_DATE), iso_date.try_cast("date"))
-
-
-def _unpadded(line: Column) -> Column:
-    return F.rtrim(line, F.lit(","))

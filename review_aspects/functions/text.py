@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CLAUSE_END = "[，。！？；,!?;]"
+_CLAUSE = "([^，。！？；,!?;]+)"
 HAN = r"[\x{4E00}-\x{9FFF}]"
 
 _FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
@@ -15,7 +15,7 @@ _HALF_WIDTH = "".join(map(chr, range(0x21, 0x7F)))
 
 def clauses(text: Column) -> Column:
     """The non-empty, untrimmed pieces between full-width or ASCII clause punctuation."""
-    return F.array_remove(F.split(text, _CLAUSE_END), "")
+    return F.regexp_extract_all(text, F.lit(_CLAUSE))
 
 
 def han_phrases(text: Column, lengths: Iterable[int]) -> Column:
@@ -38,7 +38,7 @@ def fold(text: Column) -> Column:
 def occurrences(text: Column, term: Column) -> Column:
     """How often a non-empty term occurs in the text, left to right and without overlap."""
     removed = F.octet_length(text) - F.octet_length(F.replace(text, term))
-    return (removed / F.octet_length(term)).cast("long")
+    return (removed / F.octet_length(term)).cast("int")
 
 
 def digest(text: Column) -> Column:

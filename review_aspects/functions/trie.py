@@ -52,16 +52,26 @@ class TermTrie:
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         return self._tag_lists(pairs // width, pairs % width, len(texts))
 
+    def counted(self, texts: pa.Array, size: int) -> pa.Array:
+        """Per text, how many of its ``contained`` tags equal each number below ``size``."""
+        tags = self.contained(texts)
+        slots = pc.list_parent_indices(tags).to_numpy() * size + tags.flatten().to_numpy()
+        counts = np.bincount(slots, minlength=len(texts) * size).astype(np.int32)
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * size, counts)
+
+    def repeated(self, texts: pa.Array) -> pa.Array:
+        """Per text, a term's tags for each occurrence that does not overlap its previous one."""
+        rows, starts, ends, terms = self._occurrences(texts)
+        # Moving each term to a stretch of its own keeps different terms from overlapping.
+        stretch = terms * ends.max(initial=0)
+        taken = _leftmost_longest(stretch + starts, stretch + ends)
+        taken = taken[np.argsort(starts[taken])]
+        return self._tag_lists(rows[taken], terms[taken], len(texts))
+
     def longest(self, texts: pa.Array) -> pa.Array:
         """Per text, the tags of its leftmost-longest, non-overlapping matches in reading order."""
         rows, starts, ends, terms = self._occurrences(texts)
-        order = np.lexsort((-ends, starts))
-        successor = np.searchsorted(starts[order], ends[order]).tolist()
-        path, current = [], 0
-        while current < len(successor):
-            path.append(current)
-            current = successor[current]
-        taken = order[path]
+        taken = _leftmost_longest(starts, ends)
         return self._tag_lists(rows[taken], terms[taken], len(texts))
 
     def _occurrences(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -91,9 +101,21 @@ class TermTrie:
 def _concatenate(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts, each closed by an end mark, and the places of those marks."""
     texts = texts.fill_null("")
-    batch = pa.ListArray.from_arrays([0, len(texts)], texts)
-    joined = pc.binary_join(batch, pa.scalar(" ", texts.type))[0].as_py() + " "
+    closed = pa.concat_arrays([texts, pa.array([""], texts.type)])
+    batch = pa.ListArray.from_arrays([0, len(closed)], closed)
+    joined = pc.binary_join(batch, pa.scalar(" ", texts.type))[0].as_py()
     code_points = np.frombuffer(joined.encode("utf-32-le"), "<i4").copy()
     text_ends = np.cumsum(pc.utf8_length(texts).to_numpy() + 1, dtype=np.int64) - 1
     code_points[text_ends] = _END_OF_TEXT
     return code_points, text_ends
+
+
+def _leftmost_longest(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The spans that a reader takes who always picks the longest and goes on after it."""
+    order = np.lexsort((-ends, starts))
+    successor = np.searchsorted(starts[order], ends[order]).tolist()
+    path, current = [], 0
+    while current < len(successor):
+        path.append(current)
+        current = successor[current]
+    return order[path]

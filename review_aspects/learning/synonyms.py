@@ -27,7 +27,7 @@ def propose_synonyms(
     For the last two, similarity is the cosine of the words' vectors.
     """
     texts = distinct_clauses(comments)
-    listed = lexicon.terms.select(F.col("term").alias("word")).distinct()
+    listed = lexicon.terms().toDF("word")
     unlisted = checkpoint(discover_words(texts).join(listed, "word", "anti"))
     vectors = word_vectors(texts, word_matcher(listed.union(unlisted)))
     vectors = checkpoint(vectors.withColumn("id", F.xxhash64("word")))
@@ -51,4 +51,4 @@ def propose_synonyms(
     proposals = variants.unionByName(used_alike.select(*variants.columns))
     best = top_per_group(proposals, ["term"], [F.desc("similarity"), "synonym"], count)
     columns = ["aspect_id", "term", "rank", "synonym", "kind", "similarity"]
-    return lexicon.terms.join(best, "term").select(*columns)
+    return lexicon.distinct().entries.join(best, "term").select(*columns)

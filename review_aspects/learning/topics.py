@@ -33,18 +33,22 @@ def band_topics(reviews: DataFrame, words: DataFrame, top_words: int = 10) -> Da
     their ``share`` of the band, its ``lift`` over all bands, and the topic's ``coherence``, which
     is the mean cosine between its words.
     """
-    matcher = term_matcher(words.selectExpr("word AS term", "struct(topic, word) AS tag"))
-    # A review is counted for each of its words, for each of its topics, and for its band.
-    whole_topics = F.transform("found", lambda tag: tag.withField("word", F.lit(None).cast("string")))
+    matcher = term_matcher(words.withColumn("term", F.col("word")), F.struct("topic", "word"))
+    # A review is counted once for each of its words, for each of its topics, and for its band.
+    tags = F.concat(
+        F.expr("transform(array_distinct(found.word), w -> struct(int(null) topic, w word))"),
+        F.expr("transform(array_distinct(found.topic), t -> struct(t topic, string(null) word))"),
+    )
     counts = checkpoint(
-        matcher.segment(reviews, "comment", "found")
-        .select("band", each_and_null(F.array_union("found", whole_topics)).alias("tag"))
+        matcher.tag_longest(reviews, "comment", "found")
+        .select("band", each_and_null(tags).alias("tag"))
         .groupBy("band", "tag.topic", "tag.word")
         .agg(F.count("*").alias("reviews"))
     )
     keys, count = ["band", "topic"], F.col("reviews")
+    word_counts = counts.dropna(subset="word").drop("topic").join(words, "word")
     described = (
-        top_per_group(counts.dropna(subset="word"), keys, [F.desc(count), "word"], top_words)
+        top_per_group(word_counts, keys, [F.desc(count), "word"], top_words)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).word.alias("words"))
     )

@@ -9,8 +9,8 @@ from review_aspects.session import checkpoint
 
 
 def word_matcher(words: DataFrame) -> TermMatcher:
-    """A matcher whose ``segment`` cuts a text into the given distinct words."""
-    return term_matcher(words.selectExpr("word AS term", "word AS tag"))
+    """A matcher whose ``tag_longest`` cuts a text into the given distinct words."""
+    return term_matcher(words.withColumnRenamed("word", "term"), F.col("term"))
 
 
 def word_vectors(
@@ -22,7 +22,7 @@ def word_vectors(
     positive pointwise mutual information with the word, within ``window`` words of each other
     (Levy and Goldberg, 2014). This takes one pass of counting and involves no randomness.
     """
-    tokens = matcher.segment(texts, "clause", "words").select("words")
+    tokens = matcher.tag_longest(texts, "clause", "words").select("words")
     pairs = (
         tokens.select("words", F.posexplode_outer("words").alias("place", "first"))
         .select("first", F.explode(F.slice("words", F.col("place") + 2, window)).alias("second"))

@@ -65,7 +65,7 @@ def band_association(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
 def example_comments(reviews: DataFrame, lexicon: Lexicon, count: int = 3) -> DataFrame:
     """Per band and leaf, the distinct comments with most of the leaf's terms, shortest first."""
     comments = reviews.groupBy("band", "comment").agg(F.min("review_id").alias("review_id"))
-    matched = Lexicon(lexicon.terms, lexicon.taxonomy).with_mentions(comments)
+    matched = lexicon.distinct().with_mentions(comments)
     candidates = matched.withColumn("aspect_id", F.explode(F.array_distinct("mentioned")))
     terms = F.size("mentioned") - F.size(F.array_remove("mentioned", F.col("aspect_id")))
     best = top_per_group(
@@ -86,9 +86,8 @@ def clause_sentiment(reviews: DataFrame, lexicon: Lexicon, polarity_terms: DataF
     polarity = F.col("polarity")
     tones = polarity_terms.where((F.col("term") != "") & polarity.isin("positive", "negative"))
     tones = tones.select("term", F.when(polarity == "positive", 1).otherwise(-1).alias("tone"))
-    entries = lexicon.terms.unionByName(tones.distinct(), allowMissingColumns=True)
-    tag = F.struct("aspect_id", F.zeroifnull("tone").alias("tone"))
-    matcher = term_matcher(entries.withColumn("tag", tag))
+    entries = lexicon.distinct().entries.unionByName(tones.distinct(), allowMissingColumns=True)
+    matcher = term_matcher(entries, F.struct("aspect_id", F.zeroifnull("tone").alias("tone")))
 
     pieces = reviews.select("band", F.explode(clauses(F.col("comment"))).alias("clause"))
     opinions = matcher.tag(pieces, "clause", "found").select(

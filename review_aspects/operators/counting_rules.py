@@ -3,16 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from review_aspects.functions.arrays import each
 from review_aspects.functions.bands import DEFAULT_BANDS, Bands, band_of
 from review_aspects.functions.constants import constant
-from review_aspects.functions.text import fold, occurrences
+from review_aspects.functions.text import fold
 from review_aspects.operators.lexicon import Lexicon
-from review_aspects.operators.matching import term_matcher
-from review_aspects.operators.reviews import (
-    TEN_POINT_SCALE,
-    parse_reviews,
-    parse_reviews_with_commas,
-)
+from review_aspects.operators.reviews import TEN_POINT_SCALE, parse_reviews
 from review_aspects.operators.totals import band_grid, roll_up, with_all_bands
 
 
@@ -65,7 +61,7 @@ def totals_with_commas(
     lines: DataFrame, lexicon: Lexicon, bands: Bands = DEFAULT_BANDS
 ) -> DataFrame:
     """The strict totals, those of the reviews lost to a comma in their comment, and both."""
-    reviews = parse_reviews_with_commas(lines, bands)
+    reviews = parse_reviews(lines, bands, allow_commas=True)
     return _band_totals(
         lexicon.mentions(reviews.withColumn("recovered", F.col("comment").contains(","))),
         lexicon,
@@ -77,26 +73,23 @@ def totals_with_commas(
 
 def occurrence_totals(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The totals when an entry counts once per occurrence, rather than once per review."""
-    entries = lexicon.without_empty_terms().entries
-    matcher = term_matcher(entries.withColumn("tag", F.struct("aspect_id", "term")))
-    matches = matcher.explode(reviews, "comment", "entry").select("band", "comment", "entry.*")
-    count = occurrences(F.col("comment"), F.col("term"))
-    return _band_totals(matches, lexicon, occurrences=F.sum(count))
+    tagged = lexicon.matcher.tag_occurrences(reviews, "comment", "found")
+    hits = tagged.withColumn("aspect_id", each(F.col("found")))
+    return _band_totals(hits, lexicon, occurrences=F.count("*"))
 
 
 def longest_totals(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The totals when each comment is read from the left, always taking the longest term."""
-    matcher = term_matcher(lexicon.terms.withColumnRenamed("aspect_id", "tag"))
-    taken = matcher.segment(reviews, "comment", "taken")
-    matches = taken.select("band", F.explode_outer("taken").alias("aspect_id"))
-    return _band_totals(matches, lexicon, matches=F.count("*"))
+    tagged = lexicon.distinct().matcher.tag_longest(reviews, "comment", "found")
+    hits = tagged.withColumn("aspect_id", each(F.col("found")))
+    return _band_totals(hits, lexicon, matches=F.count("*"))
 
 
 def folded_totals(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The totals when case, full-width forms, and padded or repeated entries do not matter."""
-    tidy = Lexicon(lexicon.entries.withColumn("term", F.trim(fold(F.col("term")))), lexicon.taxonomy)
+    entries = lexicon.entries.withColumn("term", F.trim(fold(F.col("term"))))
     folded = reviews.withColumn("comment", fold(F.col("comment")))
-    mentions = Lexicon(tidy.terms, lexicon.taxonomy).mentions(folded)
+    mentions = Lexicon(entries, lexicon.taxonomy).distinct().mentions(folded)
     return _band_totals(mentions, lexicon, mentions=F.count("*"))
 
 

@@ -11,7 +11,6 @@ from review_aspects.functions.bands import DEFAULT_BANDS, Bands
 from review_aspects.operators.discussions import discussion_counts, discussion_shares, share
 from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.ranking import top_per_group
-from review_aspects.operators.scoring import with_score_vector
 from review_aspects.operators.totals import with_all_bands
 from review_aspects.operators.vectors import by_aspect, count_discussing, sum_vectors
 
@@ -23,7 +22,7 @@ def totals_by_film_band(
     taxonomy = lexicon.taxonomy
     scores = sum_vectors("scores", len(taxonomy.ids))
     films = (
-        with_score_vector(_with_film(reviews), lexicon)
+        lexicon.with_scores(_with_film(reviews))
         .groupBy("film_id")
         .agg(bands.of_mean(F.sum("score"), F.count("*")).alias("band"), scores)
     )

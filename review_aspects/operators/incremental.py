@@ -9,7 +9,7 @@ from review_aspects.functions.bands import DEFAULT_BANDS, Bands
 from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.ranking import top_per_group
 from review_aspects.operators.reviews import is_rated_review, parse_reviews
-from review_aspects.operators.vectors import sum_vectors
+from review_aspects.operators.vectors import by_aspect, sum_vectors
 from review_aspects.sources.stored_table import Delivery, StoredTable
 
 # Stored rows are found by their bucket, so a table must always be opened with the same number.
@@ -25,9 +25,13 @@ def adding(
     keys: Sequence[str], counts: Sequence[str], **vector_sizes: int
 ) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """A merge rule that adds counts and count vectors to the stored ones, or inserts them."""
-    sums = [F.sum(name).alias(name) for name in counts]
-    sums += [sum_vectors(name, size) for name, size in vector_sizes.items()]
-    return lambda stored, changes: stored.unionByName(changes).groupBy(*keys).agg(*sums)
+
+    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in counts]
+        sums += [sum_vectors(name, size) for name, size in vector_sizes.items()]
+        return stored.unionByName(changes).groupBy(*keys).agg(*sums)
+
+    return add
 
 
 class FilmTotals:
@@ -49,15 +53,11 @@ class FilmTotals:
 
     def load(self, lines: DataFrame, delivery: Delivery) -> None:
         """Adds the mentions in a delivery of raw lines, unless that delivery is already in."""
-        mentions = self._lexicon.mentions(parse_reviews(lines, self._bands))
-        credited = F.explode(self._lexicon.taxonomy.credited(F.col("aspect_id")))
-        totals = (
-            mentions.groupBy(*self._KEYS)
-            .count()
-            .withColumn("aspect_id", credited)
-            .groupBy(*self._KEYS)
-            .agg(F.sum("count").alias("mentions"))
-        )
+        ids = self._lexicon.taxonomy.ids
+        scored = self._lexicon.with_scores(parse_reviews(lines, self._bands))
+        films = scored.groupBy("film_id", "band").agg(sum_vectors("scores", len(ids)))
+        cells = by_aspect(films, ids, "scores").where(F.col("scores") > 0)
+        totals = cells.select(*self._KEYS, F.col("scores").alias("mentions"))
         self.table.merge(totals, delivery, adding(self._KEYS, ["mentions"]))
 
     def read(self) -> DataFrame:

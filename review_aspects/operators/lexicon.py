@@ -6,6 +6,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from review_aspects.functions.constants import constant
 from review_aspects.operators.matching import TermMatcher, term_matcher
 from review_aspects.taxonomy import FILM_ASPECTS, Taxonomy
 
@@ -28,54 +29,62 @@ class Lexicon:
             F.col("aspect_id").isin(taxonomy.leaf_ids) & F.col("term").isNotNull()
         )
 
-    @cached_property
-    def terms(self) -> DataFrame:
+    def distinct(self) -> "Lexicon":
         """The distinct non-empty terms of each leaf."""
-        return self.without_empty_terms().entries.distinct()
+        return Lexicon(self._non_empty.distinct(), self.taxonomy)
+
+    def terms(self) -> DataFrame:
+        """Each non-empty ``term`` once, whichever leaves list it."""
+        return self._non_empty.select("term").distinct()
 
-    def without_empty_terms(self) -> "Lexicon":
-        """The same entries, less those that would match every text."""
-        return Lexicon(self.entries.where(F.col("term") != ""), self.taxonomy)
+    @cached_property
+    def matcher(self) -> TermMatcher:
+        """Matches all entries, and tags each with its leaf."""
+        return term_matcher(self.entries, F.col("aspect_id"))
 
     def mentions(self, rows: DataFrame, text: str = "comment") -> DataFrame:
-        """One row per mention, with the leaf as ``aspect_id``."""
-        return self.mention_matcher.explode(rows, text, "aspect_id")
+        """One row per mention, with the leaf as ``aspect_id`` instead of the text."""
+        return self.matcher.explode(rows, text, "aspect_id")
 
     def with_mentions(self, rows: DataFrame, text: str = "comment") -> DataFrame:
         """Adds ``mentioned``, an array with one leaf id per mention."""
-        return self.mention_matcher.tag(rows, text, "mentioned")
+        return self.matcher.tag(rows, text, "mentioned")
+
+    def with_scores(self, rows: DataFrame, text: str = "comment") -> DataFrame:
+        """Adds ``scores``, the mentions of every aspect in id order. A parent sums its leaves."""
+        return self._slot_matcher.count_tags(rows, text, "scores", len(self.taxonomy.ids))
 
     def with_leaves(self, rows: DataFrame, text: str = "comment") -> DataFrame:
         """Adds ``leaves``, the ascending ids of the leaves that the text discusses."""
         tagged = self._leaf_matcher.tag(rows, text, "leaves")
         return tagged.withColumn("leaves", F.sort_array(F.array_distinct("leaves")))
 
-    def matches(self, rows: DataFrame, text: str = "comment") -> DataFrame:
-        """One row per member of ``terms`` in the text, with its ``aspect_id`` and ``term``."""
-        return self._term_matcher.explode(rows, text, "match").select(*rows.columns, "match.*")
-
     def with_matches(self, rows: DataFrame, text: str = "comment") -> DataFrame:
-        """Adds ``matches``, an array of the members of ``terms`` that are in the text."""
-        return self._term_matcher.tag(rows, text, "matches")
+        """Adds ``matches``, the distinct non-empty entries in the text as ``aspect_id, term``."""
+        return self._entry_matcher.tag(rows, text, "matches")
 
-    @cached_property
-    def mention_matcher(self) -> TermMatcher:
-        """Matches all entries, and tags each with its leaf."""
-        return term_matcher(self.entries.withColumnRenamed("aspect_id", "tag"))
+    @property
+    def _non_empty(self) -> DataFrame:
+        return self.entries.where(F.col("term") != "")
 
     @cached_property
     def _leaf_matcher(self) -> TermMatcher:
-        return self.without_empty_terms().mention_matcher
+        return term_matcher(self._non_empty, F.col("aspect_id"))
+
+    @cached_property
+    def _entry_matcher(self) -> TermMatcher:
+        return term_matcher(self._non_empty.distinct(), F.struct("aspect_id", "term"))
 
     @cached_property
-    def _term_matcher(self) -> TermMatcher:
-        return term_matcher(self.terms.withColumn("tag", F.struct("aspect_id", "term")))
+    def _slot_matcher(self) -> TermMatcher:
+        credited = F.explode(self.taxonomy.credited(F.col("aspect_id")))
+        slot = F.array_position(constant(self.taxonomy.ids, "array<bigint>"), F.col("credited")) - 1
+        return term_matcher(self.entries.withColumn("credited", credited), slot.cast("int"))
 
 
 def edition_matcher(editions: Mapping[str, Lexicon]) -> TermMatcher:
     """One matcher for several editions of the dictionaries. Tags are ``edition, aspect_id``."""
     entries = [
-        lexicon.entries.withColumn("tag", F.struct(F.lit(name).alias("edition"), "aspect_id"))
-        for name, lexicon in editions.items()
+        lexicon.entries.withColumn("edition", F.lit(name)) for name, lexicon in editions.items()
     ]
-    return term_matcher(reduce(DataFrame.unionByName, entries))
+    return term_matcher(reduce(DataFrame.unionByName, entries), F.struct("edition", "aspect_id"))

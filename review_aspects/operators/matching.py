@@ -10,6 +10,7 @@ Neither compares every text with every term.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from functools import partial
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
 
-from review_aspects.functions.text import digest, substrings
+from review_aspects.functions.text import digest, occurrences, substrings
 from review_aspects.functions.trie import TermTrie
+from review_aspects.session import checkpoint
 
 MAX_BROADCAST_ENTRIES = "spark.reviewAspects.maxBroadcastEntries"
 _DEFAULT_MAX_BROADCAST_ENTRIES = 200_000
@@ -36,21 +38,27 @@ class TermMatcher(Protocol):
         """Adds the array of the tags of all entries in the text, in no particular order."""
 
     def explode(self, rows: DataFrame, text: str, output: str) -> DataFrame:
-        """Gives one row per entry in the text, with its tag. This also works on streams."""
+        """Gives a row per entry in the text, with its tag instead of the text. Works on streams."""
 
-    def segment(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+    def count_tags(self, rows: DataFrame, text: str, output: str, size: int) -> DataFrame:
+        """Adds a vector with the number of entries in the text for each tag below ``size``."""
+
+    def tag_occurrences(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+        """Adds a non-empty entry's tag once per occurrence, counted from the left without overlap."""
+
+    def tag_longest(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         """Adds the tags met when reading from the left and always taking the longest term."""
 
 
-def term_matcher(entries: DataFrame) -> TermMatcher:
-    """A matcher for the ``term`` and ``tag`` columns of ``entries``.
+def term_matcher(entries: DataFrame, tag: Column) -> TermMatcher:
+    """A matcher for the ``term`` column of ``entries``, with ``tag`` computed from their columns.
 
     The size check fetches a bounded number of entries of bounded length, so it is safe on a
     dictionary of any size.
     """
     setting = entries.sparkSession.conf.get(MAX_BROADCAST_ENTRIES, None)
     limit = _DEFAULT_MAX_BROADCAST_ENTRIES if setting is None else int(setting)
-    entries = entries.where(F.col("term").isNotNull())
+    entries = entries.select("term", tag.alias("tag")).dropna(subset="term")
     short_term = F.when(F.length("term") <= _MAX_BROADCAST_TERM_LENGTH, F.col("term"))
     head = entries.select(short_term, "tag").take(limit + 1)
     fits = (
@@ -71,20 +79,29 @@ class TrieMatcher:
         for term, tag in entries:
             tags[term].append(tag)
         tag_lists = pa.array(list(tags.values()), to_arrow_type(ArrayType(tag_type).toNullable()))
-        self._result_type = from_arrow_type(tag_lists.type)
+        self._tags_type = from_arrow_type(tag_lists.type)
         self._trie = TermTrie(list(tags), tag_lists)
 
     def tag(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         return rows.withColumn(output, self._call(self._trie.contained, text))
 
     def explode(self, rows: DataFrame, text: str, output: str) -> DataFrame:
-        return rows.withColumn(output, F.explode(self._call(self._trie.contained, text)))
+        return rows.withColumn(output, F.explode(self._call(self._trie.contained, text))).drop(text)
+
+    def count_tags(self, rows: DataFrame, text: str, output: str, size: int) -> DataFrame:
+        search = partial(self._trie.counted, size=size)
+        return rows.withColumn(output, self._call(search, text, "array<int>"))
+
+    def tag_occurrences(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+        return rows.withColumn(output, self._call(self._trie.repeated, text))
 
-    def segment(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+    def tag_longest(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         return rows.withColumn(output, self._call(self._trie.longest, text))
 
-    def _call(self, search: Callable[[pa.Array], pa.Array], text: str) -> Column:
-        @F.arrow_udf(self._result_type)
+    def _call(
+        self, search: Callable[[pa.Array], pa.Array], text: str, result_type: str | None = None
+    ) -> Column:
+        @F.arrow_udf(result_type or self._tags_type)
         def match_terms(texts: pa.Array) -> pa.Array:
             return search(texts)
 
@@ -101,56 +118,85 @@ class JoinMatcher:
     is_broadcast = False
 
     def __init__(self, entries: DataFrame):
-        self._entries = entries.select(F.col("term").alias("_term"), F.col("tag").alias("_tag"))
+        entries = checkpoint(entries)
+        self._entries = entries.toDF("_term", "_tag")
         self._no_tags = F.array().cast(ArrayType(entries.schema["tag"].dataType).toNullable())
         self._lengths = sorted(entries.agg(F.collect_set(F.length("term"))).first()[0]) or [1]
 
     def tag(self, rows: DataFrame, text: str, output: str) -> DataFrame:
-        found = self.explode(_distinct_texts(rows, text), text, output)
-        tags = found.groupBy("_digest").agg(F.collect_list(output).alias(output))
-        return self._join_back(rows, text, tags, output)
+        found = self._matches(_distinct_texts(rows, text), text)
+        tags = found.groupBy("_digest").agg(F.collect_list("_tag").alias("_found"))
+        return self._join_back(rows, text, tags, F.col("_found"), output)
 
     def explode(self, rows: DataFrame, text: str, output: str) -> DataFrame:
-        pieces = rows.withColumn("_term", F.explode(substrings(F.col(text), self._lengths)))
-        found = pieces.join(self._entries, "_term")
-        return found.withColumn(output, F.col("_tag")).drop("_term", "_tag")
+        return self._matches(rows, text).withColumn(output, F.col("_tag")).drop("_term", "_tag")
+
+    def count_tags(self, rows: DataFrame, text: str, output: str, size: int) -> DataFrame:
+        def count(_: Column, tag: Column) -> Column:
+            return F.size(output) - F.size(F.array_remove(output, tag))
 
-    def segment(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+        counts = F.transform(F.array_repeat(F.lit(0), size), count)
+        return self.tag(rows, text, output).withColumn(output, counts)
+
+    def tag_occurrences(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+        found = self._matches(_distinct_texts(rows, text), text).where(F.col("_term") != "")
+        entries = found.groupBy("_digest").agg(
+            F.collect_list(F.struct("_term", "_tag")).alias("_found")
+        )
+
+        def repeated(entry: Column) -> Column:
+            return F.array_repeat(entry["_tag"], occurrences(F.col(text), entry["_term"]))
+
+        tags = F.flatten(F.transform("_found", repeated))
+        return self._join_back(rows, text, entries, tags, output)
+
+    def tag_longest(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         start, length = F.col("start"), F.col("length")
         pieces = (
-            _distinct_texts(rows, text)
+            _distinct_texts(rows.where(F.col(text) != ""), text)
             .select("_digest", F.split(text, "").alias("characters"))
             .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("characters"))))
             .withColumn("length", F.explode(F.lit(self._lengths)))
             .where((length > 0) & (start + length - 1 <= F.size("characters")))
             .withColumn("_term", F.array_join(F.slice("characters", start, length), ""))
         )
-        longest_at_start = (
+        spans = (
             pieces.join(self._entries, "_term")
             .groupBy("_digest", "start", "length")
             .agg(F.collect_list("_tag").alias("tags"))
             .groupBy("_digest", "start")
-            .agg(F.max_by(F.struct("start", "length", "tags"), "length").alias("match"))
-        )
-        tags = longest_at_start.groupBy("_digest").agg(
-            self._without_overlaps(F.sort_array(F.collect_list("match"))).alias(output)
+            .agg(F.max_by(F.struct("start", "length", "tags"), "length").alias("longest"))
+            .groupBy("_digest")
+            .agg(F.sort_array(F.collect_list("longest")).alias("_found"))
         )
-        return self._join_back(rows, text, tags, output)
+        return self._join_back(rows, text, spans, self._without_overlaps(F.col("_found")), output)
 
-    def _without_overlaps(self, matches: Column) -> Column:
+    def _matches(self, rows: DataFrame, text: str) -> DataFrame:
+        pieces = rows.withColumn("_term", F.explode(substrings(F.col(text), self._lengths)))
+        return pieces.drop(text).join(self._entries, "_term")
+
+    def _without_overlaps(self, spans: Column) -> Column:
         def reading(cursor: Column, tags: Column) -> Column:
             return F.struct(cursor.alias("cursor"), tags.alias("tags"))
 
-        def advance(state: Column, match: Column) -> Column:
-            taken = reading(match["start"] + match["length"], F.concat(state.tags, match.tags))
-            return F.when(match["start"] >= state.cursor, taken).otherwise(state)
+        def advance(state: Column, span: Column) -> Column:
+            taken = reading(span["start"] + span["length"], F.concat(state.tags, span.tags))
+            return F.when(span["start"] >= state.cursor, taken).otherwise(state)
+
+        return F.aggregate(spans, reading(F.lit(1), self._no_tags), advance).tags
 
-        return F.aggregate(matches, reading(F.lit(1), self._no_tags), advance).tags
+    def _join_back(
+        self, rows: DataFrame, text: str, found: DataFrame, tags: Column, output: str
+    ) -> DataFrame:
+        """Brings each text's ``_found`` to its rows, and derives their ``tags`` from it.
 
-    def _join_back(self, rows: DataFrame, text: str, tags: DataFrame, output: str) -> DataFrame:
-        joined = rows.withColumn("_digest", digest(F.col(text))).join(tags, "_digest", "left")
-        return joined.select(*rows.columns, F.coalesce(output, self._no_tags).alias(output))
+        Spark splits a hot key, such as a stock comment, only if both sides of a join come straight
+        from a shuffle. Hence ``found`` is joined on another form of the key it was grouped by.
+        """
+        joined = rows.join(found, digest(F.col(text)) == F.unhex("_digest"), "left")
+        return joined.select(*rows.columns, F.coalesce(tags, self._no_tags).alias(output))
 
 
 def _distinct_texts(rows: DataFrame, text: str) -> DataFrame:
-    return rows.select(text).dropna().distinct().withColumn("_digest", digest(F.col(text)))
+    texts = rows.select(text).dropna().distinct()
+    return texts.withColumn("_digest", F.hex(digest(F.col(text))))

@@ -7,43 +7,53 @@ Columns other than the line's ``value`` are passed through.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from review_aspects.functions import lines as line_format
+from review_aspects.functions.arrays import once
 from review_aspects.functions.bands import BAND_NAMES, DEFAULT_BANDS, Bands
+from review_aspects.functions.lines import (
+    FIELD_NAMES,
+    field,
+    is_review,
+    reject_reason,
+    split_fields,
+)
 
 MAX_SCORE = 99
 TEN_POINT_SCALE = 10
 
 
+def with_fields(lines: DataFrame, comment_takes_rest: bool = False) -> DataFrame:
+    """Adds the array ``fields`` to every line."""
+    return lines.withColumn("fields", once(split_fields(F.col("value"), comment_takes_rest)))
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Every line as ``n_fields`` and its first four fields, which are null where it has none."""
-    fields = line_format.fields(F.col("value"))
-    named = [F.get(fields, place).alias(name) for place, name in enumerate(line_format.FIELD_NAMES)]
-    return lines.select("*", F.size(fields).alias("n_fields"), *named).drop("value")
-
+    return _named(with_fields(lines).withColumn("n_fields", F.size("fields")))
 
-def valid_records(lines: DataFrame) -> DataFrame:
-    """The four fields, as text, of the well-formed lines. Other lines are dropped."""
-    return lines.where(line_format.is_review(F.col("value"))).withColumns(_fields()).drop("value")
 
+def valid_records(lines: DataFrame, allow_commas: bool = False) -> DataFrame:
+    """The four fields, as text, of the well-formed lines. Other lines are dropped.
 
-def parse_reviews(lines: DataFrame, bands: Bands = DEFAULT_BANDS) -> DataFrame:
-    """The valid records, each with its integer ``score`` and its ``band``."""
-    return _with_score(valid_records(lines), bands)
+    A comma in the comment makes a line malformed, unless ``allow_commas`` is set.
+    """
+    return _named(with_fields(lines, allow_commas).where(is_review(F.col("fields"))))
 
 
-def parse_reviews_with_commas(lines: DataFrame, bands: Bands = DEFAULT_BANDS) -> DataFrame:
-    """Like ``parse_reviews``, except that commas after the third belong to the comment."""
-    value = F.col("value")
-    fields = _fields() | {"comment": line_format.comment_with_commas(value)}
-    records = lines.where(line_format.is_review_with_commas(value)).withColumns(fields)
-    return _with_score(records.drop("value"), bands)
+def parse_reviews(
+    lines: DataFrame, bands: Bands = DEFAULT_BANDS, allow_commas: bool = False
+) -> DataFrame:
+    """The valid records, each with its integer ``score`` and its ``band``."""
+    # Spark may evaluate a later filter on the score before the validation, hence try_cast.
+    score = F.col("score_text").try_cast("int")
+    records = valid_records(lines, allow_commas).withColumn("score", score)
+    return records.withColumn("band", bands.of(F.col("score")))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Exactly the lines that ``valid_records`` drops, unchanged, each with a ``reason``."""
-    value = F.col("value")
-    rejected = lines.where(~line_format.is_review(value))
-    return rejected.withColumn("reason", line_format.reject_reason(value))
+    fields = F.col("fields")
+    rejected = with_fields(lines).where(~is_review(fields))
+    return rejected.withColumn("reason", reject_reason(fields)).drop("fields")
 
 
 def is_rated_review(max_score: int = MAX_SCORE) -> Column:
@@ -68,11 +78,6 @@ def in_band(reviews: DataFrame, band: str) -> DataFrame:
     return reviews.where(F.col("band") == band)
 
 
-def _fields() -> dict[str, Column]:
-    return {name: line_format.field(F.col("value"), name) for name in line_format.FIELD_NAMES}
-
-
-def _with_score(records: DataFrame, bands: Bands) -> DataFrame:
-    # Spark may evaluate a later filter on the score before the validation, hence try_cast.
-    scored = records.withColumn("score", F.col("score_text").try_cast("int"))
-    return scored.withColumn("band", bands.of(F.col("score")))
+def _named(split: DataFrame) -> DataFrame:
+    columns = {name: field(F.col("fields"), name) for name in FIELD_NAMES}
+    return split.withColumns(columns).drop("value", "fields")

@@ -3,18 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from review_aspects.operators.lexicon import Lexicon
-from review_aspects.operators.vectors import mention_count, mention_vector
 from review_aspects.taxonomy import Aspect
 
 
-def with_score_vector(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Adds ``scores``: the review's mentions of every aspect, in id order."""
-    mentioned = lexicon.with_mentions(reviews)
-    return mentioned.withColumn("scores", mention_vector(lexicon.taxonomy)).drop("mentioned")
-
-
 def with_leaf_scores(
     reviews: DataFrame, lexicon: Lexicon, names: Sequence[str] | None = None
 ) -> DataFrame:
@@ -32,6 +26,6 @@ def with_parent_scores(
 def _with_score_columns(
     reviews: DataFrame, lexicon: Lexicon, aspects: Sequence[Aspect], names: Sequence[str] | None
 ) -> DataFrame:
-    members = {aspect.name: lexicon.taxonomy.members(aspect.aspect_id) for aspect in aspects}
-    columns = {name: mention_count(members.get(name, [])) for name in names or members}
-    return lexicon.with_mentions(reviews).withColumns(columns).drop("mentioned")
+    slots = {aspect.name: f"scores[{lexicon.taxonomy.aspects.index(aspect)}]" for aspect in aspects}
+    columns = {name: F.expr(slots.get(name, "0")) for name in names or slots}
+    return lexicon.with_scores(reviews).withColumns(columns).drop("scores")

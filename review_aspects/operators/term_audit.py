@@ -20,7 +20,7 @@ def usage(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
         .withColumn("leaves", F.count("*").over(Window.partitionBy("term")))
     )
     terms = lexicon.entries.select("term").distinct()
-    found = term_matcher(terms.withColumn("tag", F.col("term"))).explode(reviews, "comment", "term")
+    found = term_matcher(terms, F.col("term")).explode(reviews, "comment", "term")
     names = {band: f"{band}_reviews" for band in (LOW, MIDDLE, HIGH)}
     counts = found.groupBy("term").agg(
         *[F.count_if(F.col("band") == band).alias(name) for band, name in names.items()]
@@ -32,7 +32,7 @@ def usage(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def top_terms(reviews: DataFrame, lexicon: Lexicon, count: int = 5) -> DataFrame:
     """Per band and leaf, the terms that the most reviews contain."""
-    matches = lexicon.matches(reviews.select("band", "comment"))
+    matches = _each_match(reviews, lexicon)
     counts = matches.groupBy("band", "aspect_id", "term").agg(F.count("*").alias("reviews"))
     best = top_per_group(counts, ["band", "aspect_id"], [F.desc("reviews"), "term"], count)
     return best.select("band", "aspect_id", "rank", "term", "reviews")
@@ -77,7 +77,7 @@ def snippets(reviews: DataFrame, lexicon: Lexicon, margin: int = 10) -> DataFram
     start = F.greatest(position - margin, F.lit(1))
     end = position + F.length("term") + margin
     return (
-        lexicon.matches(reviews)
+        _each_match(reviews, lexicon)
         .withColumn("position", F.instr("comment", F.col("term")))
         .withColumn("snippet", F.substr("comment", start, end - start))
         .drop("comment")
@@ -153,3 +153,8 @@ def change_impact(reviews: DataFrame, old: Lexicon, new: Lexicon) -> DataFrame:
         F.count_if(mentions("old") != mentions("new")).alias("changed_reviews"),
     )
     return band_grid(counts, old.taxonomy, leaves_only=True)
+
+
+def _each_match(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    matches = lexicon.with_matches(reviews).withColumn("match", each(F.col("matches")))
+    return matches.select(*reviews.columns, "match.*")

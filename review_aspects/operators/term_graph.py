@@ -16,8 +16,7 @@ def term_links(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     Every link appears in both directions. A review links only its distinct terms, and tasks sum
     the links before the shuffle, so the dictionaries bound both the work per review and the graph.
     """
-    terms = lexicon.terms.select("term").distinct()
-    matcher = term_matcher(terms.withColumn("tag", F.col("term")))
+    matcher = term_matcher(lexicon.terms(), F.col("term"))
     matched = matcher.tag(spread(reviews.select("band", "comment")), "comment", "terms")
     later_terms = F.slice("terms", F.col("place") + 2, F.size("terms"))
     links = (

@@ -16,16 +16,6 @@ from review_aspects.functions.constants import constant
 from review_aspects.taxonomy import Taxonomy
 
 
-def mention_count(leaf_ids: Iterable[int]) -> Column:
-    """How many elements of the ``mentioned`` column are among the given leaves."""
-    return F.expr(_mention_count(leaf_ids))
-
-
-def mention_vector(taxonomy: Taxonomy) -> Column:
-    """The ``mentioned`` column counted per aspect, in id order. A parent sums its leaves."""
-    return _array((_mention_count(taxonomy.members(a)) for a in taxonomy.ids), "int")
-
-
 def count_discussing(taxonomy: Taxonomy, aspect_ids: Sequence[int], weight: str = "1") -> Column:
     """Aggregate: per aspect, the summed ``weight`` of the rows whose ``leaves`` touch it."""
 
@@ -48,10 +38,5 @@ def by_aspect(groups: DataFrame, aspect_ids: Sequence[int], *vectors: str) -> Da
     return rows.withColumns({name: F.get(name, "_slot") for name in vectors}).drop("_slot")
 
 
-def _mention_count(leaf_ids: Iterable[int]) -> str:
-    counts = [f"(size(mentioned) - size(array_remove(mentioned, {leaf}L)))" for leaf in leaf_ids]
-    return " + ".join(counts) or "0"
-
-
-def _array(slots: Iterable[str], element_type: str = "bigint") -> Column:
-    return F.expr(f"cast(array({', '.join(slots)}) AS array<{element_type}>)")
+def _array(slots: Iterable[str]) -> Column:
+    return F.expr(f"cast(array({', '.join(slots)}) AS array<bigint>)")

@@ -189,4 +189,4 @@ def aspect_vector(spark: SparkSession, data_dir: str, output: str | None = None)
         "review_id", "score", "review_time", "comment", "band"
     )
     table = StoredTable(spark, output or new_work_folder(spark, "score-vectors"))
-    return table.replace(scoring.with_score_vector(reviews, tables.lexicon)).read()
+    return table.replace(tables.lexicon.with_scores(reviews)).read()

@@ -1,14 +1,13 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from review_aspects.functions.bands import DEFAULT_BANDS, Bands
 from review_aspects.operators.lexicon import Lexicon
+from review_aspects.session import overridden
 from review_aspects.sources.stored_table import StoredTable
 
 
@@ -55,7 +54,7 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
         )
         # A query copies the session's settings when it starts.
-        with _overridden(feed.sparkSession, self.settings()):
+        with overridden(feed.sparkSession, self.settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: DataFrame) -> None:
@@ -64,18 +63,3 @@ class StreamJob(ABC):
 
     def table(self, name: str, partition: Column | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", partition)
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

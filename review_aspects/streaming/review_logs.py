@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from review_aspects.functions.text import digest
 from review_aspects.operators.reviews import parse_reviews, rated_reviews, rejected_lines
-from review_aspects.operators.scoring import with_score_vector
 from review_aspects.session import persisted
 from review_aspects.streaming.job import StreamJob
 
@@ -25,7 +24,7 @@ class ScoredLines(StreamJob):
         return feed.select("film_id", "received_at", "value")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        scored = with_score_vector(parse_reviews(batch, self.bands), self.lexicon)
+        scored = self.lexicon.with_scores(parse_reviews(batch, self.bands))
         self.table("scored").append(scored.select(*self._COLUMNS), batch_id)
         self.table("quarantine").append(rejected_lines(batch), batch_id)
 

@@ -35,7 +35,7 @@ class RunningReport(_RunningTotals):
 
     @property
     def matcher(self) -> TermMatcher:
-        return self.lexicon.mention_matcher
+        return self.lexicon.matcher
 
     def transform(self, feed: DataFrame) -> DataFrame:
         mentions = self.lexicon.mentions(parse_reviews(feed, self.bands))

@@ -1,13 +1,15 @@
 """Helpers that the tests share."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from review_aspects.functions.constants import constant_frame
 from review_aspects.sources.tables import SCHEMAS
 
 
@@ -24,6 +26,23 @@ def table_rows(data_dir: str | Path, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def lines_frame(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
+    return constant_frame(spark, [(line,) for line in lines], "value string")
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it ran, without the initial plans that adaptive execution replaced."""
+    frame.collect()
+    kept, skipped_from = [], None
+    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipped_from is not None and depth >= skipped_from:
+            continue
+        skipped_from = depth if "== Initial Plan ==" in line else None
+        kept.append(line)
+    return "\n".join(kept)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, in a repeatable order."""
     return sorted((tuple(row) for row in frame.collect()), key=_sort_key)
