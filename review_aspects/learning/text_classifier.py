@@ -69,15 +69,16 @@ class TextClassifier:
 
     def predict(self, text: Column | str) -> Column:
         """The likeliest class of each text."""
-        numbers = np.arange(len(self.features) + 1, dtype=np.int32)
+        numbers = np.arange(len(self.features) + 1)
         trie = TermTrie(self.features, pa.ListArray.from_arrays(numbers, numbers[:-1]))
         classes, weights = pa.array(self.classes, to_arrow_type(self.class_type)), self.weights
 
         @F.arrow_udf(self.class_type)
         def classify(texts: pa.Array) -> pa.Array:
-            found = trie.contained(texts.fill_null(""))
+            distinct = texts.fill_null("").dictionary_encode()
+            found = trie.contained(distinct.dictionary)
             features, starts = found.flatten().to_numpy(), found.offsets.to_numpy()[:-1]
             evidence = [np.add.reduceat(row.take(features), starts) for row in weights]
-            return classes.take(np.argmax(evidence, axis=0))
+            return classes.take(np.argmax(evidence, axis=0)).take(distinct.indices)
 
         return classify(text)

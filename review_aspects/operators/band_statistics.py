@@ -25,7 +25,7 @@ def discussion_rates(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """
     counts = _discussion_counts(reviews, lexicon, lexicon.taxonomy.ids)
     share = F.try_divide("reviews", "band_size")
-    level = Window.partitionBy("band", F.col("aspect_id").isin(lexicon.taxonomy.leaf_ids))
+    level = Window.partitionBy("band", lexicon.taxonomy.is_leaf())
     return counts.select(
         "band",
         "aspect_id",

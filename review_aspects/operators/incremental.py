@@ -23,13 +23,13 @@ def hash_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
 
 def adding(
     keys: Sequence[str], counts: Sequence[str], **vector_sizes: int
-) -> Callable[[DataFrame, DataFrame], DataFrame]:
+) -> Callable[[DataFrame], DataFrame]:
     """A merge rule that adds counts and count vectors to the stored ones, or inserts them."""
 
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def add(rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in counts]
         sums += [sum_vectors(name, size) for name, size in vector_sizes.items()]
-        return stored.unionByName(changes).groupBy(*keys).agg(*sums)
+        return rows.groupBy(*keys).agg(*sums)
 
     return add
 
@@ -58,7 +58,7 @@ class FilmTotals:
         films = scored.groupBy("film_id", "band").agg(sum_vectors("scores", len(ids)))
         cells = by_aspect(films, ids, "scores").where(F.col("scores") > 0)
         totals = cells.select(*self._KEYS, F.col("scores").alias("mentions"))
-        self.table.merge(totals, delivery, adding(self._KEYS, ["mentions"]))
+        self.table.merge(totals, delivery, adding(self._KEYS, ["mentions"]), source=lines)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -88,26 +88,22 @@ class CurrentReviews:
 
     def load(self, rows: DataFrame, delivery: Delivery) -> None:
         """Inserts, replaces and withdraws reviews, unless that delivery is already in."""
-        latest = self._latest(rows.select("review_id", *self._VERSION))
-        scored = self._lexicon.with_mentions(latest).select(
-            *latest.columns,
-            self._bands.of(F.col("score")).alias("band"),
-            F.size("mentioned").alias("mentions"),
-            (~F.coalesce(is_rated_review(), F.lit(False))).alias("withdrawn"),
-        )
-        self.table.merge(scored, delivery, self._upsert)
+        versions = rows.select("review_id", *self._VERSION, F.lit(None).cast("int").alias("mentions"))
+        self.table.merge(versions, delivery, self._score_latest)
 
     def read(self) -> DataFrame:
         current = self.table.read().where(~F.col("withdrawn"))
         return current.select("review_id", "score", "comment", "received_at", "band", "mentions")
 
-    def _upsert(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        # Only contested reviews are ranked. While Spark finds the delivery's ids small enough to
-        # broadcast, the other stored rows are copied without a shuffle.
-        ids = changes.select("review_id")
-        contested = stored.join(ids, "review_id", "semi").unionByName(changes)
-        return stored.join(ids, "review_id", "anti").unionByName(self._latest(contested))
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def _score_latest(self, versions: DataFrame) -> DataFrame:
+        """Keeps each review's latest version, and scores it unless it was stored with a score."""
         order = [F.desc_nulls_last(name) for name in self._VERSION]
-        return top_per_group(rows, ["review_id"], order, 1).drop("rank")
+        latest = top_per_group(versions, ["review_id"], order, 1)
+        unscored = F.when(F.col("mentions").isNull(), F.col("comment"))
+        return self._lexicon.with_mentions(latest.withColumn("text", unscored), "text").select(
+            "review_id",
+            *self._VERSION,
+            F.coalesce("mentions", F.size("mentioned")).alias("mentions"),
+            self._bands.of(F.col("score")).alias("band"),
+            (~F.coalesce(is_rated_review(), F.lit(False))).alias("withdrawn"),
+        )

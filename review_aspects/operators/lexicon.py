@@ -26,7 +26,7 @@ class Lexicon:
     def __init__(self, entries: DataFrame, taxonomy: Taxonomy = FILM_ASPECTS):
         self.taxonomy = taxonomy
         self.entries = entries.select(F.col("aspect_id").cast("bigint"), "term").where(
-            F.col("aspect_id").isin(taxonomy.leaf_ids) & F.col("term").isNotNull()
+            taxonomy.is_leaf() & F.col("term").isNotNull()
         )
 
     def distinct(self) -> "Lexicon":

@@ -111,7 +111,7 @@ def accuracy(tagged_clauses: DataFrame, lexicon: Lexicon) -> DataFrame:
     leaf = F.col("aspect_id")
     tagged, matched = leaf == F.col("truth"), F.array_contains("leaves", leaf)
     counts = (
-        involved.where(leaf.isin(taxonomy.leaf_ids))
+        involved.where(taxonomy.is_leaf())
         .groupBy(leaf)
         .agg(
             F.count_if(tagged).alias("tagged"),
@@ -122,7 +122,7 @@ def accuracy(tagged_clauses: DataFrame, lexicon: Lexicon) -> DataFrame:
     measures = ["tagged", "matched", "correct"]
     return (
         roll_up(counts, taxonomy, [], measures)
-        .where(leaf.isin(taxonomy.leaf_ids))
+        .where(taxonomy.is_leaf())
         .select(
             leaf,
             *measures,

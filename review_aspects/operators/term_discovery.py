@@ -1,16 +1,17 @@
 """Finds wording that the dictionaries miss."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_aspects.functions.arrays import each_and_null
+from review_aspects.functions.geometry import element_sum
 from review_aspects.functions.text import clauses, han_phrases
 from review_aspects.operators.lexicon import Lexicon
+from review_aspects.operators.matching import TermMatcher, term_matcher
 from review_aspects.operators.ranking import top_per_group
-from review_aspects.operators.vectors import by_aspect, count_discussing
+from review_aspects.operators.vectors import by_aspect, count_discussing, sum_vectors
 from review_aspects.session import checkpoint, spread
+from review_aspects.taxonomy import Taxonomy
 
 
 def candidate_phrases(
@@ -85,42 +86,41 @@ def spread_labels(
     An open clause whose signals agree takes their leaf, and adds to the evidence from then on.
     Returns ``clause, aspect_id, round_no`` for the clauses labelled in this way.
 
-    Each iteration's signals form a lexicon, so open clauses are tagged where they lie, and only
+    Each iteration's signals form a matcher, so open clauses are tagged where they lie, and only
     the newly labelled ones are counted into the evidence.
     """
+    taxonomy = lexicon.taxonomy
+    single = F.size("leaves") == 1
     pieces = comments.select(F.explode(clauses(F.col("comment"))).alias("clause")).distinct()
     tagged = checkpoint(lexicon.with_leaves(pieces, "clause"))
     open_clauses = tagged.where(F.size("leaves") == 0)
-    labelled = _unanimous(tagged, round_no=0)
-    evidence = _phrase_evidence(labelled)
-    found = [labelled.where(F.lit(False))]
+    evidence = _phrase_votes(tagged.where(single), taxonomy)
+    found = tagged.limit(0).withColumn("round_no", F.lit(0))
     for round_no in range(1, max_rounds + 1):
-        evidence = checkpoint(evidence.groupBy("term", "aspect_id").agg(F.sum("n").alias("n")))
-        signals = Lexicon(_signals(evidence, min_clauses, min_percent), lexicon.taxonomy)
-        tagged = checkpoint(signals.with_leaves(open_clauses.select("clause"), "clause"))
-        labelled = _unanimous(tagged, round_no)
+        evidence = checkpoint(evidence)
+        signals = _signals(evidence, taxonomy, min_clauses, min_percent)
+        tagged = signals.tag(open_clauses.select("clause"), "clause", "leaves")
+        tagged = checkpoint(tagged.withColumn("leaves", F.array_distinct("leaves")))
+        labelled, open_clauses = tagged.where(single), tagged.where(~single)
         if labelled.isEmpty():
             break
-        found.append(labelled)
-        evidence = evidence.unionByName(_phrase_evidence(labelled))
-        open_clauses = tagged.where(F.size("leaves") != 1)
-    return reduce(DataFrame.unionByName, found)
-
-
-def _unanimous(tagged: DataFrame, round_no: int) -> DataFrame:
-    return tagged.where(F.size("leaves") == 1).select(
-        "clause", F.get("leaves", 0).alias("aspect_id"), F.lit(round_no).alias("round_no")
-    )
-
-
-def _phrase_evidence(labelled: DataFrame) -> DataFrame:
-    phrase = F.explode(han_phrases(F.col("clause"), [2]))
-    return labelled.select(phrase.alias("term"), "aspect_id", F.lit(1).cast("long").alias("n"))
-
-
-def _signals(evidence: DataFrame, min_clauses: int, min_percent: int) -> DataFrame:
-    """The phrases that signal a leaf. The window sees one row per leaf of a phrase."""
-    total = F.sum("n").over(Window.partitionBy("term"))
-    return evidence.withColumn("total", total).where(
-        (F.col("total") >= min_clauses) & (F.col("n") * 100 >= F.col("total") * min_percent)
-    )
+        found = found.unionByName(labelled.withColumn("round_no", F.lit(round_no)))
+        votes = evidence.unionByName(_phrase_votes(labelled, taxonomy))
+        evidence = votes.groupBy("term").agg(sum_vectors("votes", len(taxonomy.leaf_ids)))
+    return found.select("clause", F.get("leaves", 0).alias("aspect_id"), "round_no")
+
+
+def _phrase_votes(labelled: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Per phrase, as ``term``, the vector of how many clauses of each leaf hold it."""
+    phrases = labelled.withColumn("term", F.explode(han_phrases(F.col("clause"), [2])))
+    return phrases.groupBy("term").agg(count_discussing(taxonomy, taxonomy.leaf_ids).alias("votes"))
+
+
+def _signals(
+    evidence: DataFrame, taxonomy: Taxonomy, min_clauses: int, min_percent: int
+) -> TermMatcher:
+    """Tags a text with the leaves that its phrases signal."""
+    total = F.col("total")
+    common = evidence.withColumn("total", element_sum(F.col("votes"))).where(total >= min_clauses)
+    votes = by_aspect(common, taxonomy.leaf_ids, "votes")
+    return term_matcher(votes.where(F.col("votes") * 100 >= total * min_percent), F.col("aspect_id"))

@@ -1,63 +1,79 @@
-"""The graph of dictionary terms that occur in the same reviews."""
+"""The graph of dictionary terms that occur in the same reviews.
 
-from pyspark.sql import DataFrame, Window
+A node is a term in a band. Nodes are numbered, so that counting and iterating handle integers.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from review_aspects.functions.bands import BAND_NAMES
 from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.matching import term_matcher
-from review_aspects.session import checkpoint, spread
+from review_aspects.session import checkpoint, persisted, spread
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
-def term_links(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``band, term, neighbour, weight``: how many of a band's reviews hold both terms.
+def central_terms(
+    reviews: DataFrame, lexicon: Lexicon, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
+    """Per band and linked term, its number of ``neighbours`` and its PageRank ``centrality``.
+
+    The weight of a link is the number of the band's reviews that hold both terms.
+    """
+    terms = checkpoint(lexicon.terms().withColumn("term_no", F.monotonically_increasing_id()))
+    bands = F.lit(list(BAND_NAMES))
+    numbered = reviews.select((F.array_position(bands, F.col("band")) - 1).alias("band_no"), "comment")
+    matched = term_matcher(terms, F.col("term_no")).tag(spread(numbered), "comment", "terms")
+    ranks = _page_rank(checkpoint(_links(matched)), iterations, damping)
+    ranks = ranks.withColumn("term_no", F.expr(f"node div {len(BAND_NAMES)}"))
+    band = F.get(bands, _band_no()).alias("band")
+    return ranks.join(terms, "term_no").select(band, "term", "neighbours", "centrality")
+
+
+def _node(term_no: str) -> Column:
+    return F.col(term_no) * len(BAND_NAMES) + F.col("band_no")
+
+
+def _band_no() -> Column:
+    return (F.col("node") % len(BAND_NAMES)).cast("int")
 
-    Every link appears in both directions. A review links only its distinct terms, and tasks sum
-    the links before the shuffle, so the dictionaries bound both the work per review and the graph.
+
+def _links(matched: DataFrame) -> DataFrame:
+    """``node, neighbour, weight``, in both directions.
+
+    A review links only its distinct terms, and tasks sum the links before the shuffle, so the
+    dictionaries bound both the work per review and the size of the graph.
     """
-    matcher = term_matcher(lexicon.terms(), F.col("term"))
-    matched = matcher.tag(spread(reviews.select("band", "comment")), "comment", "terms")
     later_terms = F.slice("terms", F.col("place") + 2, F.size("terms"))
-    links = (
-        matched.select("band", F.sort_array("terms").alias("terms"))
+    return (
+        matched.withColumn("terms", F.sort_array("terms"))
         .select("*", F.posexplode_outer("terms").alias("place", "first"))
-        .select("band", "first", F.explode(later_terms).alias("second"))
-        .groupBy("band", "first", "second")
-        .agg(F.count("*").alias("weight"))
+        .withColumn("second", F.explode(later_terms))
+        .groupBy(_node("first").alias("a"), _node("second").alias("b"))
+        .count()
+        .selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "count AS weight")
     )
-    directions = F.array(
-        F.struct(F.col("first").alias("term"), F.col("second").alias("neighbour")),
-        F.struct(F.col("second").alias("term"), F.col("first").alias("neighbour")),
-    )
-    return links.select("band", F.inline(directions), "weight")
 
 
-def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each term's number of ``neighbours`` and weighted PageRank ``centrality`` in its band."""
-    nodes = checkpoint(
-        links.groupBy("band", "term").agg(
-            F.collect_list(F.struct("neighbour", "weight")).alias("links"),
-            F.sum("weight").alias("total_weight"),
-        )
-    )
-    ranks = nodes.select(
-        "band",
-        "term",
-        F.size("links").cast("long").alias("neighbours"),
-        F.count("*").over(Window.partitionBy("band")).alias("band_size"),
-    ).withColumn("centrality", 1 / F.col("band_size"))
-    sent = (F.col("centrality") / F.col("total_weight")).alias("per_weight")
-    received = F.sum(F.col("per_weight") * F.col("weight"))
-    centrality = ((1 - damping) / F.col("band_size") + damping * received).alias("centrality")
-    for iteration in range(1, iterations + 1):
-        # Links are symmetric, so every term hears from exactly its neighbours.
-        ranks = (
-            nodes.join(ranks.hint("shuffle_hash"), ["band", "term"])
-            .select("band", "band_size", sent, F.inline("links"))
-            .groupBy("band", "band_size", F.col("neighbour").alias("term"))
-            .agg(F.count("*").alias("neighbours"), centrality)
-        )
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            ranks = checkpoint(ranks)
-    return ranks.select("band", "term", "neighbours", "centrality")
+def _page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The links are partitioned once. Each iteration then shuffles only partial sums per node.
+
+    Links are symmetric, so the sums over a node's incoming links also give its own total weight.
+    """
+    by_node = [F.count("*").alias("neighbours"), F.sum("weight").alias("total_weight")]
+    with persisted(links.repartition("node")) as links:
+        nodes = links.groupBy("node").agg(*by_node)
+        sizes = dict(nodes.groupBy(_band_no()).count().collect())
+        even = F.get(F.lit([1 / sizes.get(n, 1) for n in range(len(BAND_NAMES))]), _band_no())
+        sent = F.col("centrality") * F.col("weight") / F.col("total_weight")
+        centrality = (F.first(even) * (1 - damping) + F.sum(sent) * damping).alias("centrality")
+        receiver = F.col("neighbour").alias("node")
+
+        ranks = nodes.withColumn("centrality", even)
+        for remaining in reversed(range(iterations)):
+            messages = links.join(ranks.hint("shuffle_hash"), "node")
+            ranks = messages.groupBy(receiver).agg(*by_node, centrality)
+            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                ranks = checkpoint(ranks)
+    return ranks

@@ -70,7 +70,7 @@ def band_grid(leaf_totals: DataFrame, taxonomy: Taxonomy, leaves_only: bool = Fa
     measures = [name for name in leaf_totals.columns if name not in ("band", "aspect_id")]
     grid = roll_up(with_all_bands(leaf_totals), taxonomy, ["band"], measures)
     if leaves_only:
-        grid = grid.where(F.col("aspect_id").isin(taxonomy.leaf_ids))
+        grid = grid.where(taxonomy.is_leaf())
     return grid.drop("aspect", "label")
 
 

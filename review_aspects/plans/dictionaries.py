@@ -168,5 +168,4 @@ def lexicon_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks the terms at the centre of each band's discussion."""
     tables = Tables(spark, data_dir)
-    links = term_graph.term_links(rated_reviews(tables["film_reviews"]), tables.lexicon)
-    return term_graph.page_rank(links)
+    return term_graph.central_terms(rated_reviews(tables["film_reviews"]), tables.lexicon)

@@ -65,9 +65,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Caches ``rows`` for the length of a block. Lost blocks are recomputed from their lineage."""
-    if rows.is_cached:
-        yield rows
-        return
     try:
         yield rows.persist()
     finally:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from review_aspects.functions.constants import constant_frame
-from review_aspects.session import persisted
 from review_aspects.sources.filesystem import FileSystem, escape_glob
 
 Delivery = str | int
@@ -88,22 +87,29 @@ class StoredTable:
         self,
         changes: DataFrame,
         delivery: Delivery,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame],
+        source: DataFrame | None = None,
     ) -> None:
-        """Rewrites the touched partitions as ``combine(stored, changes)``, once per delivery.
+        """Rewrites the partitions that the changes touch, once per delivery.
 
-        ``changes`` has the table's columns and one row per key; it is the table's first content.
+        ``combine`` receives those partitions' rows together with the changes, and reduces them to
+        one row per key. If the changes are costly to compute, pass the ``source`` rows they derive
+        from, and the touched partitions are looked up in those.
         """
         version = self._current_version()
         if version.holds(delivery):
             return
-        if not version.folders:
-            self._publish(version, changes, delivery, replaced=())
-            return
-        with persisted(changes):
-            touched = self._partitions_of(changes)
-            merged = combine(self._read(version, touched), changes)
-            self._publish(version, merged, delivery, replaced=touched)
+        touched = None
+        if version.folders:
+            touched = self.partitions_of(changes if source is None else source)
+            changes = self._read(version, touched).unionByName(changes, allowMissingColumns=True)
+        self._publish(version, combine(changes), delivery, replaced=touched)
+
+    def partitions_of(self, rows: DataFrame) -> list[int] | None:
+        """The partitions that the rows belong in; ``None`` if the table is not partitioned."""
+        if self._partition is None:
+            return None
+        return [partition for (partition,) in rows.select(self._partition).distinct().collect()]
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use, for a retention job to remove.
@@ -131,11 +137,6 @@ class StoredTable:
         ]
         return self._spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
-    def _partitions_of(self, rows: DataFrame) -> list[int] | None:
-        if self._partition is None:
-            return None
-        return [partition for (partition,) in rows.select(self._partition).distinct().collect()]
-
     def _folders_of(self, write: str) -> dict[str, str]:
         if self._partition is None:
             return {_UNPARTITIONED: write}

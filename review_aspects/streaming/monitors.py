@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from review_aspects.functions.arrays import each, each_and_null
 from review_aspects.functions.bands import DEFAULT_BANDS, LOW, Bands
+from review_aspects.functions.constants import constant
 from review_aspects.functions.dates import month_number
 from review_aspects.operators.incremental import adding, hash_bucket
 from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.reviews import TEN_POINT_SCALE, rated_reviews
 from review_aspects.operators.trends import with_written_day
 from review_aspects.operators.vectors import count_discussing
-from review_aspects.session import persisted
 from review_aspects.streaming.job import StreamJob
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
@@ -23,22 +23,21 @@ _MICROSECONDS_PER_DAY = 86_400_000_000
 class DailyAspects(StreamJob):
     """Per day written, band and leaf: the reviews, and those that arrived over 24 hours late."""
 
-    _KEYS = ("day", "band", "aspect_id")
-
     def transform(self, feed: DataFrame) -> DataFrame:
         delay = F.unix_micros("received_at") - F.unix_micros("review_time")
         reviews = with_written_day(rated_reviews(feed, self.bands))
         return reviews.select("day", "band", "comment", (delay > _MICROSECONDS_PER_DAY).alias("late"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        counts = (
-            self.lexicon.with_leaves(batch)
-            .withColumn("aspect_id", each(F.col("leaves")))
-            .groupBy(*self._KEYS)
-            .agg(F.count("*").alias("reviews"), F.count_if("late").alias("late_reviews"))
+        discussions = self.lexicon.with_leaves(batch).select(
+            "day",
+            "band",
+            each(F.col("leaves")).alias("aspect_id"),
+            F.lit(1).alias("reviews"),
+            F.col("late").cast("int").alias("late_reviews"),
         )
-        days = self.table("days", month_number(F.col("day")))
-        days.merge(counts, batch_id, adding(self._KEYS, ["reviews", "late_reviews"]))
+        add = adding(["day", "band", "aspect_id"], ["reviews", "late_reviews"])
+        self.table("days", month_number(F.col("day"))).merge(discussions, batch_id, add, batch)
 
     def result(self) -> DataFrame:
         schema = "day date, band string, aspect_id bigint, reviews bigint, late_reviews bigint"
@@ -70,14 +69,14 @@ class FilmBands(StreamJob):
         )
         add = adding(["film_id"], ["reviews", "points"], vector=len(taxonomy.leaf_ids))
         films = self.table("films", hash_bucket("film_id"))
-        films.merge(self._summary(counts), batch_id, lambda *rows: self._summary(add(*rows)))
+        films.merge(counts, batch_id, lambda rows: self._summary(add(rows)), batch)
 
     def result(self) -> DataFrame:
         return self.table("films").read(self._SCHEMA).drop("points", "vector")
 
     def _summary(self, counts: DataFrame) -> DataFrame:
         top_reviews = F.zeroifnull(F.array_max("vector"))
-        leaf_ids = F.lit(self.lexicon.taxonomy.leaf_ids).cast("array<bigint>")
+        leaf_ids = constant(self.lexicon.taxonomy.leaf_ids, "array<bigint>")
         first_best = F.get(leaf_ids, F.array_position("vector", top_reviews).cast("int") - 1)
         return counts.withColumns(
             {
@@ -121,17 +120,16 @@ class ComplaintAlerts(StreamJob):
         return reviews.select("film_id", "day", complaint.alias("complaint"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        keys = ["film_id", "day", "aspect_id"]
-        counts = (
-            self.lexicon.with_leaves(batch, "complaint")
-            .withColumn("aspect_id", each_and_null(F.col("leaves")))
-            .groupBy(*keys)
-            .agg(F.count("*").alias("reviews"))
+        counted = self.lexicon.with_leaves(batch, "complaint").select(
+            "film_id",
+            "day",
+            each_and_null(F.col("leaves")).alias("aspect_id"),
+            F.lit(1).alias("reviews"),
         )
-        with persisted(counts) as changes:
-            starts = self._in_windows(changes.select("day"))
-            touched = starts.agg(F.collect_set(month_number(F.col("window_start")))).first()[0]
-            self._days.merge(changes, batch_id, adding(keys, ["reviews"]))
+        add = adding(["film_id", "day", "aspect_id"], ["reviews"])
+        self._days.merge(counted, batch_id, add, batch)
+
+        touched = self._alerts.partitions_of(self._in_windows(batch.select("day")))
         months_reached = range(-(-self._later_days // 28) + 1)
         days = self._days.read(partitions={month + n for month in touched for n in months_reached})
         alerts = self._alerts_in(days).where(month_number(F.col("window_start")).isin(touched))

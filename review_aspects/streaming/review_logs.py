@@ -60,11 +60,14 @@ class DistinctVersions(StreamJob):
         return keyed.dropDuplicates(["review_id", "score", "digest"]).drop("digest")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The state advances only when the whole batch is computed, even if the table has it already.
-        with persisted(batch) as versions:
-            versions.count()
-            tagged = self.lexicon.with_leaves(versions).withColumnRenamed("leaves", "aspect_ids")
-            self.table("versions").append(tagged, batch_id)
+        table = self.table("versions")
+        with persisted(batch):
+            if table.holds(batch_id):
+                # The state advances only when the batch is computed.
+                batch.count()
+                return
+            tagged = self.lexicon.with_leaves(batch).withColumnRenamed("leaves", "aspect_ids")
+            table.append(tagged, batch_id)
 
     def result(self) -> DataFrame:
         return self.table("versions").read(

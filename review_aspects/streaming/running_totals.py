@@ -95,4 +95,4 @@ class EditionTotals(_RunningTotals):
         stored = with_all_bands(self.table("totals").read(schema))
         taxonomy, keys = self.lexicon.taxonomy, ["edition", "band"]
         totals = roll_up(stored.withColumn("edition", F.explode(editions)), taxonomy, keys, ["mentions"])
-        return totals.where(F.col("aspect_id").isin(taxonomy.leaf_ids)).drop("aspect", "label")
+        return totals.where(taxonomy.is_leaf()).drop("aspect", "label")

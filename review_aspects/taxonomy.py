@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from review_aspects.functions.constants import constant, constant_frame
 
@@ -64,6 +65,10 @@ class Taxonomy:
             "array<struct<aspect_id bigint, aspect string, label string, members array<bigint>>>",
         )
 
+    def is_leaf(self) -> Column:
+        """Whether a row's ``aspect_id`` is that of a leaf."""
+        return F.array_contains(constant(self.leaf_ids, "array<bigint>"), F.col("aspect_id"))
+
     def members(self, aspect_id: int) -> list[int]:
         """The leaves that count towards an aspect: the leaf itself, or a parent's leaves."""
         return [
