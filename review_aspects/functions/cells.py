@@ -13,6 +13,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COSINES_AT_ONCE = 500_000
 _ROUNDING_ERROR = 1e-12
+_NEIGHBOUR = pa.struct({"neighbour": pa.int64(), "similarity": pa.float64()})
 
 
 def nearest_pivots(units: pa.Array, pivots: np.ndarray) -> pa.Array:
@@ -37,6 +38,8 @@ def cells_within(units: pa.Array, homes: pa.Array, radii: pa.Array, pivots: np.n
 
 def best(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Array:
     """Per visitor, up to ``count`` other residents more similar than its floor, the best first."""
+    if not len(visitors) or not len(residents):
+        return pa.array([[]] * len(visitors), pa.list_(_NEIGHBOUR))
     resident_ids, count = residents["id"].to_numpy(), min(count, len(residents))
     sizes, neighbours, similarities = [], [], []
     for rows, cosines in _cosines(visitors["unit"], _matrix(residents["unit"])):
@@ -49,7 +52,7 @@ def best(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Array:
         neighbours.append(resident_ids[top[better]])
         similarities.append(np.minimum(similarity[better], 1.0))
     columns = [np.concatenate(neighbours), np.concatenate(similarities)]
-    return _lists(sizes, pa.StructArray.from_arrays(columns, ["neighbour", "similarity"]))
+    return _lists(sizes, pa.StructArray.from_arrays(columns, fields=list(_NEIGHBOUR)))
 
 
 def _matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:

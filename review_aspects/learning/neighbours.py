@@ -8,7 +8,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from review_aspects.functions import cells
@@ -18,6 +18,7 @@ from review_aspects.session import checkpoint
 
 MAX_CELLS = 4_096
 _VISITS_PER_TASK = 50_000
+_FOUND_TYPE = "array<struct<neighbour bigint, similarity double>>"
 
 
 def nearest_neighbours(
@@ -87,20 +88,20 @@ def _search(members: DataFrame, visits: DataFrame, count: int, keep: list[str])
     """The ``keep`` columns of each visit, with the best members ``found`` above its ``floor``.
 
     A busy cell is split into lanes, each with a copy of the members and a share of the visits.
+    The table of lanes has a row per cell, so at most ``MAX_CELLS`` rows are broadcast.
     """
     lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / _VISITS_PER_TASK).alias("lanes"))
 
-    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+    def by_lane(rows: DataFrame, lane: Column) -> GroupedData:
         placed = rows.join(F.broadcast(lanes), "cell").withColumn("lane", lane).drop("lanes")
-        return placed.toDF(*placed.columns)
+        # Renaming gives the two sides distinct columns, although they derive from the same rows.
+        return placed.toDF(*placed.columns).groupBy("cell", "lane")
 
     def search_lane(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         return visitors.select(keep).append_column("found", cells.best(visitors, residents, count))
 
-    schema = visits.select(*keep).schema.toDDL()
-    return (
-        in_lanes(visits, F.pmod(F.xxhash64("id"), F.col("lanes")))
-        .groupBy("cell", "lane")
-        .cogroup(in_lanes(members, F.expr("explode(sequence(0L, lanes - 1))")).groupBy("cell", "lane"))
-        .applyInArrow(search_lane, f"{schema}, found array<struct<neighbour long, similarity double>>")
-    )
+    one_lane = F.pmod(F.xxhash64("id"), F.col("lanes"))
+    every_lane = F.expr("explode(sequence(0L, lanes - 1))")
+    schema = f"{visits.select(*keep).schema.toDDL()}, found {_FOUND_TYPE}"
+    meetings = by_lane(visits, one_lane).cogroup(by_lane(members, every_lane))
+    return meetings.applyInArrow(search_lane, schema)

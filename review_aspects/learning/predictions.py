@@ -35,7 +35,8 @@ def predict_clause_aspects(tagged_clauses: DataFrame, hold_out_every: int = 5) -
 
     Clauses whose ``clause_id`` is a multiple of ``hold_out_every`` are ``held_out`` of training.
     """
-    tagged = _with_text(tagged_clauses).withColumn("held_out", _held_out("clause_id", hold_out_every))
+    held_out = _held_out("clause_id", hold_out_every)
+    tagged = _with_text(tagged_clauses).withColumn("held_out", held_out)
     tagger = train_tagger(tagged.where(~F.col("held_out")))
     return tagged.withColumn("predicted_aspect_id", tagger.predict("clause"))
 

@@ -10,7 +10,7 @@ _LATIN_WORD = r"[\p{IsLatin}\p{Nd}][\p{IsLatin}\p{Nd}\p{Mn}]+"
 
 
 def distinct_clauses(rows: DataFrame) -> DataFrame:
-    """Each ``clause`` of the comments once, so that a much copied sentence teaches nothing extra."""
+    """Each ``clause`` of the comments once, so that copying a sentence gives it no weight."""
     pieces = rows.select(F.explode(clauses(F.col("comment"))).alias("clause"))
     return spread(checkpoint(pieces.distinct()))
 
@@ -71,5 +71,5 @@ def _han_runs(texts: DataFrame, max_length: int) -> DataFrame:
 def _with_parts(words: DataFrame, known: DataFrame) -> DataFrame:
     """A row per word, ``cut`` and resulting part that is ``known``, with that ``part_count``."""
     cuts = words.withColumn("cut", F.expr("explode(sequence(1, length(word) - 1))"))
-    parts = cuts.withColumn("part", F.expr("explode(array(left(word, cut), substr(word, cut + 1)))"))
+    parts = cuts.selectExpr("*", "explode(array(left(word, cut), substr(word, cut + 1))) AS part")
     return parts.join(known.selectExpr("word AS part", "count AS part_count"), "part")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from review_aspects.functions.arrays import each_and_null
+from review_aspects.functions.constants import constant
 from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.vectors import by_aspect, count_discussing
 from review_aspects.session import checkpoint
@@ -43,6 +44,7 @@ def leaf_pairs(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
     cells = by_aspect(matrix, lexicon.taxonomy.leaf_ids, "together", "reviews_b")
     both = F.col("together")
+    lift = (both.cast("double") * F.col("band_size")) / F.expr("double(reviews_a) * reviews_b")
     return cells.where((F.col("aspect_a") < F.col("aspect_id")) & (both > 0)).select(
         "band",
         "aspect_a",
@@ -50,7 +52,7 @@ def leaf_pairs(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
         both.alias("reviews"),
         "reviews_a",
         "reviews_b",
-        (both / F.col("reviews_a") * F.col("band_size") / F.col("reviews_b")).alias("lift"),
+        lift.alias("lift"),
     )
 
 
@@ -64,27 +66,28 @@ def frequent_sets(
     leaves. Sets then grow by one leaf per level, and only frequent sets grow further, so an essay
     that touches every leaf is never expanded into all its subsets.
     """
-    taxonomy = lexicon.taxonomy
-    prefix, leaf = F.col("aspect_ids"), F.col("aspect_id")
-    comes_later = F.coalesce(leaf > F.array_max(prefix), F.lit(True))
-    extended = F.array_append(prefix, leaf).alias("aspect_ids")
+    baskets = checkpoint(lexicon.with_leaves(reviews).groupBy("band", "leaves").count())
+    sizes = dict(baskets.groupBy("band").sum("count").collect())
+    band_size, support = constant(sizes, "map<string, bigint>")[F.col("band")], F.col("reviews")
+    is_frequent = (support >= max(min_reviews, 1)) & (support * one_in >= band_size)
 
-    baskets = lexicon.with_leaves(reviews).groupBy("band", "leaves").agg(F.count("*").alias("weight"))
-    baskets = checkpoint(baskets)
-    sizes = baskets.groupBy("band").agg(F.sum("weight").alias("band_size"))
-    # Each supporter is a basket together with one frequent set in it, at first the empty set.
-    supporters = baskets.join(sizes, "band").withColumn("aspect_ids", F.array().cast("array<long>"))
-    levels = []
+    # A supporter is a basket together with one frequent set in it, at first the empty set.
+    supporters = baskets.withColumn("aspect_ids", F.array().cast("array<bigint>"))
+    keys, levels = ["band", "aspect_ids"], []
     while True:
-        support = supporters.groupBy("band", "band_size", "aspect_ids").agg(
-            count_discussing(taxonomy, taxonomy.leaf_ids, "weight").alias("reviews")
-        )
-        enough = (F.col("reviews") >= min_reviews) & (F.col("reviews") * one_in >= F.col("band_size"))
-        frequent = by_aspect(support, taxonomy.leaf_ids, "reviews").where(comes_later & enough)
-        share = (F.col("reviews") / F.col("band_size")).alias("share")
-        levels.append(checkpoint(frequent.select("band", extended, "reviews", share)))
+        counts = _grown(supporters).groupBy(*keys).agg(F.sum("count").alias("reviews"))
+        levels.append(checkpoint(counts.where(is_frequent)))
         if levels[-1].isEmpty():
-            return reduce(DataFrame.unionByName, levels)
-        grown = supporters.withColumn("aspect_id", F.explode("leaves")).where(comes_later)
-        grown = grown.select("band", "band_size", "leaves", "weight", extended)
-        supporters = checkpoint(grown.join(levels[-1], ["band", "aspect_ids"], "semi"))
+            return reduce(DataFrame.unionByName, levels).withColumn("share", support / band_size)
+        supporters = checkpoint(_grown(supporters).join(levels[-1], keys, "semi"))
+
+
+def _grown(supporters: DataFrame) -> DataFrame:
+    """Extends each supporter's set by every later leaf of its basket."""
+    chosen, leaf = F.col("aspect_ids"), F.col("leaf")
+    return (
+        supporters.withColumn("leaf", F.explode("leaves"))
+        .where((F.size(chosen) == 0) | (leaf > F.array_max(chosen)))
+        .withColumn("aspect_ids", F.array_append(chosen, leaf))
+        .drop("leaf")
+    )

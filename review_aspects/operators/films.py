@@ -18,7 +18,7 @@ from review_aspects.operators.vectors import by_aspect, count_discussing, sum_ve
 def totals_by_film_band(
     reviews: DataFrame, lexicon: Lexicon, bands: Bands = DEFAULT_BANDS
 ) -> DataFrame:
-    """The labelled totals when whole films are banded by their mean score, with ``films`` counts."""
+    """The labelled totals and number of ``films`` when films are banded by their mean score."""
     taxonomy = lexicon.taxonomy
     scores = sum_vectors("scores", len(taxonomy.ids))
     films = (

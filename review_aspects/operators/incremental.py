@@ -88,7 +88,8 @@ class CurrentReviews:
 
     def load(self, rows: DataFrame, delivery: Delivery) -> None:
         """Inserts, replaces and withdraws reviews, unless that delivery is already in."""
-        versions = rows.select("review_id", *self._VERSION, F.lit(None).cast("int").alias("mentions"))
+        unscored = F.lit(None).cast("int").alias("mentions")
+        versions = rows.select("review_id", *self._VERSION, unscored)
         self.table.merge(versions, delivery, self._score_latest)
 
     def read(self) -> DataFrame:

@@ -44,7 +44,7 @@ class TermMatcher(Protocol):
         """Adds a vector with the number of entries in the text for each tag below ``size``."""
 
     def tag_occurrences(self, rows: DataFrame, text: str, output: str) -> DataFrame:
-        """Adds a non-empty entry's tag once per occurrence, counted from the left without overlap."""
+        """Adds a non-empty entry's tag once per occurrence, left to right and without overlap."""
 
     def tag_longest(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         """Adds the tags met when reading from the left and always taking the longest term."""
@@ -59,8 +59,8 @@ def term_matcher(entries: DataFrame, tag: Column) -> TermMatcher:
     setting = entries.sparkSession.conf.get(MAX_BROADCAST_ENTRIES, None)
     limit = _DEFAULT_MAX_BROADCAST_ENTRIES if setting is None else int(setting)
     entries = entries.select("term", tag.alias("tag")).dropna(subset="term")
-    short_term = F.when(F.length("term") <= _MAX_BROADCAST_TERM_LENGTH, F.col("term"))
-    head = entries.select(short_term, "tag").take(limit + 1)
+    short = F.length("term") <= _MAX_BROADCAST_TERM_LENGTH
+    head = entries.select(F.when(short, F.col("term")), F.when(short, F.col("tag"))).take(limit + 1)
     fits = (
         len(head) <= limit
         and all(term is not None for term, _ in head)

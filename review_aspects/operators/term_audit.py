@@ -61,7 +61,8 @@ def covered_terms(
         .agg(F.sum("count").alias("shared_reviews"))
     )
     # A term shares all its reviews with itself, and no more with any other term.
-    pairs = pairs.withColumn("reviews", F.max("shared_reviews").over(Window.partitionBy(leaf, "term")))
+    same_term = Window.partitionBy(leaf, "term")
+    pairs = pairs.withColumn("reviews", F.max("shared_reviews").over(same_term))
     total, shared = F.col("reviews"), F.col("shared_reviews")
     return pairs.where(
         (F.col("term") != F.col("covered_by"))
@@ -132,6 +133,23 @@ def accuracy(tagged_clauses: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
+def precision_by_term(tagged_clauses: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per leaf and term found in tagged clauses: how often people gave those clauses that leaf.
+
+    ``usual_aspect_id`` is their commonest tag, null for no aspect. The term's own leaf wins a tie.
+    """
+    examples = tagged_clauses.select("clause", F.col("aspect_id").alias("truth"))
+    votes = _each_match(examples, lexicon, "clause").groupBy("aspect_id", "term", "truth").count()
+    count, wrong = F.col("count"), ~F.equal_null("truth", "aspect_id")
+    correct = F.sum(F.when(wrong, 0).otherwise(count))
+    return votes.groupBy("aspect_id", "term").agg(
+        F.sum(count).alias("matched"),
+        correct.alias("correct"),
+        (correct / F.sum(count)).alias("precision"),
+        F.min_by("truth", F.struct(-count, wrong, "truth")).alias("usual_aspect_id"),
+    )
+
+
 def change_impact(reviews: DataFrame, old: Lexicon, new: Lexicon) -> DataFrame:
     """Per band and leaf: the mentions under each edition, and the reviews whose score differs.
 
@@ -155,6 +173,6 @@ def change_impact(reviews: DataFrame, old: Lexicon, new: Lexicon) -> DataFrame:
     return band_grid(counts, old.taxonomy, leaves_only=True)
 
 
-def _each_match(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    matches = lexicon.with_matches(reviews).withColumn("match", each(F.col("matches")))
+def _each_match(reviews: DataFrame, lexicon: Lexicon, text: str = "comment") -> DataFrame:
+    matches = lexicon.with_matches(reviews, text).withColumn("match", each(F.col("matches")))
     return matches.select(*reviews.columns, "match.*")

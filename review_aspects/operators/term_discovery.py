@@ -122,5 +122,6 @@ def _signals(
     """Tags a text with the leaves that its phrases signal."""
     total = F.col("total")
     common = evidence.withColumn("total", element_sum(F.col("votes"))).where(total >= min_clauses)
-    votes = by_aspect(common, taxonomy.leaf_ids, "votes")
-    return term_matcher(votes.where(F.col("votes") * 100 >= total * min_percent), F.col("aspect_id"))
+    decisive = F.col("votes") * 100 >= total * min_percent
+    signals = by_aspect(common, taxonomy.leaf_ids, "votes").where(decisive)
+    return term_matcher(signals, F.col("aspect_id"))

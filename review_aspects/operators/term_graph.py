@@ -11,6 +11,7 @@ from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.matching import term_matcher
 from review_aspects.session import checkpoint, persisted, spread
 
+MAX_BROADCAST_NODES = 1_000_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -23,8 +24,9 @@ def central_terms(
     """
     terms = checkpoint(lexicon.terms().withColumn("term_no", F.monotonically_increasing_id()))
     bands = F.lit(list(BAND_NAMES))
-    numbered = reviews.select((F.array_position(bands, F.col("band")) - 1).alias("band_no"), "comment")
-    matched = term_matcher(terms, F.col("term_no")).tag(spread(numbered), "comment", "terms")
+    band_no = F.array_position(bands, F.col("band")) - 1
+    comments = spread(reviews.select(band_no.alias("band_no"), "comment"))
+    matched = term_matcher(terms, F.col("term_no")).tag(comments, "comment", "terms")
     ranks = _page_rank(checkpoint(_links(matched)), iterations, damping)
     ranks = ranks.withColumn("term_no", F.expr(f"node div {len(BAND_NAMES)}"))
     band = F.get(bands, _band_no()).alias("band")
@@ -57,22 +59,26 @@ def _links(matched: DataFrame) -> DataFrame:
 
 
 def _page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The links are partitioned once. Each iteration then shuffles only partial sums per node.
+    """The links stay where they are cached, and each iteration shuffles only sums per node.
 
     Links are symmetric, so the sums over a node's incoming links also give its own total weight.
     """
     by_node = [F.count("*").alias("neighbours"), F.sum("weight").alias("total_weight")]
-    with persisted(links.repartition("node")) as links:
-        nodes = links.groupBy("node").agg(*by_node)
-        sizes = dict(nodes.groupBy(_band_no()).count().collect())
-        even = F.get(F.lit([1 / sizes.get(n, 1) for n in range(len(BAND_NAMES))]), _band_no())
-        sent = F.col("centrality") * F.col("weight") / F.col("total_weight")
-        centrality = (F.first(even) * (1 - damping) + F.sum(sent) * damping).alias("centrality")
-        receiver = F.col("neighbour").alias("node")
-
-        ranks = nodes.withColumn("centrality", even)
+    nodes = checkpoint(links.groupBy("node").agg(*by_node))
+    sizes = dict(nodes.groupBy(_band_no()).count().collect())
+    if sum(sizes.values()) <= MAX_BROADCAST_NODES:
+        join_hint = "broadcast"
+    else:
+        join_hint, links = "shuffle_hash", links.repartition("node")
+
+    even = F.get(F.lit([1 / sizes.get(n, 1) for n in range(len(BAND_NAMES))]), _band_no())
+    sent = F.col("centrality") * F.col("weight") / F.col("total_weight")
+    centrality = (F.first(even) * (1 - damping) + F.sum(sent) * damping).alias("centrality")
+    receiver = F.col("neighbour").alias("node")
+    ranks = nodes.withColumn("centrality", even)
+    with persisted(links):
         for remaining in reversed(range(iterations)):
-            messages = links.join(ranks.hint("shuffle_hash"), "node")
+            messages = links.join(ranks.hint(join_hint), "node")
             ranks = messages.groupBy(receiver).agg(*by_node, centrality)
             if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 ranks = checkpoint(ranks)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from review_aspects.operators import aspect_sets, band_statistics
+from review_aspects.operators import aspect_sets, band_statistics, sentiment
 from review_aspects.operators.reviews import rated_reviews
 from review_aspects.plans.sql_terms import CLAUSES, OVER_REVIEWS
 from review_aspects.sources.tables import Tables
@@ -91,25 +91,51 @@ def aspect_example_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return band_statistics.example_comments(rated_reviews(tables["film_reviews"]), tables.lexicon)
 
 
-ASPECT_SENTIMENT_SQL = f"""{OVER_REVIEWS},
+def _tone_counts(tones: str) -> str:
+    """SQL for the clauses per band, leaf and tone, given SQL for the tone of distinct ``texts``."""
+    return f"""{OVER_REVIEWS},
 clauses AS (SELECT band, unnest({CLAUSES}) AS clause FROM reviews),
 texts AS (SELECT DISTINCT clause FROM clauses),
-tones AS (
-  SELECT clause, count(DISTINCT term) FILTER (polarity = 'positive')
-                 - count(DISTINCT term) FILTER (polarity = 'negative') AS tone
-  FROM texts LEFT JOIN polarity_terms ON term <> '' AND contains(clause, term) GROUP BY clause),
+signs AS (
+  SELECT DISTINCT term, if(polarity = 'positive', 1, -1) AS sign
+  FROM polarity_terms WHERE term <> '' AND polarity IN ('positive', 'negative')),
 topics AS (SELECT DISTINCT clause, aspect_id FROM texts JOIN terms ON contains(clause, term)),
-opinions AS (FROM clauses JOIN tones USING (clause) JOIN topics USING (clause))
+opinions AS (
+  SELECT band, aspect_id, coalesce(tone, 0) AS tone
+  FROM clauses JOIN topics USING (clause) LEFT JOIN ({tones}) USING (clause))
 SELECT band, aspect_id, count(*) FILTER (tone > 0) AS positive_clauses,
        count(*) FILTER (tone < 0) AS negative_clauses, count(*) FILTER (tone = 0) AS neutral_clauses
 FROM leaf_grid LEFT JOIN opinions USING (band, aspect_id) GROUP BY ALL"""
 
 
+ASPECT_SENTIMENT_SQL = _tone_counts(
+    "SELECT clause, sum(sign) AS tone FROM texts JOIN signs ON contains(clause, term) GROUP BY ALL"
+)
+
+
 def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tells whether each band praises or blames each leaf, clause by clause."""
     tables = Tables(spark, data_dir)
     reviews = rated_reviews(tables["film_reviews"])
-    return band_statistics.clause_sentiment(reviews, tables.lexicon, tables["polarity_terms"])
+    return sentiment.clause_sentiment(reviews, tables.lexicon, tables["polarity_terms"])
+
+
+ASPECT_SENTIMENT_WITH_NEGATION_SQL = _tone_counts(f"""
+WITH phrases AS (
+  FROM signs UNION SELECT unnest({list(sentiment.NEGATIONS)}) || term, -sign FROM signs),
+patterns AS (
+  SELECT clause, string_agg(regexp_escape(term), '|' ORDER BY length(term) DESC) AS longest_first
+  FROM texts JOIN phrases ON contains(clause, term) GROUP BY clause)
+SELECT clause, sum(sign) AS tone
+FROM (SELECT clause, unnest(regexp_extract_all(clause, longest_first)) AS term FROM patterns)
+JOIN phrases USING (term) GROUP BY clause""")
+
+
+def aspect_sentiment_with_negation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tells praise from blame per band and leaf, reading "not boring" as praise."""
+    tables = Tables(spark, data_dir)
+    reviews, polarity_terms = rated_reviews(tables["film_reviews"]), tables["polarity_terms"]
+    return sentiment.clause_sentiment_with_negation(reviews, tables.lexicon, polarity_terms)
 
 
 def approx_aspect_reach(spark: SparkSession, data_dir: str) -> DataFrame:

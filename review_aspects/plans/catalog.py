@@ -17,9 +17,11 @@ from review_aspects.plans import (
     streams,
 )
 
+_GROUPS = (report, feed, counting_rules, bands, dictionaries, films, deliveries, streams, models)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (report, feed, counting_rules, bands, dictionaries, films, deliveries, streams, models)
+    for module in _GROUPS
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

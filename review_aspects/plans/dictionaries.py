@@ -108,13 +108,33 @@ def lexicon_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_audit.accuracy(tables["tagged_clauses"], tables.lexicon)
 
 
+TERM_PRECISION_SQL = f"""WITH {LEXICON},
+votes AS (
+  SELECT t.aspect_id, term, c.aspect_id AS truth, count(*) AS n
+  FROM tagged_clauses c JOIN terms t ON contains(clause, term) GROUP BY ALL)
+SELECT aspect_id, term, sum(n)::BIGINT AS matched,
+       coalesce(sum(n) FILTER (truth = aspect_id), 0)::BIGINT AS correct,
+       correct / matched AS precision,
+       first(truth ORDER BY n DESC, truth IS DISTINCT FROM aspect_id, truth NULLS FIRST)
+         AS usual_aspect_id
+FROM votes GROUP BY aspect_id, term"""
+
+
+def term_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finds the terms that mislead, and the leaf that people give their clauses instead."""
+    tables = Tables(spark, data_dir)
+    return term_audit.precision_by_term(tables["tagged_clauses"], tables.lexicon)
+
+
 LEXICON_CHANGE_IMPACT_SQL = f"""{OVER_REVIEWS}, {FILE_ENTRIES},
 editions AS (SELECT *, true AS is_old FROM entries UNION ALL SELECT *, false FROM file_entries),
 scored AS (
-  SELECT row_id, band, aspect_id, count(*) FILTER (is_old) AS was, count(*) FILTER (NOT is_old) AS now
+  SELECT row_id, band, aspect_id, count(*) FILTER (is_old) AS was,
+         count(*) FILTER (NOT is_old) AS now
   FROM reviews JOIN editions ON contains(comment, term) GROUP BY ALL)
 SELECT band, aspect_id, coalesce(sum(was), 0)::BIGINT AS old_mentions,
-       coalesce(sum(now), 0)::BIGINT AS new_mentions, count(*) FILTER (was <> now) AS changed_reviews
+       coalesce(sum(now), 0)::BIGINT AS new_mentions,
+       count(*) FILTER (was <> now) AS changed_reviews
 FROM leaf_grid LEFT JOIN scored USING (band, aspect_id) GROUP BY ALL"""
 
 
@@ -148,7 +168,8 @@ def term_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 APPROX_UNMATCHED_PHRASES_SQL = f"""{OVER_REVIEWS},
 unmatched AS (SELECT row_id, comment FROM reviews ANTI JOIN discusses USING (row_id))
-SELECT phrase, count(DISTINCT row_id) AS reviews, (SELECT count(*) FROM unmatched) AS unmatched_reviews
+SELECT phrase, count(DISTINCT row_id) AS reviews,
+       (SELECT count(*) FROM unmatched) AS unmatched_reviews
 FROM {han_phrases("unmatched", "comment", [2])}
 GROUP BY phrase HAVING count(DISTINCT row_id) * 100 >= (SELECT count(*) FROM unmatched)"""
 

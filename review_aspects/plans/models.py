@@ -47,14 +47,14 @@ def clause_aspect_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_aspect_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The band by aspect report, with a tagger learnt from tagged clauses instead of dictionaries."""
+    """The band by aspect report, with a learned clause tagger in place of the dictionaries."""
     tables = Tables(spark, data_dir)
     tagger = predictions.train_tagger(tables["tagged_clauses"])
     return predictions.tagged_totals(parse_reviews(tables["review_lines"]), tagger, tables.taxonomy)
 
 
 def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discovers what each band talks about without dictionaries, to find aspects that are missing."""
+    """Discovers each band's topics without dictionaries, to find aspects the taxonomy lacks."""
     reviews = rated_reviews(Tables(spark, data_dir)["film_reviews"])
     return band_topics(reviews, word_topics(reviews))
 

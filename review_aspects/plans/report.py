@@ -20,6 +20,7 @@ from review_aspects.plans.sql_terms import (
 from review_aspects.report_job import run_report
 from review_aspects.session import new_work_folder
 from review_aspects.sources import dictionary_files
+from review_aspects.sources.filesystem import scratch_folder
 from review_aspects.sources.report_files import append_report, read_reports
 from review_aspects.sources.review_files import write_review_lines
 from review_aspects.sources.stored_table import StoredTable
@@ -81,11 +82,12 @@ def aspect_report_from_files(
 ) -> DataFrame:
     """Exports the feed and the next dictionaries as files, and runs the main job on those."""
     tables = Tables(spark, data_dir)
-    work = new_work_folder(spark, "report-from-files")
-    reviews, dictionaries, output = f"{work}/reviews", f"{work}/dictionaries", f"{work}/reports"
-    write_review_lines(tables["review_lines"], reviews)
-    dictionary_files.write_dictionary_files(tables["dictionary_files"], dictionaries)
-    run_report(spark, reviews, dictionaries, output, low_max, high_min, taxonomy=tables.taxonomy)
+    output = new_work_folder(spark, "reports")
+    with scratch_folder(spark, "export") as export:
+        feed, dictionaries = f"{export}/reviews", f"{export}/dictionaries"
+        write_review_lines(tables["review_lines"], feed)
+        dictionary_files.write_dictionary_files(tables["dictionary_files"], dictionaries)
+        run_report(spark, feed, dictionaries, output, low_max, high_min, taxonomy=tables.taxonomy)
     return read_reports(spark, output).select("line_no", "line")
 
 

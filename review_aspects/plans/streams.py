@@ -19,12 +19,14 @@ from review_aspects.plans.sql_terms import (
 )
 from review_aspects.session import new_work_folder
 from review_aspects.sources.tables import Tables
-from review_aspects.streaming.feeds import Replay
+from review_aspects.streaming.feeds import replayed
 from review_aspects.streaming.job import StreamJob
 from review_aspects.streaming.monitors import ComplaintAlerts, DailyAspects, FilmBands
 from review_aspects.streaming.review_logs import DistinctVersions, ScoredLines
 from review_aspects.streaming.running_totals import Edition, EditionTotals, RunningReport
 
+_VERSIONS_PER_STATE_PARTITION = 20_000_000
+
 STREAM_ASPECT_REPORT_SQL = f"{OVER_LINES} SELECT * FROM totals"
 
 
@@ -62,7 +64,9 @@ FROM reviews r LEFT JOIN discusses USING (row_id) GROUP BY ALL"""
 
 def stream_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags each version of a review exactly once, although the feed redelivers rows."""
-    return _backfill(spark, data_dir, "film_reviews", DistinctVersions)
+    needed = Tables(spark, data_dir)["film_reviews"].count() // _VERSIONS_PER_STATE_PARTITION
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    return _backfill(spark, data_dir, "film_reviews", DistinctVersions, state_partitions=partitions)
 
 
 STREAM_FILM_BANDS_SQL = f"""{OVER_TEN_POINT_REVIEWS},
@@ -113,22 +117,23 @@ def stream_dictionary_switch(
 ) -> DataFrame:
     """Moves a running report to the next dictionaries, keeping the totals so far."""
     tables = Tables(spark, data_dir)
-    work = new_work_folder(spark, "backfill")
-    replay = Replay(tables["film_reviews"], f"{work}/feed", [switch_at])
-    editions = [Edition("old", tables.lexicon)]
-    for opened in replay.deliveries():
-        if opened == switch_at:
-            editions.append(Edition("new", tables.next_lexicon, switch_at))
-        job = EditionTotals(spark, f"{work}/job", editions)
-        job.catch_up(replay.stream)
+    folder = new_work_folder(spark, "backfill")
+    job = EditionTotals(spark, folder, [Edition("old", tables.lexicon)])
+    with replayed(tables["film_reviews"], [switch_at]) as replay:
+        for opened in replay.deliveries():
+            if opened == switch_at:
+                new = Edition("new", tables.next_lexicon, switch_at)
+                job = EditionTotals(spark, folder, [*job.editions, new])
+            job.catch_up(replay.stream)
     return job.result()
 
 
-def _backfill(spark: SparkSession, data_dir: str, feed: str, job_type: type[StreamJob]) -> DataFrame:
+def _backfill(
+    spark: SparkSession, data_dir: str, feed: str, job_type: type[StreamJob], **options
+) -> DataFrame:
     tables = Tables(spark, data_dir)
-    work = new_work_folder(spark, "backfill")
-    replay = Replay(tables[feed], f"{work}/feed")
-    job = job_type(spark, f"{work}/job", tables.lexicon)
-    for _ in replay.deliveries():
-        job.catch_up(replay.stream)
+    job = job_type(spark, new_work_folder(spark, "backfill"), tables.lexicon, **options)
+    with replayed(tables[feed]) as replay:
+        for _ in replay.deliveries():
+            job.catch_up(replay.stream)
     return job.result()

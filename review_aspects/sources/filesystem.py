@@ -1,9 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from review_aspects.session import new_work_folder
+
 
 class FileSystem:
     """The file system that holds ``location``. It is meant for metadata and small files."""
@@ -22,7 +26,8 @@ class FileSystem:
         """The sorted names in a folder; none if the folder is absent."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        entries = self._fs.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def absolute(self, path: str) -> str:
         """The path from the root of its file system, without scheme or host."""
@@ -55,6 +60,18 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Makes a new, uniquely named folder in the shared one, and removes it after the block."""
+    folder = new_work_folder(spark, purpose)
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    try:
+        yield folder
+    finally:
+        files._fs.delete(files._path(folder), True)
+
+
 def escape_glob(path: str) -> str:
     """Makes Spark's readers take the path literally."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

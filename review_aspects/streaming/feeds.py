@@ -1,13 +1,14 @@
 """Review feeds as streams, and the replay of a stored feed for backfills."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from review_aspects.sources.filesystem import FileSystem
+from review_aspects.sources.filesystem import FileSystem, scratch_folder
 
 
 def stream_table(
@@ -28,16 +29,12 @@ def stream_review_lines(spark: SparkSession, folder: str, **options) -> DataFram
 
 
 class Replay:
-    """Plays a stored feed back as a stream, in deliveries that follow ``received_at``.
+    """A ``stream`` that is fed from a stored table, one delivery at a time."""
 
-    Each of the ascending ``cutoffs`` opens a new delivery. By default the feed's time span is cut
-    into three equal parts.
-    """
-
-    def __init__(self, feed: DataFrame, folder: str, cutoffs: Sequence[datetime] | None = None):
+    def __init__(self, feed: DataFrame, folder: str, cutoffs: Sequence[datetime]):
         self._feed = feed
+        self._cutoffs = cutoffs
         self._staging, self._landing = f"{folder}/staging", f"{folder}/landing"
-        self._cutoffs = even_cutoffs(feed, 3) if cutoffs is None else list(cutoffs)
         self._files = FileSystem(feed.sparkSession, folder)
         self._files.make_folder(self._landing)
         self.stream = stream_table(feed.sparkSession, self._landing, feed.schema)
@@ -56,11 +53,18 @@ class Replay:
             yield opened
 
 
-def even_cutoffs(feed: DataFrame, parts: int) -> list[datetime]:
-    """The moments that cut the span of ``received_at`` into equal parts."""
-    first, last = feed.agg(
-        F.unix_seconds(F.min("received_at")), F.unix_seconds(F.max("received_at"))
-    ).first()
-    if first is None:
-        return []
-    return [datetime.fromtimestamp(first + (last - first) * n // parts, UTC) for n in range(1, parts)]
+@contextmanager
+def replayed(feed: DataFrame, cutoffs: Sequence[datetime] | None = None) -> Iterator[Replay]:
+    """Plays a stored feed back in ``received_at`` order, from a copy that lasts for the block.
+
+    Each of the ascending ``cutoffs`` opens a new delivery. By default there are three deliveries
+    of about equal size.
+    """
+    with scratch_folder(feed.sparkSession, "replay") as folder:
+        yield Replay(feed, folder, _even_cutoffs(feed, 3) if cutoffs is None else cutoffs)
+
+
+def _even_cutoffs(feed: DataFrame, parts: int) -> list[datetime]:
+    shares = [part / parts for part in range(1, parts)]
+    quantiles = F.percentile_approx(F.unix_seconds("received_at"), shares, accuracy=100)
+    return [datetime.fromtimestamp(second, UTC) for second in feed.agg(quantiles).first()[0] or []]

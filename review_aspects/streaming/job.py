@@ -10,6 +10,8 @@ from review_aspects.operators.lexicon import Lexicon
 from review_aspects.session import overridden
 from review_aspects.sources.stored_table import StoredTable
 
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie together in ``folder``.
@@ -46,7 +48,7 @@ class StreamJob(ABC):
         return {}
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
-        """Starts the job on a streaming DataFrame, for instance with ``processingTime="1 hour"``."""
+        """Starts the job on a stream, with a trigger such as ``processingTime="1 hour"``."""
         writer = (
             self.transform(feed)
             .writeStream.outputMode(self.output_mode)

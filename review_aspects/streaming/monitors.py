@@ -24,9 +24,9 @@ class DailyAspects(StreamJob):
     """Per day written, band and leaf: the reviews, and those that arrived over 24 hours late."""
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        delay = F.unix_micros("received_at") - F.unix_micros("review_time")
         reviews = with_written_day(rated_reviews(feed, self.bands))
-        return reviews.select("day", "band", "comment", (delay > _MICROSECONDS_PER_DAY).alias("late"))
+        late = F.unix_micros("received_at") - F.unix_micros("review_time") > _MICROSECONDS_PER_DAY
+        return reviews.select("day", "band", "comment", late.alias("late"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         discussions = self.lexicon.with_leaves(batch).select(

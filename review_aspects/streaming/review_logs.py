@@ -3,16 +3,21 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from review_aspects.functions.bands import DEFAULT_BANDS, Bands
 from review_aspects.functions.text import digest
+from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.reviews import parse_reviews, rated_reviews, rejected_lines
 from review_aspects.session import persisted
-from review_aspects.streaming.job import StreamJob
+from review_aspects.streaming.job import STATE_PARTITIONS, StreamJob
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class ScoredLines(StreamJob):
@@ -45,14 +50,26 @@ class DistinctVersions(StreamJob):
 
     A version is a ``review_id`` with a ``score`` and a ``comment``. A redelivery may come at any
     time, so the state keeps a fixed-size key for every version. It lies on disk in RocksDB, unless
-    the session names another store.
+    the session names another store. The first run fixes the number of ``state_partitions``, by
+    default at the session's number of shuffle partitions.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        lexicon: Lexicon,
+        bands: Bands = DEFAULT_BANDS,
+        state_partitions: int | None = None,
+    ):
+        super().__init__(spark, folder, lexicon, bands)
+        self._state_partitions = state_partitions
+
     def settings(self) -> dict[str, str]:
-        if self.spark.conf.get(_STATE_STORE, None):
-            return {}
-        changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-        return {_STATE_STORE: _ROCKSDB, changelog: "true"}
+        settings = {} if self.spark.conf.get(_STATE_STORE, None) else dict(_ROCKSDB)
+        if self._state_partitions:
+            settings[STATE_PARTITIONS] = str(self._state_partitions)
+        return settings
 
     def transform(self, feed: DataFrame) -> DataFrame:
         reviews = rated_reviews(feed, self.bands).select("review_id", "score", "comment", "band")

@@ -1,5 +1,6 @@
 """Band totals that are kept current by a streaming aggregation."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
@@ -13,7 +14,7 @@ from review_aspects.operators.lexicon import Lexicon, edition_matcher
 from review_aspects.operators.matching import TermMatcher
 from review_aspects.operators.reviews import parse_reviews, rated_reviews
 from review_aspects.operators.totals import roll_up, with_all_bands
-from review_aspects.streaming.job import StreamJob
+from review_aspects.streaming.job import STATE_PARTITIONS, StreamJob
 
 
 class _RunningTotals(StreamJob):
@@ -21,10 +22,15 @@ class _RunningTotals(StreamJob):
 
     output_mode = "complete"
 
+    @property
+    @abstractmethod
+    def matcher(self) -> TermMatcher:
+        """What finds the mentions."""
+
     def settings(self) -> dict[str, str]:
         # Tasks send a few dozen partial counts each. Every further partition would only add a set
         # of state files to each batch.
-        return {"spark.sql.shuffle.partitions": "2"} if self.matcher.is_broadcast else {}
+        return {STATE_PARTITIONS: "2"} if self.matcher.is_broadcast else {}
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table("totals").replace(batch)
@@ -91,8 +97,10 @@ class EditionTotals(_RunningTotals):
     def result(self) -> DataFrame:
         schema = "edition string, band string, aspect_id bigint, mentions bigint"
         every_edition = F.lit([edition.name for edition in self.editions])
+        # The filler row of a band has no edition, and is copied to each of them.
         editions = F.nvl2("edition", F.array("edition"), every_edition)
         stored = with_all_bands(self.table("totals").read(schema))
         taxonomy, keys = self.lexicon.taxonomy, ["edition", "band"]
-        totals = roll_up(stored.withColumn("edition", F.explode(editions)), taxonomy, keys, ["mentions"])
+        groups = stored.withColumn("edition", F.explode(editions))
+        totals = roll_up(groups, taxonomy, keys, ["mentions"])
         return totals.where(taxonomy.is_leaf()).drop("aspect", "label")

@@ -21,8 +21,8 @@ def clauses_of(comment: str) -> list[str]:
 @cache
 def parent_of(data_dir: str) -> dict[int, int]:
     """The parent of each leaf, in the leaves' id order."""
-    aspects = table_rows(data_dir, "aspects")
-    return dict(sorted((a["aspect_id"], a["parent_id"]) for a in aspects if a["parent_id"] is not None))
+    leaves = [row for row in table_rows(data_dir, "aspects") if row["parent_id"] is not None]
+    return dict(sorted((leaf["aspect_id"], leaf["parent_id"]) for leaf in leaves))
 
 
 @cache
@@ -43,7 +43,8 @@ def rated_reviews(data_dir: str, max_score: int = 99) -> list[SimpleNamespace]:
         if row["comment"] and row["score"] is not None and 0 <= row["score"] <= max_score:
             found = matches(data_dir, row["comment"])
             leaves, terms = {leaf for leaf, _ in found}, {term for _, term in found}
-            reviews.append(SimpleNamespace(**row, band=band_of(row["score"]), leaves=leaves, terms=terms))
+            band = band_of(row["score"])
+            reviews.append(SimpleNamespace(**row, band=band, leaves=leaves, terms=terms))
     return reviews
 
 
@@ -53,4 +54,6 @@ def film_vectors(data_dir: str) -> dict[int, tuple[int, np.ndarray]]:
     for review in rated_reviews(data_dir):
         if review.film_id is not None and review.leaves:
             by_film[review.film_id].append([leaf in review.leaves for leaf in parent_of(data_dir)])
-    return {film: (len(rows), np.sum(rows, axis=0)) for film, rows in by_film.items() if len(rows) >= 10}
+    return {
+        film: (len(rows), np.sum(rows, axis=0)) for film, rows in by_film.items() if len(rows) >= 10
+    }

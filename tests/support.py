@@ -7,11 +7,16 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from review_aspects.functions.constants import constant_frame
 from review_aspects.sources.tables import SCHEMAS
 
+on_every_warehouse = pytest.mark.parametrize(
+    "warehouse", ["ordinary", "awkward", "no_reviews"], indirect=True
+)
+
 
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view per warehouse table."""

@@ -10,13 +10,9 @@ from review_aspects.plans.counting_rules import sampled_aspect_report
 from review_aspects.plans.sql_terms import OVER_LINES
 from review_aspects.session import overridden
 from tests import brute_force
-from tests.support import duckdb_over, rows_of, table_rows
+from tests.support import duckdb_over, on_every_warehouse, rows_of, table_rows
 from tests.warehouse import july, write_warehouse
 
-on_every_warehouse = pytest.mark.parametrize(
-    "warehouse", ["ordinary", "awkward", "no_reviews"], indirect=True
-)
-
 
 @on_every_warehouse
 def test_reach(spark, warehouse):
@@ -58,12 +54,13 @@ def test_sampled_totals(spark, warehouse):
     exact = duckdb_over(warehouse).sql(
         f"""{OVER_LINES}
         SELECT band, aspect_id, coalesce(sum(n), 0), coalesce(sum(n * n), 0)
-        FROM grid LEFT JOIN (SELECT row_id, band, aspect_id, count(*) AS n FROM mentions GROUP BY ALL)
+        FROM grid
+        LEFT JOIN (SELECT row_id, band, aspect_id, count(*) AS n FROM mentions GROUP BY ALL)
           USING (band, aspect_id)
         GROUP BY ALL ORDER BY ALL"""
-    )
+    ).fetchall()
     rows = rows_of(sampled_aspect_report(spark, warehouse))
-    for (*key, sampled, estimate), (*wanted, total, squares) in zip(rows, exact.fetchall(), strict=True):
+    for (*key, sampled, estimate), (*wanted, total, squares) in zip(rows, exact, strict=True):
         assert key == wanted
         assert estimate == 10 * sampled
         assert abs(estimate - total) <= 18 * math.sqrt(squares)
@@ -74,5 +71,5 @@ def test_sampled_totals(spark, warehouse):
 def test_identical_lines_are_sampled_one_by_one(spark, tmp_path):
     lines = [(1, july(1), "1,9,t,配乐")] * 20_000
     data_dir = write_warehouse(tmp_path, review_lines=lines, aspect_terms=[(18, "配乐")])
-    report = sampled_aspect_report(spark, data_dir)
-    assert report.where("band = 'high' AND aspect_id = 18").first().estimate == pytest.approx(20_000, rel=0.1)
+    music = sampled_aspect_report(spark, data_dir).where("band = 'high' AND aspect_id = 18")
+    assert music.first().estimate == pytest.approx(20_000, rel=0.1)

@@ -18,7 +18,7 @@ SINGLE_PASS_JOBS = """
     approx_aspect_reach approx_length_quantiles approx_unmatched_phrases term_usage band_top_terms
     redundant_terms lexicon_coverage lexicon_accuracy lexicon_change_impact film_band_report
     film_aspect_profile aspect_top_films film_aspect_scores genre_aspect_rates release_week_aspects
-    monthly_aspect_trend film_aspect_spikes
+    monthly_aspect_trend film_aspect_spikes aspect_sentiment_with_negation term_precision
 """.split()
 
 

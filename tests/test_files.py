@@ -29,7 +29,7 @@ def files(spark):
 
 
 def test_files_and_their_table_give_the_same_entries(spark, files, tmp_path):
-    expected = sorted((leaf, term) for leaf, path in PATHS.items() for term in DICTIONARIES[path][1])
+    expected = sorted((leaf, term) for leaf in PATHS for term in DICTIONARIES[PATHS[leaf]][1])
     write_dictionary_files(files, str(tmp_path))
     assert rows_of(read_dictionaries(spark, str(tmp_path), PATHS)) == expected
     assert rows_of(read_dictionaries(spark, f"file://{tmp_path}/", PATHS)) == expected
@@ -67,4 +67,5 @@ def test_review_lines_survive_a_round_trip(spark, tmp_path):
 def test_reader_copes_with_marks_endings_compression_and_damage(spark, tmp_path):
     (tmp_path / "plain.csv").write_bytes(b"\xef\xbb\xbfa\r\nb\rc\xff\n")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"d"))
-    assert rows_of(read_review_lines(spark, str(tmp_path))) == [("a",), ("b",), ("c\ufffd",), ("d",)]
+    lines = read_review_lines(spark, str(tmp_path))
+    assert rows_of(lines) == [("a",), ("b",), ("c\ufffd",), ("d",)]

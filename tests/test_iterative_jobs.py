@@ -9,11 +9,7 @@ import pytest
 from review_aspects.plans.bands import frequent_aspect_sets
 from review_aspects.plans.dictionaries import lexicon_bootstrap, term_centrality
 from tests import brute_force
-from tests.support import rows_of, table_rows
-
-pytestmark = pytest.mark.parametrize(
-    "warehouse", ["ordinary", "awkward", "no_reviews"], indirect=True
-)
+from tests.support import on_every_warehouse, rows_of, table_rows
 
 
 def by_band(data_dir: str) -> dict[str, list]:
@@ -23,21 +19,29 @@ def by_band(data_dir: str) -> dict[str, list]:
     return bands
 
 
+@on_every_warehouse
 def test_frequent_sets(spark, warehouse):
     expected = []
     for band, reviews in by_band(warehouse).items():
-        pending = [([], reviews)]
+        needed, pending = max(10, len(reviews) / 500), [([], reviews)]
         while pending:
             chosen, supporters = pending.pop()
             for leaf in brute_force.parent_of(warehouse):
                 still = [review for review in supporters if leaf in review.leaves]
-                if all(leaf > other for other in chosen) and len(still) >= max(10, len(reviews) / 500):
+                if all(leaf > other for other in chosen) and len(still) >= needed:
                     expected.append((band, [*chosen, leaf], len(still), len(still) / len(reviews)))
                     pending.append(([*chosen, leaf], still))
     assert rows_of(frequent_aspect_sets(spark, warehouse)) == sorted(expected)
 
 
-def test_term_centrality(spark, warehouse):
+@pytest.mark.parametrize(
+    ("warehouse", "huge_graph"),
+    [("ordinary", False), ("awkward", False), ("awkward", True), ("no_reviews", False)],
+    indirect=["warehouse"],
+)
+def test_term_centrality(spark, warehouse, huge_graph, monkeypatch):
+    if huge_graph:
+        monkeypatch.setattr("review_aspects.operators.term_graph.MAX_BROADCAST_NODES", 0)
     expected = {}
     for band, reviews in by_band(warehouse).items():
         links = defaultdict(Counter)
@@ -57,6 +61,7 @@ def test_term_centrality(spark, warehouse):
     assert {row[:3]: row.centrality for row in rows} == pytest.approx(expected, rel=1e-9)
 
 
+@on_every_warehouse
 def test_label_spreading(spark, warehouse):
     def phrases(clause: str) -> set[str]:
         return set(re.findall("(?=([一-鿿]{2}))", clause))

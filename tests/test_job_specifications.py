@@ -5,7 +5,7 @@ import sys
 import pytest
 
 from review_aspects.plans.catalog import JOBS
-from tests.support import assert_same_table, duckdb_over
+from tests.support import assert_same_table, duckdb_over, on_every_warehouse
 
 SPECIFICATIONS = {
     name: sql
@@ -19,7 +19,7 @@ def check(spark, name: str, data_dir: str) -> None:
     assert_same_table(JOBS[name](spark, data_dir).toArrow(), expected)
 
 
-@pytest.mark.parametrize("warehouse", ["ordinary", "awkward", "no_reviews"], indirect=True)
+@on_every_warehouse
 @pytest.mark.parametrize("name", SPECIFICATIONS)
 def test_job_meets_its_specification(spark, name, warehouse):
     check(spark, name, warehouse)
@@ -40,5 +40,6 @@ def test_job_meets_its_specification(spark, name, warehouse):
         "stream_distinct_reviews",
     ],
 )
-def test_job_meets_its_specification_with_a_huge_dictionary(spark, name, awkward, without_broadcast):
+@pytest.mark.usefixtures("without_broadcast")
+def test_job_meets_its_specification_with_a_huge_dictionary(spark, name, awkward):
     check(spark, name, awkward)

@@ -15,13 +15,9 @@ from review_aspects.plans import models
 from review_aspects.session import overridden
 from review_aspects.sources.tables import Tables
 from tests import brute_force
-from tests.support import rows_of, table_rows
+from tests.support import on_every_warehouse, rows_of, table_rows
 from tests.warehouse import july, write_warehouse
 
-on_every_warehouse = pytest.mark.parametrize(
-    "warehouse", ["ordinary", "awkward", "no_reviews"], indirect=True
-)
-
 
 def shortfalls(rows: list[tuple], vectors: dict[int, np.ndarray], count: int = 5) -> np.ndarray:
     """Checks the form of a neighbour list, and gives each row's lag behind an exhaustive search."""
@@ -48,7 +44,8 @@ def vector_frame(spark, vectors: dict[int, np.ndarray]):
 @on_every_warehouse
 def test_similar_films(spark, warehouse):
     vectors = {film: vector for film, (_, vector) in brute_force.film_vectors(warehouse).items()}
-    assert np.mean(shortfalls(rows_of(models.similar_films(spark, warehouse)), vectors) <= 0.02) >= 0.95
+    rows = rows_of(models.similar_films(spark, warehouse))
+    assert np.mean(shortfalls(rows, vectors) <= 0.02) >= 0.95
 
 
 @pytest.mark.parametrize("dimensions", [6, 19])
@@ -66,7 +63,15 @@ def test_neighbour_search_when_a_third_of_the_vectors_are_equal(spark, dimension
 @pytest.mark.parametrize("size", [1, 2, 7])
 def test_few_unlike_vectors_still_get_all_their_neighbours(spark, size):
     vectors = dict(enumerate(np.eye(size)))
-    assert shortfalls(rows_of(nearest_neighbours(vector_frame(spark, vectors), 5)), vectors).max() == 0
+    rows = rows_of(nearest_neighbours(vector_frame(spark, vectors), 5))
+    assert shortfalls(rows, vectors).max() == 0
+
+
+def test_vectors_that_differ_only_by_rounding_are_searched_like_any_others(spark):
+    vectors = {scale: np.array([1, 3, 7, 0]) * scale for scale in range(1, 400)}
+    vectors[0] = np.array([0, 1, 0, 5])
+    rows = rows_of(nearest_neighbours(vector_frame(spark, vectors), 5))
+    assert shortfalls(rows, vectors).max() < 1e-9
 
 
 @pytest.mark.parametrize("warehouse", ["ordinary", "awkward"], indirect=True)
@@ -117,7 +122,7 @@ def test_every_commented_row_gets_a_band(spark, warehouse):
     rows = models.band_from_comment(spark, warehouse).collect()
     typed = [row for row in table_rows(warehouse, "film_reviews") if row["comment"]]
     assert sorted(row[:2] for row in rows) == sorted((r["review_id"], r["comment"]) for r in typed)
-    rated = sorted((review.review_id, review.band) for review in brute_force.rated_reviews(warehouse))
+    rated = sorted((r.review_id, r.band) for r in brute_force.rated_reviews(warehouse))
     assert sorted((row.review_id, row.band) for row in rows if row.band) == rated
     assert all(row.held_out == (row.review_id % 5 == 0) for row in rows)
     assert {row.predicted_band for row in rows} <= {"high", "middle", "low"}
@@ -142,7 +147,8 @@ def test_unrated_rows_get_a_band_even_without_training_rows(spark):
 
 @pytest.mark.parametrize(("scale", "accuracy"), [("sf0.01", 0.7), ("sf0.1", 0.9)])
 def test_clause_tagger_on_held_out_clauses(spark, data_root, scale, accuracy):
-    held_out = models.clause_aspect_tagger(spark, str(data_root / scale)).where("held_out").collect()
+    tagged = models.clause_aspect_tagger(spark, str(data_root / scale))
+    held_out = tagged.where("held_out").collect()
     assert np.mean([row.aspect_id == row.predicted_aspect_id for row in held_out]) >= accuracy
 
 
@@ -155,11 +161,13 @@ def test_clause_tagger_predicts_only_classes_it_was_trained_on(spark, awkward):
 
 
 def test_learned_report_counts_clauses_in_new_wording(spark, tmp_path):
-    examples = [("配乐动听", 18), ("旋律好听", 18), ("导演用心", 3), ("周末路过", None), ("周末下雨", None)]
+    examples = [("配乐动听", 18), ("旋律好听", 18), ("导演用心", 3), (None, 3)]
+    examples += [("周末路过", None), ("周末下雨", None)]
+    lines = ["1,9,t,真动听。周末去看，旋律", "2,1,t,这导演", "坏行"]
     data_dir = write_warehouse(
         tmp_path,
-        tagged_clauses=[(number, *example) for number, example in enumerate([*examples, (None, 3)])],
-        review_lines=[(1, july(1), line) for line in ["1,9,t,真动听。周末去看，旋律", "2,1,t,这导演", "坏行"]],
+        tagged_clauses=[(number, *example) for number, example in enumerate(examples)],
+        review_lines=[(1, july(1), line) for line in lines],
     )
     rows = models.learned_aspect_report(spark, data_dir).collect()
     assert len(rows) == 72
@@ -173,12 +181,18 @@ def test_learned_report_counts_clauses_in_new_wording(spark, tmp_path):
 
 def test_synonyms_recover_terms_that_were_taken_out_of_the_dictionaries(spark, ordinary, tmp_path):
     removed = {"执导": 3, "剧本": 4, "氛围": 6, "情节": 10, "结尾": 11, "打斗": 15, "剪辑": 17, "音乐": 18}
-    terms = [entry for entry in brute_force.entries(ordinary) if not any(w in entry[1] for w in removed)]
+    terms = [
+        (leaf, term)
+        for leaf, term in brute_force.entries(ordinary)
+        if not any(word in term for word in removed)
+    ]
     reviews = [tuple(row.values()) for row in table_rows(ordinary, "film_reviews")]
-    rows = models.term_synonyms(spark, write_warehouse(tmp_path, film_reviews=reviews, aspect_terms=terms)).collect()
+    data_dir = write_warehouse(tmp_path, film_reviews=reviews, aspect_terms=terms)
+    rows = models.term_synonyms(spark, data_dir).collect()
 
     for word, leaf in removed.items():
-        assert max((r for r in rows if r.synonym == word), key=lambda r: r.similarity).aspect_id == leaf
+        proposals = [row for row in rows if row.synonym == word]
+        assert max(proposals, key=lambda row: row.similarity).aspect_id == leaf
     assert ("BGM", "bgm", "variant") in {(row.term, row.synonym, row.kind) for row in rows}
     assert not {row.synonym for row in rows} & {term for _, term in terms}
     assert len({row[:3] for row in rows}) == len(rows)

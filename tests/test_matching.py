@@ -1,6 +1,7 @@
 """Both matching strategies agree with the obvious definitions."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -46,8 +47,9 @@ def test_trie_agrees_with_the_definitions(terms, texts, text_type):
     trie = TermTrie(terms, pa.array(tags, pa.list_(pa.int32())))
     batch = pa.array(["sliced off", *texts], text_type)[1:]
 
-    assert list(map(sorted, trie.contained(batch).to_pylist())) == [contained(entries, t) for t in texts]
-    assert list(map(sorted, trie.repeated(batch).to_pylist())) == [repeated(entries, t) for t in texts]
+    for search, definition in [(trie.contained, contained), (trie.repeated, repeated)]:
+        found = search(batch).to_pylist()
+        assert list(map(sorted, found)) == [definition(entries, text) for text in texts]
     assert trie.longest(batch).to_pylist() == [longest(entries, text) for text in texts]
     counts = [[contained(entries, text).count(tag) for tag in range(8)] for text in texts]
     assert trie.counted(batch, 8).to_pylist() == counts
@@ -75,7 +77,8 @@ def test_matcher_agrees_with_the_definitions(spark):
     assert results(matcher.count_tags(rows, "text", "found", 7)) == counts
     occurrences = results(matcher.tag_occurrences(rows, "text", "found"))
     assert list(map(sorted, occurrences)) == [repeated(entries, text) for text in texts]
-    assert results(matcher.tag_longest(rows, "text", "found")) == [longest(entries, t) for t in texts]
+    taken = results(matcher.tag_longest(rows, "text", "found"))
+    assert taken == [longest(entries, text) for text in texts]
 
 
 def test_only_dictionaries_within_the_limits_are_broadcast(spark):
@@ -103,6 +106,4 @@ def test_join_strategy_splits_a_stock_comment_over_tasks(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     }
     with overridden(spark, as_if_large):
-        assert "LeftOuter" in next(
-            line for line in final_plan(matcher.tag(rows, "text", "found")).splitlines() if "skew=true" in line
-        )
+        assert re.search("skew=true.*LeftOuter", final_plan(matcher.tag(rows, "text", "found")))

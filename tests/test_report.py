@@ -133,7 +133,7 @@ def test_scores_of_single_reviews_add_up_to_the_totals(spark, lexicon):
             assert sum(r.scores[slot] for r in rows if r.band == band) == totals.get(aspect.name, 0)
 
 
-def test_each_run_adds_one_ordered_file_and_leaves_the_others(spark, reviews, dictionaries, tmp_path):
+def test_each_run_adds_an_ordered_file_and_keeps_the_rest(spark, reviews, dictionaries, tmp_path):
     output = tmp_path / "not" / "yet" / "there"
     run_report(spark, reviews, dictionaries, str(output))
     first = report_files(output)
@@ -156,7 +156,8 @@ def test_a_write_error_is_raised(spark, reviews, dictionaries, tmp_path):
 
 def test_dictionaries_can_be_bound_to_other_leaves(spark, reviews, dictionaries):
     paths = dictionary_paths()
-    swapped = build_report(spark, reviews, dictionaries, path_overrides={12: paths[13], 13: paths[12]})
+    laughs_for_tears = {12: paths[13], 13: paths[12]}
+    swapped = build_report(spark, reviews, dictionaries, path_overrides=laughs_for_tears)
     changed = [line for line, usual in zip(text_of(swapped), FILE_REPORT) if line != usual]
     assert changed == ["笑点    1", "泪点    0", "笑点   0", "泪点   2"]
 
@@ -178,7 +179,8 @@ def test_command_line_update_reads_each_file_once(spark, dictionaries, tmp_path)
     for day, lines in enumerate([LINES[:3], LINES[3:]]):
         (landing / f"{day}.csv").write_bytes("\n".join(lines).encode())
         locations = ["--reviews", str(landing), "--dictionaries", dictionaries]
-        main(["update", *locations, "--state", f"{tmp_path}/state", "--output", f"{tmp_path}/{day}"])
+        locations += ["--state", f"{tmp_path}/state", "--output", f"{tmp_path}/{day}"]
+        main(["update", *locations])
     assert text_of(read_reports(spark, f"{tmp_path}/1")) == FILE_REPORT
 
 

@@ -62,7 +62,7 @@ def test_a_repeated_delivery_changes_nothing(spark, table, tmp_path, deliveries)
 
 def test_a_run_whose_tasks_fail_leaves_the_table_as_it_was(spark, table):
     table.replace(counts(spark, (1, 1)))
-    failing = spark.range(4).selectExpr("int(id) AS key", "if(id = 3, raise_error('lost'), id) AS n")
+    failing = spark.range(4).selectExpr("int(id) key", "if(id = 3, raise_error('lost'), id) n")
     with pytest.raises(PySparkException, match="lost"):
         table.replace(failing)
     assert rows_of(table.read()) == [(1, 1)]

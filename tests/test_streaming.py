@@ -40,7 +40,8 @@ def test_job_recovers_from_a_stop_between_its_table_and_its_checkpoint(
         raise OSError("stopped for the test")
 
     def run(number: int):
-        write_table(tmp_path / "feed" / f"{number}.parquet", feed, awkward_tables()[feed][number::3])
+        every_third_row = awkward_tables()[feed][number::3]
+        write_table(tmp_path / "feed" / f"{number}.parquet", feed, every_third_row)
         job = job_type(spark, str(tmp_path / "job"), Tables(spark, awkward).lexicon)
         job.catch_up(stream_table(spark, str(tmp_path / "feed"), SCHEMAS[feed]))
         return job
@@ -51,7 +52,8 @@ def test_job_recovers_from_a_stop_between_its_table_and_its_checkpoint(
         run(1)
     job = run(2)
 
-    assert_same_table(job.result().toArrow(), duckdb_over(awkward).sql(specification).to_arrow_table())
+    expected = duckdb_over(awkward).sql(specification).to_arrow_table()
+    assert_same_table(job.result().toArrow(), expected)
     if job_type is ScoredLines:
         assert rows_of(job.quarantine()) == rows_of(rejected_lines(Tables(spark, awkward)[feed]))
 
@@ -74,7 +76,8 @@ def test_late_praise_withdraws_an_alert(spark, tmp_path):
 
 def test_a_batch_may_straddle_the_dictionary_switch(spark, awkward, tmp_path):
     tables = Tables(spark, awkward)
-    editions = [Edition("old", tables.lexicon), Edition("new", tables.next_lexicon, july(1, hour=0))]
+    switch = july(1, hour=0)
+    editions = [Edition("old", tables.lexicon), Edition("new", tables.next_lexicon, switch)]
     write_table(tmp_path / "feed" / "all.parquet", "film_reviews", awkward_tables()["film_reviews"])
     job = EditionTotals(spark, str(tmp_path / "job"), editions)
     query = job.start(stream_table(spark, str(tmp_path / "feed"), SCHEMAS["film_reviews"]))

@@ -22,7 +22,12 @@ _COLUMNS = {
         "comment": _TEXT,
         "received_at": _MOMENT,
     },
-    "films": {"film_id": _ID, "title": _TEXT, "genres": pa.list_(_TEXT), "release_date": pa.date32()},
+    "films": {
+        "film_id": _ID,
+        "title": _TEXT,
+        "genres": pa.list_(_TEXT),
+        "release_date": pa.date32(),
+    },
     "tagged_clauses": {"clause_id": _ID, "clause": _TEXT, "aspect_id": _ID},
     "aspects": {"aspect_id": _ID, "aspect": _TEXT, "label": _TEXT, "parent_id": _ID},
     "aspect_terms": {"aspect_id": _ID, "term": _TEXT},
@@ -77,7 +82,8 @@ _OTHER_WORDS = (
 ).split(" ") + [" ", "\t", "\u2028", "\x00"]
 # Words that go with one leaf without being in its dictionary, and words that go with those.
 _COMPANIONS = ["配乐听着", "听着", "听着悦耳", "悦耳", "悦耳动心", "动心", "帅气十足", "十足", "十足悦耳"]
-_SCORE_TEXTS = [*map(str, range(11))] * 4 + ["08", "99", "100", "-1", "+7", "6.5", "", " 8", "８", "8\u2028"]
+_SCORE_TEXTS = [*map(str, range(11))] * 4
+_SCORE_TEXTS += ["08", "99", "100", "-1", "+7", "6.5", "", " 8", "８", "8\u2028"]
 _TIMES = ["T16-7-4", "T16-06-30", "T16-4-1", "T15-12-31", "T16-1-1", "T16-2-29", "T15-2-29"]
 _TIMES += ["T16-13-1", "T16-0-0", "2016-07-04", "", "T16-7-4 ", "T16-7-4\u2028", "T１6-7-4"]
 _BROKEN_LINES = ["", ",", ",,,", ",,,,a", "id,score,time,comment", "1,8", "1,8,t,", "1,8,t,,帅", " "]
@@ -90,7 +96,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     words += _OTHER_WORDS + _COMPANIONS * 3
 
     def clause() -> str:
-        return "".join(pick.choices(words, k=pick.choice([1, 1, 2]))) + pick.choice(["", *"xyzuvw12345"])
+        chosen = pick.choices(words, k=pick.choice([1, 1, 2]))
+        return "".join(chosen) + pick.choice(["", *"xyzuvw12345"])
 
     def comment() -> str:
         if pick.random() < 0.2:
