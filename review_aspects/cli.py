@@ -19,8 +19,14 @@ from review_aspects.streaming.running_totals import RunningReport
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
-    args.command(args)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if "low_max" in args and args.low_max >= args.high_min:
+        parser.error("--low-max must be below --high-min")
+    try:
+        args.command(args)
+    except FileNotFoundError as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _report(args: argparse.Namespace) -> None:

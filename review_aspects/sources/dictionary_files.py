@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_aspects.functions.constants import constant, constant_frame
-from review_aspects.sources.filesystem import FileSystem, escape_glob
+from review_aspects.sources.filesystem import FileSystem, LocalFiles, escape_glob
 from review_aspects.taxonomy import FILM_ASPECTS, Taxonomy
 
 ENTRIES_SCHEMA = "aspect_id bigint, term string"
+FILES_SCHEMA = "path string, content string"
 
 _OPENING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _LINE = r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"
@@ -33,10 +34,12 @@ def dictionary_paths(taxonomy: Taxonomy = FILM_ASPECTS) -> dict[int, str]:
 
 def read_dictionaries(spark: SparkSession, folder: str, paths: Mapping[int, str]) -> DataFrame:
     """``aspect_id, term`` for every line of the files at ``paths`` below ``folder``."""
-    files = FileSystem(spark, folder)
+    files = _files_in(spark, folder)
     _require_files(paths, [path for path in paths.values() if files.is_file(f"{folder}/{path}")])
-    if not paths:
-        return constant_frame(spark, [], ENTRIES_SCHEMA)
+    if isinstance(files, LocalFiles) or not paths:
+        rows = [(path, files.read_text(f"{folder}/{path}")) for path in set(paths.values())]
+        return dictionary_entries(constant_frame(spark, rows, FILES_SCHEMA), paths)
+
     lines = spark.read.text([escape_glob(f"{folder}/{path}") for path in set(paths.values())])
     # The reader reports a URI, in which a plus sign stands for itself.
     uri_path = F.parse_url("_metadata.file_path", F.lit("PATH"))
@@ -57,15 +60,20 @@ def dictionary_entries(files: DataFrame, paths: Mapping[int, str]) -> DataFrame:
 def write_dictionary_files(files: DataFrame, folder: str) -> None:
     """Unpacks a table of ``path`` and ``content`` into ``folder``, byte for byte.
 
-    Spark's writers cannot name their files, so the driver writes them, a partition at a time.
+    Spark's writers cannot name their files, so these few are fetched and written one by one.
     """
-    target = FileSystem(files.sparkSession, folder)
+    target = _files_in(files.sparkSession, folder)
     for path, content in files.select("path", "content").toLocalIterator():
         if ".." in PurePosixPath(path).parts:
             raise ValueError(f"dictionary path {path!r} leads out of its folder")
         target.create_text(f"{folder}/{path}", content)
 
 
+def _files_in(spark: SparkSession, folder: str) -> FileSystem | LocalFiles:
+    files = FileSystem(spark, folder)
+    return LocalFiles(files) if files.has_ascii_names_only() else files
+
+
 def _require_files(paths: Mapping[int, str], present: Collection[str]) -> None:
     if missing := sorted(set(paths.values()) - set(present)):
         raise FileNotFoundError(f"missing dictionary files: {', '.join(missing)}")

@@ -3,11 +3,14 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from review_aspects.session import new_work_folder
 
+_ASCII = ("ANSI_X3.4-1968", "US-ASCII")
+
 
 class FileSystem:
     """The file system that holds ``location``. It is meant for metadata and small files."""
@@ -15,6 +18,12 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+
+    def has_ascii_names_only(self) -> bool:
+        """Whether this is a local disk, seen by a JVM that was started without a UTF-8 locale."""
+        encoding = self._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+        return self._fs.getUri().getScheme() == "file" and encoding in _ASCII
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -60,6 +69,25 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
 
 
+class LocalFiles:
+    """Reaches, through Python, the local files whose names an ASCII-only JVM cannot spell."""
+
+    def __init__(self, disk: FileSystem):
+        self._absolute = disk.absolute
+
+    def is_file(self, path: str) -> bool:
+        return Path(self._absolute(path)).is_file()
+
+    def read_text(self, path: str) -> str:
+        return Path(self._absolute(path)).read_bytes().decode(errors="replace")
+
+    def create_text(self, path: str, text: str) -> None:
+        target = Path(self._absolute(path))
+        target.parent.mkdir(parents=True, exist_ok=True)
+        with target.open("xb") as stream:
+            stream.write(text.encode())
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Makes a new, uniquely named folder in the shared one, and removes it after the block."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from review_aspects.operators.lexicon import Lexicon
 from review_aspects.sources.dictionary_files import (
     ENTRIES_SCHEMA,
+    FILES_SCHEMA,
     dictionary_entries,
     dictionary_paths,
 )
@@ -22,7 +23,7 @@ SCHEMAS = {
     "tagged_clauses": "clause_id bigint, clause string, aspect_id bigint",
     "aspects": ASPECTS_SCHEMA,
     "aspect_terms": ENTRIES_SCHEMA,
-    "dictionary_files": "path string, content string",
+    "dictionary_files": FILES_SCHEMA,
     "polarity_terms": "term string, polarity string",
 }
 

@@ -7,6 +7,7 @@ import pytest
 from review_aspects import read_dictionaries, read_review_lines
 from review_aspects.functions.constants import constant_frame
 from review_aspects.sources.dictionary_files import dictionary_entries, write_dictionary_files
+from review_aspects.sources.filesystem import FileSystem
 from review_aspects.sources.review_files import write_review_lines
 from tests.support import lines_frame, rows_of
 
@@ -28,7 +29,10 @@ def files(spark):
     return constant_frame(spark, [*rows, ("旧/甲/lf.txt", "ignored")], "path string, content string")
 
 
-def test_files_and_their_table_give_the_same_entries(spark, files, tmp_path):
+@pytest.mark.parametrize("ascii_jvm", [False, True])
+def test_files_and_their_table_give_equal_entries(spark, files, tmp_path, monkeypatch, ascii_jvm):
+    if ascii_jvm:
+        monkeypatch.setattr(FileSystem, "has_ascii_names_only", lambda _: True)
     expected = sorted((leaf, term) for leaf in PATHS for term in DICTIONARIES[PATHS[leaf]][1])
     write_dictionary_files(files, str(tmp_path))
     assert rows_of(read_dictionaries(spark, str(tmp_path), PATHS)) == expected
