@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from review_aspects.functions.text import fold
 from review_aspects.learning.neighbours import nearest_neighbours
 from review_aspects.learning.vocabulary import discover_words, distinct_clauses
-from review_aspects.learning.word_vectors import word_matcher, word_vectors
+from review_aspects.learning.word_vectors import word_vectors
 from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.ranking import top_per_group
 from review_aspects.session import checkpoint
@@ -15,7 +15,7 @@ from review_aspects.session import checkpoint
 def propose_synonyms(
     comments: DataFrame, lexicon: Lexicon, count: int = 5, min_similarity: float = 0.4
 ) -> DataFrame:
-    """Per leaf and term, up to ``count`` words of the comments that no dictionary lists yet.
+    """Per leaf and term, up to ``count`` words of the comments that no dictionary matches yet.
 
     Returns ``aspect_id, term, rank, synonym, kind, similarity``. The ``kind`` is
 
@@ -28,8 +28,9 @@ def propose_synonyms(
     """
     texts = distinct_clauses(comments)
     listed = lexicon.terms().toDF("word")
-    unlisted = checkpoint(discover_words(texts).join(listed, "word", "anti"))
-    vectors = word_vectors(texts, word_matcher(listed.union(unlisted)))
+    discovered = checkpoint(lexicon.with_leaves(discover_words(texts), "word"))
+    unlisted = discovered.where(F.size("leaves") == 0).select("word")
+    vectors = word_vectors(texts, listed.union(unlisted), sided=True)
     vectors = checkpoint(vectors.withColumn("id", F.xxhash64("word")))
 
     nearest = nearest_neighbours(

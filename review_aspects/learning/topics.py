@@ -7,7 +7,7 @@ from review_aspects.functions.arrays import each_and_null
 from review_aspects.functions.geometry import divided, norm
 from review_aspects.learning.clusters import k_means
 from review_aspects.learning.vocabulary import discover_words, distinct_clauses
-from review_aspects.learning.word_vectors import word_matcher, word_vectors
+from review_aspects.learning.word_vectors import word_vectors
 from review_aspects.operators.matching import term_matcher
 from review_aspects.operators.ranking import top_per_group
 from review_aspects.session import checkpoint
@@ -20,7 +20,7 @@ def word_topics(comments: DataFrame, topics: int = 32) -> DataFrame:
     vectors (Sia, Dalmia and Mielke, 2020).
     """
     texts = distinct_clauses(comments)
-    vectors = word_vectors(texts, word_matcher(discover_words(texts)))
+    vectors = word_vectors(texts, discover_words(texts))
     units = vectors.withColumn("vector", divided(F.col("vector"), norm(F.col("vector"))))
     clustered = k_means(units, "word", "vector", topics)
     return checkpoint(clustered.selectExpr("word", "cluster AS topic", "distance"))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from review_aspects.functions.text import HAN, clauses
 from review_aspects.session import checkpoint, spread
 
-_LATIN_WORD = r"[\p{IsLatin}\p{Nd}][\p{IsLatin}\p{Nd}\p{Mn}]+"
+_LATIN_WORD = r"([\p{IsLatin}\p{Nd}][\p{IsLatin}\p{Nd}\p{Mn}]+)"
+_MAX_WORD_LENGTH = 5
+_SEED_LENGTH = 3
 
 
 def distinct_clauses(rows: DataFrame) -> DataFrame:
@@ -17,14 +19,13 @@ def distinct_clauses(rows: DataFrame) -> DataFrame:
 
 def discover_words(
     texts: DataFrame,
-    size: int = 20_000,
-    max_length: int = 5,
     min_count: int = 5,
+    one_in: int = 200_000,
     min_cohesion: float = 20.0,
     max_dependence: float = 0.7,
     compound_ratio: float = 4.0,
 ) -> DataFrame:
-    """The ``size`` commonest words in the ``clause`` column, as ``word``.
+    """Each ``word`` that occurs at least ``min_count`` times and once in ``one_in`` characters.
 
     A run of Latin letters and digits is a word. A run of Chinese characters is one if
 
@@ -32,44 +33,70 @@ def discover_words(
     * it is cohesive: however it is cut in two, it is ``min_cohesion`` times as common as the
       parts would be together by chance; and
     * it is no compound: it does not begin or end with a word ``compound_ratio`` times as common.
+
+    At most ``one_in`` runs of each length can be that common, however much text there is.
     """
     count = F.col("count")
-    runs = checkpoint(_han_runs(texts, max_length + 1).where(count >= min_count * max_dependence))
-    characters = runs.where(F.length("word") == 1).agg(F.sum(count)).scalar()
-    shorter = F.array(F.expr("left(word, length(word) - 1)"), F.expr("substr(word, 2)"))
-    extensions = runs.select(F.explode(shorter).alias("stem"), count.alias("extended"))
+    characters = texts.agg(F.zeroifnull(F.sum(F.length("clause")))).first()[0]
+    needed = max(min_count, characters / one_in)
+    runs = _common_runs(texts, needed * max_dependence)
+
+    stems = F.expr("explode(array(left(word, length(word) - 1), substr(word, 2)))")
+    extensions = runs.select(stems.alias("stem"), count.alias("extended"))
     is_bound = (F.col("word") == F.col("stem")) & (F.col("extended") >= count * max_dependence)
-    free = runs.where(F.length("word").between(2, max_length) & (count >= min_count)).join(
-        extensions, is_bound, "anti"
-    )
+    free = runs.where((F.length("word") <= _MAX_WORD_LENGTH) & (count >= needed))
     cohesive = checkpoint(
-        _with_parts(free, runs)
-        .groupBy("word", "count", "cut")
-        .agg(F.product("part_count").alias("by_chance"))
+        _with_parts(free.join(extensions, is_bound, "anti"), runs)
         .groupBy("word", "count")
-        .agg(F.max("by_chance").alias("by_chance"))
-        .where(count / F.col("by_chance") * characters >= min_cohesion)
-        .drop("by_chance")
+        .agg(F.max(F.col("head_count") / characters * F.col("tail_count")).alias("by_chance"))
+        .where(count >= F.col("by_chance") * min_cohesion)
+    )
+    compounds = _with_parts(cohesive, cohesive).where(
+        F.greatest("head_count", "tail_count") >= count * compound_ratio
     )
-    compounds = _with_parts(cohesive, cohesive).where(F.col("part_count") >= count * compound_ratio)
-    latin = texts.select(_each_match(f"({_LATIN_WORD})").alias("word")).groupBy("word").count()
-    words = cohesive.join(compounds, "word", "anti").unionByName(latin.where(count >= min_count))
-    return words.orderBy(F.desc("count"), "word").limit(size).select("word")
+    latin = texts.select(_each_match(_LATIN_WORD).alias("word")).groupBy("word").count()
+    han = cohesive.join(compounds, "word", "anti")
+    return han.select("word").union(latin.where(count >= needed).select("word"))
 
 
 def _each_match(pattern: str) -> Column:
     return F.explode(F.regexp_extract_all("clause", F.lit(pattern)))
 
 
-def _han_runs(texts: DataFrame, max_length: int) -> DataFrame:
-    """``word, count`` for every run of up to ``max_length`` Chinese characters."""
-    windows = texts.select(_each_match(f"(?=({HAN}{{1,{max_length}}}))").alias("window"))
-    prefixes = windows.selectExpr("window", "explode(sequence(1, length(window))) AS n")
-    return prefixes.groupBy(F.left("window", "n").alias("word")).count()
+def _common_runs(texts: DataFrame, needed: float) -> DataFrame:
+    """``word, count`` for the common runs of Chinese characters, up to one longer than a word.
+
+    Nearly all long runs are rare. A second pass therefore counts only those whose first and last
+    few characters are common, which keeps the others out of the shuffle.
+    """
+
+    def windows(shortest: int, longest: int) -> DataFrame:
+        return texts.select(_each_match(f"(?=({HAN}{{{shortest},{longest}}}))").alias("word"))
+
+    def prefixes(runs: DataFrame, shortest: int) -> DataFrame:
+        sized = runs.selectExpr("word", f"explode(sequence({shortest}, length(word))) AS size")
+        return sized.select(F.left("word", "size").alias("word"))
+
+    def common(runs: DataFrame) -> DataFrame:
+        return checkpoint(runs.groupBy("word").count().where(F.col("count") >= needed))
+
+    short = common(prefixes(windows(1, _SEED_LENGTH), 1))
+    seeds = F.broadcast(short.where(F.length("word") == _SEED_LENGTH).selectExpr("word AS seed"))
+    opened = windows(_SEED_LENGTH + 1, _MAX_WORD_LENGTH + 1).join(
+        seeds, F.expr(f"left(word, {_SEED_LENGTH}) = seed"), "semi"
+    )
+    closed = prefixes(opened, _SEED_LENGTH + 1).join(
+        seeds, F.expr(f"right(word, {_SEED_LENGTH}) = seed"), "semi"
+    )
+    return short.union(common(closed))
 
 
 def _with_parts(words: DataFrame, known: DataFrame) -> DataFrame:
-    """A row per word, ``cut`` and resulting part that is ``known``, with that ``part_count``."""
-    cuts = words.withColumn("cut", F.expr("explode(sequence(1, length(word) - 1))"))
-    parts = cuts.selectExpr("*", "explode(array(left(word, cut), substr(word, cut + 1))) AS part")
-    return parts.join(known.selectExpr("word AS part", "count AS part_count"), "part")
+    """A row per word and cut, with the ``head_count`` and ``tail_count`` of ``known`` parts."""
+    cuts = words.where(F.length("word") > 1).selectExpr(
+        "word", "count", "explode(sequence(1, length(word) - 1)) AS cut"
+    )
+    heads = known.selectExpr("word AS head", "count AS head_count")
+    tails = known.selectExpr("word AS tail", "count AS tail_count")
+    with_heads = cuts.join(heads, F.expr("head = left(word, cut)"), "left")
+    return with_heads.join(tails, F.expr("tail = substr(word, cut + 1)"), "left")

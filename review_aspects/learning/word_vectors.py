@@ -4,29 +4,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_aspects.functions.constants import constant_frame
-from review_aspects.operators.matching import TermMatcher, term_matcher
+from review_aspects.operators.matching import term_matcher
 from review_aspects.session import checkpoint
 
 
-def word_matcher(words: DataFrame) -> TermMatcher:
-    """A matcher whose ``tag_longest`` cuts a text into the given distinct words."""
-    return term_matcher(words.withColumnRenamed("word", "term"), F.col("term"))
-
-
 def word_vectors(
-    texts: DataFrame, matcher: TermMatcher, contexts: int = 512, window: int = 2, shift: float = 2.0
+    texts: DataFrame,
+    words: DataFrame,
+    sided: bool = False,
+    contexts: int = 512,
+    window: int = 2,
+    shift: float = 2.0,
 ) -> DataFrame:
-    """``word, vector`` for the words that have telling company in the ``clause`` column.
+    """``word, vector`` for the ``words`` that have telling company in the ``clause`` column.
 
     A vector has a slot for each of the ``contexts`` commonest words. It holds their shifted,
     positive pointwise mutual information with the word, within ``window`` words of each other
     (Levy and Goldberg, 2014). This takes one pass of counting and involves no randomness.
+
+    With ``sided``, a context before the word differs from the same one after it. That favours words
+    that can stand in for each other over words that merely share a subject.
     """
-    tokens = matcher.tag_longest(texts, "clause", "words").select("words")
+    matcher = term_matcher(words.withColumnRenamed("word", "term"), F.col("term"))
+    tokens = matcher.tag_longest(texts, "clause", "words")
+    preceding = "'<' || first" if sided else "first"
     pairs = (
         tokens.select("words", F.posexplode_outer("words").alias("place", "first"))
         .select("first", F.explode(F.slice("words", F.col("place") + 2, window)).alias("second"))
-        .selectExpr("stack(2, first, second, second, first) AS (word, context)")
+        .selectExpr(f"stack(2, first, second, second, {preceding}) AS (word, context)")
         .groupBy("word", "context")
         .count()
     )

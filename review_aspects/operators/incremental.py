@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_aspects.functions.bands import DEFAULT_BANDS, Bands
@@ -10,17 +10,12 @@ from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.ranking import top_per_group
 from review_aspects.operators.reviews import is_rated_review, parse_reviews
 from review_aspects.operators.vectors import by_aspect, sum_vectors
-from review_aspects.sources.stored_table import Delivery, StoredTable
+from review_aspects.sources.stored_table import Delivery, StoredTable, by_hash
 
-# Stored rows are found by their bucket, so a table must always be opened with the same number.
+# Buckets spare a merge only when a delivery has so few keys that it misses some of them.
 DEFAULT_BUCKETS = 4
 
 
-def hash_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """A table partition for keys that have no natural one. A null key has a bucket too."""
-    return F.pmod(F.hash(key), F.lit(buckets))
-
-
 def adding(
     keys: Sequence[str], counts: Sequence[str], **vector_sizes: int
 ) -> Callable[[DataFrame], DataFrame]:
@@ -47,7 +42,7 @@ class FilmTotals:
         bands: Bands = DEFAULT_BANDS,
         buckets: int = DEFAULT_BUCKETS,
     ):
-        self.table = StoredTable(spark, path, hash_bucket("film_id", buckets))
+        self.table = StoredTable(spark, path, by_hash("film_id", buckets))
         self._lexicon = lexicon
         self._bands = bands
 
@@ -82,7 +77,7 @@ class CurrentReviews:
         bands: Bands = DEFAULT_BANDS,
         buckets: int = DEFAULT_BUCKETS,
     ):
-        self.table = StoredTable(spark, path, hash_bucket("review_id", buckets))
+        self.table = StoredTable(spark, path, by_hash("review_id", buckets))
         self._lexicon = lexicon
         self._bands = bands
 

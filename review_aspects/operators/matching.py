@@ -14,7 +14,7 @@ from functools import partial
 from typing import Any, Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
@@ -25,8 +25,8 @@ from review_aspects.session import checkpoint
 
 MAX_BROADCAST_ENTRIES = "spark.reviewAspects.maxBroadcastEntries"
 _DEFAULT_MAX_BROADCAST_ENTRIES = 200_000
-_MAX_BROADCAST_TERM_LENGTH = 256
-_MAX_BROADCAST_CHARACTERS = 2_000_000
+_BROADCAST_CHARACTERS_PER_ENTRY = 10
+_USUAL_TERM_LENGTH = 64
 
 
 class TermMatcher(Protocol):
@@ -51,22 +51,31 @@ class TermMatcher(Protocol):
 
 
 def term_matcher(entries: DataFrame, tag: Column) -> TermMatcher:
-    """A matcher for the ``term`` column of ``entries``, with ``tag`` computed from their columns.
+    """A matcher for the ``term`` column of ``entries``, with a ``tag`` computed from their row."""
+    entries = entries.select("term", tag.alias("tag")).dropna(subset="term")
+    small = _fetch_if_small(entries)
+    if small is None:
+        return JoinMatcher(entries)
+    return TrieMatcher(small, entries.schema["tag"].dataType)
+
 
-    The size check fetches a bounded number of entries of bounded length, so it is safe on a
-    dictionary of any size.
+def _fetch_if_small(entries: DataFrame) -> list[Row] | None:
+    """All entries, or ``None`` if they are too many or too long to send to every task.
+
+    One bounded fetch settles the usual case. It leaves out long terms, which are fetched only
+    after their total length has been checked.
     """
     setting = entries.sparkSession.conf.get(MAX_BROADCAST_ENTRIES, None)
     limit = _DEFAULT_MAX_BROADCAST_ENTRIES if setting is None else int(setting)
-    entries = entries.select("term", tag.alias("tag")).dropna(subset="term")
-    short = F.length("term") <= _MAX_BROADCAST_TERM_LENGTH
+    max_characters = limit * _BROADCAST_CHARACTERS_PER_ENTRY
+    short = F.length("term") <= _USUAL_TERM_LENGTH
     head = entries.select(F.when(short, F.col("term")), F.when(short, F.col("tag"))).take(limit + 1)
-    fits = (
-        len(head) <= limit
-        and all(term is not None for term, _ in head)
-        and sum(len(term) for term, _ in head) <= _MAX_BROADCAST_CHARACTERS
-    )
-    return TrieMatcher(head, entries.schema["tag"].dataType) if fits else JoinMatcher(entries)
+    if len(head) > limit:
+        return None
+    if all(term is not None for term, _ in head):
+        return head if sum(len(term) for term, _ in head) <= max_characters else None
+    characters = entries.agg(F.sum(F.length("term"))).first()[0]
+    return entries.collect() if characters <= max_characters else None
 
 
 class TrieMatcher:

@@ -26,6 +26,7 @@ def with_parent_scores(
 def _with_score_columns(
     reviews: DataFrame, lexicon: Lexicon, aspects: Sequence[Aspect], names: Sequence[str] | None
 ) -> DataFrame:
-    slots = {aspect.name: f"scores[{lexicon.taxonomy.aspects.index(aspect)}]" for aspect in aspects}
+    ids = lexicon.taxonomy.ids
+    slots = {aspect.name: f"scores[{ids.index(aspect.aspect_id)}]" for aspect in aspects}
     columns = {name: F.expr(slots.get(name, "0")) for name in names or slots}
     return lexicon.with_scores(reviews).withColumns(columns).drop("scores")

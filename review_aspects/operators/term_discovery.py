@@ -58,17 +58,17 @@ def unmatched_phrases(reviews: DataFrame, lexicon: Lexicon, one_in: int = 100) -
     """
     # Filtering on the leaves would match every comment twice; a null array yields no rows instead.
     phrases = F.when(F.size("leaves") == 0, han_phrases(F.col("comment"), [2]))
-    counts = (
+    counts = checkpoint(
         lexicon.with_leaves(reviews)
         .select(each_and_null(phrases).alias("phrase"))
         .groupBy("phrase")
-        .agg(F.count("*").alias("rows"), F.count("phrase").alias("reviews"))
+        .agg(F.count("*").alias("reviews"))
     )
-    # Both uses of the counts have the same plan, so Spark shares their shuffle.
-    total = counts.agg(F.max(F.greatest("rows", "reviews"))).scalar()
-    counted = counts.select("phrase", F.least("rows", "reviews").alias("reviews"))
-    return counted.withColumn("unmatched_reviews", total).where(
-        F.col("reviews") * one_in >= F.col("unmatched_reviews")
+    total = counts.where(F.col("phrase").isNull()).select("reviews").scalar()
+    return (
+        counts.dropna(subset="phrase")
+        .withColumn("unmatched_reviews", total)
+        .where(F.col("reviews") * one_in >= F.col("unmatched_reviews"))
     )
 
 

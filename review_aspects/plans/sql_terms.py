@@ -7,7 +7,7 @@ TAXONOMY = """
 leaves AS (SELECT * FROM aspects WHERE parent_id IS NOT NULL),
 credits AS (
   SELECT a.aspect_id, l.aspect_id AS leaf_id
-  FROM aspects a JOIN leaves l ON a.aspect_id IN (l.aspect_id, l.parent_id)),
+  FROM aspects a JOIN leaves l ON a.aspect_id = if(a.parent_id IS NULL, l.parent_id, l.aspect_id)),
 grid AS (SELECT unnest(['high', 'middle', 'low']) AS band, * FROM aspects),
 leaf_grid AS (SELECT * FROM grid WHERE parent_id IS NOT NULL)"""
 

@@ -17,6 +17,8 @@ def build_session(
     builder = (
         SparkSession.builder.appName("review-aspects")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Recording the Python call site of every column takes several trips to the JVM each.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=settings or {})
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -38,6 +38,11 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest path that matches a glob, if any does."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
     def absolute(self, path: str) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._fs.makeQualified(self._path(path)).toUri().getPath()

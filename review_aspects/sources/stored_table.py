@@ -1,11 +1,12 @@
 """A Parquet table that jobs can update safely, whenever they are stopped or repeated."""
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from review_aspects.functions.constants import constant_frame
@@ -18,12 +19,23 @@ _PARTITION = "part"
 _UNPARTITIONED = "all"
 
 
-@dataclass(frozen=True)
+def by_hash(key: str, buckets: int) -> str:
+    """Partitions a table into buckets of a key. A null key has a bucket too."""
+    return f"pmod(hash({key}), {buckets})"
+
+
+def by_month(day: str) -> str:
+    """Partitions a table by the month of a date. Consecutive months have consecutive numbers."""
+    return f"year({day}) * 12 + month({day})"
+
+
+@dataclasses.dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    named_deliveries: list[str] = field(default_factory=list)
+    partition: str | None = None
+    folders: dict[str, list[str]] = dataclasses.field(default_factory=dict)
+    named_deliveries: list[str] = dataclasses.field(default_factory=list)
     last_batch: int = -1
 
     def holds(self, delivery: Delivery | None) -> bool:
@@ -31,6 +43,13 @@ class _Version:
             return delivery <= self.last_batch
         return delivery in self.named_deliveries
 
+    def including(self, delivery: Delivery | None) -> "_Version":
+        if isinstance(delivery, int):
+            return dataclasses.replace(self, last_batch=delivery)
+        if isinstance(delivery, str):
+            return dataclasses.replace(self, named_deliveries=[*self.named_deliveries, delivery])
+        return self
+
 
 class StoredTable:
     """Spark writes each change to a new folder, and a small version file then publishes it.
@@ -40,11 +59,12 @@ class StoredTable:
     file is ever overwritten or deleted, so readers keep a consistent view during an update. A
     table is meant to have one writer at a time.
 
-    ``partition`` is a non-null integer expression with few values, such as a month or a hash
-    bucket. A merge rewrites only the partitions that it touches.
+    ``partition`` is an SQL expression with few, non-null integer values, such as ``by_month``. A
+    merge rewrites only the partitions that it touches, each with as many tasks as it needs.
+    Readers may omit it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
         self._spark = spark
         self._path = path
         self._partition = partition
@@ -109,7 +129,7 @@ class StoredTable:
         """The partitions that the rows belong in; ``None`` if the table is not partitioned."""
         if self._partition is None:
             return None
-        return [partition for (partition,) in rows.select(self._partition).distinct().collect()]
+        return [value for (value,) in rows.selectExpr(self._partition).distinct().collect()]
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use, for a retention job to remove.
@@ -119,15 +139,13 @@ class StoredTable:
         in_use = {name for names in self._current_version().folders.values() for name in names}
         unused = []
         for write in self._files.names(f"{self._path}/data"):
-            unused += [name for name in self._folders_of(write).values() if name not in in_use]
+            names = self._folders_of(write).values() or [write]
+            unused += [name for name in names if name not in in_use]
         return [f"{self._path}/data/{name}" for name in unused]
 
     def _current_version(self) -> _Version:
-        folder = f"{self._path}/versions"
-        names = [name for name in self._files.names(folder) if name.endswith(".json")]
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._files.read_text(f"{folder}/{names[-1]}")))
+        latest = self._files.last_match(f"{escape_glob(self._path)}/versions/*.json")
+        return _Version(**json.loads(self._files.read_text(latest))) if latest else _Version()
 
     def _read(self, version: _Version, partitions: Collection[int] | None) -> DataFrame:
         paths = [
@@ -138,12 +156,21 @@ class StoredTable:
         return self._spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
     def _folders_of(self, write: str) -> dict[str, str]:
-        if self._partition is None:
-            return {_UNPARTITIONED: write}
+        """The folder of each partition that one write produced."""
         prefix = f"{_PARTITION}="
         names = self._files.names(f"{self._path}/data/{write}")
         return {n.removeprefix(prefix): f"{write}/{n}" for n in names if n.startswith(prefix)}
 
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        write = uuid.uuid4().hex
+        folder = f"{self._path}/data/{write}"
+        if self._partition is None:
+            rows.write.parquet(folder)
+            return {_UNPARTITIONED: write}
+        partitioned = rows.withColumn(_PARTITION, F.expr(self._partition))
+        partitioned.write.partitionBy(_PARTITION).parquet(folder)
+        return self._folders_of(write)
+
     def _publish(
         self,
         previous: _Version,
@@ -151,23 +178,19 @@ class StoredTable:
         delivery: Delivery | None,
         replaced: Collection[int] | None,
     ) -> None:
-        write = uuid.uuid4().hex
-        writer = rows.write
-        if self._partition is not None:
-            writer = rows.withColumn(_PARTITION, self._partition).write.partitionBy(_PARTITION)
-        writer.parquet(f"{self._path}/data/{write}")
-
+        if previous.number and previous.partition != self._partition:
+            raise ValueError(f"the table at {self._path} is partitioned by {previous.partition}")
         dropped = set(previous.folders if replaced is None else map(str, replaced))
         folders = {key: names for key, names in previous.folders.items() if key not in dropped}
-        for partition, name in self._folders_of(write).items():
+        for partition, name in self._write(rows).items():
             folders[partition] = [*folders.get(partition, []), name]
-        version = _Version(
+        version = dataclasses.replace(
+            previous.including(delivery),
             number=previous.number + 1,
             schema=rows.schema.jsonValue(),
+            partition=self._partition,
             folders=folders,
-            named_deliveries=previous.named_deliveries + [delivery] * isinstance(delivery, str),
-            last_batch=delivery if isinstance(delivery, int) else previous.last_batch,
         )
-        draft = f"{self._path}/versions/{write}.draft"
-        self._files.create_text(draft, json.dumps(asdict(version)))
+        draft = f"{self._path}/versions/{uuid.uuid4().hex}.draft"
+        self._files.create_text(draft, json.dumps(dataclasses.asdict(version)))
         self._files.rename(draft, f"{self._path}/versions/{version.number:012}.json")

@@ -1,8 +1,10 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from review_aspects.functions.bands import DEFAULT_BANDS, Bands
@@ -13,6 +15,7 @@ from review_aspects.sources.stored_table import StoredTable
 STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+@dataclass
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie together in ``folder``.
 
@@ -21,15 +24,12 @@ class StreamJob(ABC):
     every row counts exactly once.
     """
 
-    output_mode = "append"
+    spark: SparkSession
+    folder: str
+    lexicon: Lexicon
+    bands: Bands = DEFAULT_BANDS
 
-    def __init__(
-        self, spark: SparkSession, folder: str, lexicon: Lexicon, bands: Bands = DEFAULT_BANDS
-    ):
-        self.spark = spark
-        self.folder = folder
-        self.lexicon = lexicon
-        self.bands = bands
+    output_mode: ClassVar[str] = "append"
 
     @abstractmethod
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -63,5 +63,5 @@ class StreamJob(ABC):
         """Processes all that has arrived since the last run, then stops."""
         self.start(feed, availableNow=True).awaitTermination()
 
-    def table(self, name: str, partition: Column | None = None) -> StoredTable:
+    def table(self, name: str, partition: str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", partition)

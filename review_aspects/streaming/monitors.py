@@ -3,21 +3,24 @@
 Each batch is reduced to counts first, and only the table partitions they touch are rewritten.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_aspects.functions.arrays import each, each_and_null
-from review_aspects.functions.bands import DEFAULT_BANDS, LOW, Bands
+from review_aspects.functions.bands import LOW
 from review_aspects.functions.constants import constant
-from review_aspects.functions.dates import month_number
-from review_aspects.operators.incremental import adding, hash_bucket
-from review_aspects.operators.lexicon import Lexicon
+from review_aspects.operators.incremental import DEFAULT_BUCKETS, adding
 from review_aspects.operators.reviews import TEN_POINT_SCALE, rated_reviews
 from review_aspects.operators.trends import with_written_day
 from review_aspects.operators.vectors import count_discussing
+from review_aspects.sources.stored_table import by_hash, by_month
 from review_aspects.streaming.job import StreamJob
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
+_SHORTEST_MONTH = 28
 
 
 class DailyAspects(StreamJob):
@@ -37,16 +40,19 @@ class DailyAspects(StreamJob):
             F.col("late").cast("int").alias("late_reviews"),
         )
         add = adding(["day", "band", "aspect_id"], ["reviews", "late_reviews"])
-        self.table("days", month_number(F.col("day"))).merge(discussions, batch_id, add, batch)
+        self.table("days", by_month("day")).merge(discussions, batch_id, add, batch)
 
     def result(self) -> DataFrame:
         schema = "day date, band string, aspect_id bigint, reviews bigint, late_reviews bigint"
         return self.table("days").read(schema)
 
 
+@dataclass
 class FilmBands(StreamJob):
     """Per film: its reviews, their mean score and its band, and the most discussed leaf."""
 
+    buckets: int = DEFAULT_BUCKETS
+
     _SCHEMA = (
         "film_id bigint, reviews bigint, mean_score double, band string, top_aspect_id bigint, "
         "top_reviews bigint"
@@ -68,7 +74,7 @@ class FilmBands(StreamJob):
             )
         )
         add = adding(["film_id"], ["reviews", "points"], vector=len(taxonomy.leaf_ids))
-        films = self.table("films", hash_bucket("film_id"))
+        films = self.table("films", by_hash("film_id", self.buckets))
         films.merge(counts, batch_id, lambda rows: self._summary(add(rows)), batch)
 
     def result(self) -> DataFrame:
@@ -88,6 +94,7 @@ class FilmBands(StreamJob):
         )
 
 
+@dataclass
 class ComplaintAlerts(StreamJob):
     """An alert for each film, sliding window of days and leaf on which low scores pile up.
 
@@ -96,23 +103,9 @@ class ComplaintAlerts(StreamJob):
     that share, and then the alert is withdrawn.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        lexicon: Lexicon,
-        bands: Bands = DEFAULT_BANDS,
-        window_days: int = 7,
-        min_complaints: int = 3,
-        one_in: int = 5,
-    ):
-        super().__init__(spark, folder, lexicon, bands)
-        self._later_days = window_days - 1
-        self._min_complaints = min_complaints
-        self._one_in = one_in
-        # Reviews per film, day and leaf complained of. The row with a null leaf counts them all.
-        self._days = self.table("days", month_number(F.col("day")))
-        self._alerts = self.table("alerts", month_number(F.col("window_start")))
+    window_days: int = 7
+    min_complaints: int = 3
+    one_in: int = 5
 
     def transform(self, feed: DataFrame) -> DataFrame:
         reviews = with_written_day(rated_reviews(feed.dropna(subset="film_id"), self.bands))
@@ -120,29 +113,33 @@ class ComplaintAlerts(StreamJob):
         return reviews.select("film_id", "day", complaint.alias("complaint"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        # Reviews per film, day and leaf complained of. The row with a null leaf counts them all.
+        days = self.table("days", by_month("day"))
         counted = self.lexicon.with_leaves(batch, "complaint").select(
             "film_id",
             "day",
             each_and_null(F.col("leaves")).alias("aspect_id"),
             F.lit(1).alias("reviews"),
         )
-        add = adding(["film_id", "day", "aspect_id"], ["reviews"])
-        self._days.merge(counted, batch_id, add, batch)
+        days.merge(counted, batch_id, adding(["film_id", "day", "aspect_id"], ["reviews"]), batch)
 
-        touched = self._alerts.partitions_of(self._in_windows(batch.select("day")))
-        months_reached = range(-(-self._later_days // 28) + 1)
-        days = self._days.read(partitions={month + n for month in touched for n in months_reached})
-        alerts = self._alerts_in(days).where(month_number(F.col("window_start")).isin(touched))
-        self._alerts.replace(alerts, batch_id, touched)
+        start_month = by_month("window_start")
+        alerts = self.table("alerts", start_month)
+        touched = alerts.partitions_of(self._in_windows(batch.select("day")))
+        # A window that starts in a touched month may reach into the following ones.
+        spans = range(math.ceil(self.window_days / _SHORTEST_MONTH) + 1)
+        needed = days.read(partitions={month + later for month in touched for later in spans})
+        current = self._alerts_in(needed).where(F.expr(start_month).isin(touched))
+        alerts.replace(current, batch_id, touched)
 
     def result(self) -> DataFrame:
-        return self._alerts.read(
+        return self.table("alerts").read(
             "film_id bigint, window_start date, aspect_id bigint, complaints bigint, "
             "total_reviews bigint"
         )
 
     def _in_windows(self, days: DataFrame) -> DataFrame:
-        starts = F.sequence(F.unix_date("day") - self._later_days, F.unix_date("day"))
+        starts = F.sequence(F.unix_date("day") - (self.window_days - 1), F.unix_date("day"))
         numbered = days.withColumn("window_start", F.explode(starts))
         return numbered.withColumn("window_start", F.date_from_unix_date("window_start"))
 
@@ -154,13 +151,13 @@ class ComplaintAlerts(StreamJob):
             self._in_windows(days.dropna(subset="aspect_id"))
             .groupBy(*keys)
             .agg(F.sum("reviews").alias("complaints"))
-            .where(complaints >= self._min_complaints)
-            .withColumn("day", F.explode(F.sequence(start, start + self._later_days)))
+            .where(complaints >= self.min_complaints)
+            .withColumn("day", F.explode(F.sequence(start, start + (self.window_days - 1))))
         )
         totals = days.where(F.col("aspect_id").isNull()).drop("aspect_id")
         return (
             suspects.join(totals, ["film_id", "day"])
             .groupBy(*keys, complaints)
             .agg(F.sum("reviews").alias("total_reviews"))
-            .where(complaints * self._one_in >= F.col("total_reviews"))
+            .where(complaints * self.one_in >= F.col("total_reviews"))
         )

@@ -1,14 +1,13 @@
 """Streams that append a row per review."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from review_aspects.functions.bands import DEFAULT_BANDS, Bands
 from review_aspects.functions.text import digest
-from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.reviews import parse_reviews, rated_reviews, rejected_lines
 from review_aspects.session import persisted
 from review_aspects.streaming.job import STATE_PARTITIONS, StreamJob
@@ -45,6 +44,7 @@ class ScoredLines(StreamJob):
         return self.table("quarantine").read(schema)
 
 
+@dataclass
 class DistinctVersions(StreamJob):
     """Appends each version of a review once, with the leaves it discusses.
 
@@ -54,21 +54,12 @@ class DistinctVersions(StreamJob):
     default at the session's number of shuffle partitions.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        lexicon: Lexicon,
-        bands: Bands = DEFAULT_BANDS,
-        state_partitions: int | None = None,
-    ):
-        super().__init__(spark, folder, lexicon, bands)
-        self._state_partitions = state_partitions
+    state_partitions: int | None = None
 
     def settings(self) -> dict[str, str]:
         settings = {} if self.spark.conf.get(_STATE_STORE, None) else dict(_ROCKSDB)
-        if self._state_partitions:
-            settings[STATE_PARTITIONS] = str(self._state_partitions)
+        if self.state_partitions:
+            settings[STATE_PARTITIONS] = str(self.state_partitions)
         return settings
 
     def transform(self, feed: DataFrame) -> DataFrame:

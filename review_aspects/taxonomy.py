@@ -1,5 +1,6 @@
 """The two-level taxonomy of film aspects."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import astuple, dataclass
 
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from review_aspects.functions.constants import constant, constant_frame
 
-# A taxonomy fixes the slots of score vectors and the lines of reports, so it is held on the
-# driver like a schema. Everything that is built from it is bounded by this size.
+# A taxonomy fixes the slots of score vectors and the lines of reports, so it is held in memory
+# like a schema. Everything that is built from it is bounded by this size.
 MAX_ASPECTS = 1_000
 
 ASPECTS_SCHEMA = "aspect_id bigint, aspect string, label string, parent_id bigint"
@@ -71,16 +72,16 @@ class Taxonomy:
 
     def members(self, aspect_id: int) -> list[int]:
         """The leaves that count towards an aspect: the leaf itself, or a parent's leaves."""
-        return [
-            leaf.aspect_id for leaf in self.leaves if aspect_id in (leaf.aspect_id, leaf.parent_id)
-        ]
+        if aspect_id in self.leaf_ids:
+            return [aspect_id]
+        return [leaf.aspect_id for leaf in self.leaves if leaf.parent_id == aspect_id]
 
     def credited(self, leaf_id: Column) -> Column:
         """The array of the aspects that a leaf counts towards: itself and its parent."""
-        credits = {
-            leaf.aspect_id: sorted({leaf.aspect_id, leaf.parent_id}.intersection(self.ids))
-            for leaf in self.leaves
-        }
+        credits = defaultdict(list)
+        for aspect_id in self.ids:
+            for member in self.members(aspect_id):
+                credits[member].append(aspect_id)
         return constant(credits, "map<string, array<bigint>>")[leaf_id.cast("string")]
 
     def parent_label(self, aspect: Aspect) -> str | None:

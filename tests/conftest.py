@@ -8,21 +8,22 @@ import pytest
 from pyspark.sql import SparkSession
 
 from review_aspects.operators.matching import MAX_BROADCAST_ENTRIES
-from review_aspects.session import overridden
+from review_aspects.session import build_session, overridden
 from tests.warehouse import awkward_tables, write_warehouse
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     # The time zone is deliberately not UTC: no result may depend on it.
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Asia/Shanghai")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Asia/Shanghai",
+            "spark.driver.memory": "4g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

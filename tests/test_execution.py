@@ -15,7 +15,7 @@ SINGLE_PASS_JOBS = """
     band_threshold_sweep distinct_review_totals comma_tolerant_totals term_frequency_totals
     longest_match_totals folded_match_totals sampled_aspect_report band_aspect_rates
     aspect_band_association aspect_cooccurrence aspect_example_reviews aspect_sentiment
-    approx_aspect_reach approx_length_quantiles approx_unmatched_phrases term_usage band_top_terms
+    approx_aspect_reach approx_length_quantiles term_usage band_top_terms
     redundant_terms lexicon_coverage lexicon_accuracy lexicon_change_impact film_band_report
     film_aspect_profile aspect_top_films film_aspect_scores genre_aspect_rates release_week_aspects
     monthly_aspect_trend film_aspect_spikes aspect_sentiment_with_negation term_precision

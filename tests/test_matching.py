@@ -86,11 +86,13 @@ def test_only_dictionaries_within_the_limits_are_broadcast(spark):
         entries = constant_frame(spark, [(term,) for term in terms], "term string")
         return term_matcher(entries, F.lit(1)).is_broadcast
 
-    with overridden(spark, {MAX_BROADCAST_ENTRIES: "2"}):
+    with overridden(spark, {MAX_BROADCAST_ENTRIES: "20"}):
         assert is_broadcast()
-        assert is_broadcast("a", "b", None)
-        assert not is_broadcast("a", "b", "c")
-        assert not is_broadcast("a" * 1_000)
+        assert is_broadcast(*"a" * 20, None)
+        assert not is_broadcast(*"a" * 21)
+        assert is_broadcast("a", "b" * 199)
+        assert not is_broadcast("a", "b" * 200)
+        assert not is_broadcast(*["a" * 60] * 4)
 
 
 @pytest.mark.usefixtures("without_broadcast")

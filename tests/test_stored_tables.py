@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from review_aspects import Lexicon, StoredTable
 from review_aspects.functions.constants import constant_frame
@@ -20,7 +19,7 @@ ADD = adding(["key"], ["n"])
 
 @pytest.fixture
 def table(spark, tmp_path) -> StoredTable:
-    return StoredTable(spark, str(tmp_path / "table"), F.col("key"))
+    return StoredTable(spark, str(tmp_path / "table"), "key")
 
 
 @pytest.fixture
@@ -38,7 +37,7 @@ def test_an_absent_table_is_an_error_unless_given_a_schema(table):
     assert table.read("key int").columns == ["key"]
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
     table.merge(counts(spark, (1, 1), (2, 1)), "monday", ADD)
     snapshot = table.read()
     table.merge(counts(spark, (2, 5), (-3, 5)), "tuesday", ADD)
@@ -47,7 +46,14 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert rows_of(snapshot) == [(1, 1), (2, 1)]
     kept = set(snapshot.inputFiles()) & set(table.read().inputFiles())
     assert {Path(file).parent.name for file in kept} == {"part=1"}
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["part=2"]
+    as_reader = StoredTable(spark, str(tmp_path / "table"))
+    assert [Path(folder).name for folder in as_reader.superseded_folders()] == ["part=2"]
+
+
+def test_a_writer_with_another_partitioning_is_refused(spark, table, tmp_path):
+    table.merge(counts(spark, (1, 1)), "monday", ADD)
+    with pytest.raises(ValueError, match="partitioned by key"):
+        StoredTable(spark, str(tmp_path / "table"), "key % 2").merge(counts(spark), "tuesday", ADD)
 
 
 @pytest.mark.parametrize("deliveries", [["a", "b", "a", "b"], [0, 1, 1, 0]])
