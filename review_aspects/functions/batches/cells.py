@@ -1,15 +1,10 @@
 """Matrix steps of the neighbour search, each on one Arrow batch of unit vectors."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# Tasks receive this module's code, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COSINES_AT_ONCE = 500_000
 _ROUNDING_ERROR = 1e-12

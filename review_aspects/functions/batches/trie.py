@@ -1,19 +1,13 @@
 """Finds many literal terms in an Arrow batch of texts at once."""
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 
-# Tasks receive this module's code with the trie, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_CODE_POINT_BITS = 21
-_END_OF_TEXT = 0x110000  # one past the last code point, so no term holds it
+from review_aspects.functions.batches.characters import CODE_POINT_BITS, concatenate, distinct_pairs
 
 
 class TermTrie:
@@ -30,7 +24,7 @@ class TermTrie:
         for term in terms:
             node = 0
             for character in term:
-                node = edges.setdefault(node << _CODE_POINT_BITS | ord(character), len(edges) + 1)
+                node = edges.setdefault(node << CODE_POINT_BITS | ord(character), len(edges) + 1)
             last_nodes.append(node)
         self._edges = pd.Index(list(edges), dtype=np.int64)
         initials = [ord(term[0]) for term in terms if term]
@@ -43,14 +37,11 @@ class TermTrie:
     def contained(self, texts: pa.Array) -> pa.Array:
         """Per text, the tags of the terms in it. A term counts once however often it occurs."""
         rows, _, _, terms = self._occurrences(texts)
-        width = max(len(self._tags), 1)
-        pairs = rows * width + terms
         if (empty_term := self._term_at[0]) >= 0:
             present = np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False))
-            pairs = np.concatenate([pairs, present * width + empty_term])
-        pairs.sort()
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        return self._tag_lists(pairs // width, pairs % width, len(texts))
+            rows = np.concatenate([rows, present])
+            terms = np.concatenate([terms, np.full_like(present, empty_term)])
+        return self._tag_lists(*distinct_pairs(rows, terms), len(texts))
 
     def counted(self, texts: pa.Array, size: int) -> pa.Array:
         """Per text, how many of its ``contained`` tags equal each number below ``size``."""
@@ -76,12 +67,12 @@ class TermTrie:
 
     def _occurrences(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Row, start, end and term number of every occurrence of a non-empty term."""
-        code_points, text_ends = _concatenate(texts)
+        code_points, text_ends = concatenate(texts)
         starts = np.flatnonzero(self._is_initial.take(code_points, mode="clip"))
         nodes, depth = np.zeros_like(starts), 0
         found = [np.empty((3, 0), np.int64)]
         while len(starts):
-            edges = nodes << _CODE_POINT_BITS | code_points[depth:].take(starts)
+            edges = nodes << CODE_POINT_BITS | code_points[depth:].take(starts)
             nodes, depth = self._edges.get_indexer(edges) + 1, depth + 1
             alive = np.flatnonzero(nodes)
             starts, nodes = starts[alive], nodes[alive]
@@ -98,18 +89,6 @@ class TermTrie:
         return pa.ListArray.from_arrays(offsets, tags.flatten())
 
 
-def _concatenate(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of all texts, each closed by an end mark, and the places of those marks."""
-    texts = texts.fill_null("")
-    closed = pa.concat_arrays([texts, pa.array([""], texts.type)])
-    batch = pa.ListArray.from_arrays([0, len(closed)], closed)
-    joined = pc.binary_join(batch, pa.scalar(" ", texts.type))[0].as_py()
-    code_points = np.frombuffer(joined.encode("utf-32-le"), "<i4").copy()
-    text_ends = np.cumsum(pc.utf8_length(texts).to_numpy() + 1, dtype=np.int64) - 1
-    code_points[text_ends] = _END_OF_TEXT
-    return code_points, text_ends
-
-
 def _leftmost_longest(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The spans that a reader takes who always picks the longest and goes on after it."""
     order = np.lexsort((-ends, starts))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from review_aspects.functions import cells
+from review_aspects.functions.batches import cells
 from review_aspects.functions.geometry import divided, norm
 from review_aspects.operators.ranking import top_per_group
 from review_aspects.session import checkpoint

@@ -1,6 +1,6 @@
 """Proposals for the dictionaries, learnt from how words are used."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from review_aspects.functions.text import fold
@@ -8,14 +8,17 @@ from review_aspects.learning.neighbours import nearest_neighbours
 from review_aspects.learning.vocabulary import discover_words, distinct_clauses
 from review_aspects.learning.word_vectors import word_vectors
 from review_aspects.operators.lexicon import Lexicon
-from review_aspects.operators.ranking import top_per_group
 from review_aspects.session import checkpoint
 
 
 def propose_synonyms(
-    comments: DataFrame, lexicon: Lexicon, count: int = 5, min_similarity: float = 0.4
+    comments: DataFrame,
+    lexicon: Lexicon,
+    count: int = 5,
+    shortlist: int = 30,
+    min_similarity: float = 0.4,
 ) -> DataFrame:
-    """Per leaf and term, up to ``count`` words of the comments that no dictionary matches yet.
+    """Per leaf and term, the best ``count`` words of the comments that no dictionary matches yet.
 
     Returns ``aspect_id, term, rank, synonym, kind, similarity``. The ``kind`` is
 
@@ -24,7 +27,9 @@ def propose_synonyms(
       traditional form or a slip often is;
     * ``synonym`` for any other word used like the term.
 
-    For the last two, similarity is the cosine of the words' vectors.
+    For the last two, similarity is the cosine of the words' vectors. A few words tend to lead for
+    all terms of a leaf, so any other word on a term's ``shortlist`` is also proposed once, for the
+    term that it fits best.
     """
     texts = distinct_clauses(comments)
     listed = lexicon.terms().toDF("word")
@@ -34,7 +39,7 @@ def propose_synonyms(
     vectors = checkpoint(vectors.withColumn("id", F.xxhash64("word")))
 
     nearest = nearest_neighbours(
-        vectors.join(listed, "word", "anti"), count, vectors.join(listed, "word", "semi")
+        vectors.join(listed, "word", "anti"), shortlist, vectors.join(listed, "word", "semi")
     )
     one_apart = F.levenshtein("term", "synonym", 1) == 1
     used_alike = (
@@ -50,6 +55,13 @@ def propose_synonyms(
         .withColumns({"kind": F.lit("variant"), "similarity": F.lit(1.0)})
     )
     proposals = variants.unionByName(used_alike.select(*variants.columns))
-    best = top_per_group(proposals, ["term"], [F.desc("similarity"), "synonym"], count)
+    closest_first = F.desc("similarity")
+    fit = F.row_number().over(Window.partitionBy("synonym").orderBy(closest_first, "term"))
+    rank = F.row_number().over(Window.partitionBy("term").orderBy(closest_first, "synonym"))
+    best = (
+        proposals.withColumns({"fit": fit, "rank": rank})
+        .where((F.col("rank") <= count) | (F.col("fit") == 1))
+        .withColumn("rank", rank)
+    )
     columns = ["aspect_id", "term", "rank", "synonym", "kind", "similarity"]
     return lexicon.distinct().entries.join(best, "term").select(*columns)

@@ -4,13 +4,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from review_aspects.functions.text import substrings
-from review_aspects.functions.trie import TermTrie
+from review_aspects.functions.batches.characters import portions
+from review_aspects.functions.batches.trie import TermTrie
+from review_aspects.operators.phrases import ALL_BUT_NUL, phrase_counts
 from review_aspects.session import spread
 
 MAX_CLASSES = 1_001
@@ -52,20 +54,17 @@ class TextClassifier:
         if not classes:
             return cls([fallback], class_type, [""], np.zeros((1, 1)))
 
-        per_class = [F.count_if(F.col(label).eqNullSafe(value)) for value in classes]
+        rows = spread(examples.select(text, label))
         commonest = (
-            spread(examples.select(text, label))
-            .select(F.explode(substrings(F.col(text), (0, 1, 2))).alias("feature"), label)
-            .groupBy("feature")
-            .agg(F.count("*").alias("texts"), F.array(*per_class).alias("counts"))
-            .orderBy(F.desc("texts"), "feature")
+            phrase_counts(rows, text, (0, 1, 2), F.array(label), classes, ALL_BUT_NUL)
+            .orderBy(F.desc("texts"), "phrase")
             .limit(min(max_features, MAX_PARAMETERS // len(classes)))
             .toArrow()
         )
-        counts = commonest["counts"].combine_chunks().flatten().to_numpy().reshape(-1, len(classes))
+        counts = pc.list_flatten(commonest["by_label"]).to_numpy().reshape(-1, len(classes))
         class_sizes, smoothed = counts[:1], counts[1:] + smoothing
         weights = np.log(np.vstack([class_sizes, smoothed / smoothed.sum(axis=0)]))
-        return cls(classes, class_type, commonest["feature"].to_pylist(), weights.T.copy())
+        return cls(classes, class_type, commonest["phrase"].to_pylist(), weights.T.copy())
 
     def predict(self, text: Column | str) -> Column:
         """The likeliest class of each text."""
@@ -73,12 +72,16 @@ class TextClassifier:
         trie = TermTrie(self.features, pa.ListArray.from_arrays(numbers, numbers[:-1]))
         classes, weights = pa.array(self.classes, to_arrow_type(self.class_type)), self.weights
 
+        def likeliest(texts: pa.Array) -> np.ndarray:
+            found = trie.contained(texts)
+            features, starts = found.flatten().to_numpy(), found.offsets.to_numpy()[:-1]
+            return np.argmax([np.add.reduceat(row[features], starts) for row in weights], axis=0)
+
         @F.arrow_udf(self.class_type)
         def classify(texts: pa.Array) -> pa.Array:
-            distinct = texts.fill_null("").dictionary_encode()
-            found = trie.contained(distinct.dictionary)
-            features, starts = found.flatten().to_numpy(), found.offsets.to_numpy()[:-1]
-            evidence = [np.add.reduceat(row.take(features), starts) for row in weights]
-            return classes.take(np.argmax(evidence, axis=0)).take(distinct.indices)
+            encoded = texts.fill_null("").dictionary_encode()
+            distinct = encoded.dictionary
+            best = np.concatenate([likeliest(distinct[portion]) for portion in portions(distinct)])
+            return classes.take(best).take(encoded.indices)
 
         return classify(text)

@@ -14,6 +14,7 @@ from review_aspects.operators.totals import with_all_bands
 from review_aspects.operators.vectors import by_aspect, count_discussing
 
 ALL_BANDS = "all"
+_MERGE_LANES = 64
 
 
 def discussion_rates(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -61,26 +62,38 @@ def band_association(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def example_comments(reviews: DataFrame, lexicon: Lexicon, count: int = 3) -> DataFrame:
-    """Per band and leaf, the distinct comments with most of the leaf's terms, shortest first."""
-    comments = reviews.groupBy("band", "comment").agg(F.min("review_id").alias("review_id"))
-    matched = lexicon.distinct().with_mentions(comments)
-    candidates = matched.withColumn("aspect_id", F.explode(F.array_distinct("mentioned")))
+    """Per band and leaf, the distinct comments with most of the leaf's terms, shortest first.
+
+    A comment that is among the best overall is among the best of every task that holds it. Only
+    each task's best comments, with their copies, are therefore shuffled.
+    """
+    keys, order = ["band", "aspect_id"], [F.desc("terms"), "length", "comment"]
     terms = F.size("mentioned") - F.size(F.array_remove("mentioned", F.col("aspect_id")))
-    best = top_per_group(
-        candidates.withColumn("terms", terms),
-        ["band", "aspect_id"],
-        [F.desc("terms"), F.length("comment"), "comment"],
-        count,
+    candidates = (
+        lexicon.distinct()
+        .with_mentions(reviews.select("band", "review_id", "comment"))
+        .withColumns({"length": F.length("comment"), "task": F.spark_partition_id()})
+        .withColumn("aspect_id", F.explode(F.array_distinct("mentioned")))
+        .withColumn("terms", terms)
     )
-    return best.select("band", "aspect_id", "rank", "review_id", "terms", "comment")
+    in_task = Window.partitionBy("aspect_id", "band", "task").orderBy(*order)
+    finalists = (
+        candidates.withColumn("rank", F.dense_rank().over(in_task))
+        .where(F.col("rank") <= count)
+        .groupBy(*keys, "terms", "length", "comment")
+        .agg(F.min("review_id").alias("review_id"))
+    )
+    best = top_per_group(finalists, keys, order, count)
+    return best.select(*keys, "rank", "review_id", "terms", "comment")
 
 
-def estimated_reach(reviews: DataFrame, lexicon: Lexicon, sketch_bits: int = 15) -> DataFrame:
+def estimated_reach(reviews: DataFrame, lexicon: Lexicon, sketch_bits: int = 14) -> DataFrame:
     """Per aspect and band, and over ``all`` bands: its reviews, and about how many distinct
     reviewers and films stand behind them.
 
     The distinct counts come from HyperLogLog sketches, whose size does not grow with the data.
-    The default ``sketch_bits`` gives a standard error of 0.6%.
+    The default ``sketch_bits`` gives a standard error of 0.8%. Sketches are merged in two steps, so
+    that no task receives one from every other task.
     """
     taxonomy = lexicon.taxonomy
     tagged = with_all_bands(lexicon.with_leaves(reviews))
@@ -89,7 +102,8 @@ def estimated_reach(reviews: DataFrame, lexicon: Lexicon, sketch_bits: int = 15)
     visited = F.coalesce(discussed, constant(taxonomy.ids, "array<bigint>"))
     sketches = (
         tagged.withColumn("aspect_id", F.explode(visited))
-        .groupBy("band", "aspect_id")
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("band", "aspect_id", "lane")
         .agg(
             F.count("leaves").alias("reviews"),
             F.hll_sketch_agg("reviewer_id", sketch_bits).alias("reviewers"),
@@ -112,17 +126,27 @@ def length_quantiles(
 ) -> DataFrame:
     """Per band and discussed leaf, comment lengths at the given percentiles, as ``p50`` and so on.
 
-    They come from quantile sketches and are off by at most 0.1% in rank.
+    Lengths are few enough to be counted one by one. That histogram merges more cheaply than a
+    quantile sketch would, and the quantiles read from it are exact.
     """
-    lengths = lexicon.with_leaves(reviews).select("band", "leaves", F.length("comment").alias("n"))
-    quantiles = F.percentile_approx("n", [percent / 100 for percent in percents], accuracy=1_000)
-    groups = (
-        lengths.withColumn("aspect_id", each(F.col("leaves")))
-        .groupBy("band", "aspect_id")
-        .agg(F.count("*").alias("reviews"), quantiles.alias("quantiles"))
+    keys = ["band", "aspect_id"]
+    histogram = (
+        lexicon.with_leaves(reviews)
+        .withColumn("length", F.length("comment"))
+        .withColumn("aspect_id", each(F.col("leaves")))
+        .groupBy(*keys, "length")
+        .count()
+    )
+    group, summed = Window.partitionBy(*keys), F.sum("count")
+    cumulative = histogram.withColumns(
+        {"so_far": summed.over(group.orderBy("length")), "total": summed.over(group)}
     )
-    columns = {f"p{percent}": F.get("quantiles", place) for place, percent in enumerate(percents)}
-    return groups.withColumns(columns).drop("quantiles")
+
+    def quantile(percent: int) -> Column:
+        reached = F.col("so_far") * 100 >= F.col("total") * percent
+        return F.min(F.when(reached, F.col("length"))).alias(f"p{percent}")
+
+    return cumulative.groupBy(*keys).agg(summed.alias("reviews"), *map(quantile, percents))
 
 
 def _discussion_counts(reviews: DataFrame, lexicon: Lexicon, aspect_ids: list[int]) -> DataFrame:

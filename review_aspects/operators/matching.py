@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
 
+from review_aspects.functions.batches.characters import portions
+from review_aspects.functions.batches.trie import TermTrie
 from review_aspects.functions.text import digest, occurrences, substrings
-from review_aspects.functions.trie import TermTrie
 from review_aspects.session import checkpoint
 
 MAX_BROADCAST_ENTRIES = "spark.reviewAspects.maxBroadcastEntries"
@@ -112,7 +113,7 @@ class TrieMatcher:
     ) -> Column:
         @F.arrow_udf(result_type or self._tags_type)
         def match_terms(texts: pa.Array) -> pa.Array:
-            return search(texts)
+            return pa.concat_arrays([search(texts[portion]) for portion in portions(texts)])
 
         return match_terms(text)
 

@@ -8,8 +8,9 @@ from review_aspects.functions.geometry import element_sum
 from review_aspects.functions.text import clauses, han_phrases
 from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.matching import TermMatcher, term_matcher
+from review_aspects.operators.phrases import phrase_counts
 from review_aspects.operators.ranking import top_per_group
-from review_aspects.operators.vectors import by_aspect, count_discussing, sum_vectors
+from review_aspects.operators.vectors import by_aspect, sum_vectors
 from review_aspects.session import checkpoint, spread
 from review_aspects.taxonomy import Taxonomy
 
@@ -27,17 +28,11 @@ def candidate_phrases(
         clauses(F.col("comment")),
         lambda clause: ~F.exists("matches", lambda match: clause.contains(match.term)),
     )
-    remainders = lexicon.with_matches(spread(reviews.select("comment"))).select(
-        F.array_distinct("matches.aspect_id").alias("leaves"),
-        F.array_join(unmatched, " ").alias("remainder"),
-    )
+    matched = lexicon.with_matches(spread(reviews.select("comment")))
+    leaves = F.array_distinct("matches.aspect_id")
     phrases = (
-        remainders.withColumn("phrase", F.explode(han_phrases(F.col("remainder"), (2, 3, 4))))
-        .groupBy("phrase")
-        .agg(
-            F.count("*").alias("reviews"),
-            count_discussing(taxonomy, taxonomy.leaf_ids).alias("shared_reviews"),
-        )
+        phrase_counts(matched, F.array_join(unmatched, " "), (2, 3, 4), leaves, taxonomy.leaf_ids)
+        .toDF("phrase", "reviews", "shared_reviews")
         .where(F.col("reviews") >= min_shared)
     )
     shared = F.col("shared_reviews")
@@ -112,8 +107,8 @@ def spread_labels(
 
 def _phrase_votes(labelled: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Per phrase, as ``term``, the vector of how many clauses of each leaf hold it."""
-    phrases = labelled.withColumn("term", F.explode(han_phrases(F.col("clause"), [2])))
-    return phrases.groupBy("term").agg(count_discussing(taxonomy, taxonomy.leaf_ids).alias("votes"))
+    counts = phrase_counts(labelled, "clause", [2], "leaves", taxonomy.leaf_ids)
+    return counts.selectExpr("phrase AS term", "by_label AS votes")
 
 
 def _signals(

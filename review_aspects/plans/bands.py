@@ -145,6 +145,6 @@ def approx_aspect_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates how long the comments behind each leaf are, to show where essays drive totals."""
+    """Shows how long the comments behind each leaf are, and so where essays drive the totals."""
     tables = Tables(spark, data_dir)
     return band_statistics.length_quantiles(rated_reviews(tables["film_reviews"]), tables.lexicon)

@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from review_aspects.functions.batches.trie import TermTrie
 from review_aspects.functions.constants import constant_frame
-from review_aspects.functions.trie import TermTrie
 from review_aspects.operators.matching import MAX_BROADCAST_ENTRIES, term_matcher
 from review_aspects.session import overridden
 from tests.support import final_plan, rows_of

@@ -1,8 +1,17 @@
 """Clauses, phrases, folding and counting."""
 
+import random
+from collections import Counter
+
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from review_aspects.functions import text
+from review_aspects.functions.batches.characters import portions
+from review_aspects.functions.constants import constant_frame
+from review_aspects.operators.phrases import ALL_BUT_NUL, HAN_CHARACTERS, phrase_counts
+from tests.support import rows_of
 
 
 def value_of(spark, column):
@@ -29,3 +38,32 @@ def test_folding_touches_only_width_and_ascii_case(spark):
 
 def test_occurrences_do_not_overlap(spark):
     assert value_of(spark, text.occurrences(F.lit("哈哈哈哈哈"), F.lit("哈哈"))) == 2
+
+
+def test_batches_are_cut_only_between_texts():
+    texts = pa.array(["aaa", None, "b" * 20, "c", "dddd"])
+    assert [texts[portion].to_pylist() for portion in portions(texts, 5)] == [
+        ["aaa", None],
+        ["b" * 20, "c"],
+        ["dddd"],
+    ]
+
+
+@pytest.mark.parametrize("alphabet", [HAN_CHARACTERS, ALL_BUT_NUL])
+def test_phrase_counts_agree_with_counting_one_by_one(spark, alphabet, monkeypatch):
+    monkeypatch.setattr("review_aspects.operators.phrases.CHARACTERS_AT_ONCE", 50)
+    pick = random.Random(5)
+    texts = ["".join(pick.choices("好好看a😂\x00", k=pick.randint(0, 9))) for _ in range(200)]
+    rows = [(own, pick.sample([7, None, -1], pick.randint(0, 3))) for own in [*texts, None]]
+    expected = Counter()
+    for own, labels in rows:
+        own = own or ""
+        runs = {own[start : start + n] for n in (0, 1, 3) for start in range(len(own) - n + 1)}
+        usable = [run for run in runs if all(ord(character) in alphabet for character in run)]
+        expected.update((run, label) for run in usable for label in [*labels, "any"])
+
+    frame = constant_frame(spark, rows, "text string, labels array<bigint>")
+    assert rows_of(phrase_counts(frame, "text", (0, 1, 3), "labels", [7, None, -1], alphabet)) == [
+        (run, expected[run, "any"], [expected[run, label] for label in (7, None, -1)])
+        for run in sorted({run for run, _ in expected})
+    ]
