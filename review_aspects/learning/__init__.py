@@ -1,5 +1,5 @@
 """Models of reviews, films and words.
 
-Spark gathers the statistics from all the data. The driver holds only fitted parameters, whose
+Spark gathers the statistics from all the data. Only fitted parameters are fetched, and their
 size is set by the model and not by the data.
 """

@@ -35,9 +35,9 @@ def nearest_neighbours(
 
     A query looks further only for neighbours that would beat those it has by over ``tolerance``.
     They would lie in a ball around it, and it visits every cell whose border is nearer than
-    ``reach`` times the ball's radius. A ball has little volume near its rim, so the default keeps
-    over 99% of results within the tolerance. With ``reach=1`` all of them are, and with
-    ``tolerance=0`` as well the search is exact.
+    ``reach`` times the ball's radius. A ball has little volume near its rim, so in practice the
+    default keeps over 99% of results within the tolerance. With ``reach=1`` all of them are, and
+    with ``tolerance=0`` as well the search is exact.
     """
     items = checkpoint(_unit_vectors(items))
     queries = items if queries is None else _unit_vectors(queries)
@@ -93,7 +93,8 @@ def _search(members: DataFrame, visits: DataFrame, count: int, keep: list[str])
     lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / _VISITS_PER_TASK).alias("lanes"))
 
     def by_lane(rows: DataFrame, lane: Column) -> GroupedData:
-        placed = rows.join(F.broadcast(lanes), "cell").withColumn("lane", lane).drop("lanes")
+        sized = rows.join(F.broadcast(lanes), "cell", "left").fillna(1, "lanes")
+        placed = sized.withColumn("lane", lane).drop("lanes")
         # Renaming gives the two sides distinct columns, although they derive from the same rows.
         return placed.toDF(*placed.columns).groupBy("cell", "lane")
 

@@ -88,8 +88,7 @@ def example_comments(reviews: DataFrame, lexicon: Lexicon, count: int = 3) -> Da
 
 
 def estimated_reach(reviews: DataFrame, lexicon: Lexicon, sketch_bits: int = 14) -> DataFrame:
-    """Per aspect and band, and over ``all`` bands: its reviews, and about how many distinct
-    reviewers and films stand behind them.
+    """Per aspect and band, and over ``all`` bands: its reviews and distinct authors and films.
 
     The distinct counts come from HyperLogLog sketches, whose size does not grow with the data.
     The default ``sketch_bits`` gives a standard error of 0.8%. Sketches are merged in two steps, so

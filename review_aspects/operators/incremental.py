@@ -12,8 +12,10 @@ from review_aspects.operators.reviews import is_rated_review, parse_reviews
 from review_aspects.operators.vectors import by_aspect, sum_vectors
 from review_aspects.sources.stored_table import Delivery, StoredTable, by_hash
 
-# Buckets spare a merge only when a delivery has so few keys that it misses some of them.
-DEFAULT_BUCKETS = 4
+# Default partitions, which suit any ids. Another expression of the same key may be given instead.
+# Where ids rise with time, ranges such as "review_id div 1000000000" let a merge skip old rows.
+FILM_BUCKETS = by_hash("film_id", 4)
+REVIEW_BUCKETS = by_hash("review_id", 4)
 
 
 def adding(
@@ -40,9 +42,9 @@ class FilmTotals:
         path: str,
         lexicon: Lexicon,
         bands: Bands = DEFAULT_BANDS,
-        buckets: int = DEFAULT_BUCKETS,
+        partition: str = FILM_BUCKETS,
     ):
-        self.table = StoredTable(spark, path, by_hash("film_id", buckets))
+        self.table = StoredTable(spark, path, partition)
         self._lexicon = lexicon
         self._bands = bands
 
@@ -75,9 +77,9 @@ class CurrentReviews:
         path: str,
         lexicon: Lexicon,
         bands: Bands = DEFAULT_BANDS,
-        buckets: int = DEFAULT_BUCKETS,
+        partition: str = REVIEW_BUCKETS,
     ):
-        self.table = StoredTable(spark, path, by_hash("review_id", buckets))
+        self.table = StoredTable(spark, path, partition)
         self._lexicon = lexicon
         self._bands = bands
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from review_aspects.functions.bands import BAND_NAMES
 from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.matching import term_matcher
-from review_aspects.session import checkpoint, persisted, spread
+from review_aspects.session import checkpoint, persisted
 
 MAX_BROADCAST_NODES = 1_000_000
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -25,7 +25,7 @@ def central_terms(
     terms = checkpoint(lexicon.terms().withColumn("term_no", F.monotonically_increasing_id()))
     bands = F.lit(list(BAND_NAMES))
     band_no = F.array_position(bands, F.col("band")) - 1
-    comments = spread(reviews.select(band_no.alias("band_no"), "comment"))
+    comments = reviews.select(band_no.alias("band_no"), "comment")
     matched = term_matcher(terms, F.col("term_no")).tag(comments, "comment", "terms")
     ranks = _page_rank(checkpoint(_links(matched)), iterations, damping)
     ranks = ranks.withColumn("term_no", F.expr(f"node div {len(BAND_NAMES)}"))
@@ -44,17 +44,18 @@ def _band_no() -> Column:
 def _links(matched: DataFrame) -> DataFrame:
     """``node, neighbour, weight``, in both directions.
 
-    A review links only its distinct terms, and tasks sum the links before the shuffle, so the
-    dictionaries bound both the work per review and the size of the graph.
+    Reviews with the same terms are merged before their terms are linked, and tasks sum the links
+    before the shuffle. The dictionaries bound the links of a review and the size of the graph.
     """
     later_terms = F.slice("terms", F.col("place") + 2, F.size("terms"))
     return (
-        matched.withColumn("terms", F.sort_array("terms"))
+        matched.groupBy("band_no", F.sort_array("terms").alias("terms"))
+        .count()
         .select("*", F.posexplode_outer("terms").alias("place", "first"))
         .withColumn("second", F.explode(later_terms))
         .groupBy(_node("first").alias("a"), _node("second").alias("b"))
-        .count()
-        .selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "count AS weight")
+        .agg(F.sum("count").alias("weight"))
+        .selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
     )
 
 

@@ -4,7 +4,7 @@ Summing such arrays slot by slot yields all aspects of a group, zeros included,
 group's own totals in a single partially aggregated shuffle. However hot a group is, each task
 sends one row for it.
 
-The expressions are written as SQL text: a call per slot would cost a round trip to the JVM each.
+The expressions are written as SQL text: a call per slot would mean many trips to the JVM.
 """
 
 from collections.abc import Iterable, Sequence

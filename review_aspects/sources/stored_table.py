@@ -125,6 +125,12 @@ class StoredTable:
             changes = self._read(version, touched).unionByName(changes, allowMissingColumns=True)
         self._publish(version, combine(changes), delivery, replaced=touched)
 
+    def compact(self) -> None:
+        """Rewrites the small files of many appends as few. The deliveries stay on record."""
+        version = self._current_version()
+        if version.folders:
+            self._publish(version, self._read(version, None).hint("rebalance"), None, replaced=None)
+
     def partitions_of(self, rows: DataFrame) -> list[int] | None:
         """The partitions that the rows belong in; ``None`` if the table is not partitioned."""
         if self._partition is None:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from review_aspects.functions.arrays import each, each_and_null
 from review_aspects.functions.bands import LOW
 from review_aspects.functions.constants import constant
-from review_aspects.operators.incremental import DEFAULT_BUCKETS, adding
+from review_aspects.operators.incremental import FILM_BUCKETS, adding
 from review_aspects.operators.reviews import TEN_POINT_SCALE, rated_reviews
 from review_aspects.operators.trends import with_written_day
 from review_aspects.operators.vectors import count_discussing
-from review_aspects.sources.stored_table import by_hash, by_month
+from review_aspects.sources.stored_table import by_month
 from review_aspects.streaming.job import StreamJob
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
@@ -51,7 +51,7 @@ class DailyAspects(StreamJob):
 class FilmBands(StreamJob):
     """Per film: its reviews, their mean score and its band, and the most discussed leaf."""
 
-    buckets: int = DEFAULT_BUCKETS
+    partition: str = FILM_BUCKETS
 
     _SCHEMA = (
         "film_id bigint, reviews bigint, mean_score double, band string, top_aspect_id bigint, "
@@ -74,7 +74,7 @@ class FilmBands(StreamJob):
             )
         )
         add = adding(["film_id"], ["reviews", "points"], vector=len(taxonomy.leaf_ids))
-        films = self.table("films", by_hash("film_id", self.buckets))
+        films = self.table("films", self.partition)
         films.merge(counts, batch_id, lambda rows: self._summary(add(rows)), batch)
 
     def result(self) -> DataFrame:

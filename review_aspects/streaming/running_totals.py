@@ -75,6 +75,9 @@ class EditionTotals(_RunningTotals):
         editions: Sequence[Edition],
         bands: Bands = DEFAULT_BANDS,
     ):
+        switches = [edition.since for edition in editions[1:]]
+        if None in switches or switches != sorted(switches):
+            raise ValueError("each edition after the first needs a start, in ascending order")
         super().__init__(spark, folder, editions[-1].lexicon, bands)
         self.editions = editions
 

@@ -66,6 +66,17 @@ def test_a_repeated_delivery_changes_nothing(spark, table, tmp_path, deliveries)
     assert rows_of(log.read()) == [(1, 1), (1, 1)]
 
 
+def test_compaction_keeps_the_rows_and_the_deliveries(spark, tmp_path):
+    log = StoredTable(spark, str(tmp_path / "log"))
+    for batch in range(3):
+        log.append(counts(spark, (batch, 1)), batch)
+    log.compact()
+    log.append(counts(spark, (2, 1)), 2)
+    assert rows_of(log.read()) == [(0, 1), (1, 1), (2, 1)]
+    assert len(log.read().inputFiles()) == 1
+    assert len(log.superseded_folders()) == 3
+
+
 def test_a_run_whose_tasks_fail_leaves_the_table_as_it_was(spark, table):
     table.replace(counts(spark, (1, 1)))
     failing = spark.range(4).selectExpr("int(id) key", "if(id = 3, raise_error('lost'), id) n")
