@@ -10,57 +10,64 @@ from review_aspects.learning.vocabulary import discover_words, distinct_clauses
 from review_aspects.learning.word_vectors import word_vectors
 from review_aspects.operators.matching import term_matcher
 from review_aspects.operators.ranking import top_per_group
-from review_aspects.session import checkpoint
+from review_aspects.session import checkpoint, spread
 
 
-def word_topics(comments: DataFrame, topics: int = 32) -> DataFrame:
-    """``word, topic, distance`` for the words of the comments.
+def word_topics(comments: DataFrame, topics: int = 32, min_words: int = 3) -> DataFrame:
+    """``word, topic, coherence``, where coherence is the mean cosine between the topic's words.
 
-    Comments are too short for a topic model over documents, so a topic is a cluster of word
-    vectors (Sia, Dalmia and Mielke, 2020).
+    Comments are too short for a topic model over documents, so a topic is a cluster of at least
+    ``min_words`` word vectors (Sia, Dalmia and Mielke, 2020).
     """
     texts = distinct_clauses(comments)
     vectors = word_vectors(texts, discover_words(texts))
     units = vectors.withColumn("vector", divided(F.col("vector"), norm(F.col("vector"))))
-    clustered = k_means(units, "word", "vector", topics)
-    return checkpoint(clustered.selectExpr("word", "cluster AS topic", "distance"))
+    words = k_means(units, "word", "vector", topics).withColumnRenamed("cluster", "topic")
+
+    topic = Window.partitionBy("topic")
+    size = F.count("*").over(topic)
+    # Among unit vectors, the sample variance is 1 less the mean cosine of all pairs.
+    coherence = 1 - F.try_divide(F.sum(F.col("distance") ** 2).over(topic), size - 1)
+    rated = words.select("word", "topic", coherence.alias("coherence"), size.alias("size"))
+    return checkpoint(rated.where(F.col("size") >= min_words).drop("size"))
 
 
 def band_topics(reviews: DataFrame, words: DataFrame, top_words: int = 10) -> DataFrame:
     """Describes each band by the topics of ``word_topics``, which all bands share.
 
     Per band and topic: the ``words`` the band uses most for it, the ``reviews`` that touch it,
-    their ``share`` of the band, its ``lift`` over all bands, and the topic's ``coherence``, which
-    is the mean cosine between its words.
+    their ``share`` of the band, its ``lift`` over all bands, and the topic's ``coherence``.
     """
+    counts = checkpoint(_count_reviews(reviews, words))
+    keys, count = ["band", "topic"], F.col("reviews")
+
+    by_word = counts.dropna(subset="word").drop("topic").join(words, "word")
+    described = (
+        top_per_group(by_word, keys, [F.desc(count), "word"], top_words)
+        .groupBy(*keys, "coherence")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).word.alias("words"))
+    )
+    by_band = counts.where("topic IS NULL AND word IS NULL").selectExpr("band", "reviews size")
+    everyone = by_band.agg(F.sum("size")).scalar()
+    share = count / F.col("size")
+    lift = share * everyone / F.sum(count).over(Window.partitionBy("topic"))
+    return (
+        described.join(counts, keys)
+        .join(by_band, "band")
+        .select(*keys, "words", count, share.alias("share"), lift.alias("lift"), "coherence")
+    )
+
+
+def _count_reviews(reviews: DataFrame, words: DataFrame) -> DataFrame:
+    """A band's ``reviews`` per ``word``, per ``topic``, and in all; the other keys are null."""
     matcher = term_matcher(words.withColumn("term", F.col("word")), F.struct("topic", "word"))
-    # A review is counted once for each of its words, for each of its topics, and for its band.
     tags = F.concat(
         F.expr("transform(array_distinct(found.word), w -> struct(int(null) topic, w word))"),
         F.expr("transform(array_distinct(found.topic), t -> struct(t topic, string(null) word))"),
     )
-    counts = checkpoint(
-        matcher.tag_longest(reviews, "comment", "found")
+    return (
+        matcher.tag_longest(spread(reviews.select("band", "comment")), "comment", "found")
         .select("band", each_and_null(tags).alias("tag"))
         .groupBy("band", "tag.topic", "tag.word")
         .agg(F.count("*").alias("reviews"))
     )
-    keys, count = ["band", "topic"], F.col("reviews")
-    word_counts = counts.dropna(subset="word").drop("topic").join(words, "word")
-    described = (
-        top_per_group(word_counts, keys, [F.desc(count), "word"], top_words)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).word.alias("words"))
-    )
-    coherence = words.groupBy("topic").agg((1 - F.avg(F.col("distance") ** 2)).alias("coherence"))
-    everyone = counts.where(F.col("topic").isNull()).agg(F.sum(count)).scalar()
-    share = count / F.max(count).over(Window.partitionBy("band"))
-    overall_share = F.sum(count).over(Window.partitionBy("topic")) / everyone
-    totals = counts.where(F.col("word").isNull()).select(
-        *keys, count, share.alias("share"), (share / overall_share).alias("lift")
-    )
-    return (
-        described.join(totals, keys)
-        .join(coherence, "topic")
-        .select(*keys, "words", "reviews", "share", "lift", "coherence")
-    )

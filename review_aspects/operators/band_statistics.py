@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from review_aspects.functions.arrays import each
 from review_aspects.functions.bands import HIGH, LOW
 from review_aspects.functions.constants import constant
+from review_aspects.operators.copies import merge_local_copies
 from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.ranking import top_per_group
 from review_aspects.operators.totals import with_all_bands
@@ -65,13 +66,14 @@ def example_comments(reviews: DataFrame, lexicon: Lexicon, count: int = 3) -> Da
     """Per band and leaf, the distinct comments with most of the leaf's terms, shortest first.
 
     A comment that is among the best overall is among the best of every task that holds it. Only
-    each task's best comments, with their copies, are therefore shuffled.
+    each task's best comments are therefore shuffled.
     """
     keys, order = ["band", "aspect_id"], [F.desc("terms"), "length", "comment"]
     terms = F.size("mentioned") - F.size(F.array_remove("mentioned", F.col("aspect_id")))
+    comments = merge_local_copies(reviews.select("band", "comment", "review_id"), ["review_id"])
     candidates = (
         lexicon.distinct()
-        .with_mentions(reviews.select("band", "review_id", "comment"))
+        .with_mentions(comments)
         .withColumns({"length": F.length("comment"), "task": F.spark_partition_id()})
         .withColumn("aspect_id", F.explode(F.array_distinct("mentioned")))
         .withColumn("terms", terms)

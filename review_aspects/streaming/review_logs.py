@@ -1,13 +1,12 @@
 """Streams that append a row per review."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_aspects.functions.text import digest
+from review_aspects.operators.copies import merge_local_copies
 from review_aspects.operators.reviews import parse_reviews, rated_reviews, rejected_lines
 from review_aspects.session import persisted
 from review_aspects.streaming.job import STATE_PARTITIONS, StreamJob
@@ -64,7 +63,8 @@ class DistinctVersions(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         reviews = rated_reviews(feed, self.bands).select("review_id", "score", "comment", "band")
-        keyed = _merge_local_copies(reviews).withColumn("digest", digest(F.col("comment")))
+        # Streaming de-duplication has no partial step, so all copies would go to one task.
+        keyed = merge_local_copies(reviews).withColumn("digest", digest(F.col("comment")))
         return keyed.dropDuplicates(["review_id", "score", "digest"]).drop("digest")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -81,17 +81,3 @@ class DistinctVersions(StreamJob):
         return self.table("versions").read(
             "review_id bigint, score int, comment string, band string, aspect_ids array<bigint>"
         )
-
-
-def _merge_local_copies(rows: DataFrame) -> DataFrame:
-    """Drops repeated rows within each Arrow batch.
-
-    Streaming de-duplication has no partial step, so a flood of copies would all go to one task.
-    """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_rows, rows.schema)

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from review_aspects.cli import main
+from review_aspects.operators.copies import merge_local_copies
 from review_aspects.plans.catalog import JOBS
 from review_aspects.session import CHECKPOINT_DIR, new_work_folder, shared_folder
-from tests.support import final_plan
+from tests.support import final_plan, rows_of
 
 SINGLE_PASS_JOBS = """
     aspect_report band_aspect_totals report_lines aspect_leaf_scores aspect_parent_scores
@@ -66,3 +67,8 @@ def test_command_line_lists_and_runs_jobs(spark, awkward, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
     main(["run", "aspect_report", "--data", awkward, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 24
+
+
+def test_a_flood_of_copies_leaves_each_task_as_one_row(spark):
+    flood = spark.range(3_000, numPartitions=3).selectExpr("id", "'好看' AS comment")
+    assert rows_of(merge_local_copies(flood, ["id"])) == [(n, "好看") for n in (0, 1_000, 2_000)]

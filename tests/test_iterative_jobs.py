@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import pairwise, permutations
 
 import pytest
 
@@ -10,6 +10,7 @@ from review_aspects.plans.bands import frequent_aspect_sets
 from review_aspects.plans.dictionaries import lexicon_bootstrap, term_centrality
 from tests import brute_force
 from tests.support import on_every_warehouse, rows_of, table_rows
+from tests.warehouse import july, write_warehouse
 
 
 def by_band(data_dir: str) -> dict[str, list]:
@@ -90,3 +91,27 @@ def test_label_spreading(spark, warehouse):
                 labelled[clause] = min(signalled)
                 expected.append((clause, labelled[clause], round_no))
     assert rows_of(lexicon_bootstrap(spark, warehouse)) == sorted(expected)
+
+
+def test_labels_follow_a_chain_of_phrases_for_five_steps(spark, tmp_path):
+    def five_variants(text: str) -> list[str]:
+        return [f"{text} {number}" for number in range(5)]
+
+    phrases = ["配乐", "甲甲", "乙乙", "丙丙", "丁丁", "戊戊", "己己", "庚庚"]
+    chain = [five_variants(f"{known} {new}") for known, new in pairwise(phrases)]
+    never_labelled = [
+        *five_variants("导演 辛辛"),
+        "甲甲 辛辛",  # its signals disagree
+        *five_variants("导演 配乐 壬壬"),
+        "壬壬",  # seen only beside two leaves
+        *["导演 癸癸"] * 5,
+        "癸癸",  # seen in a single distinct clause
+    ]
+    comments = [*map("，".join, chain), *never_labelled, None, ""]
+    data_dir = write_warehouse(
+        tmp_path,
+        film_reviews=[(1, None, None, None, None, comment, july(1)) for comment in comments],
+        aspect_terms=[(18, "配乐"), (3, "导演"), (3, ""), (3, None)],
+    )
+    expected = [(clause, 18, step) for step in range(1, 6) for clause in chain[step]]
+    assert rows_of(lexicon_bootstrap(spark, data_dir)) == sorted(expected)

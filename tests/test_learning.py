@@ -212,11 +212,15 @@ def test_topics_separate_planted_themes(spark, tmp_path):
     rows = models.comment_topics(spark, write_warehouse(tmp_path, film_reviews=reviews)).collect()
 
     theme_of = {word: number for number, words in enumerate(themes) for word in words}
+    low = sum(review[3] == 1 for review in reviews)
+    band_sizes, all_reviews = {"low": low, "high": 3_000 - low}, 3_002
     found = defaultdict(set)
     for row in rows:
         (theme,) = {theme_of[word] for word in row.words}
         found[row.band].add(theme)
-        assert 0 < row.share <= 1 and row.lift > 1
+        assert row.share == pytest.approx(row.reviews / band_sizes[row.band])
+        assert row.lift == pytest.approx(all_reviews / band_sizes[row.band])
+        assert 0.5 < row.coherence < 1
     assert found == {"low": {0}, "high": set(range(1, 8))}
 
 
