@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from review_aspects.functions.dates import utc_date
 from review_aspects.functions.lines import field, is_review, written_date
-from review_aspects.operators.reviews import with_fields
+from review_aspects.operators.reviews import FIELDS, with_fields
 
 
 def daily_quality(lines: DataFrame, late_after_days: int = 7) -> DataFrame:
@@ -14,7 +14,7 @@ def daily_quality(lines: DataFrame, late_after_days: int = 7) -> DataFrame:
     A line is repeated unless it is the earliest arrival of its exact text. Only that count needs
     the lines to be shuffled, and copies of a line are merged in each task beforehand.
     """
-    fields, day, written = F.col("fields"), F.col("day"), F.col("written")
+    fields, day, written = F.col(FIELDS), F.col("day"), F.col("written")
     arrivals = lines.select(utc_date(F.col("received_at")).alias("day"), "value")
     checked = (
         with_fields(arrivals)

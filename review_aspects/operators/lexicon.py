@@ -50,9 +50,11 @@ class Lexicon:
         """Adds ``mentioned``, an array with one leaf id per mention."""
         return self.matcher.tag(rows, text, "mentioned")
 
-    def with_scores(self, rows: DataFrame, text: str = "comment") -> DataFrame:
+    def with_scores(
+        self, rows: DataFrame, text: str = "comment", output: str = "scores"
+    ) -> DataFrame:
         """Adds ``scores``, the mentions of every aspect in id order. A parent sums its leaves."""
-        return self._slot_matcher.count_tags(rows, text, "scores", len(self.taxonomy.ids))
+        return self._slot_matcher.count_tags(rows, text, output, len(self.taxonomy.ids))
 
     def with_leaves(self, rows: DataFrame, text: str = "comment") -> DataFrame:
         """Adds ``leaves``, the ascending ids of the leaves that the text discusses."""

@@ -28,6 +28,7 @@ MAX_BROADCAST_ENTRIES = "spark.reviewAspects.maxBroadcastEntries"
 _DEFAULT_MAX_BROADCAST_ENTRIES = 200_000
 _BROADCAST_CHARACTERS_PER_ENTRY = 10
 _USUAL_TERM_LENGTH = 64
+_SIEVE_WORDS = 2**20
 
 
 class TermMatcher(Protocol):
@@ -121,6 +122,9 @@ class TrieMatcher:
 class JoinMatcher:
     """Leaves the entries distributed and joins them with the substrings of each text.
 
+    Most substrings are no term. A sieve of ``_SIEVE_WORDS`` words, in which each term sets one bit,
+    is broadcast to stop those before the shuffle. It never stops a term.
+
     Rows have no key of their own, so per-row results are computed once per distinct text and
     joined back by the text's digest. Both joins are equi-joins whose hot keys Spark splits.
     """
@@ -132,6 +136,8 @@ class JoinMatcher:
         self._entries = entries.toDF("_term", "_tag")
         self._no_tags = F.array().cast(ArrayType(entries.schema["tag"].dataType).toNullable())
         self._lengths = sorted(entries.agg(F.collect_set(F.length("term"))).first()[0]) or [1]
+        words = self._entries.groupBy(_sieve_word().alias("_word"))
+        self._sieve = checkpoint(words.agg(F.bit_or(_sieve_bit()).alias("_bits")))
 
     def tag(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         found = self._matches(_distinct_texts(rows, text), text)
@@ -183,7 +189,9 @@ class JoinMatcher:
 
     def _matches(self, rows: DataFrame, text: str) -> DataFrame:
         pieces = rows.withColumn("_term", F.explode(substrings(F.col(text), self._lengths)))
-        return pieces.drop(text).join(self._entries, "_term")
+        is_set = (_sieve_word() == F.col("_word")) & (_sieve_bit().bitwiseAND(F.col("_bits")) != 0)
+        likely = pieces.drop(text).join(F.broadcast(self._sieve), is_set, "semi")
+        return likely.join(self._entries, "_term")
 
     def _without_overlaps(self, spans: Column) -> Column:
         def reading(cursor: Column, tags: Column) -> Column:
@@ -204,7 +212,15 @@ class JoinMatcher:
         from a shuffle. Hence ``found`` is joined on another form of the key it was grouped by.
         """
         joined = rows.join(found, digest(F.col(text)) == F.unhex("_digest"), "left")
-        return joined.select(*rows.columns, F.coalesce(tags, self._no_tags).alias(output))
+        return joined.withColumn(output, F.coalesce(tags, self._no_tags)).drop("_digest", "_found")
+
+
+def _sieve_word() -> Column:
+    return F.pmod(F.xxhash64("_term"), F.lit(_SIEVE_WORDS))
+
+
+def _sieve_bit() -> Column:
+    return F.expr("shiftleft(1L, pmod(hash(_term), 64))")
 
 
 def _distinct_texts(rows: DataFrame, text: str) -> DataFrame:

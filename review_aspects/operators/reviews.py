@@ -17,18 +17,19 @@ from review_aspects.functions.lines import (
     split_fields,
 )
 
+FIELDS = "_fields"
 MAX_SCORE = 99
 TEN_POINT_SCALE = 10
 
 
 def with_fields(lines: DataFrame, comment_takes_rest: bool = False) -> DataFrame:
-    """Adds the array ``fields`` to every line."""
-    return lines.withColumn("fields", once(split_fields(F.col("value"), comment_takes_rest)))
+    """Adds the array of every line's fields, under the name ``FIELDS``."""
+    return lines.withColumn(FIELDS, once(split_fields(F.col("value"), comment_takes_rest)))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Every line as ``n_fields`` and its first four fields, which are null where it has none."""
-    return _named(with_fields(lines).withColumn("n_fields", F.size("fields")))
+    return _named(with_fields(lines).withColumn("n_fields", F.size(FIELDS)))
 
 
 def valid_records(lines: DataFrame, allow_commas: bool = False) -> DataFrame:
@@ -36,7 +37,7 @@ def valid_records(lines: DataFrame, allow_commas: bool = False) -> DataFrame:
 
     A comma in the comment makes a line malformed, unless ``allow_commas`` is set.
     """
-    return _named(with_fields(lines, allow_commas).where(is_review(F.col("fields"))))
+    return _named(with_fields(lines, allow_commas).where(is_review(F.col(FIELDS))))
 
 
 def parse_reviews(
@@ -51,9 +52,9 @@ def parse_reviews(
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Exactly the lines that ``valid_records`` drops, unchanged, each with a ``reason``."""
-    fields = F.col("fields")
+    fields = F.col(FIELDS)
     rejected = with_fields(lines).where(~is_review(fields))
-    return rejected.withColumn("reason", reject_reason(fields)).drop("fields")
+    return rejected.withColumn("reason", reject_reason(fields)).drop(FIELDS)
 
 
 def is_rated_review(max_score: int = MAX_SCORE) -> Column:
@@ -79,5 +80,5 @@ def in_band(reviews: DataFrame, band: str) -> DataFrame:
 
 
 def _named(split: DataFrame) -> DataFrame:
-    columns = {name: field(F.col("fields"), name) for name in FIELD_NAMES}
-    return split.withColumns(columns).drop("value", "fields")
+    columns = {name: field(F.col(FIELDS), name) for name in FIELD_NAMES}
+    return split.withColumns(columns).drop("value", FIELDS)

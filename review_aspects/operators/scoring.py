@@ -27,6 +27,6 @@ def _with_score_columns(
     reviews: DataFrame, lexicon: Lexicon, aspects: Sequence[Aspect], names: Sequence[str] | None
 ) -> DataFrame:
     ids = lexicon.taxonomy.ids
-    slots = {aspect.name: f"scores[{ids.index(aspect.aspect_id)}]" for aspect in aspects}
+    slots = {aspect.name: f"_scores[{ids.index(aspect.aspect_id)}]" for aspect in aspects}
     columns = {name: F.expr(slots.get(name, "0")) for name in names or slots}
-    return lexicon.with_scores(reviews).withColumns(columns).drop("scores")
+    return lexicon.with_scores(reviews, output="_scores").withColumns(columns).drop("_scores")

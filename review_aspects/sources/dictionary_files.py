@@ -34,6 +34,8 @@ def dictionary_paths(taxonomy: Taxonomy = FILM_ASPECTS) -> dict[int, str]:
 
 def read_dictionaries(spark: SparkSession, folder: str, paths: Mapping[int, str]) -> DataFrame:
     """``aspect_id, term`` for every line of the files at ``paths`` below ``folder``."""
+    if hidden := [p for p in paths.values() if PurePosixPath(p).name.startswith(("_", "."))]:
+        raise ValueError(f"Spark would skip these dictionaries as hidden files: {hidden}")
     files = _files_in(spark, folder)
     _require_files(paths, [path for path in paths.values() if files.is_file(f"{folder}/{path}")])
     if isinstance(files, LocalFiles) or not paths:
@@ -84,4 +86,6 @@ def _leaves_of(path: Column, paths: Mapping[int, str]) -> Column:
     users: dict[str, list[int]] = {}
     for leaf, leaf_path in paths.items():
         users.setdefault(leaf_path, []).append(leaf)
-    return F.explode(constant(users, "map<string, array<bigint>>")[path]).alias("aspect_id")
+    leaves = constant(users, "map<string, array<bigint>>")[path]
+    unexpected = F.raise_error(F.concat(F.lit("no leaf uses the dictionary at "), path))
+    return F.explode(F.coalesce(leaves, unexpected)).alias("aspect_id")

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from review_aspects.sources.filesystem import FileSystem, scratch_folder
 
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
+
 
 def stream_table(
     spark: SparkSession, folder: str, schema: StructType | str, **options
@@ -46,7 +48,9 @@ class Replay:
         """
         passed = [(F.col("received_at") >= F.lit(cutoff)).cast("int") for cutoff in self._cutoffs]
         numbered = self._feed.withColumn("delivery", sum(passed, F.lit(0)))
-        numbered.write.partitionBy("delivery").parquet(self._staging)
+        # A delivery may come from few tasks. Small row groups let all cores share its files.
+        writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("delivery").parquet(self._staging)
         for number, opened in enumerate([None, *self._cutoffs]):
             if self._files.exists(staged := f"{self._staging}/delivery={number}"):
                 self._files.rename(staged, f"{self._landing}/delivery-{number}")

@@ -55,6 +55,12 @@ def test_a_missing_dictionary_is_an_error(spark, files, tmp_path):
         dictionary_entries(files, wanted)
 
 
+def test_a_dictionary_that_spark_would_skip_is_an_error(spark, tmp_path):
+    (tmp_path / "_draft.txt").write_text("a")
+    with pytest.raises(ValueError, match="hidden"):
+        read_dictionaries(spark, str(tmp_path), {1: "_draft.txt"})
+
+
 def test_a_dictionary_cannot_be_written_outside_its_folder(spark, tmp_path):
     escaping = constant_frame(spark, [("../outside.txt", "a")], "path string, content string")
     with pytest.raises(ValueError, match="out of its folder"):

@@ -133,6 +133,13 @@ def test_scores_of_single_reviews_add_up_to_the_totals(spark, lexicon):
             assert sum(r.scores[slot] for r in rows if r.band == band) == totals.get(aspect.name, 0)
 
 
+@pytest.mark.usefixtures("either_strategy")
+def test_a_callers_own_columns_pass_through(spark, lexicon):
+    lines = lines_frame(spark, LINES[:1]).selectExpr("value", "1 fields", "2 scores", "3 `a.b`")
+    (row,) = with_parent_scores(parse_reviews(lines), lexicon).collect()
+    assert (row.fields, row.scores, row["a.b"], row.characters) == (1, 2, 3, 3)
+
+
 def test_each_run_adds_an_ordered_file_and_keeps_the_rest(spark, reviews, dictionaries, tmp_path):
     output = tmp_path / "not" / "yet" / "there"
     run_report(spark, reviews, dictionaries, str(output))
