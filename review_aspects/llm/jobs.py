@@ -3,13 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from review_aspects.llm.decontamination import benchmark_matches, flag_contamination
+from review_aspects.llm.language_id import identify_languages, learn_languages
 from review_aspects.llm.language_model import backoff_scores, count_ngrams
+from review_aspects.llm.near_duplicates import near_duplicate_groups
 from review_aspects.llm.packing import cut_into_pieces, pack
 from review_aspects.llm.quality import assess_quality
+from review_aspects.llm.secret_scan import mask_secrets, starter_model
 from review_aspects.llm.token_files import read_token_files, write_token_files
 from review_aspects.llm.tokenization import load_tokenizer, tokenize
+from review_aspects.llm.toxicity import learn_toxicity, score_toxicity
 from review_aspects.session import new_work_folder
 
+TOXIC_FROM = 0.7
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -31,6 +38,41 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locates the credentials in every document, and gives the masked text of those that have any."""
+    docs = read_table(spark, data_dir, "documents")
+    return mask_secrets(docs, starter_model(docs), path="source").select(
+        "doc_id",
+        "n_candidates",
+        F.size("secrets").alias("n_secrets"),
+        "secrets",
+        F.when(F.size("secrets") > 0, F.col("text")).alias("masked_text"),
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every document by its nearest labelled examples. A third of the labels is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(folds=3, fold=1)
+    model = learn_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence"
+    )
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicts the language and the spans of every document. A quarter of them is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(folds=4, fold=2)
+    return identify_languages(docs, learn_languages(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans"
+    )
+
+
 def token_file_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Writes all documents as token files, and lists their places and checksums as read back."""
     folder = output or new_work_folder(spark, "token-files")
@@ -55,6 +97,12 @@ def document_perplexity(spark: SparkSession, data_dir: str, order: int = 2) -> D
     return backoff_scores(docs, counts)
 
 
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tells for every document whether it holds a benchmark item, as it is or with other values."""
+    docs = read_table(spark, data_dir, "documents")
+    return flag_contamination(docs, benchmark_matches(docs, read_table(spark, data_dir, "benchmark")))
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
