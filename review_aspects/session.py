@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = "spark.reviewAspects.maxBroadcastRows"
 
 
 def build_session(
@@ -75,6 +76,12 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Counts stored rows of a few short columns. Too many for a broadcast are left to a shuffle."""
+    most = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, "500000"))
+    return rows.hint("broadcast") if rows.count() <= most else rows
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Gives a small scan one partition per core. A scan that has that many is not shuffled."""
     cores = max(rows.sparkSession.sparkContext.defaultParallelism, 2)
