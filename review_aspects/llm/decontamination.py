@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from review_aspects.llm.kernels.ragged import bounded, rows_of
 from review_aspects.llm.kernels.templates import Reading, readings
 from review_aspects.llm.kernels.words import window_hashes, word_classes
-from review_aspects.llm.runtime import Shared, broadcast_if_small, id_and_text
-from review_aspects.session import checkpoint
+from review_aspects.llm.runtime import Shared, id_and_text
+from review_aspects.session import broadcast_if_small, checkpoint
 
 _CHARACTERS_AT_ONCE = 3_000_000
 _SIEVE_BITS = 1 << 26

@@ -23,7 +23,8 @@ from review_aspects.functions.arrays import once
 from review_aspects.llm.expressions import let
 from review_aspects.llm.kernels.ragged import from_lists
 from review_aspects.llm.kernels.shingles import first_reachable, overlaps
-from review_aspects.llm.runtime import Workspace, broadcast_if_small
+from review_aspects.llm.runtime import Workspace
+from review_aspects.session import broadcast_if_small
 
 _LEVELS = 63  # a set's ``guest`` mask has one bit per level
 _MEMBER = ("region", "doc_id", "copies", "shingles", "guest")

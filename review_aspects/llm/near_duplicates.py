@@ -24,14 +24,8 @@ from review_aspects.llm.components import connected_components
 from review_aspects.llm.kernels.ragged import as_lists, bounded, changes, from_lists
 from review_aspects.llm.kernels.shingles import owners, shingle_sets
 from review_aspects.llm.metric_join import MetricJoin
-from review_aspects.llm.runtime import (
-    Workspace,
-    broadcast_if_small,
-    id_and_text,
-    shuffle_partitions,
-    workspace,
-)
-from review_aspects.session import checkpoint
+from review_aspects.llm.runtime import Workspace, id_and_text, shuffle_partitions, workspace
+from review_aspects.session import broadcast_if_small, checkpoint
 
 _CHARACTERS_AT_ONCE = 4_000_000
 _SHINGLES_PER_SHARD = 1_000_000

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from review_aspects.session import overridden
 from review_aspects.sources.filesystem import escape_glob, scratch_folder
 
-MAX_BROADCAST_ROWS = "spark.reviewAspects.maxBroadcastRows"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -57,12 +56,6 @@ def written(rows: DataFrame, path: str, compression: str = "zstd") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Counts stored rows of a few fixed-width columns; too many are left to a shuffle join."""
-    most = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, "500000"))
-    return F.broadcast(rows) if rows.count() <= most else rows
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from review_aspects.llm.kernels import vbyte
 from review_aspects.llm.kernels.ragged import as_binary, as_lists, bounded, offsets_of
-from review_aspects.llm.runtime import Shared, broadcast_if_small, id_and_text, written
+from review_aspects.llm.runtime import Shared, id_and_text, written
 from review_aspects.llm.tokenization import CHARACTERS_AT_ONCE, token_counts
+from review_aspects.session import broadcast_if_small
 from review_aspects.sources.filesystem import escape_glob
 
 # Parquet readers fetch thousands of rows at once, so blocks have to be small.

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from review_aspects.llm.kernels.block_max import BlockMaxIndex
 from review_aspects.llm.kernels.ragged import as_lists, bounded, from_lists, offsets_of, rows_of
 from review_aspects.llm.kernels.words import split_words, word_classes
-from review_aspects.llm.runtime import Shared, broadcast_if_small, id_and_text, workspace
+from review_aspects.llm.runtime import Shared, id_and_text, workspace
+from review_aspects.session import broadcast_if_small
 
 MAX_POSTINGS = 20_000_000
 _CHARACTERS_AT_ONCE = 4_000_000
