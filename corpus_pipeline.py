@@ -12,9 +12,9 @@ from review_aspects.llm.decontamination import benchmark_matches
 from review_aspects.llm.jobs import packing_manifest, read_table
 from review_aspects.llm.language_id import UNDETERMINED, identify_languages, learn_languages
 from review_aspects.llm.near_duplicates import near_duplicate_groups
-from review_aspects.llm.runtime import broadcast_if_small, workspace
+from review_aspects.llm.runtime import workspace
 from review_aspects.llm.secret_scan import mask_secrets, starter_model
-from review_aspects.session import checkpoint
+from review_aspects.session import broadcast_if_small, checkpoint
 
 # A document that mixes two languages evenly scores about 0.5, and stays.
 MIN_LANGUAGE_SCORE = 0.4
