@@ -6,20 +6,22 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
 
 @dataclass(frozen=True)
 class Forest:
-    """One nested ``IF`` per tree, over the fields of a struct that is written ``{row}``."""
+    """One nested ``IF`` per tree, over the fields of a struct named ``point``."""
 
     trees: tuple[str, ...]
 
-    def vote_share(self, row: str) -> str:
-        """SQL for the share of the trees that vote 1 on the struct that ``row`` names."""
-        return f"({' + '.join(self.trees).format(row=row)}) / {len(self.trees)}"
+    def vote_shares(self, points: Column) -> Column:
+        """For each struct of an array, the share of the trees that vote 1."""
+        share = F.expr(f"point -> ({' + '.join(self.trees)}) / {len(self.trees)}")
+        return F.call_function("transform", points, share)
 
 
 def fit_forest(examples: DataFrame, trees: int = 25, depth: int = 8, seed: int = 7) -> Forest:
@@ -41,4 +43,4 @@ def _as_sql(lines: Iterator[str], names: Sequence[str]) -> str:
         return str(int(float(line.removeprefix("Predict: "))))
     below = _as_sql(lines, names)
     next(lines)  # the line that opens the other branch
-    return f"IF({{row}}.{names[int(split[1])]} <= {split[2]}D, {below}, {_as_sql(lines, names)})"
+    return f"IF(point.{names[int(split[1])]} <= {split[2]}D, {below}, {_as_sql(lines, names)})"

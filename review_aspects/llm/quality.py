@@ -145,21 +145,18 @@ def fit_label_model(
 
     It starts from, and is drawn towards, the belief that most documents are good, that rules seldom
     object to those, and that each rule notices half of the bad ones. The belief weighs as much as a
-    hundredth of the corpus, which keeps a spotless corpus from being split in two.
+    hundred documents plus a hundredth of the corpus, so a spotless corpus is not split in two.
     """
     belief = LabelModel(0.9, (0.98,) * rules, (0.5,) * rules)
-    weight = 10 + sum(patterns.values()) / 100
+    imagined = 100 + sum(patterns.values()) / 100
+    imagined_good = imagined * belief.good_share
 
-    def rate(hits: float, trials: float, believed: float) -> float:
-        return (hits + weight * believed) / (trials + weight)
+    def accuracies(mass: dict, right: int, believed: Sequence[float], weight: float) -> tuple:
+        def casting(rule: int, *cast: int) -> float:
+            return sum(documents for votes, documents in mass.items() if votes[rule] in cast)
 
-    def accuracies(mass: dict, right: int, believed: tuple[float, ...]) -> tuple[float, ...]:
         return tuple(
-            rate(
-                sum(documents for votes, documents in mass.items() if votes[rule] == right),
-                sum(documents for votes, documents in mass.items() if votes[rule] != ABSTAIN),
-                believed[rule],
-            )
+            (casting(rule, right) + weight * believed[rule]) / (casting(rule, GOOD, BAD) + weight)
             for rule in range(rules)
         )
 
@@ -171,9 +168,9 @@ def fit_label_model(
             good[votes] = documents / (1 + math.exp(-log_odds))
             bad[votes] = documents - good[votes]
         previous, model = model, LabelModel(
-            rate(sum(good.values()), sum(patterns.values()), belief.good_share),
-            accuracies(good, GOOD, belief.right_on_good),
-            accuracies(bad, BAD, belief.right_on_bad),
+            (sum(good.values()) + imagined_good) / (sum(patterns.values()) + imagined),
+            accuracies(good, GOOD, belief.right_on_good, imagined_good),
+            accuracies(bad, BAD, belief.right_on_bad, imagined - imagined_good),
         )
         if math.dist(model.right_on_bad, previous.right_on_bad) < 1e-9:
             break

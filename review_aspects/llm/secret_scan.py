@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from review_aspects.functions.arrays import once
 from review_aspects.llm.expressions import let, matches, running_totals
 from review_aspects.llm.forest import Forest, fit_forest
 from review_aspects.llm.secret_examples import CODE_WORDS, starter_findings
@@ -71,45 +70,59 @@ def mask_secrets(
     A null text stays null and, like an empty one, has no candidates. Other columns pass through; the
     two new ones replace any of their names. Repeated rows stay, and no rows give no rows.
     """
-    text = F.coalesce(F.col("row.text"), F.lit(""))
-    origin = F.coalesce(F.col("row")[path].cast("string"), F.lit("")) if path else F.lit("")
-    candidates, gaps, scores = F.col("candidates"), F.col("gaps"), F.col("scores")
+    origin = F.col(path) if path else F.lit(None)
+    scanned, report = with_scan(docs, model, origin, min_score)
+    results = {name: F.col(report)[name] for name in ("text", "n_candidates", "secrets")}
+    return scanned.withColumns(results).drop(report)
 
-    def described(candidate: Column, place: Column) -> Column:
+
+def with_scan(
+    docs: DataFrame, model: SecretModel, path: Column, min_score: float = 0.5
+) -> tuple[DataFrame, str]:
+    """Adds the results of ``mask_secrets`` as one struct, and gives the unused name that it has."""
+    text, path = F.coalesce("text", F.lit("")), F.coalesce(path.cast("string"), F.lit(""))
+
+    def from_candidates(candidates: Column) -> Column:
+        def from_gaps(gaps: Column) -> Column:
+            scores = _scores(candidates, gaps, path, model)
+            return let(scores, lambda scores: _report(candidates, gaps, scores, min_score))
+
+        return let(F.when(F.size(candidates) > 0, F.split(text, _CANDIDATE)), from_gaps)
+
+    name = "scan" + "_" * max(map(len, docs.columns))
+    return docs.withColumn(name, let(matches(text, _CANDIDATE), from_candidates)), name
+
+
+def _scores(candidates: Column, gaps: Column, path: Column, model: SecretModel) -> Column:
+    """The forest's vote on each candidate. ``gaps`` holds the text before, between and after them."""
+
+    def finding(candidate: Column, place: Column) -> Column:
         before = F.right(gaps[place], F.lit(_CHARACTERS_BEFORE))
         after = F.left(gaps[place + 1], F.lit(_CHARACTERS_AFTER))
-        parts = zip((candidate, before, after, origin), _FINDING, strict=True)
+        parts = zip((candidate, before, after, path), _FINDING, strict=True)
         return F.struct(*[part.alias(name) for part, name in parts])
 
-    features = F.transform(
-        F.transform(candidates, described), lambda found: candidate_features(found, model.dictionary)
-    )
-    scored = (
-        docs.select(F.struct("*").alias("row"))
-        .withColumn("candidates", once(matches(text, _CANDIDATE)))
-        .withColumn("gaps", once(F.when(F.size(candidates) > 0, F.split(text, _CANDIDATE))))
-        .withColumn("features", features)
-        .withColumn("scores", once(F.expr(f"transform(features, f -> {model.forest.vote_share('f')})")))
-    )
+    findings = F.transform(candidates, finding)
+    features = F.transform(findings, lambda found: candidate_features(found, model.dictionary))
+    return model.forest.vote_shares(features)
+
 
+def _report(candidates: Column, gaps: Column, scores: Column, min_score: float) -> Column:
     def located(ends: Column) -> Column:
         def place_of(candidate: Column, place: Column) -> Column:
-            length = F.length(candidate)
-            start = ends[place] - length
-            return F.struct(start.alias("start"), length.alias("length"), scores[place].alias("score"))
+            length, score = F.length(candidate).alias("length"), scores[place].alias("score")
+            return F.struct((ends[place] - F.length(candidate)).alias("start"), length, score)
 
-        return F.filter(F.transform(candidates, place_of), lambda found: found["score"] >= min_score)
+        return F.filter(F.transform(candidates, place_of), lambda one: one["score"] >= min_score)
 
     def rewritten(gap: Column, place: Column) -> Column:
-        following = F.when(F.get(scores, place) >= min_score, MASK).otherwise(F.get(candidates, place))
-        return F.concat_ws("", gap, following)
+        is_secret = F.get(scores, place) >= min_score
+        return F.concat_ws("", gap, F.when(is_secret, MASK).otherwise(F.get(candidates, place)))
 
     strides = F.transform(candidates, lambda found, place: F.length(gaps[place]) + F.length(found))
-    masked = F.when(F.array_max(scores) >= min_score, F.array_join(F.transform(gaps, rewritten), ""))
-    result = (
-        F.col("row")
-        .withField("text", masked.otherwise(F.col("row.text")))
-        .withField("n_candidates", F.size(candidates))
-        .withField("secrets", let(running_totals(strides), located))
+    masked = F.array_join(F.transform(gaps, rewritten), "")
+    return F.struct(
+        F.when(F.array_max(scores) >= min_score, masked).otherwise(F.col("text")).alias("text"),
+        F.size(candidates).alias("n_candidates"),
+        let(running_totals(strides), located).alias("secrets"),
     )
-    return scored.select(result.alias("row")).select("row.*")
