@@ -13,7 +13,7 @@ from review_aspects.llm.jobs import packing_manifest, read_table
 from review_aspects.llm.language_id import UNDETERMINED, identify_languages, learn_languages
 from review_aspects.llm.near_duplicates import near_duplicate_groups
 from review_aspects.llm.runtime import workspace
-from review_aspects.llm.secret_scan import mask_secrets, starter_model
+from review_aspects.llm.secret_scan import starter_model, with_scan
 from review_aspects.session import broadcast_if_small, checkpoint
 
 # A document that mixes two languages evenly scores about 0.5, and stays.
@@ -45,11 +45,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Masks the secrets in each text, and corrects ``n_chars`` where that changed it."""
-    wrapped = docs.select(F.struct("*").alias("doc"), "text", "source")
-    masked = mask_secrets(wrapped, starter_model(docs), path="source")
-    n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("doc.n_chars"))
-    doc = F.col("doc").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return masked.select(doc.alias("doc")).select("doc.*")
+    scanned, name = with_scan(docs, starter_model(docs), path=F.col("source"))
+    text, secrets = F.col(name)["text"], F.col(name)["secrets"]
+    n_chars = F.when(F.size(secrets) > 0, F.length(text)).otherwise(F.col("n_chars"))
+    return scanned.withColumns({"text": text, "n_chars": n_chars}).drop(name)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
