@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 CODE_POINT_BITS = 21
 CHARACTERS_AT_ONCE = 500_000
 _END_OF_TEXT = 0x110000  # one past the last code point, so no text holds it
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)  # the multiplier of Fibonacci hashing
 
 
 def concatenate(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,3 +36,15 @@ def distinct_pairs(rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.
     pairs = np.sort(rows << 32 | items)
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def hashed_features(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a row and a bucket below ``width`` that a character or a pair of them falls in."""
+    code_points, text_ends = concatenate(texts)
+    row_at = np.repeat(np.arange(len(texts)), np.diff(text_ends, prepend=-1))
+    singles = np.flatnonzero(code_points != _END_OF_TEXT)
+    doubles = singles[code_points[singles + 1] != _END_OF_TEXT]
+    codes = code_points.astype(np.uint64)
+    pairs = (codes[doubles] + 1) << CODE_POINT_BITS | codes[doubles + 1]
+    hashes = np.concatenate([codes[singles], pairs]) * _GOLDEN_RATIO >> 32
+    return distinct_pairs(row_at[np.concatenate([singles, doubles])], hashes.astype(int) % width)

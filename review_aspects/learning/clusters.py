@@ -27,7 +27,8 @@ def k_means(points: DataFrame, key: str, vector: str, k: int, seed: int = 0) ->
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     laid_out = points.repartition(math.ceil(size / _POINTS_PER_TASK), key).sortWithinPartitions(key)
     features = laid_out.withColumn("features", array_to_vector(F.col(vector)))
-    model = KMeans(k=k, seed=seed, maxIter=50, predictionCol="cluster").fit(features)
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=k, seed=seed, maxIter=50, predictionCol="cluster", solver="row").fit(features)
     assigned = model.transform(features)
 
     used = {cluster for cluster, members in enumerate(model.summary.clusterSizes) if members}

@@ -15,7 +15,6 @@ def propose_synonyms(
     comments: DataFrame,
     lexicon: Lexicon,
     count: int = 5,
-    shortlist: int = 30,
     min_similarity: float = 0.4,
 ) -> DataFrame:
     """Per leaf and term, the best ``count`` words of the comments that no dictionary matches yet.
@@ -28,8 +27,7 @@ def propose_synonyms(
     * ``synonym`` for any other word used like the term.
 
     For the last two, similarity is the cosine of the words' vectors. A few words tend to lead for
-    all terms of a leaf, so any other word on a term's ``shortlist`` is also proposed once, for the
-    term that it fits best.
+    all terms of a leaf, so every other word is also proposed once, for the term that it fits best.
     """
     texts = distinct_clauses(comments)
     listed = lexicon.terms().toDF("word")
@@ -38,9 +36,11 @@ def propose_synonyms(
     vectors = word_vectors(texts, listed.union(unlisted), sided=True)
     vectors = checkpoint(vectors.withColumn("id", F.xxhash64("word")))
 
-    nearest = nearest_neighbours(
-        vectors.join(listed, "word", "anti"), shortlist, vectors.join(listed, "word", "semi")
-    )
+    terms, words = vectors.join(listed, "word", "semi"), vectors.join(listed, "word", "anti")
+    best_words = nearest_neighbours(words, count, terms).select("id", "neighbour", "similarity")
+    best_terms = nearest_neighbours(terms, 1, words).select("neighbour", "id", "similarity")
+    nearest = best_words.union(best_terms).groupBy("id", "neighbour")
+    nearest = nearest.agg(F.max("similarity").alias("similarity"))
     one_apart = F.levenshtein("term", "synonym", 1) == 1
     used_alike = (
         nearest.where(F.col("similarity") >= min_similarity)

@@ -1,8 +1,10 @@
 """Naive Bayes on the characters and character pairs of a text, which needs no word breaks."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -10,72 +12,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from review_aspects.functions.batches.characters import portions
-from review_aspects.functions.batches.trie import TermTrie
-from review_aspects.operators.phrases import ALL_BUT_NUL, phrase_counts
+from review_aspects.functions.batches.characters import hashed_features, portions
 from review_aspects.session import spread
 
 MAX_CLASSES = 1_001
-MAX_PARAMETERS = 2_000_000
+PARAMETERS = 2**23
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """``weights[c, f]`` is the evidence that ``features[f]`` gives for ``classes[c]``.
+    """Every feature is hashed to one of ``width`` buckets, so the model's size is fixed.
 
-    The empty feature is in every text and carries the classes' priors.
+    ``weights[c, b]`` is the evidence that ``buckets[b]`` gives for ``classes[c]``. A bucket that
+    training never saw is not listed, and gives none.
     """
 
     classes: list
     class_type: DataType
-    features: list[str]
+    priors: np.ndarray
+    width: int
+    buckets: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def train(
-        cls,
-        examples: DataFrame,
-        text: str,
-        label: str,
-        fallback=None,
-        smoothing: float = 0.3,
-        max_features: int = 100_000,
+        cls, examples: DataFrame, text: str, label: str, fallback=None, smoothing: float = 0.3
     ) -> "TextClassifier":
-        """Counts features per class over all examples, and keeps the commonest features.
+        """Counts all features of all examples per class, in at most ``PARAMETERS`` cells.
 
         A null label is a class like any other. Without examples, ``fallback`` is always predicted.
         Training only adds integers, so the model does not depend on how rows are partitioned.
         """
         class_type = examples.schema[label].dataType
-        labels = examples.select(label).distinct().orderBy(label).take(MAX_CLASSES + 1)
-        classes = [value for (value,) in labels]
-        if len(classes) > MAX_CLASSES:
+        labels = examples.groupBy(label).count().orderBy(label).take(MAX_CLASSES + 1)
+        if len(labels) > MAX_CLASSES:
             raise ValueError(f"{label} has more than {MAX_CLASSES} distinct values")
-        if not classes:
-            return cls([fallback], class_type, [""], np.zeros((1, 1)))
-
-        rows = spread(examples.select(text, label))
-        commonest = (
-            phrase_counts(rows, text, (0, 1, 2), F.array(label), classes, ALL_BUT_NUL)
-            .orderBy(F.desc("texts"), "phrase")
-            .limit(min(max_features, MAX_PARAMETERS // len(classes)))
-            .toArrow()
-        )
-        counts = pc.list_flatten(commonest["by_label"]).to_numpy().reshape(-1, len(classes))
-        class_sizes, smoothed = counts[:1], counts[1:] + smoothing
-        weights = np.log(np.vstack([class_sizes, smoothed / smoothed.sum(axis=0)]))
-        return cls(classes, class_type, commonest["phrase"].to_pylist(), weights.T.copy())
+        classes, sizes = map(list, zip(*(labels or [(fallback, 1)]), strict=True))
+        values, width = pa.array(classes, to_arrow_type(class_type)), PARAMETERS // len(classes)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for portion in portions(batch[text]):
+                    rows, buckets = hashed_features(batch[text][portion], width)
+                    slots = pc.index_in(batch[label][portion], values).to_numpy()
+                    cells, texts = np.unique(buckets * len(values) + slots[rows], return_counts=True)
+                    yield pa.record_batch({"cell": cells, "texts": texts})
+
+        partial = spread(examples.select(text, label)).mapInArrow(count, "cell long, texts long")
+        cells = partial.groupBy("cell").agg(F.sum("texts").alias("texts")).toArrow()
+        bucket_of, slot_of = np.divmod(cells["cell"].to_numpy(), len(classes))
+        buckets, place_of = np.unique(bucket_of, return_inverse=True)
+        counts = np.full((len(classes), len(buckets)), smoothing)
+        counts[slot_of, place_of] += cells["texts"].to_numpy()
+        weights = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+        return cls(classes, class_type, np.log(sizes), width, buckets, weights)
 
     def predict(self, text: Column | str) -> Column:
         """The likeliest class of each text."""
-        numbers = np.arange(len(self.features) + 1)
-        trie = TermTrie(self.features, pa.ListArray.from_arrays(numbers, numbers[:-1]))
-        classes, weights = pa.array(self.classes, to_arrow_type(self.class_type)), self.weights
+        classes = pa.array(self.classes, to_arrow_type(self.class_type))
+        priors, width, known, weights = self.priors, self.width, pd.Index(self.buckets), self.weights
 
         def likeliest(texts: pa.Array) -> np.ndarray:
-            found = trie.contained(texts)
-            features, starts = found.flatten().to_numpy(), found.offsets.to_numpy()[:-1]
-            return np.argmax([np.add.reduceat(row[features], starts) for row in weights], axis=0)
+            rows, buckets = hashed_features(texts, width)
+            places = known.get_indexer(buckets)
+            rows, places = rows[places >= 0], places[places >= 0]
+            evidence = [np.bincount(rows, row[places], len(texts)) for row in weights]
+            return np.argmax(priors[:, None] + evidence, axis=0)
 
         @F.arrow_udf(self.class_type)
         def classify(texts: pa.Array) -> pa.Array:

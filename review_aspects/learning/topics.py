@@ -13,11 +13,11 @@ from review_aspects.operators.ranking import top_per_group
 from review_aspects.session import checkpoint, spread
 
 
-def word_topics(comments: DataFrame, topics: int = 32, min_words: int = 3) -> DataFrame:
+def word_topics(comments: DataFrame, topics: int = 32) -> DataFrame:
     """``word, topic, coherence``, where coherence is the mean cosine between the topic's words.
 
-    Comments are too short for a topic model over documents, so a topic is a cluster of at least
-    ``min_words`` word vectors (Sia, Dalmia and Mielke, 2020).
+    Comments are too short for a topic model over documents, so a topic is a cluster of word
+    vectors (Sia, Dalmia and Mielke, 2020). A topic of one word has coherence 1.
     """
     texts = distinct_clauses(comments)
     vectors = word_vectors(texts, discover_words(texts))
@@ -27,9 +27,8 @@ def word_topics(comments: DataFrame, topics: int = 32, min_words: int = 3) -> Da
     topic = Window.partitionBy("topic")
     size = F.count("*").over(topic)
     # Among unit vectors, the sample variance is 1 less the mean cosine of all pairs.
-    coherence = 1 - F.try_divide(F.sum(F.col("distance") ** 2).over(topic), size - 1)
-    rated = words.select("word", "topic", coherence.alias("coherence"), size.alias("size"))
-    return checkpoint(rated.where(F.col("size") >= min_words).drop("size"))
+    coherence = 1 - F.sum(F.col("distance") ** 2).over(topic) / F.greatest(size - 1, F.lit(1))
+    return checkpoint(words.select("word", "topic", coherence.alias("coherence")))
 
 
 def band_topics(reviews: DataFrame, words: DataFrame, top_words: int = 10) -> DataFrame:

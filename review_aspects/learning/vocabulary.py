@@ -1,14 +1,16 @@
 """Finds the words of text that is written without spaces, from its statistics alone."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_aspects.functions.text import HAN, clauses
-from review_aspects.session import checkpoint, spread
+from review_aspects.session import broadcast_if_small, checkpoint, spread
 
 _LATIN_WORD = r"([\p{IsLatin}\p{Nd}][\p{IsLatin}\p{Nd}\p{Mn}]+)"
-_MAX_WORD_LENGTH = 5
-_SEED_LENGTH = 3
+_NOT_HAN = HAN.replace("[", "[^")
+_FIRST_PASS_LENGTH = 3
 
 
 def distinct_clauses(rows: DataFrame) -> DataFrame:
@@ -20,12 +22,11 @@ def distinct_clauses(rows: DataFrame) -> DataFrame:
 def discover_words(
     texts: DataFrame,
     min_count: int = 5,
-    one_in: int = 200_000,
     min_cohesion: float = 20.0,
     max_dependence: float = 0.7,
     compound_ratio: float = 4.0,
 ) -> DataFrame:
-    """Each ``word`` that occurs at least ``min_count`` times and once in ``one_in`` characters.
+    """Each ``word``, of any length, that occurs at least ``min_count`` times in ``clause``.
 
     A run of Latin letters and digits is a word. A run of Chinese characters is one if
 
@@ -33,20 +34,16 @@ def discover_words(
     * it is cohesive: however it is cut in two, it is ``min_cohesion`` times as common as the
       parts would be together by chance; and
     * it is no compound: it does not begin or end with a word ``compound_ratio`` times as common.
-
-    At most ``one_in`` runs of each length can be that common, however much text there is.
     """
     count = F.col("count")
     characters = texts.agg(F.zeroifnull(F.sum(F.length("clause")))).first()[0]
-    needed = max(min_count, characters / one_in)
-    runs = _common_runs(texts, needed * max_dependence)
+    runs = _common_runs(texts, min_count * max_dependence, max_dependence)
 
-    stems = F.expr("explode(array(left(word, length(word) - 1), substr(word, 2)))")
-    extensions = runs.select(stems.alias("stem"), count.alias("extended"))
+    extensions = runs.selectExpr("left(word, length(word) - 1) AS stem", "count AS extended")
     is_bound = (F.col("word") == F.col("stem")) & (F.col("extended") >= count * max_dependence)
-    free = runs.where((F.length("word") <= _MAX_WORD_LENGTH) & (count >= needed))
+    free = runs.where(F.col("opens") & (count >= min_count)).join(extensions, is_bound, "anti")
     cohesive = checkpoint(
-        _with_parts(free.join(extensions, is_bound, "anti"), runs)
+        _with_parts(free, runs)
         .groupBy("word", "count")
         .agg(F.max(F.col("head_count") / characters * F.col("tail_count")).alias("by_chance"))
         .where(count >= F.col("by_chance") * min_cohesion)
@@ -54,41 +51,48 @@ def discover_words(
     compounds = _with_parts(cohesive, cohesive).where(
         F.greatest("head_count", "tail_count") >= count * compound_ratio
     )
-    latin = texts.select(_each_match(_LATIN_WORD).alias("word")).groupBy("word").count()
-    han = cohesive.join(compounds, "word", "anti")
-    return han.select("word").union(latin.where(count >= needed).select("word"))
+    latin = texts.select(_each_match(F.col("clause"), _LATIN_WORD).alias("word"))
+    latin = latin.groupBy("word").count().where(count >= min_count)
+    return cohesive.join(compounds, "word", "anti").select("word").union(latin.select("word"))
 
 
-def _each_match(pattern: str) -> Column:
-    return F.explode(F.regexp_extract_all("clause", F.lit(pattern)))
+def _each_match(text: Column, pattern: str) -> Column:
+    return F.explode(F.regexp_extract_all(text, F.lit(pattern)))
 
 
-def _common_runs(texts: DataFrame, needed: float) -> DataFrame:
-    """``word, count`` for the common runs of Chinese characters, up to one longer than a word.
+def _common_runs(texts: DataFrame, needed: float, max_dependence: float) -> DataFrame:
+    """``word, count, opens`` for the common runs of Chinese characters.
 
-    Nearly all long runs are rare. A second pass therefore counts only those whose first and last
-    few characters are common, which keeps the others out of the shuffle.
+    A run ``opens`` a word unless one character mostly precedes it. Nearly all long runs are rare,
+    so each pass doubles the length and counts only the runs whose first half is common. From the
+    third pass on that half must also open a word, which ends the passes soon even where long
+    passages recur.
     """
-
-    def windows(shortest: int, longest: int) -> DataFrame:
-        return texts.select(_each_match(f"(?=({HAN}{{{shortest},{longest}}}))").alias("word"))
-
-    def prefixes(runs: DataFrame, shortest: int) -> DataFrame:
-        sized = runs.selectExpr("word", f"explode(sequence({shortest}, length(word))) AS size")
-        return sized.select(F.left("word", "size").alias("word"))
-
-    def common(runs: DataFrame) -> DataFrame:
-        return checkpoint(runs.groupBy("word").count().where(F.col("count") >= needed))
-
-    short = common(prefixes(windows(1, _SEED_LENGTH), 1))
-    seeds = F.broadcast(short.where(F.length("word") == _SEED_LENGTH).selectExpr("word AS seed"))
-    opened = windows(_SEED_LENGTH + 1, _MAX_WORD_LENGTH + 1).join(
-        seeds, F.expr(f"left(word, {_SEED_LENGTH}) = seed"), "semi"
-    )
-    closed = prefixes(opened, _SEED_LENGTH + 1).join(
-        seeds, F.expr(f"right(word, {_SEED_LENGTH}) = seed"), "semi"
-    )
-    return short.union(common(closed))
+    blanked = F.regexp_replace(F.concat(F.lit(" "), "clause"), f"{_NOT_HAN}+", " ")
+    passes, seeds, done, longest = [], None, 0, _FIRST_PASS_LENGTH
+    while seeds is None or not seeds.isEmpty():
+        found = _each_match(blanked, f"(?=(.{HAN}{{{done + 1},{longest}}}))")
+        windows = texts.where(F.length("clause") > done).select(found.alias("window"))
+        if seeds is not None:
+            has_seed = F.expr(f"substr(window, 2, {done}) = word")
+            windows = windows.join(broadcast_if_small(seeds.select("word")), has_seed, "semi")
+        most_alike = F.max(F.when(F.col("before") == " ", 0).otherwise(F.col("count")))
+        runs = checkpoint(
+            windows.selectExpr("window", f"explode(sequence({done + 1}, length(window) - 1)) size")
+            .groupBy(F.expr("substr(window, 2, size) AS word"), F.expr("left(window, 1) AS before"))
+            .count()
+            .groupBy("word")
+            .agg(
+                F.sum("count").alias("count"),
+                (most_alike < F.sum("count") * max_dependence).alias("opens"),
+            )
+            .where(F.col("count") >= needed)
+        )
+        passes.append(runs)
+        seeds = runs if seeds is None else runs.where("opens")
+        seeds = seeds.where(F.length("word") == longest)
+        done, longest = longest, 2 * longest
+    return reduce(DataFrame.union, passes)
 
 
 def _with_parts(words: DataFrame, known: DataFrame) -> DataFrame:

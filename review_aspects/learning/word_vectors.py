@@ -3,24 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from review_aspects.functions.constants import constant_frame
 from review_aspects.operators.matching import term_matcher
-from review_aspects.session import checkpoint
+from review_aspects.session import broadcast_if_small, checkpoint
 
 
 def word_vectors(
     texts: DataFrame,
     words: DataFrame,
     sided: bool = False,
-    contexts: int = 512,
+    width: int = 512,
     window: int = 2,
     shift: float = 2.0,
 ) -> DataFrame:
     """``word, vector`` for the ``words`` that have telling company in the ``clause`` column.
 
-    A vector has a slot for each of the ``contexts`` commonest words. It holds their shifted,
-    positive pointwise mutual information with the word, within ``window`` words of each other
-    (Levy and Goldberg, 2014). This takes one pass of counting and involves no randomness.
+    A word is described by its shifted, positive pointwise mutual information with every word that
+    comes within ``window`` words of it (Levy and Goldberg, 2014). Signed hashing folds all of these
+    contexts into ``width`` slots, which keeps cosines nearly intact (Weinberger et al., 2009). This
+    takes one pass of counting and involves no randomness.
 
     With ``sided``, a context before the word differs from the same one after it. That favours words
     that can stand in for each other over words that merely share a subject.
@@ -37,23 +37,22 @@ def word_vectors(
     )
     pairs = checkpoint(pairs)
     totals = checkpoint(pairs.groupBy("word").agg(F.sum("count").alias("total")))
-    commonest = totals.orderBy(F.desc("total"), "word").take(contexts)
-    slots = constant_frame(
-        texts.sparkSession,
-        [(slot, *context) for slot, context in enumerate(commonest)],
-        "slot int, context string, context_total bigint",
-    )
+    contexts = pairs.groupBy("context").agg(F.sum("count").alias("context_total"))
     expected = F.col("total") / totals.agg(F.sum("total")).scalar() * F.col("context_total")
     # Adding one to both sides keeps a single chance meeting of rare words from counting for much.
     information = F.log((F.col("count") + 1) / (shift * expected + 1))
+    sign = F.when(F.xxhash64("context") < 0, -1).otherwise(1)
     return (
-        pairs.join(F.broadcast(slots), "context")
-        .join(totals, "word")
+        pairs.join(broadcast_if_small(checkpoint(contexts)), "context")
+        .join(broadcast_if_small(totals), "word")
         .withColumn("value", information)
         .where(F.col("value") > 0)
+        .groupBy("word", F.pmod(F.hash("context"), F.lit(width)).alias("slot"))
+        .agg(F.sum((sign * F.col("value")).cast("decimal(18, 9)")).cast("double").alias("value"))
+        .where(F.col("value") != 0)
         .groupBy("word")
         .agg(F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("filled"))
-        .select("word", _dense(F.col("filled"), len(commonest)).alias("vector"))
+        .select("word", _dense(F.col("filled"), width).alias("vector"))
     )
 
 

@@ -10,8 +10,7 @@ from review_aspects.functions.batches.characters import CHARACTERS_AT_ONCE, port
 from review_aspects.functions.batches.phrases import count_runs
 from review_aspects.operators.vectors import sum_vectors
 
-HAN_CHARACTERS = range(0x4E00, 0xA000)
-ALL_BUT_NUL = range(1, 0x110000)
+_HAN = range(0x4E00, 0xA000)
 _COUNTS_AT_ONCE = 10_000_000
 
 
@@ -21,7 +20,6 @@ def phrase_counts(
     lengths: Collection[int],
     labels: Column | str,
     label_values: list,
-    alphabet: range = HAN_CHARACTERS,
 ) -> DataFrame:
     """Per ``phrase``: the ``texts`` that hold it, and ``by_label`` those with each label.
 
@@ -34,7 +32,7 @@ def phrase_counts(
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(batch.column(0), at_once):
-                yield from count_runs(*batch[portion].columns, label_values, lengths, alphabet)
+                yield from count_runs(*batch[portion].columns, label_values, lengths, _HAN)
 
     schema = "phrase string, texts bigint, by_label array<bigint>"
     inputs = rows.select(text, labels).toDF("text", "labels")

@@ -220,7 +220,7 @@ def test_topics_separate_planted_themes(spark, tmp_path):
         found[row.band].add(theme)
         assert row.share == pytest.approx(row.reviews / band_sizes[row.band])
         assert row.lift == pytest.approx(all_reviews / band_sizes[row.band])
-        assert 0.5 < row.coherence < 1
+        assert 0.5 < row.coherence < 1 if len(row.words) > 1 else row.coherence == 1
     assert found == {"low": {0}, "high": set(range(1, 8))}
 
 
