@@ -11,11 +11,12 @@ from review_aspects.report_job import build_report, run_report
 from review_aspects.sources.dictionary_files import dictionary_paths, read_dictionaries
 from review_aspects.sources.report_files import append_report, read_reports
 from review_aspects.sources.review_files import read_review_lines
-from review_aspects.sources.stored_table import StoredTable
+from review_aspects.sources.stored_table import Arrivals, StoredTable
 from review_aspects.taxonomy import FILM_ASPECTS, Aspect, Taxonomy
 
 __all__ = [
     "FILM_ASPECTS",
+    "Arrivals",
     "Aspect",
     "Bands",
     "Lexicon",

@@ -12,8 +12,14 @@ from review_aspects.operators.report import DEFAULT_LAYOUT, LAYOUTS, format_repo
 from review_aspects.plans.catalog import JOBS
 from review_aspects.report_job import build_report
 from review_aspects.session import build_session
-from review_aspects.sources.dictionary_files import dictionary_paths, read_dictionaries
+from review_aspects.sources.dictionary_files import (
+    UTF_8,
+    CharsetError,
+    dictionary_paths,
+    read_dictionaries,
+)
 from review_aspects.sources.report_files import append_report
+from review_aspects.sources.stored_table import StoredTable
 from review_aspects.streaming.feeds import stream_review_lines
 from review_aspects.streaming.running_totals import RunningReport
 
@@ -25,22 +31,28 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--low-max must be below --high-min")
     try:
         args.command(args)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, CharsetError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _report(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     report = build_report(
-        spark, args.reviews, args.dictionaries, args.low_max, args.high_min, layout=_layout(args)
+        spark,
+        args.reviews,
+        args.dictionaries,
+        args.low_max,
+        args.high_min,
+        layout=_layout(args),
+        encoding=args.encoding,
     )
     _deliver(report, args.output)
 
 
 def _update(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    lexicon = Lexicon(read_dictionaries(spark, args.dictionaries, dictionary_paths()))
-    job = RunningReport(spark, args.state, lexicon, Bands(args.low_max, args.high_min))
+    entries = read_dictionaries(spark, args.dictionaries, dictionary_paths(), args.encoding)
+    job = RunningReport(spark, args.state, Lexicon(entries), Bands(args.low_max, args.high_min))
     job.catch_up(stream_review_lines(spark, args.reviews))
     _deliver(format_report(job.result(), _layout(args)), args.output)
 
@@ -53,6 +65,12 @@ def _run(args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=60)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    table = StoredTable(build_session(args.master), args.table)
+    table.compact()
+    print(*table.superseded_folders(), sep="\n")
+
+
 def _list(_: argparse.Namespace) -> None:
     width = max(map(len, JOBS))
     for name, job in JOBS.items():
@@ -77,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     files = argparse.ArgumentParser(add_help=False, parents=[session])
     files.add_argument("--reviews", required=True, help="text files of id,score,time,comment lines")
     files.add_argument("--dictionaries", required=True, help="folder of <parent>/<leaf>.txt files")
+    files.add_argument("--encoding", default=UTF_8, help="charset of the dictionaries, such as gbk")
     files.add_argument("--output", help="folder to add the report to; by default it is printed")
     files.add_argument("--low-max", type=int, default=LOW_MAX, help="highest low score")
     files.add_argument("--high-min", type=int, default=HIGH_MIN, help="lowest high score")
@@ -99,5 +118,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rows", type=int, default=80, help="how many rows to show")
     run.set_defaults(command=_run)
 
+    compact = commands.add_parser(
+        "compact", parents=[session], help="fold a table's changes and list the unused folders"
+    )
+    compact.add_argument("table", help="folder of a table that deliveries or a stream keep current")
+    compact.set_defaults(command=_compact)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser

@@ -65,6 +65,18 @@ class TermTrie:
         taken = _leftmost_longest(starts, ends)
         return self._tag_lists(rows[taken], terms[taken], len(texts))
 
+    def located(self, texts: pa.Array) -> pa.Array:
+        """Per text, ``start, end, tag`` for every occurrence, in code points counted from 0."""
+        rows, starts, ends, terms = self._occurrences(texts)
+        order = np.argsort(starts, kind="stable")
+        tags = self._tag_lists(rows[order], terms[order], len(texts))
+        each = np.repeat(order, self._tags.value_lengths().to_numpy()[terms[order]])
+        strides = pc.utf8_length(texts).fill_null(0).to_numpy() + 1
+        text_starts = (np.cumsum(strides) - strides)[rows[each]]
+        places = [(place[each] - text_starts).astype(np.int32) for place in (starts, ends)]
+        found = pa.StructArray.from_arrays([*places, tags.flatten()], ["start", "end", "tag"])
+        return pa.ListArray.from_arrays(tags.offsets, found)
+
     def _occurrences(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Row, start, end and term number of every occurrence of a non-empty term."""
         code_points, text_ends = concatenate(texts)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from review_aspects.functions.arrays import each
 from review_aspects.functions.bands import DEFAULT_BANDS, Bands, band_of
 from review_aspects.functions.constants import constant
-from review_aspects.functions.text import fold
+from review_aspects.functions.text import digest, fold
 from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.reviews import TEN_POINT_SCALE, parse_reviews
 from review_aspects.operators.totals import band_grid, roll_up, with_all_bands
@@ -42,14 +42,18 @@ def totals_without_repeats(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The totals over all parsed lines, over distinct records, and over distinct comments.
 
     Copies are merged in two steps, so that no task has to hold all the ids of a stock comment.
-    Each distinct comment of a band is matched once.
+    Comments are matched first, and only their digests and mentions are shuffled.
     """
-    records = reviews.groupBy("band", "comment", "review_id", "score_text", "review_time").count()
-    comments = records.groupBy("band", "comment").agg(
+    matched = lexicon.with_mentions(reviews).withColumns(
+        {"digest": digest(F.col("comment")), "mentioned": F.sort_array("mentioned")}
+    )
+    keys = ["band", "digest", "mentioned"]
+    records = matched.groupBy(*keys, "review_id", "score_text", "review_time").count()
+    comments = records.groupBy(*keys).agg(
         F.sum("count").alias("lines"), F.count("*").alias("records")
     )
     return _band_totals(
-        lexicon.mentions(comments),
+        comments.withColumn("aspect_id", each(F.col("mentioned"))),
         lexicon,
         mentions=F.sum("lines"),
         distinct_mentions=F.sum("records"),

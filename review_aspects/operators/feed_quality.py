@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from review_aspects.functions.dates import utc_date
 from review_aspects.functions.lines import field, is_review, written_date
+from review_aspects.functions.text import digest
 from review_aspects.operators.reviews import FIELDS, with_fields
 
 
@@ -12,7 +13,7 @@ def daily_quality(lines: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Per UTC day of ``received_at``: all, valid, repeated, undated and late lines.
 
     A line is repeated unless it is the earliest arrival of its exact text. Only that count needs
-    the lines to be shuffled, and copies of a line are merged in each task beforehand.
+    a shuffle, of the lines' digests, and copies of a line are merged in each task beforehand.
     """
     fields, day, written = F.col(FIELDS), F.col("day"), F.col("written")
     arrivals = lines.select(utc_date(F.col("received_at")).alias("day"), "value")
@@ -27,7 +28,7 @@ def daily_quality(lines: DataFrame, late_after_days: int = 7) -> DataFrame:
         F.count(written).alias("dated_lines"),
         F.count_if(F.datediff(day, written) > late_after_days).alias("late_lines"),
     )
-    first_arrivals = arrivals.groupBy("value").agg(F.min(day).alias("day"))
+    first_arrivals = arrivals.groupBy(digest(F.col("value"))).agg(F.min(day).alias("day"))
     new_lines = first_arrivals.groupBy("day").agg(F.count("*").alias("new_lines"))
     return days.join(new_lines, "day", "left").select(
         "day",

@@ -10,12 +10,7 @@ from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.ranking import top_per_group
 from review_aspects.operators.reviews import is_rated_review, parse_reviews
 from review_aspects.operators.vectors import by_aspect, sum_vectors
-from review_aspects.sources.stored_table import Delivery, StoredTable, by_hash
-
-# Default partitions, which suit any ids. Another expression of the same key may be given instead.
-# Where ids rise with time, ranges such as "review_id div 1000000000" let a merge skip old rows.
-FILM_BUCKETS = by_hash("film_id", 4)
-REVIEW_BUCKETS = by_hash("review_id", 4)
+from review_aspects.sources.stored_table import Delivery, StoredTable
 
 
 def adding(
@@ -37,14 +32,9 @@ class FilmTotals:
     _KEYS = ("film_id", "band", "aspect_id")
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        lexicon: Lexicon,
-        bands: Bands = DEFAULT_BANDS,
-        partition: str = FILM_BUCKETS,
+        self, spark: SparkSession, path: str, lexicon: Lexicon, bands: Bands = DEFAULT_BANDS
     ):
-        self.table = StoredTable(spark, path, partition)
+        self.table = StoredTable(spark, path, self._KEYS)
         self._lexicon = lexicon
         self._bands = bands
 
@@ -55,7 +45,7 @@ class FilmTotals:
         films = scored.groupBy("film_id", "band").agg(sum_vectors("scores", len(ids)))
         cells = by_aspect(films, ids, "scores").where(F.col("scores") > 0)
         totals = cells.select(*self._KEYS, F.col("scores").alias("mentions"))
-        self.table.merge(totals, delivery, adding(self._KEYS, ["mentions"]), source=lines)
+        self.table.merge(totals, delivery, adding(self._KEYS, ["mentions"]))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -72,36 +62,30 @@ class CurrentReviews:
     _VERSION = ("received_at", "score", "comment")
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        lexicon: Lexicon,
-        bands: Bands = DEFAULT_BANDS,
-        partition: str = REVIEW_BUCKETS,
+        self, spark: SparkSession, path: str, lexicon: Lexicon, bands: Bands = DEFAULT_BANDS
     ):
-        self.table = StoredTable(spark, path, partition)
+        self.table = StoredTable(spark, path, ["review_id"], precedence=self._VERSION)
         self._lexicon = lexicon
         self._bands = bands
 
     def load(self, rows: DataFrame, delivery: Delivery) -> None:
-        """Inserts, replaces and withdraws reviews, unless that delivery is already in."""
-        unscored = F.lit(None).cast("int").alias("mentions")
-        versions = rows.select("review_id", *self._VERSION, unscored)
-        self.table.merge(versions, delivery, self._score_latest)
-
-    def read(self) -> DataFrame:
-        current = self.table.read().where(~F.col("withdrawn"))
-        return current.select("review_id", "score", "comment", "received_at", "band", "mentions")
+        """Inserts, replaces and withdraws reviews, unless that delivery is already in.
 
-    def _score_latest(self, versions: DataFrame) -> DataFrame:
-        """Keeps each review's latest version, and scores it unless it was stored with a score."""
+        Only the delivery's latest versions are scored and written; no stored row is read.
+        """
+        if self.table.holds(delivery):
+            return
         order = [F.desc_nulls_last(name) for name in self._VERSION]
-        latest = top_per_group(versions, ["review_id"], order, 1)
-        unscored = F.when(F.col("mentions").isNull(), F.col("comment"))
-        return self._lexicon.with_mentions(latest.withColumn("text", unscored), "text").select(
+        latest = top_per_group(rows.select("review_id", *self._VERSION), ["review_id"], order, 1)
+        scored = self._lexicon.with_mentions(latest).select(
             "review_id",
             *self._VERSION,
-            F.coalesce("mentions", F.size("mentioned")).alias("mentions"),
+            F.size("mentioned").alias("mentions"),
             self._bands.of(F.col("score")).alias("band"),
             (~F.coalesce(is_rated_review(), F.lit(False))).alias("withdrawn"),
         )
+        self.table.append(scored, delivery)
+
+    def read(self) -> DataFrame:
+        current = self.table.read().where(~F.col("withdrawn"))
+        return current.select("review_id", "score", "comment", "received_at", "band", "mentions")

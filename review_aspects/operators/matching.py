@@ -17,18 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from review_aspects.functions.batches.characters import portions
 from review_aspects.functions.batches.trie import TermTrie
 from review_aspects.functions.text import digest, occurrences, substrings
-from review_aspects.session import checkpoint
+from review_aspects.session import broadcast_if_small, checkpoint
 
 MAX_BROADCAST_ENTRIES = "spark.reviewAspects.maxBroadcastEntries"
 _DEFAULT_MAX_BROADCAST_ENTRIES = 200_000
 _BROADCAST_CHARACTERS_PER_ENTRY = 10
 _USUAL_TERM_LENGTH = 64
 _SIEVE_WORDS = 2**20
+_STREAM_SALTS = 16
 
 
 class TermMatcher(Protocol):
@@ -51,6 +52,9 @@ class TermMatcher(Protocol):
     def tag_longest(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         """Adds the tags met when reading from the left and always taking the longest term."""
 
+    def locate(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+        """Adds ``start, end, tag`` for each occurrence of a non-empty entry, in any order."""
+
 
 def term_matcher(entries: DataFrame, tag: Column) -> TermMatcher:
     """A matcher for the ``term`` column of ``entries``, with a ``tag`` computed from their row."""
@@ -109,8 +113,16 @@ class TrieMatcher:
     def tag_longest(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         return rows.withColumn(output, self._call(self._trie.longest, text))
 
+    def locate(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+        found = StructType().add("start", "integer").add("end", "integer")
+        found = ArrayType(found.add("tag", self._tags_type.elementType))
+        return rows.withColumn(output, self._call(self._trie.located, text, found))
+
     def _call(
-        self, search: Callable[[pa.Array], pa.Array], text: str, result_type: str | None = None
+        self,
+        search: Callable[[pa.Array], pa.Array],
+        text: str,
+        result_type: DataType | str | None = None,
     ) -> Column:
         @F.arrow_udf(result_type or self._tags_type)
         def match_terms(texts: pa.Array) -> pa.Array:
@@ -126,7 +138,8 @@ class JoinMatcher:
     is broadcast to stop those before the shuffle. It never stops a term.
 
     Rows have no key of their own, so per-row results are computed once per distinct text and
-    joined back by the text's digest. Both joins are equi-joins whose hot keys Spark splits.
+    joined back by the text's digest. Both joins are equi-joins whose hot keys Spark splits. It
+    does not do so in a stream, where the terms are therefore salted.
     """
 
     is_broadcast = False
@@ -167,41 +180,68 @@ class JoinMatcher:
         return self._join_back(rows, text, entries, tags, output)
 
     def tag_longest(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+        spans = self._spans(rows, text)
+        return self._join_back(rows, text, spans, self._without_overlaps(F.col("_found")), output)
+
+    def locate(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+        def each_tag(span: Column) -> Column:
+            places = [span[name].alias(name) for name in ("start", "end")]
+            return F.transform(span.tags, lambda tag: F.struct(*places, tag.alias("tag")))
+
+        found = F.flatten(F.transform("_found", each_tag))
+        return self._join_back(rows, text, self._spans(rows, text), found, output)
+
+    def _spans(self, rows: DataFrame, text: str) -> DataFrame:
+        """Per distinct text, all occurrences with their tags: from the left, the longest first."""
         start, length = F.col("start"), F.col("length")
         pieces = (
             _distinct_texts(rows.where(F.col(text) != ""), text)
             .select("_digest", F.split(text, "").alias("characters"))
-            .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("characters"))))
+            .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("characters") - 1)))
             .withColumn("length", F.explode(F.lit(self._lengths)))
-            .where((length > 0) & (start + length - 1 <= F.size("characters")))
-            .withColumn("_term", F.array_join(F.slice("characters", start, length), ""))
+            .where((length > 0) & (start + length <= F.size("characters")))
+            .withColumn("_term", F.array_join(F.slice("characters", start + 1, length), ""))
         )
-        spans = (
-            pieces.join(self._entries, "_term")
-            .groupBy("_digest", "start", "length")
-            .agg(F.collect_list("_tag").alias("tags"))
-            .groupBy("_digest", "start")
-            .agg(F.max_by(F.struct("start", "length", "tags"), "length").alias("longest"))
+        terms = self._entries.groupBy("_term").agg(F.collect_list("_tag").alias("tags"))
+        # Joining on another form of the key that the terms were grouped by lets hot terms be split.
+        terms = terms.select(F.col("_term").cast("binary").alias("_bytes"), "tags")
+        span = F.struct(start, -length, (start + length).alias("end"), "tags")
+        return (
+            self._sieved(pieces)
+            .join(terms, F.col("_term").cast("binary") == F.col("_bytes"))
             .groupBy("_digest")
-            .agg(F.sort_array(F.collect_list("longest")).alias("_found"))
+            .agg(F.sort_array(F.collect_list(span)).alias("_found"))
         )
-        return self._join_back(rows, text, spans, self._without_overlaps(F.col("_found")), output)
 
     def _matches(self, rows: DataFrame, text: str) -> DataFrame:
-        pieces = rows.withColumn("_term", F.explode(substrings(F.col(text), self._lengths)))
+        lengths = [length for length in self._lengths if length] or [1]
+        pieces = rows.withColumn("_term", F.explode(substrings(F.col(text), lengths)))
+        likely, entries, keys = self._sieved(pieces.drop(text)), self._entries, ["_term"]
+        if rows.isStreaming:
+            likely = likely.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS)
+            entries = entries.withColumn("_salt", F.explode(F.lit(list(range(_STREAM_SALTS)))))
+            keys.append("_salt")
+        found = likely.join(entries, keys).drop("_salt")
+        if 0 not in self._lengths:
+            return found
+        # The empty term is in every text. Its few entries go to the rows, not the rows to them.
+        blanks = broadcast_if_small(self._entries.where(F.length("_term") == 0))
+        everywhere = rows.withColumn("_term", F.substring(text, 1, 0)).drop(text)
+        return found.unionByName(everywhere.join(blanks, "_term"))
+
+    def _sieved(self, pieces: DataFrame) -> DataFrame:
         is_set = (_sieve_word() == F.col("_word")) & (_sieve_bit().bitwiseAND(F.col("_bits")) != 0)
-        likely = pieces.drop(text).join(F.broadcast(self._sieve), is_set, "semi")
-        return likely.join(self._entries, "_term")
+        return pieces.join(F.broadcast(self._sieve), is_set, "semi")
 
     def _without_overlaps(self, spans: Column) -> Column:
         def reading(cursor: Column, tags: Column) -> Column:
             return F.struct(cursor.alias("cursor"), tags.alias("tags"))
 
         def advance(state: Column, span: Column) -> Column:
-            taken = reading(span["start"] + span["length"], F.concat(state.tags, span.tags))
+            taken = reading(span["end"], F.concat(state.tags, span.tags))
             return F.when(span["start"] >= state.cursor, taken).otherwise(state)
 
-        return F.aggregate(spans, reading(F.lit(1), self._no_tags), advance).tags
+        return F.aggregate(spans, reading(F.lit(0), self._no_tags), advance).tags
 
     def _join_back(
         self, rows: DataFrame, text: str, found: DataFrame, tags: Column, output: str
@@ -212,7 +252,7 @@ class JoinMatcher:
         from a shuffle. Hence ``found`` is joined on another form of the key it was grouped by.
         """
         joined = rows.join(found, digest(F.col(text)) == F.unhex("_digest"), "left")
-        return joined.withColumn(output, F.coalesce(tags, self._no_tags)).drop("_digest", "_found")
+        return joined.withColumn(output, F.coalesce(tags, F.array())).drop("_digest", "_found")
 
 
 def _sieve_word() -> Column:

@@ -4,7 +4,7 @@ Both operators count, per band and leaf, the ``positive_clauses``, ``negative_cl
 ``neutral_clauses``. They differ in how they find the tone of a clause.
 """
 
-from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,9 @@ from review_aspects.functions.geometry import element_sum
 from review_aspects.functions.text import clauses
 from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.matching import term_matcher
+from review_aspects.operators.opinions import follows_negation
 from review_aspects.operators.totals import band_grid
 
-# Common Chinese ways to say "not" before an adjective.
-NEGATIONS = ("不", "不算", "不太", "不够", "不是", "不怎么", "没", "没有", "谈不上", "算不上")
-
 
 def clause_sentiment(reviews: DataFrame, lexicon: Lexicon, polarity_terms: DataFrame) -> DataFrame:
     """A clause's tone is its number of distinct positive terms less its negative ones.
@@ -33,23 +31,32 @@ def clause_sentiment(reviews: DataFrame, lexicon: Lexicon, polarity_terms: DataF
 
 
 def clause_sentiment_with_negation(
-    reviews: DataFrame,
-    lexicon: Lexicon,
-    polarity_terms: DataFrame,
-    negations: Sequence[str] = NEGATIONS,
+    reviews: DataFrame, lexicon: Lexicon, polarity_terms: DataFrame, negation_terms: DataFrame
 ) -> DataFrame:
-    """Reads each clause from the left, and reverses a polarity term that follows a negation.
+    """Like ``clause_sentiment``, but a term that directly follows a negation counts the other way.
 
-    Negated terms are entries of their own, which are met before the bare terms inside them.
+    A term counts at most once plain and once negated, so without negations the two agree.
     """
-    plain = _tones(polarity_terms)
-    negated = plain.withColumn("negation", F.explode(F.lit(list(negations)))).select(
-        F.concat("negation", "term"), -F.col("tone")
-    )
-    matcher = term_matcher(plain.union(negated).distinct(), F.col("tone"))
-    toned = matcher.tag_longest(_clauses(reviews), "clause", "tones")
-    tagged = lexicon.with_leaves(toned, "clause")
-    return _count_tones(tagged, lexicon, F.col("leaves"), F.col("tones"))
+    roles = [
+        lexicon.distinct().entries,
+        _tones(polarity_terms),
+        negation_terms.select("term", F.lit(True).alias("negates")).distinct(),
+    ]
+    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), roles)
+    matcher = term_matcher(entries, F.struct("aspect_id", "term", "tone", "negates"))
+
+    def voiced(found: Column) -> Column:
+        negated = follows_negation(found, F.col("found"))
+        return F.struct(found["tag"].alias("tag"), negated.alias("negated"))
+
+    def tone(opinion: Column) -> Column:
+        return F.when(opinion["negated"], -1).otherwise(1) * opinion["tag"]["tone"]
+
+    opinions = F.filter("found", lambda found: found["tag"]["tone"].isNotNull())
+    tones = F.transform(F.array_distinct(F.transform(opinions, voiced)), tone)
+    leaves = F.array_distinct(F.array_compact("found.tag.aspect_id"))
+    located = matcher.locate(_clauses(reviews), "clause", "found")
+    return _count_tones(located, lexicon, leaves, tones)
 
 
 def _tones(polarity_terms: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ A node is a term in a band. Nodes are numbered, so that counting and iterating h
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from review_aspects.functions.arrays import once
 from review_aspects.functions.bands import BAND_NAMES
 from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.matching import term_matcher
@@ -49,7 +50,9 @@ def _links(matched: DataFrame) -> DataFrame:
     """
     later_terms = F.slice("terms", F.col("place") + 2, F.size("terms"))
     return (
-        matched.groupBy("band_no", F.sort_array("terms").alias("terms"))
+        matched.select("band_no", once(F.sort_array("terms")).alias("terms"))
+        .where(F.size("terms") > 1)
+        .groupBy("band_no", "terms")
         .count()
         .select("*", F.posexplode_outer("terms").alias("place", "first"))
         .withColumn("second", F.explode(later_terms))

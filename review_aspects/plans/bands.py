@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from review_aspects.operators import aspect_sets, band_statistics, sentiment
 from review_aspects.operators.reviews import rated_reviews
-from review_aspects.plans.sql_terms import CLAUSES, OVER_REVIEWS
+from review_aspects.plans.sql_terms import CLAUSES, OPINIONS, OVER_REVIEWS
 from review_aspects.sources.tables import Tables
 
 _BAND_CELLS = """
@@ -120,22 +120,19 @@ def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.clause_sentiment(reviews, tables.lexicon, tables["polarity_terms"])
 
 
-ASPECT_SENTIMENT_WITH_NEGATION_SQL = _tone_counts(f"""
-WITH phrases AS (
-  FROM signs UNION SELECT unnest({list(sentiment.NEGATIONS)}) || term, -sign FROM signs),
-patterns AS (
-  SELECT clause, string_agg(regexp_escape(term), '|' ORDER BY length(term) DESC) AS longest_first
-  FROM texts JOIN phrases ON contains(clause, term) GROUP BY clause)
-SELECT clause, sum(sign) AS tone
-FROM (SELECT clause, unnest(regexp_extract_all(clause, longest_first)) AS term FROM patterns)
-JOIN phrases USING (term) GROUP BY clause""")
+ASPECT_SENTIMENT_WITH_NEGATION_SQL = _tone_counts(f"""WITH {OPINIONS}
+SELECT clause, sum(if(negated, -sign, sign)) AS tone
+FROM (SELECT DISTINCT clause, opinion AS term, negated FROM voiced) JOIN signs USING (term)
+GROUP BY clause""")
 
 
 def aspect_sentiment_with_negation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tells praise from blame per band and leaf, reading "not boring" as praise."""
     tables = Tables(spark, data_dir)
-    reviews, polarity_terms = rated_reviews(tables["film_reviews"]), tables["polarity_terms"]
-    return sentiment.clause_sentiment_with_negation(reviews, tables.lexicon, polarity_terms)
+    reviews = rated_reviews(tables["film_reviews"])
+    return sentiment.clause_sentiment_with_negation(
+        reviews, tables.lexicon, tables["polarity_terms"], tables["negation_terms"]
+    )
 
 
 def approx_aspect_reach(spark: SparkSession, data_dir: str) -> DataFrame:

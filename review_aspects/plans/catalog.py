@@ -13,11 +13,23 @@ from review_aspects.plans import (
     feed,
     films,
     models,
+    opinions,
     report,
     streams,
 )
 
-_GROUPS = (report, feed, counting_rules, bands, dictionaries, films, deliveries, streams, models)
+_GROUPS = (
+    report,
+    feed,
+    counting_rules,
+    bands,
+    opinions,
+    dictionaries,
+    films,
+    deliveries,
+    streams,
+    models,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from review_aspects.operators.incremental import CurrentReviews, FilmTotals
 from review_aspects.plans.sql_terms import BAND, LEXICON, OVER_LINES
 from review_aspects.session import new_work_folder
+from review_aspects.sources.filesystem import FileSystem
+from review_aspects.sources.stored_table import Arrivals
 from review_aspects.sources.tables import Tables
 
 DEFAULT_CUTOFF = datetime(2016, 7, 1, tzinfo=UTC)
@@ -25,9 +27,9 @@ def film_totals_merge(
     """
     tables = Tables(spark, data_dir)
     totals = FilmTotals(spark, output or new_work_folder(spark, "film-totals"), tables.lexicon)
-    history, update = _deliveries(tables["review_lines"], cutoff)
-    for lines, name in (history, update, update):
-        totals.load(lines, name)
+    history, update = _deliveries(tables["review_lines"], data_dir, cutoff)
+    for lines, arrivals in (history, update, update):
+        totals.load(lines, arrivals)
     return totals.read()
 
 
@@ -47,12 +49,17 @@ def scored_reviews_upsert(
     tables = Tables(spark, data_dir)
     path = output or new_work_folder(spark, "current-reviews")
     current = CurrentReviews(spark, path, tables.lexicon)
-    for rows, name in _deliveries(tables["film_reviews"], cutoff):
-        current.load(rows, name)
+    for rows, arrivals in _deliveries(tables["film_reviews"], data_dir, cutoff):
+        current.load(rows, arrivals)
     return current.read()
 
 
-def _deliveries(feed: DataFrame, cutoff: datetime) -> list[tuple[DataFrame, str]]:
-    """The rows that arrived before the cutoff and those from it on, each with a delivery name."""
+def _deliveries(feed: DataFrame, source: str, cutoff: datetime) -> list[tuple[DataFrame, Arrivals]]:
+    """The rows that arrived before the cutoff and those from it on, each with what identifies it.
+
+    A table therefore takes in another source, or a later range, and refuses a range that overlaps
+    one that it has.
+    """
     early = F.col("received_at") < F.lit(cutoff)
-    return [(feed.where(early), f"before {cutoff}"), (feed.where(~early), f"from {cutoff}")]
+    source = FileSystem(feed.sparkSession, source).qualified(source)
+    return [(rows, Arrivals.of(rows, source)) for rows in (feed.where(early), feed.where(~early))]

@@ -13,7 +13,7 @@ from review_aspects.plans.sql_terms import (
     han_phrases,
 )
 from review_aspects.session import new_work_folder
-from review_aspects.sources.stored_table import StoredTable
+from review_aspects.sources.result_tables import replace_table
 from review_aspects.sources.tables import Tables
 
 TERM_USAGE_SQL = f"""{OVER_LINES},
@@ -71,8 +71,8 @@ def term_snippets(spark: SparkSession, data_dir: str, output: str | None = None)
     """Stores every match with the text around it, so that a total can be traced to its words."""
     tables = Tables(spark, data_dir)
     reviews = rated_reviews(tables["film_reviews"]).select("review_id", "band", "comment")
-    table = StoredTable(spark, output or new_work_folder(spark, "snippets"))
-    return table.replace(term_audit.snippets(reviews, tables.lexicon)).read()
+    snippets = term_audit.snippets(reviews, tables.lexicon)
+    return replace_table(snippets, output or new_work_folder(spark, "snippets"))
 
 
 LEXICON_COVERAGE_SQL = f"""{OVER_REVIEWS}

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from review_aspects.functions.bands import HIGH, HIGH_MIN, LOW, LOW_MAX, MIDDLE, Bands
 from review_aspects.operators import feed_quality, reviews
 from review_aspects.plans.sql_terms import FILE_LINES, WRITTEN_DATE, reviews_in, utc_date
-from review_aspects.session import new_work_folder
+from review_aspects.session import checkpoint, new_work_folder
+from review_aspects.sources.filesystem import scratch_folder
+from review_aspects.sources.result_tables import replace_table
 from review_aspects.sources.review_files import read_review_lines, write_review_lines
-from review_aspects.sources.stored_table import StoredTable
 from review_aspects.sources.tables import Tables
 
 _WITH_REVIEWS = f"WITH {reviews_in('review_lines')}"
@@ -17,9 +18,9 @@ REVIEW_SCAN_SQL = f"WITH {FILE_LINES} SELECT value FROM file_lines"
 
 def review_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the raw feed as text files and reads that folder back, one row per line."""
-    folder = new_work_folder(spark, "review-files")
-    write_review_lines(Tables(spark, data_dir)["review_lines"], folder)
-    return read_review_lines(spark, folder)
+    with scratch_folder(spark, "export") as export:
+        write_review_lines(Tables(spark, data_dir)["review_lines"], f"{export}/reviews")
+        return checkpoint(read_review_lines(spark, f"{export}/reviews"))
 
 
 REVIEW_SPLIT_SQL = """
@@ -104,9 +105,8 @@ WHERE reason IS NOT NULL"""
 
 def review_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stores the lines that the report drops, each with its reason, in a quarantine table."""
-    quarantine = StoredTable(spark, output or new_work_folder(spark, "quarantine"))
     rejected = reviews.rejected_lines(Tables(spark, data_dir)["review_lines"])
-    return quarantine.replace(rejected).read()
+    return replace_table(rejected, output or new_work_folder(spark, "quarantine"))
 
 
 DAILY_FEED_QUALITY_SQL = f"""{_WITH_REVIEWS},

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from review_aspects.functions.bands import HIGH_MIN, LOW_MAX, Bands
 from review_aspects.operators import scoring
 from review_aspects.operators.labels import with_labels
+from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.report import LAYOUTS, format_report
 from review_aspects.operators.reviews import parse_reviews, rated_reviews, valid_records
 from review_aspects.operators.totals import band_totals, report_totals
@@ -18,12 +19,12 @@ from review_aspects.plans.sql_terms import (
     reviews_in,
 )
 from review_aspects.report_job import run_report
-from review_aspects.session import new_work_folder
+from review_aspects.session import checkpoint, new_work_folder
 from review_aspects.sources import dictionary_files
 from review_aspects.sources.filesystem import scratch_folder
 from review_aspects.sources.report_files import append_report, read_reports
+from review_aspects.sources.result_tables import replace_table
 from review_aspects.sources.review_files import write_review_lines
-from review_aspects.sources.stored_table import StoredTable
 from review_aspects.sources.tables import Tables
 from review_aspects.taxonomy import FILM_ASPECTS
 
@@ -91,6 +92,24 @@ def aspect_report_from_files(
     return read_reports(spark, output).select("line_no", "line")
 
 
+LEGACY_CHARSET_REPORT_SQL = f"""
+WITH {TAXONOMY}, {FILE_ENTRIES}, entries AS (FROM file_entries),
+{reviews_in("review_lines")}, {MATCHING}
+SELECT band, aspect_id, label, mentions FROM totals"""
+
+
+def legacy_charset_report(
+    spark: SparkSession, data_dir: str, encoding: str = "gb18030"
+) -> DataFrame:
+    """Exports the next dictionaries in a Chinese legacy charset, and reports from those files."""
+    tables = Tables(spark, data_dir)
+    paths = dictionary_files.dictionary_paths(tables.taxonomy)
+    with scratch_folder(spark, "dictionaries") as folder:
+        dictionary_files.write_dictionary_files(tables["dictionary_files"], folder, encoding)
+        entries = checkpoint(dictionary_files.read_dictionaries(spark, folder, paths, encoding))
+    return report_totals(tables["review_lines"], Lexicon(entries, tables.taxonomy)).drop("aspect")
+
+
 REPORT_APPEND_SQL = f"""{OVER_LINES}, {_REPORT_TEXT}
 SELECT line_no, unnest([line, line]) AS line FROM report WHERE layout = 'file'"""
 
@@ -190,5 +209,5 @@ def aspect_vector(spark: SparkSession, data_dir: str, output: str | None = None)
     reviews = parse_reviews(tables["review_lines"]).select(
         "review_id", "score", "review_time", "comment", "band"
     )
-    table = StoredTable(spark, output or new_work_folder(spark, "score-vectors"))
-    return table.replace(tables.lexicon.with_scores(reviews)).read()
+    scored = tables.lexicon.with_scores(reviews)
+    return replace_table(scored, output or new_work_folder(spark, "score-vectors"))

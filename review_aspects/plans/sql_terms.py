@@ -36,6 +36,17 @@ WRITTEN_DATE = """CASE WHEN regexp_full_match(review_time, 'T[0-9]{2}-[0-9]{1,2}
 
 CLAUSES = "list_filter(string_split_regex(comment, '[，。！？；,!?;]'), lambda c: c <> '')"
 
+# `voiced` has a row per occurrence of a polarity term in `texts`, with the text before it.
+OPINIONS = """
+voiced AS (
+  SELECT clause, opinion, before,
+         EXISTS (FROM negation_terms WHERE term <> '' AND ends_with(before, term)) AS negated
+  FROM (SELECT *, left(clause, place) AS before
+        FROM (SELECT clause, term AS opinion, unnest(range(length(clause))) AS place
+              FROM texts JOIN (SELECT DISTINCT term FROM polarity_terms WHERE term <> '')
+              ON contains(clause, term)))
+  WHERE starts_with(clause, before || opinion))"""
+
 # `mentions` has a row per review, matching entry and credited aspect. `matches` has a row per
 # review and distinct term of a leaf, and `discusses` a row per review and leaf.
 MATCHING = """

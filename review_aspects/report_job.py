@@ -8,7 +8,7 @@ from review_aspects.functions.bands import HIGH_MIN, LOW_MAX, Bands
 from review_aspects.operators.lexicon import Lexicon
 from review_aspects.operators.report import DEFAULT_LAYOUT, format_report
 from review_aspects.operators.totals import report_totals
-from review_aspects.sources.dictionary_files import dictionary_paths, read_dictionaries
+from review_aspects.sources.dictionary_files import UTF_8, dictionary_paths, read_dictionaries
 from review_aspects.sources.report_files import append_report
 from review_aspects.sources.review_files import read_review_lines
 from review_aspects.taxonomy import FILM_ASPECTS, Taxonomy
@@ -24,15 +24,17 @@ def build_report(
     layout: str = DEFAULT_LAYOUT,
     taxonomy: Taxonomy = FILM_ASPECTS,
     path_overrides: Mapping[int, str] | None = None,
+    encoding: str = UTF_8,
 ) -> DataFrame:
     """The report's lines for the review files at ``reviews`` and the folder ``dictionaries``.
 
     ``path_overrides`` names, by leaf id, dictionaries that are not at their standard place in that
-    folder. The reviews are read once, and only per-task counts are shuffled.
+    folder, and ``encoding`` is their charset. The reviews are read once, and only per-task counts
+    are shuffled.
     """
     bands = Bands(low_max, high_min)
     paths = dictionary_paths(taxonomy) | dict(path_overrides or {})
-    lexicon = Lexicon(read_dictionaries(spark, dictionaries, paths), taxonomy)
+    lexicon = Lexicon(read_dictionaries(spark, dictionaries, paths, encoding), taxonomy)
     return format_report(report_totals(read_review_lines(spark, reviews), lexicon, bands), layout)
 
 

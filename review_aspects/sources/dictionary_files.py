@@ -5,9 +5,11 @@ dictionary, and a missing file is an error, since its leaf would silently score
 may lie in a folder, or in a table of ``path`` and ``content``.
 """
 
+import codecs
 from collections.abc import Collection, Mapping
 from pathlib import PurePosixPath
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,19 @@ from review_aspects.taxonomy import FILM_ASPECTS, Taxonomy
 
 ENTRIES_SCHEMA = "aspect_id bigint, term string"
 FILES_SCHEMA = "path string, content string"
+UTF_8 = "utf-8"
 
 _OPENING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _LINE = r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"
 
 
+class CharsetError(ValueError):
+    """Dictionary files hold bytes that their stated charset does not allow."""
+
+    def __init__(self, paths: Collection[str], encoding: str):
+        super().__init__(f"not valid {encoding}: {', '.join(sorted(paths))}")
+
+
 def dictionary_paths(taxonomy: Taxonomy = FILM_ASPECTS) -> dict[int, str]:
     """Each leaf's id with the relative path of its dictionary."""
     paths = {}
@@ -32,35 +42,46 @@ def dictionary_paths(taxonomy: Taxonomy = FILM_ASPECTS) -> dict[int, str]:
     return paths
 
 
-def read_dictionaries(spark: SparkSession, folder: str, paths: Mapping[int, str]) -> DataFrame:
-    """``aspect_id, term`` for every line of the files at ``paths`` below ``folder``."""
+def read_dictionaries(
+    spark: SparkSession, folder: str, paths: Mapping[int, str], encoding: str = UTF_8
+) -> DataFrame:
+    """``aspect_id, term`` for every line of the files at ``paths`` below ``folder``.
+
+    ``encoding`` is any charset that Python knows, such as GBK or GB18030. A file with bytes that are
+    invalid in it is an error, since its terms would silently match nothing.
+    """
     if hidden := [p for p in paths.values() if PurePosixPath(p).name.startswith(("_", "."))]:
         raise ValueError(f"Spark would skip these dictionaries as hidden files: {hidden}")
-    files = _files_in(spark, folder)
+    files, encoding = _files_in(spark, folder), codecs.lookup(encoding).name
     _require_files(paths, [path for path in paths.values() if files.is_file(f"{folder}/{path}")])
     if isinstance(files, LocalFiles) or not paths:
-        rows = [(path, files.read_text(f"{folder}/{path}")) for path in set(paths.values())]
-        return dictionary_entries(constant_frame(spark, rows, FILES_SCHEMA), paths)
+        rows = [(p, _local_text(files, f"{folder}/{p}", encoding)) for p in sorted({*paths.values()})]
+        return _entries(constant_frame(spark, rows, FILES_SCHEMA), paths)
 
-    lines = spark.read.text([escape_glob(f"{folder}/{path}") for path in set(paths.values())])
-    # The reader reports a URI, in which a plus sign stands for itself.
-    uri_path = F.parse_url("_metadata.file_path", F.lit("PATH"))
-    path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
+    locations = [escape_glob(f"{folder}/{path}") for path in set(paths.values())]
     absolute = {leaf: files.absolute(f"{folder}/{relative}") for leaf, relative in paths.items()}
-    return lines.select(_leaves_of(path, absolute), F.make_valid_utf8("value").alias("term"))
+    # The readers report a URI, in which a plus sign stands for itself.
+    uri_path = F.parse_url("_metadata.file_path", F.lit("PATH"))
+    path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B"))).alias("path")
+    if encoding == UTF_8:
+        lines = spark.read.text(locations).select(path, F.try_validate_utf8("value").alias("term"))
+        _require_decoded(lines.where("term IS NULL"), encoding)
+        return lines.select(_leaves_of(F.col("path"), absolute), "term")
+    whole = spark.read.format("binaryFile").load(locations).select(path, "content")
+    decoded = whole.withColumn("content", _decoded(F.col("content"), encoding))
+    _require_decoded(decoded.where("content IS NULL"), encoding)
+    return _entries(decoded, absolute)
 
 
 def dictionary_entries(files: DataFrame, paths: Mapping[int, str]) -> DataFrame:
     """What ``read_dictionaries`` gives, for files held in a table."""
     wanted = files.where(F.col("path").isin(list(paths.values())))
     _require_files(paths, [row.path for row in wanted.select("path").distinct().collect()])
-    content = F.regexp_replace("content", _OPENING_BYTE_ORDER_MARK, "")
-    lines = wanted.select("path", F.explode(F.regexp_extract_all(content, F.lit(_LINE))))
-    return lines.select(_leaves_of(F.col("path"), paths), F.col("col").alias("term"))
+    return _entries(wanted, paths)
 
 
-def write_dictionary_files(files: DataFrame, folder: str) -> None:
-    """Unpacks a table of ``path`` and ``content`` into ``folder``, byte for byte.
+def write_dictionary_files(files: DataFrame, folder: str, encoding: str = UTF_8) -> None:
+    """Unpacks a table of ``path`` and ``content`` into ``folder``, character for character.
 
     Spark's writers cannot name their files, so these few are fetched and written one by one.
     """
@@ -68,7 +89,41 @@ def write_dictionary_files(files: DataFrame, folder: str) -> None:
     for path, content in files.select("path", "content").toLocalIterator():
         if ".." in PurePosixPath(path).parts:
             raise ValueError(f"dictionary path {path!r} leads out of its folder")
-        target.create_text(f"{folder}/{path}", content)
+        target.create_text(f"{folder}/{path}", content, encoding)
+
+
+def _entries(files: DataFrame, paths: Mapping[int, str]) -> DataFrame:
+    content = F.regexp_replace("content", _OPENING_BYTE_ORDER_MARK, "")
+    lines = files.select("path", F.explode(F.regexp_extract_all(content, F.lit(_LINE))))
+    return lines.select(_leaves_of(F.col("path"), paths), F.col("col").alias("term"))
+
+
+def _local_text(files: LocalFiles, path: str, encoding: str) -> str:
+    try:
+        return files.read_text(path, encoding)
+    except UnicodeDecodeError as error:
+        raise CharsetError([path], encoding) from error
+
+
+def _decoded(content: Column, encoding: str) -> Column:
+    """Null for invalid bytes. Spark's own ``decode`` knows no Chinese charset."""
+
+    def strictly(raw: bytes) -> str | None:
+        try:
+            return raw.decode(encoding)
+        except UnicodeDecodeError:
+            return None
+
+    @F.arrow_udf("string")
+    def decode_files(contents: pa.Array) -> pa.Array:
+        return pa.array(map(strictly, contents.to_pylist()), pa.string())
+
+    return decode_files(content)
+
+
+def _require_decoded(undecoded: DataFrame, encoding: str) -> None:
+    if damaged := undecoded.agg(F.collect_set("path")).first()[0]:
+        raise CharsetError(damaged, encoding)
 
 
 def _files_in(spark: SparkSession, folder: str) -> FileSystem | LocalFiles:

@@ -1,7 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from review_aspects.session import new_work_folder
 
 _ASCII = ("ANSI_X3.4-1968", "US-ASCII")
+_MAX_LOCAL_BYTES = 32 << 20
 
 
 class FileSystem:
@@ -38,10 +40,9 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest path that matches a glob, if any does."""
-        matches = self._fs.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def qualified(self, path: str) -> str:
+        """The one spelling of a path, with its scheme and host."""
+        return self._fs.makeQualified(self._path(path)).toString()
 
     def absolute(self, path: str) -> str:
         """The path from the root of its file system, without scheme or host."""
@@ -51,18 +52,19 @@ class FileSystem:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")
 
-    def read_text(self, path: str) -> str:
+    def read_text(self, path: str, encoding: str = "utf-8") -> str:
         stream = self._fs.open(self._path(path))
         try:
-            return stream.readAllBytes().decode()
+            return stream.readAllBytes().decode(encoding)
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Writes a new UTF-8 file, and fails rather than overwrite one."""
+    def create_text(self, path: str, text: str, encoding: str = "utf-8") -> None:
+        """Writes a new file, and fails rather than overwrite one."""
+        content = text.encode(encoding)
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -83,14 +85,35 @@ class LocalFiles:
     def is_file(self, path: str) -> bool:
         return Path(self._absolute(path)).is_file()
 
-    def read_text(self, path: str) -> str:
-        return Path(self._absolute(path)).read_bytes().decode(errors="replace")
+    def read_text(self, path: str, encoding: str = "utf-8") -> str:
+        source = Path(self._absolute(path))
+        if source.stat().st_size > _MAX_LOCAL_BYTES:
+            raise OSError(f"{path} is too large to read without Spark; give the JVM a UTF-8 locale")
+        return source.read_bytes().decode(encoding)
 
-    def create_text(self, path: str, text: str) -> None:
-        target = Path(self._absolute(path))
+    def create_text(self, path: str, text: str, encoding: str = "utf-8") -> None:
+        content, target = text.encode(encoding), Path(self._absolute(path))
         target.parent.mkdir(parents=True, exist_ok=True)
         with target.open("xb") as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+
+class OwnFolders:
+    """Hands out unique names for new folders below a parent. Only those can be removed again."""
+
+    def __init__(self, files: FileSystem, parent: str):
+        self._files = files
+        self._parent = parent
+        self._names: set[str] = set()
+
+    def new_name(self) -> str:
+        self._names.add(name := uuid.uuid4().hex)
+        return name
+
+    def remove_all_but(self, kept: Collection[str]) -> None:
+        for name in self._names.difference(kept):
+            self._files._fs.delete(self._files._path(f"{self._parent}/{name}"), True)
+        self._names.intersection_update(kept)
 
 
 @contextmanager

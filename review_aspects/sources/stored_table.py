@@ -3,200 +3,215 @@
 import dataclasses
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from review_aspects.functions.constants import constant_frame
-from review_aspects.sources.filesystem import FileSystem, escape_glob
+from review_aspects.operators.ranking import top_per_group
+from review_aspects.session import broadcast_if_small, checkpoint
+from review_aspects.sources.filesystem import FileSystem, OwnFolders, escape_glob
 
-Delivery = str | int
-"""Identifies one load: by a name, or by the ever-increasing number of a stream's batch."""
+_WRITE = "_write"
 
-_PARTITION = "part"
-_UNPARTITIONED = "all"
 
+class Arrivals(NamedTuple):
+    """The rows of a source that were received from ``first`` to ``last``, in epoch microseconds."""
 
-def by_hash(key: str, buckets: int) -> str:
-    """Partitions a table into buckets of a key. A null key has a bucket too."""
-    return f"pmod(hash({key}), {buckets})"
+    source: str
+    first: int
+    last: int
+    rows: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, source: str) -> "Arrivals":
+        """Describes rows by their ``received_at``. No rows give an empty range."""
+        moment = F.unix_micros("received_at")
+        first, last, count = rows.agg(F.min(moment), F.max(moment), F.count("*")).first()
+        return cls(source, first, last, count) if count else cls(source, 0, -1, 0)
 
-def by_month(day: str) -> str:
-    """Partitions a table by the month of a date. Consecutive months have consecutive numbers."""
-    return f"year({day}) * 12 + month({day})"
+    def overlaps(self, other: "Arrivals") -> bool:
+        shared = max(self.first, other.first) <= min(self.last, other.last)
+        return shared and self.source == other.source
+
+
+Delivery = Arrivals | str | int
+"""Identifies one load: by what arrived, by a name, or by the rising number of a stream's batch."""
 
 
 @dataclasses.dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict | None = None
-    partition: str | None = None
-    folders: dict[str, list[str]] = dataclasses.field(default_factory=dict)
-    named_deliveries: list[str] = dataclasses.field(default_factory=list)
+    keys: Sequence[str] = ()
+    precedence: Sequence[str] = ()
+    folders: Sequence[str] = ()
+    names: Sequence[str] = ()
+    arrivals: Sequence[Sequence] = ()
     last_batch: int = -1
 
-    def holds(self, delivery: Delivery | None) -> bool:
+    def holds(self, delivery: Delivery) -> bool:
         if isinstance(delivery, int):
             return delivery <= self.last_batch
-        return delivery in self.named_deliveries
-
-    def including(self, delivery: Delivery | None) -> "_Version":
+        if isinstance(delivery, str):
+            return delivery in self.names
+        loaded = [Arrivals(*fields) for fields in self.arrivals]
+        for earlier in loaded:
+            if earlier != delivery and earlier.overlaps(delivery):
+                raise ValueError(f"{delivery} overlaps {earlier}, which is already loaded")
+        return delivery in loaded
+
+    def including(self, delivery: Delivery) -> "_Version":
         if isinstance(delivery, int):
             return dataclasses.replace(self, last_batch=delivery)
         if isinstance(delivery, str):
-            return dataclasses.replace(self, named_deliveries=[*self.named_deliveries, delivery])
-        return self
+            return dataclasses.replace(self, names=[*self.names, delivery])
+        return dataclasses.replace(self, arrivals=[*self.arrivals, delivery])
 
 
 class StoredTable:
     """Spark writes each change to a new folder, and a small version file then publishes it.
 
     The version file lists the table's current folders and the deliveries they include. A run that
-    stops before it is written has changed nothing, and a delivery that is listed is skipped. No
-    file is ever overwritten or deleted, so readers keep a consistent view during an update. A
-    table is meant to have one writer at a time.
+    stops before it is written has changed nothing, and a delivery that is listed is skipped. A table
+    is meant to have one writer at a time.
 
-    ``partition`` is an SQL expression with few, non-null integer values, such as ``by_month``. A
-    merge rewrites only the partitions that it touches, each with as many tasks as it needs.
-    Readers may omit it.
+    With ``keys``, a change holds only the rows of the keys that it touches, one for each. Reading
+    gives each key's row with the greatest ``precedence`` columns, and of those the last written.
+    Readers may omit both arguments.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        precedence: Sequence[str] = (),
+    ):
         self._spark = spark
         self._path = path
-        self._partition = partition
+        self._layout = {"keys": list(keys), "precedence": list(precedence)}
         self._files = FileSystem(spark, path)
+        self._own = OwnFolders(self._files, f"{path}/data")
 
     def read(
-        self, schema_if_absent: str | None = None, partitions: Collection[int] | None = None
+        self, schema_if_absent: str | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
-        """The current rows. A table that was never written is an error unless given a schema."""
+        """The current rows. A table that was never written is an error unless given a schema.
+
+        ``matching`` has some or all of the key columns, and restricts the rows to its values before
+        anything is shuffled. It is read more than once, so it should be stored.
+        """
         version = self._current_version()
         if version.schema is not None:
-            return self._read(version, partitions)
+            return self._read(version, matching)
         if schema_if_absent is None:
             raise FileNotFoundError(f"no table at {self._path}")
         return constant_frame(self._spark, [], schema_if_absent)
 
     def holds(self, delivery: Delivery) -> bool:
-        """Whether the table already includes the delivery."""
+        """Whether the table includes the delivery. Fails if it includes only a part of it."""
         return self._current_version().holds(delivery)
 
     def append(self, rows: DataFrame, delivery: Delivery) -> None:
-        """Adds the rows of a delivery, once."""
-        version = self._current_version()
-        if not version.holds(delivery):
-            self._publish(version, rows, delivery, replaced=())
-
-    def replace(
-        self,
-        rows: DataFrame,
-        delivery: Delivery | None = None,
-        partitions: Collection[int] | None = None,
-    ) -> "StoredTable":
-        """Puts ``rows`` in the place of the given partitions, or of the whole table."""
-        version = self._current_version()
+        """Adds the rows of a delivery, once, without reading those that are stored."""
+        version = self._version_to_change()
         if not version.holds(delivery):
-            self._publish(version, rows, delivery, replaced=partitions)
-        return self
+            self._publish(version.including(delivery), rows, version.folders)
 
     def merge(
-        self,
-        changes: DataFrame,
-        delivery: Delivery,
-        combine: Callable[[DataFrame], DataFrame],
-        source: DataFrame | None = None,
+        self, changes: DataFrame, delivery: Delivery, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Rewrites the partitions that the changes touch, once per delivery.
+        """Writes a new row for each key of the changes, once per delivery.
 
-        ``combine`` receives those partitions' rows together with the changes, and reduces them to
-        one row per key. If the changes are costly to compute, pass the ``source`` rows they derive
-        from, and the touched partitions are looked up in those.
+        ``combine`` receives the changes together with the stored rows of their keys, and reduces
+        them to one row per key.
         """
-        version = self._current_version()
+        version = self._version_to_change()
         if version.holds(delivery):
             return
-        touched = None
         if version.folders:
-            touched = self.partitions_of(changes if source is None else source)
-            changes = self._read(version, touched).unionByName(changes, allowMissingColumns=True)
-        self._publish(version, combine(changes), delivery, replaced=touched)
+            changes = checkpoint(changes)
+            changes = self._read(version, changes).unionByName(changes, allowMissingColumns=True)
+        self._publish(version.including(delivery), combine(changes), version.folders)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Puts ``rows`` in the place of the whole table. The deliveries stay on record."""
+        self._publish(self._version_to_change(), rows, kept=())
 
     def compact(self) -> None:
-        """Rewrites the small files of many appends as few. The deliveries stay on record."""
-        version = self._current_version()
-        if version.folders:
-            self._publish(version, self._read(version, None).hint("rebalance"), None, replaced=None)
+        """Folds all changes into one folder, which can be read without a shuffle.
 
-    def partitions_of(self, rows: DataFrame) -> list[int] | None:
-        """The partitions that the rows belong in; ``None`` if the table is not partitioned."""
-        if self._partition is None:
-            return None
-        return [value for (value,) in rows.selectExpr(self._partition).distinct().collect()]
+        The superseded folders that this very object wrote are removed, so rows that were read from
+        it earlier must be read again. Those of other runs are left to ``superseded_folders``.
+        """
+        version = self._current_version()
+        if len(version.folders) > 1:
+            self._publish(version, self._read(version).hint("rebalance"), kept=())
+        self._own.remove_all_but(self._current_version().folders)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use, for a retention job to remove.
 
         Ask while no writer is running, since its unpublished output would be listed too.
         """
-        in_use = {name for names in self._current_version().folders.values() for name in names}
-        unused = []
-        for write in self._files.names(f"{self._path}/data"):
-            names = self._folders_of(write).values() or [write]
-            unused += [name for name in names if name not in in_use]
-        return [f"{self._path}/data/{name}" for name in unused]
+        in_use, data = self._current_version().folders, f"{self._path}/data"
+        return [f"{data}/{name}" for name in self._files.names(data) if name not in in_use]
+
+    def _version_file(self, number: int) -> str:
+        return f"{self._path}/versions/{number:012}.json"
 
     def _current_version(self) -> _Version:
-        latest = self._files.last_match(f"{escape_glob(self._path)}/versions/*.json")
-        return _Version(**json.loads(self._files.read_text(latest))) if latest else _Version()
-
-    def _read(self, version: _Version, partitions: Collection[int] | None) -> DataFrame:
-        paths = [
-            escape_glob(f"{self._path}/data/{name}")
-            for partition in (version.folders if partitions is None else map(str, partitions))
-            for name in version.folders.get(partition, [])
-        ]
-        return self._spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
-
-    def _folders_of(self, write: str) -> dict[str, str]:
-        """The folder of each partition that one write produced."""
-        prefix = f"{_PARTITION}="
-        names = self._files.names(f"{self._path}/data/{write}")
-        return {n.removeprefix(prefix): f"{write}/{n}" for n in names if n.startswith(prefix)}
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        write = uuid.uuid4().hex
-        folder = f"{self._path}/data/{write}"
-        if self._partition is None:
-            rows.write.parquet(folder)
-            return {_UNPARTITIONED: write}
-        partitioned = rows.withColumn(_PARTITION, F.expr(self._partition))
-        partitioned.write.partitionBy(_PARTITION).parquet(folder)
-        return self._folders_of(write)
-
-    def _publish(
-        self,
-        previous: _Version,
-        rows: DataFrame,
-        delivery: Delivery | None,
-        replaced: Collection[int] | None,
-    ) -> None:
-        if previous.number and previous.partition != self._partition:
-            raise ValueError(f"the table at {self._path} is partitioned by {previous.partition}")
-        dropped = set(previous.folders if replaced is None else map(str, replaced))
-        folders = {key: names for key, names in previous.folders.items() if key not in dropped}
-        for partition, name in self._write(rows).items():
-            folders[partition] = [*folders.get(partition, []), name]
+        """Versions are numbered without gaps, so doubling steps find the last without a listing."""
+        number, step = 0, 1
+        while step:
+            if self._files.exists(self._version_file(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if not number:
+            return _Version(**self._layout)
+        return _Version(**json.loads(self._files.read_text(self._version_file(number))))
+
+    def _version_to_change(self) -> _Version:
+        version = self._current_version()
+        if version != dataclasses.replace(version, **self._layout):
+            raise ValueError(f"the table at {self._path} has the keys {version.keys}")
+        return version
+
+    def _read(self, version: _Version, matching: DataFrame | None = None) -> DataFrame:
+        paths = [escape_glob(f"{self._path}/data/{name}") for name in version.folders]
+        schema = StructType.fromJson(version.schema)
+        columns = schema.fieldNames()
+        rows = self._spark.read.schema(schema.add(_WRITE, "long")).parquet(*paths)
+        if matching is not None:
+            given = [key for key in version.keys if key in matching.columns]
+            rows = _with_keys_of(rows, matching.select(*given))
+        if version.keys and len(paths) > 1:
+            order = [F.desc_nulls_last(name) for name in (*version.precedence, _WRITE)]
+            rows = top_per_group(rows, version.keys, order, 1)
+        return rows.select(*columns)
+
+    def _publish(self, previous: _Version, rows: DataFrame, kept: Sequence[str]) -> None:
+        number, name = previous.number + 1, self._own.new_name()
+        stamped = rows.withColumn(_WRITE, F.lit(number).cast("long"))
+        in_order = stamped.sortWithinPartitions(*previous.keys) if previous.keys else stamped
+        in_order.write.parquet(f"{self._path}/data/{name}")
         version = dataclasses.replace(
-            previous.including(delivery),
-            number=previous.number + 1,
-            schema=rows.schema.jsonValue(),
-            partition=self._partition,
-            folders=folders,
+            previous, number=number, schema=rows.schema.jsonValue(), folders=[*kept, name]
         )
         draft = f"{self._path}/versions/{uuid.uuid4().hex}.draft"
         self._files.create_text(draft, json.dumps(dataclasses.asdict(version)))
-        self._files.rename(draft, f"{self._path}/versions/{version.number:012}.json")
+        self._files.rename(draft, self._version_file(number))
+
+
+def _with_keys_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi join. Files are sorted by key, so the range of the first key skips most of them."""
+    first = F.col(keys.columns[0])
+    lowest, highest = keys.agg(F.min(first), F.max(first)).first()
+    wanted = broadcast_if_small(keys.toDF(*[f"wanted_{name}" for name in keys.columns]))
+    same = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns]
+    return rows.where(first.between(lowest, highest) | first.isNull()).join(wanted, same, "semi")

@@ -25,6 +25,7 @@ SCHEMAS = {
     "aspect_terms": ENTRIES_SCHEMA,
     "dictionary_files": FILES_SCHEMA,
     "polarity_terms": "term string, polarity string",
+    "negation_terms": "term string",
 }
 
 

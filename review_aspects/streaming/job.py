@@ -1,6 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -63,5 +64,5 @@ class StreamJob(ABC):
         """Processes all that has arrived since the last run, then stops."""
         self.start(feed, availableNow=True).awaitTermination()
 
-    def table(self, name: str, partition: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", partition)
+    def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", keys)

@@ -1,9 +1,8 @@
 """Streams that keep figures per day or per film current, correcting them when late reviews come.
 
-Each batch is reduced to counts first, and only the table partitions they touch are rewritten.
+Each batch is reduced to counts first, and only the rows of the keys they touch are written.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,15 +11,14 @@ from pyspark.sql import functions as F
 from review_aspects.functions.arrays import each, each_and_null
 from review_aspects.functions.bands import LOW
 from review_aspects.functions.constants import constant
-from review_aspects.operators.incremental import FILM_BUCKETS, adding
+from review_aspects.operators.incremental import adding
 from review_aspects.operators.reviews import TEN_POINT_SCALE, rated_reviews
 from review_aspects.operators.trends import with_written_day
 from review_aspects.operators.vectors import count_discussing
-from review_aspects.sources.stored_table import by_month
+from review_aspects.session import checkpoint
 from review_aspects.streaming.job import StreamJob
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
-_SHORTEST_MONTH = 28
 
 
 class DailyAspects(StreamJob):
@@ -39,20 +37,18 @@ class DailyAspects(StreamJob):
             F.lit(1).alias("reviews"),
             F.col("late").cast("int").alias("late_reviews"),
         )
-        add = adding(["day", "band", "aspect_id"], ["reviews", "late_reviews"])
-        self.table("days", by_month("day")).merge(discussions, batch_id, add, batch)
+        keys = ["day", "band", "aspect_id"]
+        add = adding(keys, ["reviews", "late_reviews"])
+        self.table("days", keys).merge(add(discussions), batch_id, add)
 
     def result(self) -> DataFrame:
         schema = "day date, band string, aspect_id bigint, reviews bigint, late_reviews bigint"
         return self.table("days").read(schema)
 
 
-@dataclass
 class FilmBands(StreamJob):
     """Per film: its reviews, their mean score and its band, and the most discussed leaf."""
 
-    partition: str = FILM_BUCKETS
-
     _SCHEMA = (
         "film_id bigint, reviews bigint, mean_score double, band string, top_aspect_id bigint, "
         "top_reviews bigint"
@@ -74,8 +70,8 @@ class FilmBands(StreamJob):
             )
         )
         add = adding(["film_id"], ["reviews", "points"], vector=len(taxonomy.leaf_ids))
-        films = self.table("films", self.partition)
-        films.merge(counts, batch_id, lambda rows: self._summary(add(rows)), batch)
+        films = self.table("films", ["film_id"])
+        films.merge(counts, batch_id, lambda rows: self._summary(add(rows)))
 
     def result(self) -> DataFrame:
         return self.table("films").read(self._SCHEMA).drop("points", "vector")
@@ -107,6 +103,8 @@ class ComplaintAlerts(StreamJob):
     min_complaints: int = 3
     one_in: int = 5
 
+    _ALERT = ("film_id", "window_start", "aspect_id")
+
     def transform(self, feed: DataFrame) -> DataFrame:
         reviews = with_written_day(rated_reviews(feed.dropna(subset="film_id"), self.bands))
         complaint = F.when(F.col("band") == LOW, F.col("comment"))
@@ -114,50 +112,54 @@ class ComplaintAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Reviews per film, day and leaf complained of. The row with a null leaf counts them all.
-        days = self.table("days", by_month("day"))
         counted = self.lexicon.with_leaves(batch, "complaint").select(
             "film_id",
             "day",
             each_and_null(F.col("leaves")).alias("aspect_id"),
             F.lit(1).alias("reviews"),
         )
-        days.merge(counted, batch_id, adding(["film_id", "day", "aspect_id"], ["reviews"]), batch)
-
-        start_month = by_month("window_start")
-        alerts = self.table("alerts", start_month)
-        touched = alerts.partitions_of(self._in_windows(batch.select("day")))
-        # A window that starts in a touched month may reach into the following ones.
-        spans = range(math.ceil(self.window_days / _SHORTEST_MONTH) + 1)
-        needed = days.read(partitions={month + later for month in touched for later in spans})
-        current = self._alerts_in(needed).where(F.expr(start_month).isin(touched))
-        alerts.replace(current, batch_id, touched)
+        keys = ["film_id", "day", "aspect_id"]
+        days, add = self.table("days", keys), adding(keys, ["reviews"])
+        changes = checkpoint(add(counted))
+        days.merge(changes, batch_id, add)
+
+        # Only the windows over a changed day can change, and they need only the days around it.
+        changed, reach = changes.where("aspect_id IS NULL"), self.window_days - 1
+        around = F.explode(F.sequence(F.col("day") - reach, F.col("day") + reach))
+        needed = checkpoint(days.read(matching=changed.select("film_id", around.alias("day"))))
+        suspects = self._suspects(needed, self._in_windows(changed))
+        self.table("alerts", self._ALERT).append(suspects, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("alerts").read(
+        suspects = self.table("alerts").read(
             "film_id bigint, window_start date, aspect_id bigint, complaints bigint, "
-            "total_reviews bigint"
+            "total_reviews bigint, raised boolean"
         )
+        return suspects.where("raised").drop("raised")
 
     def _in_windows(self, days: DataFrame) -> DataFrame:
         starts = F.sequence(F.unix_date("day") - (self.window_days - 1), F.unix_date("day"))
         numbered = days.withColumn("window_start", F.explode(starts))
         return numbered.withColumn("window_start", F.date_from_unix_date("window_start"))
 
-    def _alerts_in(self, days: DataFrame) -> DataFrame:
-        """Few windows have enough complaints, so only those look up their total."""
-        keys = ["film_id", "window_start", "aspect_id"]
+    def _suspects(self, days: DataFrame, windows: DataFrame) -> DataFrame:
+        """Those windows with enough complaints on a leaf, and whether an alert is ``raised``.
+
+        Complaints only grow, so a suspect stays one, and its new row withdraws a diluted alert.
+        """
         start, complaints = F.col("window_start"), F.col("complaints")
         suspects = (
             self._in_windows(days.dropna(subset="aspect_id"))
-            .groupBy(*keys)
+            .groupBy(*self._ALERT)
             .agg(F.sum("reviews").alias("complaints"))
             .where(complaints >= self.min_complaints)
+            .join(windows, ["film_id", "window_start"], "semi")
             .withColumn("day", F.explode(F.sequence(start, start + (self.window_days - 1))))
         )
         totals = days.where(F.col("aspect_id").isNull()).drop("aspect_id")
         return (
             suspects.join(totals, ["film_id", "day"])
-            .groupBy(*keys, complaints)
+            .groupBy(*self._ALERT, complaints)
             .agg(F.sum("reviews").alias("total_reviews"))
-            .where(complaints * self.one_in >= F.col("total_reviews"))
+            .withColumn("raised", complaints * self.one_in >= F.col("total_reviews"))
         )

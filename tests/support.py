@@ -31,6 +31,11 @@ def table_rows(data_dir: str | Path, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def rows_on_disk(folder: Path) -> int:
+    """The rows of all Parquet files below a folder, whether or not a table still uses them."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 def lines_frame(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
     return constant_frame(spark, [(line,) for line in lines], "value string")
 

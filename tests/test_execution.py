@@ -43,6 +43,12 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, awkward, name):
     assert re.search("WindowGroupLimit.*Partial", final_plan(JOBS[name](spark, awkward)))
 
 
+@pytest.mark.parametrize("name", ["daily_feed_quality", "distinct_review_totals"])
+def test_repeats_are_found_without_shuffling_text(spark, awkward, name):
+    keys = re.findall(r"Exchange hashpartitioning\((.*)\)", final_plan(JOBS[name](spark, awkward)))
+    assert keys and not any(re.search(r"\b(value|comment)#", columns) for columns in keys)
+
+
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", folder=None)
     context.getCheckpointDir = lambda: context.folder

@@ -6,7 +6,11 @@ import pytest
 
 from review_aspects import read_dictionaries, read_review_lines
 from review_aspects.functions.constants import constant_frame
-from review_aspects.sources.dictionary_files import dictionary_entries, write_dictionary_files
+from review_aspects.sources.dictionary_files import (
+    CharsetError,
+    dictionary_entries,
+    write_dictionary_files,
+)
 from review_aspects.sources.filesystem import FileSystem
 from review_aspects.sources.review_files import write_review_lines
 from tests.support import lines_frame, rows_of
@@ -40,6 +44,35 @@ def test_files_and_their_table_give_equal_entries(spark, files, tmp_path, monkey
     assert rows_of(dictionary_entries(files, PATHS)) == expected
 
 
+@pytest.fixture(params=["spark", "local"])
+def either_reader(request, monkeypatch) -> None:
+    monkeypatch.setattr(FileSystem, "has_ascii_names_only", lambda _: request.param == "local")
+
+
+@pytest.mark.usefixtures("either_reader")
+@pytest.mark.parametrize(
+    ("encoding", "content"),
+    [("GBK", "配乐\r\n\n旋律"), ("GB18030", "\ufeff配乐\r\r旋律\r"), ("UTF8", "\ufeff配乐\n\n旋律\n")],
+)
+def test_dictionaries_are_read_in_their_charset(spark, tmp_path, encoding, content):
+    (tmp_path / "music.txt").write_bytes(content.encode(encoding))
+    (tmp_path / "empty.txt").touch()
+    entries = read_dictionaries(spark, str(tmp_path), {1: "music.txt", 2: "empty.txt"}, encoding)
+    assert rows_of(entries) == [(1, ""), (1, "旋律"), (1, "配乐")]
+
+
+@pytest.mark.usefixtures("either_reader")
+@pytest.mark.parametrize(
+    ("encoding", "content"),
+    [("utf-8", "配乐".encode("gbk")), ("gbk", "😂".encode("gb18030")), ("gb18030", b"a\n\x81")],
+)
+def test_a_dictionary_in_another_charset_is_named(spark, tmp_path, encoding, content):
+    (tmp_path / "music.txt").write_bytes(content)
+    (tmp_path / "plain.txt").write_bytes(b"bgm")
+    with pytest.raises(CharsetError, match=f"{encoding}: [^,]*music.txt$"):
+        read_dictionaries(spark, str(tmp_path), {1: "music.txt", 2: "plain.txt"}, encoding)
+
+
 def test_two_leaves_may_share_a_file(spark, files, tmp_path):
     write_dictionary_files(files, str(tmp_path))
     shared = dict.fromkeys([1, 2], "乙/blank.txt")

@@ -33,6 +33,8 @@ def test_job_meets_its_specification(spark, name, warehouse):
         "term_frequency_totals",
         "longest_match_totals",
         "aspect_sentiment",
+        "aspect_sentiment_with_negation",
+        "film_opinion_tags",
         "term_usage",
         "term_snippets",
         "scored_reviews_upsert",

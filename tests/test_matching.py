@@ -35,6 +35,12 @@ def longest(entries, text):
     return tags
 
 
+def located(entries, text):
+    places = range(len(text or ""))
+    hits = [(at, term, tag) for at in places for term, tag in entries if text.startswith(term, at)]
+    return sorted((at, at + len(term), tag) for at, term, tag in hits if term)
+
+
 @settings(max_examples=400, deadline=None, database=None)
 @given(
     terms=st.lists(st.text(ALPHABET, max_size=4), max_size=8, unique=True),
@@ -53,6 +59,8 @@ def test_trie_agrees_with_the_definitions(terms, texts, text_type):
     assert trie.longest(batch).to_pylist() == [longest(entries, text) for text in texts]
     counts = [[contained(entries, text).count(tag) for tag in range(8)] for text in texts]
     assert trie.counted(batch, 8).to_pylist() == counts
+    places = [sorted(tuple(hit.values()) for hit in hits) for hits in trie.located(batch).to_pylist()]
+    assert places == [located(entries, text) for text in texts]
 
 
 @pytest.mark.usefixtures("either_strategy")
@@ -79,6 +87,8 @@ def test_matcher_agrees_with_the_definitions(spark):
     assert list(map(sorted, occurrences)) == [repeated(entries, text) for text in texts]
     taken = results(matcher.tag_longest(rows, "text", "found"))
     assert taken == [longest(entries, text) for text in texts]
+    places = results(matcher.locate(rows, "text", "found"))
+    assert list(map(sorted, places)) == [located(entries, text) for text in texts]
 
 
 def test_only_dictionaries_within_the_limits_are_broadcast(spark):

@@ -6,20 +6,23 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from review_aspects import Lexicon, StoredTable
+from review_aspects import Arrivals, Lexicon, StoredTable
+from review_aspects.cli import main
 from review_aspects.functions.constants import constant_frame
 from review_aspects.operators.incremental import CurrentReviews, FilmTotals, adding
-from review_aspects.plans.report import aspect_vector
+from review_aspects.plans.catalog import JOBS
+from review_aspects.plans.deliveries import film_totals_merge, scored_reviews_upsert
 from review_aspects.sources.filesystem import FileSystem
-from tests.support import rows_of
-from tests.warehouse import july
+from review_aspects.sources.result_tables import replace_table
+from tests.support import final_plan, rows_of, rows_on_disk
+from tests.warehouse import july, write_warehouse
 
 ADD = adding(["key"], ["n"])
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> StoredTable:
-    return StoredTable(spark, str(tmp_path / "table"), "key")
+    return StoredTable(spark, str(tmp_path / "table"), ["key"])
 
 
 @pytest.fixture
@@ -37,23 +40,71 @@ def test_an_absent_table_is_an_error_unless_given_a_schema(table):
     assert table.read("key int").columns == ["key"]
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
-    table.merge(counts(spark, (1, 1), (2, 1)), "monday", ADD)
+def test_a_merge_writes_only_the_keys_it_touches(spark, table, tmp_path):
+    table.merge(counts(spark, (1, 1), (2, 1), (None, 1)), "monday", ADD)
     snapshot = table.read()
-    table.merge(counts(spark, (2, 5), (-3, 5)), "tuesday", ADD)
+    table.merge(counts(spark, (2, 5), (-3, 5), (None, 2)), "tuesday", ADD)
+    table.merge(counts(spark), "wednesday", ADD)
 
-    assert rows_of(table.read()) == [(-3, 5), (1, 1), (2, 6)]
-    assert rows_of(snapshot) == [(1, 1), (2, 1)]
-    kept = set(snapshot.inputFiles()) & set(table.read().inputFiles())
-    assert {Path(file).parent.name for file in kept} == {"part=1"}
     as_reader = StoredTable(spark, str(tmp_path / "table"))
-    assert [Path(folder).name for folder in as_reader.superseded_folders()] == ["part=2"]
+    assert rows_of(as_reader.read()) == [(None, 3), (-3, 5), (1, 1), (2, 6)]
+    assert rows_of(snapshot) == [(None, 1), (1, 1), (2, 1)]
+    assert rows_on_disk(tmp_path) == 6
+
+
+def test_a_small_delivery_to_large_tables_writes_only_its_own_rows(spark, lexicon, tmp_path):
+    def feed(size: int, day: int):
+        return spark.range(size).selectExpr(
+            "id AS review_id",
+            "id AS film_id",
+            "9 AS score",
+            "'配乐' AS comment",
+            "'1,9,t,配乐' AS value",
+            f"timestamp'2016-07-{day}' AS received_at",
+        )
 
+    current = CurrentReviews(spark, str(tmp_path / "current"), lexicon)
+    totals = FilmTotals(spark, str(tmp_path / "totals"), lexicon)
+    for job in (current, totals):
+        job.load(feed(5_000, day=1), "history")
+        job.load(feed(20, day=2), "update")
+    assert (rows_on_disk(tmp_path / "current"), current.read().count()) == (5_020, 5_000)
+    assert rows_on_disk(tmp_path / "totals") == 2 * 5_020
+    assert rows_of(totals.read().groupBy("mentions").count()) == [(1, 2 * 4_980), (2, 2 * 20)]
 
-def test_a_writer_with_another_partitioning_is_refused(spark, table, tmp_path):
+
+def test_a_writer_with_other_keys_is_refused(spark, table, tmp_path):
     table.merge(counts(spark, (1, 1)), "monday", ADD)
-    with pytest.raises(ValueError, match="partitioned by key"):
-        StoredTable(spark, str(tmp_path / "table"), "key % 2").merge(counts(spark), "tuesday", ADD)
+    with pytest.raises(ValueError, match="has the keys"):
+        StoredTable(spark, str(tmp_path / "table"), ["n"]).merge(counts(spark), "tuesday", ADD)
+
+
+def test_arrivals_are_skipped_if_known_and_refused_if_they_overlap(spark, table):
+    for arrivals in [("feed", 1, 5, 9), ("feed", 1, 5, 9), ("feed", 6, 7, 1), ("other", 1, 5, 9)]:
+        table.merge(counts(spark, (1, 1)), Arrivals(*arrivals), ADD)
+    for arrivals in [("feed", 1, 5, 10), ("feed", 7, 9, 1)]:
+        with pytest.raises(ValueError, match="overlaps"):
+            table.merge(counts(spark, (1, 1)), Arrivals(*arrivals), ADD)
+    assert rows_of(table.read()) == [(1, 3)]
+
+
+@pytest.mark.parametrize(("job", "rows"), [(film_totals_merge, 8), (scored_reviews_upsert, 4)])
+def test_an_output_takes_new_rows_but_not_the_same_rows_cut_anew(spark, tmp_path, job, rows):
+    def warehouse(name: str, *ids: int) -> str:
+        days = dict(zip(ids, [july(-1), july(1)], strict=True))
+        return write_warehouse(
+            tmp_path / name,
+            review_lines=[(key, day, "1,9,t,配乐") for key, day in days.items()],
+            film_reviews=[(key, key, key, 9, day, "配乐", day) for key, day in days.items()],
+            aspect_terms=[(18, "配乐")],
+        )
+
+    first, output = warehouse("first", 1, 2), str(tmp_path / "output")
+    job(spark, first, output)
+    assert job(spark, warehouse("second", 3, 4), output).count() == rows
+    assert job(spark, f"file://{first}/", output).where("mentions = 1").count() == rows
+    with pytest.raises(ValueError, match="overlaps"):
+        job(spark, first, output, cutoff=july(9))
 
 
 @pytest.mark.parametrize("deliveries", [["a", "b", "a", "b"], [0, 1, 1, 0]])
@@ -74,7 +125,17 @@ def test_compaction_keeps_the_rows_and_the_deliveries(spark, tmp_path):
     log.append(counts(spark, (2, 1)), 2)
     assert rows_of(log.read()) == [(0, 1), (1, 1), (2, 1)]
     assert len(log.read().inputFiles()) == 1
-    assert len(log.superseded_folders()) == 3
+    assert (log.superseded_folders(), rows_on_disk(tmp_path)) == ([], 3)
+
+
+def test_compaction_only_lists_the_folders_of_earlier_runs(spark, table, tmp_path, capsys):
+    for batch in range(2):
+        table.merge(counts(spark, (1, 1)), batch, ADD)
+    main(["compact", str(tmp_path / "table")])
+    listed = capsys.readouterr().out.split()
+    assert len(listed) == 2 and all(Path(folder).exists() for folder in listed)
+    assert rows_of(table.read()) == [(1, 2)]
+    assert "Exchange" not in final_plan(table.read())
 
 
 def test_a_run_whose_tasks_fail_leaves_the_table_as_it_was(spark, table):
@@ -119,8 +180,19 @@ def test_the_latest_version_wins_in_any_order_of_deliveries(spark, lexicon, tmp_
     ]
 
 
-def test_rerunning_the_vector_job_replaces_its_table(spark, awkward, no_reviews, tmp_path):
-    output = str(tmp_path / "vectors")
-    assert aspect_vector(spark, awkward, output).count() > 0
-    aspect_vector(spark, no_reviews, output)
-    assert StoredTable(spark, output).read().count() == 0
+@pytest.mark.parametrize(
+    "name", ["aspect_vector", "term_snippets", "review_rejects", "film_opinion_tags"]
+)
+def test_a_rerun_replaces_a_table_that_any_job_can_read(spark, awkward, no_reviews, tmp_path, name):
+    output = str(tmp_path / "result")
+    JOBS[name](spark, awkward, output)
+    again = rows_of(JOBS[name](spark, awkward, output))
+    assert again and rows_of(spark.read.parquet(output)) == again
+    JOBS[name](spark, no_reviews, output)
+    assert spark.read.parquet(output).count() == 0
+
+
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        replace_table(counts(spark, (1, 1)), str(tmp_path))

@@ -1,5 +1,7 @@
 """Streaming jobs count every row once, wherever they are stopped."""
 
+import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -8,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 from review_aspects import Lexicon, rejected_lines
 from review_aspects.functions.constants import constant_frame
 from review_aspects.plans import streams
+from review_aspects.session import overridden
 from review_aspects.sources.filesystem import FileSystem
 from review_aspects.sources.tables import SCHEMAS, Tables
 from review_aspects.streaming.feeds import stream_table
 from review_aspects.streaming.monitors import ComplaintAlerts, DailyAspects, FilmBands
 from review_aspects.streaming.review_logs import DistinctVersions, ScoredLines
 from review_aspects.streaming.running_totals import Edition, EditionTotals, RunningReport
-from tests.support import assert_same_table, duckdb_over, rows_of
+from tests.support import assert_same_table, duckdb_over, rows_of, rows_on_disk
 from tests.warehouse import awkward_tables, july, write_table, write_warehouse
 
 
@@ -74,6 +77,41 @@ def test_late_praise_withdraws_an_alert(spark, tmp_path):
     assert alerts_after("more praise", 9, july(8), copies=13) == []
 
 
+@pytest.mark.parametrize(
+    ("job_type", "written"),
+    [(ComplaintAlerts, {"days": 2, "alerts": 7}), (FilmBands, {"films": 1})],
+    ids=["alerts", "bands"],
+)
+def test_one_late_review_rewrites_no_other_film(spark, tmp_path, job_type, written):
+    lexicon = Lexicon(constant_frame(spark, [(18, "配乐")], "aspect_id int, term string"))
+    job = job_type(spark, str(tmp_path / "job"), lexicon)
+
+    def sizes_after(name: str, films: list[int]) -> Counter:
+        rows = [(1, film, None, 1, july(2), "配乐", july(60)) for film in films]
+        write_table(tmp_path / "feed" / f"{name}.parquet", "film_reviews", rows)
+        job.catch_up(stream_table(spark, str(tmp_path / "feed"), SCHEMAS["film_reviews"]))
+        return Counter({table: rows_on_disk(tmp_path / "job" / table) for table in written})
+
+    before = sizes_after("history", [*range(200)] * 3)
+    others = rows_of(job.result().where("film_id != 7"))
+    assert sizes_after("late", [7]) - before == written
+    assert rows_of(job.result().where("film_id != 7")) == others
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_a_stream_salts_its_terms_and_does_not_shuffle_by_the_empty_one(spark, awkward, tmp_path):
+    write_table(tmp_path / "feed" / "all.parquet", "review_lines", awkward_tables()["review_lines"])
+    job = RunningReport(spark, str(tmp_path / "job"), Tables(spark, awkward).lexicon)
+    feed = stream_table(spark, str(tmp_path / "feed"), SCHEMAS["review_lines"])
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        query = job.start(feed, availableNow=True)
+    query.awaitTermination()
+    by_term = re.findall(r"hashpartitioning\(_term[^)]*", query._jsq.explainInternal(False))
+    assert by_term and all("_salt" in keys for keys in by_term)
+    expected = duckdb_over(awkward).sql(streams.STREAM_ASPECT_REPORT_SQL).to_arrow_table()
+    assert_same_table(job.result().toArrow(), expected)
+
+
 def test_a_batch_may_straddle_the_dictionary_switch(spark, awkward, tmp_path):
     tables = Tables(spark, awkward)
     switch = july(1, hour=0)

@@ -33,6 +33,7 @@ _COLUMNS = {
     "aspect_terms": {"aspect_id": _ID, "term": _TEXT},
     "dictionary_files": {"path": _TEXT, "content": _TEXT},
     "polarity_terms": {"term": _TEXT, "polarity": _TEXT},
+    "negation_terms": {"term": _TEXT},
 }
 
 
@@ -158,4 +159,5 @@ def awkward_tables() -> dict[str, list[tuple]]:
             *[(term, "positive") for term in ["精彩", "精彩", "上头", "帅", ""]],
             *[(term, "negative") for term in ["糟糕", "上头", "😭", None]],
         ],
+        "negation_terms": [(term,) for term in ["不", "不", "毫不", "a", " ", "(完)", "", None]],
     }
