@@ -1,8 +1,7 @@
-"""Chats with tool calls, checked and written as canonical JSON.
+"""Chats with tool calls, linked, checked and written as canonical JSON.
 
-A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls``, an array of
-``id``, ``name`` and ``arguments`` (JSON text), or, if it is a result, a ``tool_call_id``. A call uses
-another call's result by writing ``${id}`` or ``${id.field}`` in its arguments.
+A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls``, as the
+module of that name describes them, or, if it is a result, a ``tool_call_id``.
 """
 
 from collections.abc import Mapping
@@ -11,42 +10,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_aspects.functions.arrays import once
-from review_aspects.llm.expressions import let
-from review_aspects.llm.json_schema import violations
-from review_aspects.session import checkpoint
-
-_OPTIONAL = {"tool_calls": "array<struct<id:string,name:string,arguments:string>>", "tool_call_id": "string"}
-_REFERENCE = r"\$\{([^}.]+)[^}]*\}"
+from review_aspects.functions.text import digest
+from review_aspects.llm import tool_calls
+from review_aspects.session import broadcast_if_small, checkpoint
+
+_OPTIONAL = {
+    "tool_calls": "array<struct<id string, name string, arguments string>>",
+    "tool_call_id": "string",
+}
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def format_chats(messages: DataFrame, tools: Mapping[str, Mapping], part_turns: int = 1024) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``part``, ``chat``, counts, ``problems`` and ``valid``.
+def format_chats(
+    messages: DataFrame,
+    tools: Mapping[str, Mapping],
+    part_turns: int = 1024,
+    part_messages: int = 16_384,
+) -> DataFrame:
+    """Per conversation: ``conv_id``, ``part``, ``chat``, counts, ``problems`` and ``valid``.
 
-    ``chat`` is a JSON array without white space, with sorted keys at every depth, so equal chats are
-    equal strings. A conversation is gathered ``part_turns`` turns at a time, and a longer one comes
-    in several parts. See ``link_messages`` for the order and the problems.
+    ``chat`` is a JSON array without white space and with sorted keys, so equal chats are equal
+    strings. See ``link_messages`` for its order and its problems.
 
-    Null ids form one conversation, and null turns a null part. No rows give no rows.
+    A conversation is gathered ``part_turns`` turns at a time, so a longer one comes in several
+    parts. Where turn numbers repeat so often that a part has over ``part_messages`` messages, it is
+    dealt over several rows, none of them valid. Null ids form one conversation, and null turns a
+    null part. No rows give no rows.
     """
-    entry = F.struct("anchor", "rank", "turn", "json")
-    parts = link_messages(messages, tools).groupBy("conv_id", F.floor(F.col("anchor") / part_turns).alias("part"))
-    return parts.agg(
-        F.format_string("[%s]", F.array_join(F.sort_array(F.collect_list(entry))["json"], ",")).alias("chat"),
-        F.count("*").alias("n_messages"),
-        F.sum("n_calls").alias("n_calls"),
-        F.count_if(F.col("rank") > 0).alias("n_results"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
-    ).withColumn("valid", F.size("problems") == 0)
+    part = F.struct("conv_id", F.floor(F.col("anchor") / part_turns).alias("part"))
+    linked = checkpoint(link_messages(messages, tools).withColumn("key", part))
+    sizes = linked.groupBy("key").agg(F.ceil(F.count("*") / part_messages).alias("rows"))
+    crowded = broadcast_if_small(checkpoint(sizes.where("rows > 1")))
+
+    in_order = F.sort_array(F.collect_list(F.struct("anchor", "rank", "turn", "json")))
+    problems = F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems"))))
+    return (
+        linked.join(crowded, "key", "left")
+        .groupBy("key.conv_id", "key.part", F.pmod(F.hash("turn", "json"), "rows").alias("dealt"))
+        .agg(
+            F.format_string("[%s]", F.array_join(in_order["json"], ",")).alias("chat"),
+            F.count("*").alias("n_messages"),
+            F.sum("n_calls").alias("n_calls"),
+            F.count_if(F.col("rank") > 0).alias("n_results"),
+            problems.alias("problems"),
+        )
+        .withColumn("valid", (F.size("problems") == 0) & F.col("dealt").isNull())
+        .drop("dealt")
+    )
 
 
 def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Per message: ``conv_id``, ``turn``, ``anchor``, ``rank``, ``json``, ``n_calls``, ``problems``.
+    """Each message's ``conv_id``, ``turn``, ``json``, ``n_calls``, ``problems`` and place.
 
     ``tools`` maps each tool's name to the JSON Schema of its arguments. The calls of a message are
-    put in topological order, ties as written. Sorting by anchor and rank puts their results directly
-    after it, in that same order. Repeated rows count once, null roles and texts are JSON nulls, and
-    other columns are ignored.
+    put in topological order. Sorting by ``anchor`` and ``rank`` puts their results directly after
+    it, in that same order. Repeated rows count once, null roles and texts are JSON nulls, and other
+    columns are ignored.
 
     Nothing is dropped for being wrong. A problem names the ``call_id`` and is ``unknown_tool``,
     ``malformed_arguments``, a schema violation, ``cyclic_reference``, ``unknown_reference`` (to no
@@ -54,147 +73,98 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
     ``early_result`` or ``orphan_result``.
     """
     prepared = checkpoint(_prepared(messages, tools))
-    calls = prepared.select("conv_id", "turn", "message", F.posexplode("calls").alias("place", "call"))
-    calls = calls.withColumn("link", _link(F.col("call.id")))
-    results = prepared.where("is_result").withColumn("link", _link(F.col("tool_call_id")))
-
-    # One row per identifier on the build side, so a reused identifier multiplies nothing.
-    made = calls.where("call.id IS NOT NULL").groupBy("link").agg(
-        F.min(F.struct("turn", "place")).alias("origin"), F.count("*").alias("times_made")
-    ).hint("shuffle_hash")
-    answered = results.where("tool_call_id IS NOT NULL").groupBy("link").agg(
-        F.count("*").alias("times_answered")
-    ).hint("shuffle_hash")
-
-    unanswered = calls.join(made, "link", "left").join(answered, "link", "left").select(
-        "message",
-        F.explode(
-            _problems(
-                F.col("call.id"),
-                duplicate_id=F.col("times_made") > 1,
-                missing_result=F.col("times_answered").isNull(),
-                duplicate_result=F.col("times_answered") > 1,
-            )
-        ).alias("problem"),
-    )
-    references = calls.withColumn("used", F.explode("call.uses")).withColumn("link", _link(F.col("used")))
-    dangling = F.col("origin").isNull() | (F.col("origin.turn") > F.col("turn"))
-    unresolved = references.join(made, "link", "left").select(
-        "message", F.explode(_problems(F.col("call.id"), unknown_reference=dangling)).alias("problem")
+    calls = prepared.select("*", F.posexplode("calls").alias("place", "call"))
+    results = prepared.where("is_result")
+    made = _by_identifier(
+        calls, "call.id", origin=F.min(F.struct("turn", "place")), times_made=F.count("*")
     )
-    by_message = unanswered.union(unresolved).groupBy("message").agg(F.collect_set("problem").alias("more"))
-
-    def finished(rows: DataFrame, anchor: Column, rank: Column, more: Column) -> DataFrame:
-        problems = F.sort_array(F.concat("problems", F.coalesce(more, F.array())))
-        return rows.select(
-            "conv_id",
-            "turn",
-            anchor.alias("anchor"),
-            rank.alias("rank"),
-            "json",
-            F.size("calls").alias("n_calls"),
-            problems.alias("problems"),
-        )
+    answered = _by_identifier(results, "tool_call_id", times_answered=F.count("*"))
 
-    spoken = prepared.where("NOT is_result").join(by_message, "message", "left")
-    return finished(spoken, F.col("turn"), F.lit(0), F.col("more")).union(
-        finished(
-            results.join(made, "link", "left"),
-            F.when(F.col("origin").isNull(), F.col("turn")).otherwise(F.col("origin.turn")),
-            F.coalesce(F.col("origin.place") + 1, F.lit(0)),
-            _problems(
+    spoken = (
+        prepared.where("NOT is_result")
+        .join(_link_problems(calls, made, answered), "message", "left")
+        .withColumns({"anchor": F.col("turn"), "rank": F.lit(0)})
+    )
+    orphan = F.col("origin").isNull()
+    returned = _looked_up(results, "tool_call_id", made).withColumns(
+        {
+            "anchor": F.when(orphan, F.col("turn")).otherwise(F.col("origin.turn")),
+            "rank": F.when(orphan, 0).otherwise(F.col("origin.place") + 1),
+            "more": tool_calls.problems(
                 F.col("tool_call_id"),
-                orphan_result=F.col("origin").isNull(),
+                orphan_result=orphan,
                 early_result=F.col("turn") < F.col("origin.turn"),
             ),
-        )
+        }
     )
-
-
-def _link(call_id: Column) -> Column:
-    """A join key under which a null conversation equals a null conversation."""
-    return F.struct(F.col("conv_id"), call_id.alias("call_id"))
-
-
-def _problems(call_id: Column, **conditions: Column) -> Column:
-    names = F.array(*[F.when(condition, name) for name, condition in conditions.items()])
-    return _named(call_id, F.array_compact(names))
-
-
-def _named(call_id: Column, names: Column) -> Column:
-    return F.transform(names, lambda name: F.struct(call_id.alias("call_id"), name.alias("problem")))
+    problems = F.sort_array(F.concat("problems", F.coalesce("more", F.array())))
+    columns = ["conv_id", "turn", "json", "n_calls", problems.alias("problems"), "anchor", "rank"]
+    return spoken.select(*columns).union(returned.select(*columns))
 
 
 def _prepared(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Everything that follows from one message alone: its order of calls, JSON and bad arguments."""
-    absent = {name: F.lit(None).cast(kind) for name, kind in _OPTIONAL.items() if name not in messages.columns}
-    distinct = messages.withColumns(absent).select("conv_id", "turn", "role", "text", *_OPTIONAL).distinct()
-
-    def checked(call: Column) -> Column:
-        def against_schema(arguments: Column) -> Column:
-            found = F.when(arguments.isNull(), F.array(F.lit("malformed_arguments")))
-            for name, schema in tools.items():
-                found = found.when(call["name"] == name, violations(arguments, schema))
-            return found.otherwise(F.array(F.lit("unknown_tool")))
-
-        return F.concat(
-            _named(call["id"], let(F.try_parse_json(call["arguments"]), against_schema)),
-            _problems(call["id"], cyclic_reference=call["stuck"]),
-        )
-
-    def canonical(call: Column) -> Column:
-        arguments = F.coalesce(F.try_parse_json(call["arguments"]), call["arguments"].cast("variant"))
-        return F.struct(arguments.alias("arguments"), call["id"].alias("id"), call["name"].alias("name"))
+    """Each distinct message with its ordered ``calls``, its ``json`` and its own ``problems``."""
+    for name in _OPTIONAL.keys() - set(messages.columns):
+        messages = messages.withColumn(name, F.lit(None).cast(_OPTIONAL[name]))
+    distinct = messages.select("conv_id", "turn", "role", "text", *_OPTIONAL).distinct()
 
     def as_json(*more: Column) -> Column:
         return F.to_json(F.struct(F.col("text").alias("content"), "role", *more), _KEEP_NULLS)
 
-    has_calls = F.size("calls") > 0
-    is_result = ~has_calls & (F.col("role").eqNullSafe("tool") | F.col("tool_call_id").isNotNull())
+    calls, result_id = F.col("calls"), F.col("tool_call_id")
+    has_calls = F.size(calls) > 0
+    is_result = ~has_calls & (F.col("role").eqNullSafe("tool") | result_id.isNotNull())
     json = (
-        F.when(has_calls, as_json(F.transform("calls", canonical).alias("tool_calls")))
-        .when(is_result, as_json(F.col("tool_call_id")))
+        F.when(has_calls, as_json(tool_calls.canonical_calls(calls).alias("tool_calls")))
+        .when(is_result, as_json(result_id))
         .otherwise(as_json())
     )
-    ordered = distinct.withColumn("calls", once(_in_order(F.coalesce(F.array_compact("tool_calls"), F.array()))))
-    return ordered.select(
+    ordered = once(tool_calls.in_topological_order(F.col("tool_calls")))
+    return distinct.withColumn("calls", ordered).select(
         "conv_id",
         "turn",
-        "tool_call_id",
-        "calls",
-        F.unhex(F.md5(F.to_json(F.struct(*distinct.columns)))).alias("message"),
+        result_id,
+        calls,
+        F.size(calls).alias("n_calls"),
+        digest(F.to_json(F.struct(*distinct.columns))).alias("message"),
         is_result.alias("is_result"),
         json.alias("json"),
-        F.flatten(F.transform("calls", checked)).alias("problems"),
+        tool_calls.call_problems(calls, tools).alias("problems"),
     )
 
 
-def _in_order(tool_calls: Column) -> Column:
-    """Kahn's algorithm on one message's calls. Those in or behind a cycle are ``stuck``, and last."""
-
-    def with_uses(call: Column) -> Column:
-        uses = F.regexp_extract_all(F.coalesce(call["arguments"], F.lit("")), F.lit(_REFERENCE))
-        fields = [call[name].alias(name) for name in ("id", "name", "arguments")]
-        return F.struct(*fields, F.array_distinct(uses).alias("uses"))
+def _link_problems(calls: DataFrame, made: DataFrame, answered: DataFrame) -> DataFrame:
+    """Per ``message``, ``more`` problems: those of its calls that only the joins can show."""
+    call_id = F.col("call.id")
+    linked = _looked_up(calls, "call.id", made).join(answered, "link", "left")
+    unmatched = tool_calls.problems(
+        call_id,
+        duplicate_id=F.col("times_made") > 1,
+        missing_result=F.col("times_answered").isNull(),
+        duplicate_result=F.col("times_answered") > 1,
+    )
+    references = _looked_up(calls.withColumn("used", F.explode("call.uses")), "used", made)
+    dangling = F.col("origin").isNull() | (F.col("origin.turn") > F.col("turn"))
+    unresolved = tool_calls.problems(call_id, unknown_reference=dangling)
+    return (
+        linked.select("message", F.explode(unmatched).alias("problem"))
+        .union(references.select("message", F.explode(unresolved)))
+        .groupBy("message")
+        .agg(F.collect_set("problem").alias("more"))
+    )
 
-    def ordered(calls: Column) -> Column:
-        def release(levels: Column, level: Column) -> Column:
-            def unblocked(waiting: Column) -> Column:
-                def level_of(call: Column, known: Column) -> Column:
-                    return F.coalesce(known, F.when(~F.arrays_overlap(call["uses"], waiting), level))
 
-                return F.zip_with(calls, levels, level_of)
+def _link(call_id: str) -> Column:
+    """A join key under which a null conversation equals a null conversation."""
+    return F.struct("conv_id", F.col(call_id).alias("call_id")).alias("link")
 
-            waiting = F.filter(calls["id"], lambda own, place: own.isNotNull() & levels[place].isNull())
-            advanced = F.coalesce(F.array_max(levels), F.lit(-1)) == level - 1
-            return F.when(advanced, let(waiting, unblocked)).otherwise(levels)
 
-        def ranked(level: Column, place: Column) -> Column:
-            fields = [calls[place][name].alias(name) for name in ("id", "name", "arguments", "uses")]
-            return F.struct(level.isNull().alias("stuck"), level.alias("level"), place.alias("place"), *fields)
+def _by_identifier(rows: DataFrame, call_id: str, **aggregates: Column) -> DataFrame:
+    """The build side of a hash join. It has one row per identifier, however often that is used."""
+    groups = rows.where(F.col(call_id).isNotNull()).groupBy(_link(call_id))
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return groups.agg(*named).hint("shuffle_hash")
 
-        unknown = F.transform(calls, lambda _: F.lit(None).cast("int"))
-        levels = F.aggregate(F.sequence(F.lit(0), F.size(calls)), unknown, release)
-        return F.sort_array(F.transform(levels, ranked))
 
-    return let(F.transform(tool_calls, with_uses), ordered)
+def _looked_up(rows: DataFrame, call_id: str, identifiers: DataFrame) -> DataFrame:
+    return rows.select("*", _link(call_id)).join(identifiers, "link", "left")

@@ -20,9 +20,8 @@ from review_aspects.llm.kernels.words import window_hashes, word_classes
 from review_aspects.llm.runtime import Shared, id_and_text
 from review_aspects.session import broadcast_if_small, checkpoint
 
-_CHARACTERS_AT_ONCE = 3_000_000
 _SIEVE_BITS = 1 << 26
-_WINDOWS = "doc_id bigint, template boolean, key bigint, at bigint, size bigint, fillers array<bigint>"
+_WINDOWS = "doc_id long, template boolean, key long, at long, size long, fillers array<long>"
 
 
 def benchmark_matches(
@@ -36,12 +35,13 @@ def benchmark_matches(
     """One row per ``doc_id`` and ``item_id`` that it holds, with ``coverage`` and ``altered``.
 
     A document holds an item if consistent alignments cover ``min_tokens`` of the item's tokens, or
-    all of a shorter item. ``coverage`` is the share covered. ``altered`` says that only the template
-    reaches that share, with other fillers. An item shorter than ``window`` is one window; one under
-    ``min_item_tokens`` identifies nothing and matches nothing, like a null or empty one.
+    all of a shorter item. ``coverage`` is the share covered. ``altered`` says that only the
+    template reaches that share, with other fillers. An item shorter than ``window`` is one window;
+    one under ``min_item_tokens`` identifies nothing and matches nothing, like a null or empty one.
 
     Punctuation is ignored. Repeated rows change nothing, and other columns are ignored.
     """
+
     def all_of_items(reading: Reading, keys: np.ndarray, width: int) -> np.ndarray:
         widths = np.minimum(np.diff(reading.offsets), window)
         return np.flatnonzero((widths == width)[rows_of(reading.offsets)[: len(keys)]])
@@ -66,12 +66,14 @@ def benchmark_matches(
             _union(slots).alias("slots"),
         )
     )
-    one_to_one = F.least(*[F.size(F.array_distinct(f"slots.{side}")) for side in ("fillers", "found")])
+    sides = [F.size(F.array_distinct(side)) for side in ("slots.fillers", "slots.found")]
+    consistent = F.least(*sides) >= min_consistency * F.size("slots")
+    tokens = F.size(_union(F.col("covered"))).alias("tokens")
     refilled = F.exists("slots", lambda slot: slot["fillers"] != slot["found"])
     held = (
-        alignments.where(one_to_one >= min_consistency * F.size("slots"))
+        alignments.where(consistent)
         .groupBy(*pair)
-        .agg(F.size(_union(F.col("covered"))).alias("tokens"), F.bool_or(refilled).alias("refilled"))
+        .agg(tokens, F.bool_or(refilled).alias("refilled"))
         .where(F.col("tokens") >= F.least("size", F.lit(min_tokens)))
     )
     coverage = F.col("tokens") / F.col("size")
@@ -118,7 +120,7 @@ def _windows(
     classes = word_classes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, _CHARACTERS_AT_ONCE):
+        for batch in bounded(batches):
             for template, reading in zip((False, True), readings(batch["text"], classes)):
                 for width in widths:
                     keys = window_hashes(reading.tokens, width)
@@ -132,7 +134,7 @@ def _windows(
 
 
 def _sieve(items: DataFrame) -> Callable[[Reading, np.ndarray, int], np.ndarray]:
-    """A fixed-size bitmap of the items' keys. It keeps most windows from ever leaving their task."""
+    """A fixed-size bitmap of the items' keys. It keeps most windows within their task."""
     bit = F.col("key").bitwiseAND(_SIEVE_BITS - 1)
     mask = F.expr("shiftleft(1L, int(key & 63))")
     words = items.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(mask).alias("bits"))

@@ -22,7 +22,7 @@ def running_totals(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, step: Column) -> Column:
         distance = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - distance), F.lit(0)))
+        return F.transform(sums, lambda own, i: F.coalesce(own + F.get(sums, i - distance), own))
 
     return F.aggregate(F.sequence(F.lit(0), last_step), numbers, add_earlier)
 

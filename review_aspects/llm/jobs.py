@@ -39,7 +39,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locates the credentials in every document, and gives the masked text of those that have any."""
+    """Locates the credentials in every document, and masks them in those that have any."""
     docs = read_table(spark, data_dir, "documents")
     return mask_secrets(docs, starter_model(docs), path="source").select(
         "doc_id",
@@ -100,7 +100,8 @@ def document_perplexity(spark: SparkSession, data_dir: str, order: int = 2) -> D
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tells for every document whether it holds a benchmark item, as it is or with other values."""
     docs = read_table(spark, data_dir, "documents")
-    return flag_contamination(docs, benchmark_matches(docs, read_table(spark, data_dir, "benchmark")))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return flag_contamination(docs, benchmark_matches(docs, benchmark))
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:

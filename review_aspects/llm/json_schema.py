@@ -47,7 +47,9 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
 
     fields, items = read("object", "map<string,variant>"), read("array", "array<variant>")
     text, properties = read("string", "string"), schema.get("properties", {})
-    sizes = {"number": read("number", "double"), "string": F.length(text), "array": F.array_size(items)}
+    sizes = {
+        "number": read("number", "double"), "string": F.length(text), "array": F.array_size(items)
+    }
 
     broken = {
         keyword: breaks(sizes[json_type], schema[keyword])
@@ -55,23 +57,28 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
         if keyword in schema
     }
     if "type" in schema:
-        broken["type"] = ~is_a(*([schema["type"]] if isinstance(schema["type"], str) else schema["type"]))
+        wanted = schema["type"]
+        broken["type"] = ~is_a(wanted) if isinstance(wanted, str) else ~is_a(*wanted)
     if "enum" in schema:
         choices = [F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"]]
         broken["enum"] = ~F.to_json(value).isin(choices)
     if "pattern" in schema:
         broken["pattern"] = ~text.rlike(schema["pattern"])
     if schema.get("additionalProperties") is False:
-        broken["additionalProperties"] = F.exists(F.map_keys(fields), lambda k: ~k.isin(list(properties)))
+        broken["additionalProperties"] = F.exists(
+            F.map_keys(fields), lambda k: ~k.isin(list(properties))
+        )
     for name in schema.get("required", ()):
         broken[f"required {name}"] = ~F.map_contains_key(fields, name)
 
-    found = [F.when(condition, F.array(F.lit(f"{path}: {rule}"))) for rule, condition in broken.items()]
+    found = [F.when(test, F.array(F.lit(f"{path}: {rule}"))) for rule, test in broken.items()]
     for name, part in properties.items():
-        found.append(_in_each(F.array(F.try_element_at(fields, F.lit(name))), part, f"{path}.{name}"))
+        field = F.try_element_at(fields, F.lit(name))
+        found.append(_in_each(F.array(field), part, f"{path}.{name}"))
     if "items" in schema:
         found.append(_in_each(items, schema["items"], f"{path}[]"))
-    return F.array_distinct(F.flatten(F.array_compact(F.array(*found).cast("array<array<string>>"))))
+    lists = F.array(*found).cast("array<array<string>>")
+    return F.array_distinct(F.flatten(F.array_compact(lists)))
 
 
 def _in_each(values: Column, schema: Mapping, path: str) -> Column:

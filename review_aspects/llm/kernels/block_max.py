@@ -1,5 +1,7 @@
 """Exact nearest neighbours of sparse vectors with a block-max index (Ding and Suel, 2011)."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from review_aspects.llm.kernels.ragged import changes, ranges, rows_of
@@ -7,6 +9,13 @@ from review_aspects.llm.kernels.ragged import changes, ranges, rows_of
 _ROUNDING = 1e-9
 
 
+class Neighbours(NamedTuple):
+    """Rows of the index and their dot products with a query, the best first."""
+
+    rows: np.ndarray = np.empty(0, np.int64)
+    scores: np.ndarray = np.empty(0)
+
+
 class BlockMaxIndex:
     """An inverted index whose postings are cut into blocks of consecutive rows.
 
@@ -14,7 +23,9 @@ class BlockMaxIndex:
     search opens blocks from the highest bound down, and stops when no bound reaches the k-th score.
     """
 
-    def __init__(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, block_rows: int = 64):
+    def __init__(
+        self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, block_rows: int = 64
+    ):
         order = np.argsort(terms, kind="stable")
         terms, self._rows, self._weights = terms[order], rows_of(offsets)[order], weights[order]
         blocks = self._rows // block_rows
@@ -23,7 +34,7 @@ class BlockMaxIndex:
         self._terms, self._blocks = terms[self._starts], blocks[self._starts]
         self._maxima = np.maximum.reduceat(self._weights, self._starts)
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> Neighbours:
         """The at most k rows with the largest positive dot product, the earlier row on ties."""
         firsts = np.searchsorted(self._terms, terms)
         counts = np.searchsorted(self._terms, terms, "right") - firsts
@@ -33,7 +44,7 @@ class BlockMaxIndex:
         by_bound = np.argsort(-bounds)
         turn = np.argsort(by_bound)[block_of]
 
-        rows, scores = np.empty(0, np.int64), np.empty(0)
+        rows, scores = Neighbours()
         opened, worthwhile = 0, len(bounds)
         while opened < worthwhile:
             upto = min(4 * opened + 2, worthwhile)
@@ -44,7 +55,7 @@ class BlockMaxIndex:
             rows, scores, opened = rows[best], scores[best], upto
             if len(rows) == k:
                 worthwhile = np.count_nonzero(bounds >= scores[-1] - _ROUNDING)
-        return rows, scores
+        return Neighbours(rows, scores)
 
     def _score(self, segments: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lengths = self._lengths[segments]

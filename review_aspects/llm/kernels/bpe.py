@@ -114,4 +114,5 @@ def _safe_punctuation(definition: dict) -> np.ndarray | None:
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     ):
         return None
-    return np.isin(np.arange(256), [ord(mark) for mark in string.punctuation if mark not in reserved])
+    free = [ord(mark) for mark in string.punctuation if mark not in reserved]
+    return np.isin(np.arange(256), free)

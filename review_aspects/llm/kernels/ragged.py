@@ -7,8 +7,12 @@ import pyarrow as pa
 
 from review_aspects.functions.batches.characters import portions
 
+CHARACTERS_AT_ONCE = 4_000_000
 
-def bounded(batches: Iterable[pa.RecordBatch], characters: int) -> Iterator[pa.RecordBatch]:
+
+def bounded(
+    batches: Iterable[pa.RecordBatch], characters: int = CHARACTERS_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
     """Cuts batches between rows, into parts with about so many characters of ``text``."""
     for batch in batches:
         if batch.num_rows:

@@ -47,7 +47,9 @@ def script_classes() -> np.ndarray:
     return classes * in_words
 
 
-def word_features(words: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_features(
+    words: pa.Array, classes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's script, and the word and hash bucket of all its lower-cased character n-grams.
 
     The two ends of a word count as characters.

@@ -37,7 +37,9 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], offsets_of(distinct)[offsets]
 
 
-def owners(shingles: np.ndarray, holders: np.ndarray, several: int) -> tuple[np.ndarray, np.ndarray]:
+def owners(
+    shingles: np.ndarray, holders: np.ndarray, several: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles in ascending order, each with its only holder or with ``several``."""
     order = np.argsort(shingles)
     ordered = shingles[order]

@@ -7,7 +7,9 @@ import numpy as np
 from review_aspects.llm.kernels.ragged import offsets_of, rows_of
 
 
-def best_spans(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def best_spans(
+    scores: np.ndarray, offsets: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The first position and the label of each span of the best paths, in ascending order.
 
     ``scores`` has a row per label and a column per position; ``offsets`` delimits the sequences.

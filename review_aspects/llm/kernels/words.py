@@ -65,7 +65,9 @@ def split_words(texts: pa.Array, classes: np.ndarray) -> Words:
     text_starts = np.concatenate([[0], text_ends + 1])
     offsets = np.searchsorted(starts, text_starts)
     starts -= np.repeat(text_starts[:-1], np.diff(offsets))
-    return Words(_from_utf32(encoded.dictionary), encoded.indices.to_numpy(), offsets, starts, lengths)
+    return Words(
+        _from_utf32(encoded.dictionary), encoded.indices.to_numpy(), offsets, starts, lengths
+    )
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from review_aspects.llm.kernels.ragged import as_lists, bounded, rows_of
+from review_aspects.llm.kernels.ragged import CHARACTERS_AT_ONCE, as_lists, bounded, rows_of
 from review_aspects.llm.kernels.scripts import (
     GRAM_BUCKETS,
     GRAM_LENGTHS,
@@ -29,13 +29,13 @@ from review_aspects.llm.runtime import Shared, id_and_text
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-_CHARACTERS_AT_ONCE = 4_000_000
 _SCORES_AT_ONCE = 16_000_000
 _SMOOTHING = 0.01  # the share of probability that is spread evenly over all n-grams
 _MIN_SCRIPT_SHARE = 0.02
 _WORST_WORD = -6.0  # one name or typo cannot pay for a change of language
 _WRONG_SCRIPT = -1000.0
-_RESULT = "doc_id bigint, lang_pred string, score double, spans array<struct<lang string, start bigint, end bigint>>"
+_SPANS = "array<struct<lang string, start bigint, end bigint>>"
+_RESULT = f"doc_id bigint, lang_pred string, score double, spans {_SPANS}"
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,9 @@ class LanguageProfiles:
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """A row per language and a column per word; the best candidate of a word scores 0."""
         script, owners, buckets = word_features(words, self.classes)
-        sums = [np.bincount(owners, row.take(buckets), len(words)) for row in self.log_probabilities]
+        sums = [
+            np.bincount(owners, row.take(buckets), len(words)) for row in self.log_probabilities
+        ]
         candidate = self.uses_script[:, script]
         scores = np.array(sums) / GRAM_LENGTHS
         scores -= scores.max(axis=0, where=candidate, initial=-np.inf)
@@ -72,7 +74,7 @@ def learn_languages(examples: DataFrame) -> LanguageProfiles:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(GRAM_BUCKETS + SCRIPT_CLASSES))
-        for batch in bounded(batches, _CHARACTERS_AT_ONCE):
+        for batch in bounded(batches):
             for lang in batch["lang"].unique():
                 words = split_words(batch["text"].filter(pc.equal(batch["lang"], lang)), classes)
                 uses = np.bincount(words.ids)
@@ -82,7 +84,9 @@ def learn_languages(examples: DataFrame) -> LanguageProfiles:
                 total[GRAM_BUCKETS:] += np.bincount(script, uses, SCRIPT_CLASSES)
         for row, total in totals.items():
             seen = np.flatnonzero(total)
-            yield pa.record_batch({"cell": row * len(total) + seen, "uses": total[seen].astype(int)})
+            yield pa.record_batch(
+                {"cell": row * len(total) + seen, "uses": total[seen].astype(int)}
+            )
 
     cells = labelled.mapInArrow(count, "cell bigint, uses bigint").groupBy("cell")
     summed = cells.agg(F.sum("uses").alias("uses")).toArrow()
@@ -94,7 +98,9 @@ def learn_languages(examples: DataFrame) -> LanguageProfiles:
     )
     log_probabilities = np.log((1 - _SMOOTHING) * grams + _SMOOTHING / GRAM_BUCKETS)
     return LanguageProfiles(
-        tuple(languages), log_probabilities.astype(np.float32), scripts >= _MIN_SCRIPT_SHARE, classes
+        tuple(languages), log_probabilities.astype(
+            np.float32
+        ), scripts >= _MIN_SCRIPT_SHARE, classes
     )
 
 
@@ -112,7 +118,7 @@ def identify_languages(
     row, other columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
     shared = Shared(docs.sparkSession, profiles)
-    characters = min(_CHARACTERS_AT_ONCE, _SCORES_AT_ONCE // len(profiles.languages))
+    characters = min(CHARACTERS_AT_ONCE, _SCORES_AT_ONCE // len(profiles.languages))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, characters):

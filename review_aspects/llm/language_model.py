@@ -111,11 +111,17 @@ def backoff_scores(
             # Rows with nothing to look up at this order are spread by document.
             pending = pending.withColumn("gram", F.coalesce(f"gram_{n}", F.xxhash64("doc_id")))
             score = F.coalesce(at_order(n, F.col("log_ratio")), "score")
-            pending = pending.join(rare, "gram", "left").withColumn("score", score).drop("log_ratio")
-        rows = rows.where(~is_open).select("doc_id", "score").union(pending.select("doc_id", "score"))
+            pending = pending.join(
+                rare, "gram", "left"
+            ).withColumn("score", score).drop("log_ratio")
+        rows = rows.where(~is_open).select("doc_id", "score").union(
+            pending.select("doc_id", "score")
+        )
 
     log_score = F.coalesce(F.sum("score"), F.lit(0)) / _UNIT
-    totals = rows.groupBy("doc_id").agg(F.count("score").alias("n_words"), log_score.alias("log_score"))
+    totals = rows.groupBy("doc_id").agg(
+        F.count("score").alias("n_words"), log_score.alias("log_score")
+    )
     return totals.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 

@@ -98,7 +98,9 @@ class MetricJoin:
         )
 
         def stands_apart(pivot: Column, place: Column) -> Column:
-            return F.forall(F.slice("drawn", 1, place), lambda other: _distance(pivot, other) > window)
+            return F.forall(
+                F.slice("drawn", 1, place), lambda other: _distance(pivot, other) > window
+            )
 
         # Each block of a region gets its own copy of the pivots, so no join key is hot.
         landmarks = drawn.select(
@@ -184,7 +186,7 @@ def _below(count: Column) -> Column:
 
 
 def _divisible(located: DataFrame) -> DataFrame:
-    """The regions whose cells, guests included, hold clearly fewer pairs than they do themselves."""
+    """The regions whose cells, guests included, hold clearly fewer pairs than they do."""
     cells = located.select("region", "home", F.explode("cells").alias("cell"))
     sizes = cells.groupBy("region", "cell").agg(
         F.count("*").alias("sets"), F.count_if(F.col("cell") == F.col("home")).alias("at_home")

@@ -27,12 +27,13 @@ from review_aspects.llm.metric_join import MetricJoin
 from review_aspects.llm.runtime import Workspace, id_and_text, shuffle_partitions, workspace
 from review_aspects.session import broadcast_if_small, checkpoint
 
-_CHARACTERS_AT_ONCE = 4_000_000
 _SHINGLES_PER_SHARD = 1_000_000
 _SEVERAL = np.iinfo(np.int64).min  # stands for the owner of a shingle that several sets hold
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, join: MetricJoin = MetricJoin()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, width: int = 5, join: MetricJoin = MetricJoin()
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     A-Z are lower-cased and ASCII space divides words. A set holds the distinct runs of ``width``
@@ -78,7 +79,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, join: MetricJoin = Me
 
 def _profiles(texts: DataFrame, width: int) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, _CHARACTERS_AT_ONCE):
+        for batch in bounded(batches):
             shingles, offsets = shingle_sets(batch["text"], width)
             digests = [
                 hashlib.blake2b(shingles[start:end], digest_size=16).digest()
@@ -93,7 +94,7 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, _CHARACTERS_AT_ONCE):
+        for batch in bounded(batches):
             shingles = as_lists(*shingle_sets(batch["text"], width))
             yield batch.select(["doc_id", "copies"]).append_column("shingles", shingles)
 
@@ -113,7 +114,7 @@ def _without_loners(classes: DataFrame, texts: DataFrame, width: int, percent: i
     shard_width = np.iinfo(np.int64).max // shards
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, _CHARACTERS_AT_ONCE):
+        for batch in bounded(batches):
             shingles, offsets = shingle_sets(batch["text"], width)
             holders = np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets))
             # However common a shingle is, a batch sends it once.
@@ -142,7 +143,7 @@ def _without_loners(classes: DataFrame, texts: DataFrame, width: int, percent: i
 
 
 def _first_regions(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """``doc_id`` and ``region`` of the sets that share one of their rarest shingles with another."""
+    """``doc_id`` and ``region`` of the sets that share one of their rarest shingles."""
     postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     rarity = postings.groupBy("shingle").agg(F.count("*").alias("holders"))
     ordered = (

@@ -78,8 +78,7 @@ class LabelModel:
         """The probability of being good, given an array with each rule's vote."""
         log_odds = F.lit(self.prior())
         for rule, weight in enumerate(self.evidence()):
-            vote = votes[rule]
-            log_odds += F.when(vote == GOOD, weight[GOOD]).when(vote == BAD, weight[BAD]).otherwise(0)
+            log_odds += F.lit([weight[BAD], weight[ABSTAIN], weight[GOOD]])[votes[rule] - BAD]
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -186,13 +185,13 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, i: Column) -> Column:
-            return own["window"].isin(F.get(ordered, i - 1)["window"], F.get(ordered, i + 1)["window"])
+            return own["window"].isin([F.get(ordered, i + side)["window"] for side in (-1, 1)])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(found: Column) -> Column:
         width = F.lit(_REPEAT_WINDOW)
-        return total(F.transform(found, lambda start, i: F.least(F.get(found, i + 1) - start, width)))
+        return total(F.transform(found, lambda at, i: F.least(F.get(found, i + 1) - at, width)))
 
     def spelled(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))

@@ -2,7 +2,7 @@
 
 import pickle
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -56,6 +56,16 @@ def written(rows: DataFrame, path: str, compression: str = "zstd") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def draw(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame:
+    """At most so many of some stored rows, chosen by the hash of their keys.
+
+    Tasks thin the rows out to about twice that number before any are brought together.
+    """
+    lot = F.xxhash64(*keys)
+    likely = rows.where(F.pmod(lot, F.lit(max(rows.count(), 1))) < 2 * most)
+    return likely.orderBy(lot).limit(most)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

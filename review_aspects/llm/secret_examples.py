@@ -27,7 +27,9 @@ _CONTEXTS = {
 }
 _PATHS = ["", "src/app/main.py", "config/settings.yml", ".env", "web", "forum/thread", "notes.txt"]
 _TEST_PATHS = ["tests/test_login.py", "docs/setup.md", "examples/client.js", "fixtures/users.json"]
-_PLACEHOLDERS = ["your_api_key_here", "xxxxxxxxxxxxxxxxxxxx", "<YOUR-TOKEN>", "changeme", "${API_TOKEN}"]
+_PLACEHOLDERS = [
+    "your_api_key_here", "xxxxxxxxxxxxxxxxxxxx", "<YOUR-TOKEN>", "changeme", "${API_TOKEN}"
+]
 
 # The kind of value, the contexts in which it is a secret, and those in which it is not.
 _VERDICTS = (
@@ -54,16 +56,15 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str], rows: int =
     ]
     case = F.col("id") % len(cases)
     kind, context, secret = (F.lit(list(column))[case] for column in zip(*cases))
-    values = F.create_map(*[part for name, v in _values(dictionary).items() for part in (F.lit(name), v)])
-    openings = F.create_map(
-        *[part for name, texts in _CONTEXTS.items() for part in (F.lit(name), _one_of(texts, name))]
-    )
+    values = _as_map(_values(dictionary))
+    openings = _as_map({name: _one_of(texts, name) for name, texts in _CONTEXTS.items()})
     in_tests = _below(8, "tests") == 0
+    path = F.when(in_tests, _one_of(_TEST_PATHS, "path")).otherwise(_one_of(_PATHS, "path"))
     return spark.range(rows, numPartitions=1).select(
         values[kind].alias("candidate"),
         F.concat(_one_of(dictionary, "before"), F.lit(" "), openings[context]).alias("before"),
         F.concat(F.lit(" "), _one_of(dictionary, "after")).alias("after"),
-        F.when(in_tests, _one_of(_TEST_PATHS, "path")).otherwise(_one_of(_PATHS, "path")).alias("path"),
+        path.alias("path"),
         # Tests and manuals are full of invented keys; only a provider's format counts there.
         (secret & (~in_tests | kind.isin("prefixed", "access_key_id"))).alias("is_secret"),
     )
@@ -100,6 +101,10 @@ def _values(dictionary: Sequence[str]) -> dict[str, Column]:
     }
 
 
+def _as_map(entries: dict[str, Column]) -> Column:
+    return F.map_from_arrays(F.lit(list(entries)), F.array(*entries.values()))
+
+
 def _below(count: int, purpose: str) -> Column:
     return F.pmod(F.hash("id", F.lit(purpose)), F.lit(count))
 

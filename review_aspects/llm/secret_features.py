@@ -38,6 +38,7 @@ def candidate_features(finding: Column, dictionary: Sequence[str]) -> Column:
     length, lowered = F.length(candidate), F.lower(candidate)
     known_pairs = sorted({word[i : i + 2] for word in dictionary for i in range(len(word) - 1)})
     pairs = F.regexp_extract_all(lowered, F.lit("(?=(..))"))
+    wordlike = F.filter(pairs, lambda pair: _listed(pair, known_pairs))
 
     def rate(pattern: str) -> Column:
         return share(F.regexp_count(candidate, F.lit(pattern)), length)
@@ -48,7 +49,7 @@ def candidate_features(finding: Column, dictionary: Sequence[str]) -> Column:
         "hex_digits": rate("[0-9a-fA-F]"),
         "separators": rate("[-_/.]"),
         "class_changes": rate("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"),
-        "wordlike_pairs": share(F.size(F.filter(pairs, lambda pair: _listed(pair, known_pairs))), length),
+        "wordlike_pairs": share(F.size(wordlike), length),
         "distinct_pairs": share(F.size(F.array_distinct(pairs)), length),
         "dictionary_coverage": share(_covered(lowered, dictionary), length),
         "key_prefix": candidate.rlike(_KEY_PREFIX),
@@ -78,7 +79,8 @@ def _covered(lowered: Column, dictionary: Sequence[str]) -> Column:
 
     def inside_words(longest: Column) -> Column:
         def reached(_: Column, at: Column) -> Column:
-            return F.greatest(*[F.get(longest, at - back) - back for back in range(_LONGEST_WORD)]) > 0
+            spare = [F.get(longest, at - back) - back for back in range(_LONGEST_WORD)]
+            return F.greatest(*spare) > 0
 
         return F.size(F.filter(longest, reached))
 

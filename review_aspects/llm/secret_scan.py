@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from review_aspects.llm.expressions import let, matches, running_totals
 from review_aspects.llm.forest import Forest, fit_forest
+from review_aspects.llm.runtime import draw
 from review_aspects.llm.secret_examples import CODE_WORDS, starter_findings
 from review_aspects.llm.secret_features import candidate_features, common_words
 from review_aspects.session import checkpoint
 
 MASK = "<SECRET>"
 # An assigned value of eight or more characters, or any run of sixteen from the base64 alphabets.
-_CANDIDATE = (
-    r"""(?<![\w+/-])(?:(?<=[=:]\x20?["']?)[^\s"',;/=][^\s"',;]{7,}+|[\w+/-]{16,}+(?:={1,2}(?![\w"]))?)"""
-)
+_ASSIGNED = r"""(?<=[=:]\x20?["']?)[^\s"',;/=][^\s"',;]{7,}+"""
+_LONG_RUN = r"""[\w+/-]{16,}+(?:={1,2}(?![\w"]))?"""
+_CANDIDATE = rf"(?<![\w+/-])(?:{_ASSIGNED}|{_LONG_RUN})"
 _CHARACTERS_BEFORE, _CHARACTERS_AFTER = 40, 20
 _FINDING = ("candidate", "before", "after", "path")
 
@@ -31,20 +32,19 @@ class SecretModel:
     forest: Forest
 
 
-def learn_secrets(findings: DataFrame, dictionary: Sequence[str], max_examples: int = 100_000) -> SecretModel:
+def learn_secrets(
+    findings: DataFrame, dictionary: Sequence[str], max_examples: int = 100_000
+) -> SecretModel:
     """Trains on reviewed findings: ``candidate``, ``before``, ``after``, ``path``, ``is_secret``.
 
-    At most ``max_examples`` distinct ones are drawn, by hash. Those without a candidate or a verdict
-    are left out, and other nulls count as empty. Fails if none remains.
+    At most ``max_examples`` distinct ones are drawn, by hash. Those without a candidate or a
+    verdict are left out, and other nulls count as empty. Fails if none remains.
     """
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in _FINDING]
-    drawn = (
-        findings.dropna(subset=["candidate", "is_secret"])
-        .select(F.struct(*filled).alias("finding"), F.col("is_secret").cast("double").alias("label"))
-        .distinct()
-        .orderBy(F.xxhash64("finding"), "label")
-        .limit(max_examples)
-    )
+    label = F.col("is_secret").cast("double").alias("label")
+    usable = findings.dropna(subset=["candidate", "is_secret"])
+    distinct = checkpoint(usable.select(F.struct(*filled).alias("finding"), label).distinct())
+    drawn = draw(distinct, ["finding", "label"], max_examples)
     features = F.inline(F.array(candidate_features(F.col("finding"), dictionary)))
     examples = checkpoint(drawn.select(features, "label"))
     if examples.isEmpty():
@@ -63,12 +63,12 @@ def mask_secrets(
 ) -> DataFrame:
     """Replaces the secrets in ``text`` with ``MASK``, and adds ``n_candidates`` and ``secrets``.
 
-    A secret is a candidate for which at least ``min_score`` of the trees vote. It is listed with its
-    ``start`` (in code points of the original text, from 0), ``length`` and ``score``, but never its
-    value. ``path`` names the column that says where a document came from; it may hold nulls.
+    A secret is a candidate for which at least ``min_score`` of the trees vote. It is listed with
+    its ``start`` (in code points of the original text, from 0), ``length`` and ``score``, but never
+    its value. ``path`` names the column that says where a document came from; it may hold nulls.
 
-    A null text stays null and, like an empty one, has no candidates. Other columns pass through; the
-    two new ones replace any of their names. Repeated rows stay, and no rows give no rows.
+    A null text stays null and, like an empty one, has no candidates. Other columns pass through;
+    the two new ones replace any of their names. Repeated rows stay, and no rows give no rows.
     """
     origin = F.col(path) if path else F.lit(None)
     scanned, report = with_scan(docs, model, origin, min_score)
@@ -94,7 +94,7 @@ def with_scan(
 
 
 def _scores(candidates: Column, gaps: Column, path: Column, model: SecretModel) -> Column:
-    """The forest's vote on each candidate. ``gaps`` holds the text before, between and after them."""
+    """The forest's vote on each candidate. ``gaps`` holds the text around the candidates."""
 
     def finding(candidate: Column, place: Column) -> Column:
         before = F.right(gaps[place], F.lit(_CHARACTERS_BEFORE))

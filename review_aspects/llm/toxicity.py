@@ -1,28 +1,31 @@
 """Toxicity by the votes of the nearest labelled examples.
 
 Abuse is a few words in a long text, so over all words a document's nearest neighbours merely share
-its subject. The vectors therefore span the words that the labels tie to toxicity. Within that space
-the cosines are exact, and the neighbours are returned as evidence.
+its subject. The TF-IDF vectors therefore span the words that the labels tie to toxicity. Within
+that space the cosines are exact, and the neighbours are returned as evidence.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from review_aspects.llm.kernels.block_max import BlockMaxIndex
-from review_aspects.llm.kernels.ragged import as_lists, bounded, from_lists, offsets_of, rows_of
+from review_aspects.llm.kernels.block_max import BlockMaxIndex, Neighbours
+from review_aspects.llm.kernels.calibration import Calibration, fit_calibration
+from review_aspects.llm.kernels.ragged import as_lists, bounded, from_lists, offsets_of
+from review_aspects.llm.kernels.term_vectors import Vectors, count_terms, unit_weights
 from review_aspects.llm.kernels.words import split_words, word_classes
-from review_aspects.llm.runtime import Shared, id_and_text, workspace
+from review_aspects.llm.runtime import Shared, Workspace, draw, id_and_text, workspace
+from review_aspects.llm.term_statistics import inverse_frequencies, telling_words, term_counts
 from review_aspects.session import broadcast_if_small
 
+MAX_TERMS = 2_000_000
 MAX_POSTINGS = 20_000_000
-_CHARACTERS_AT_ONCE = 4_000_000
-_RESULT = "doc_id bigint, score double, evidence array<struct<example_id bigint, toxic int, cosine double>>"
+_EVIDENCE = "array<struct<example_id bigint, toxic int, cosine double>>"
 
 
 @dataclass(frozen=True)
@@ -36,19 +39,18 @@ class ToxicityModel:
     toxic: np.ndarray
     neighbours: int
     base_rate: float  # the toxic share of the examples that have no word of the vocabulary
-    slope: float = 1.0
-    intercept: float = 0.0
+    calibration: Calibration = Calibration()
 
-    def nearest(self, vectors: pa.Table | pa.RecordBatch, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The rows and cosines of each vector's neighbours. Equal vectors are searched once."""
-        terms, weights, offsets = _unit_vectors(vectors, self.idf)
+    def nearest(self, counts: Vectors, k: int) -> list[Neighbours]:
+        """The neighbours of each text. Texts with equal vectors share one search."""
+        terms, weights, offsets = unit_weights(counts, self.idf)
         found, answers = [], {}
-        for vector in zip(np.split(terms, offsets[1:-1]), np.split(weights, offsets[1:-1])):
-            key = b"".join(part.tobytes() for part in vector)
+        for start, end in pairwise(offsets.tolist()):
+            key = terms[start:end].tobytes() + weights[start:end].tobytes()
             if key not in answers:
-                answers[key] = self.index.search(*vector, k)
+                answers[key] = self.index.search(terms[start:end], weights[start:end], k)
             found.append(answers[key])
-        return found[: len(vectors)]
+        return found
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """The log odds of toxicity. Neighbours weigh their squared cosine, the base rate 1."""
@@ -56,6 +58,14 @@ class ToxicityModel:
         share = (weights @ self.toxic[rows] + self.base_rate) / (weights.sum() + 1)
         return np.log(share / (1 - share))
 
+    def evidence(self, found: list[Neighbours], shown: int) -> pa.ListArray:
+        rows = np.concatenate([one.rows[:shown] for one in found])
+        cosines = np.concatenate([one.scores[:shown] for one in found])
+        examples = pa.StructArray.from_arrays(
+            [self.example_ids[rows], self.toxic[rows], cosines], ["example_id", "toxic", "cosine"]
+        )
+        return as_lists(examples, offsets_of([len(one.rows[:shown]) for one in found]))
+
 
 def learn_toxicity(
     corpus: DataFrame,
@@ -68,49 +78,39 @@ def learn_toxicity(
     """Indexes the documents of the corpus to which ``labels`` gives a ``toxic`` of 0 or 1.
 
     Copies with the same label count once, and at most ``max_examples`` are drawn, by the hash of
-    their text. A word enters the vocabulary if it is ``min_lift`` times as frequent among toxic
-    examples as among the others, with a G statistic of ``min_evidence``; at 0 and 0 every word does.
-    Document frequencies are counted over the whole corpus. Votes are calibrated by Platt's method,
-    with each example left out of its own vote.
+    their text. The vocabulary is their ``telling_words``; document frequencies are counted over the
+    whole corpus. Votes are calibrated with each example left out of its own vote. A model that is
+    too large for a task is an error, and is never cut.
     """
     texts = id_and_text(corpus)
     with workspace(corpus.sparkSession, "toxicity") as work:
-        drawn = work.keep(
-            texts.select("doc_id", F.xxhash64("text").alias("digest"))
-            .join(labels.select("doc_id", F.col("toxic").cast("int")), "doc_id")
-            .where(F.col("toxic").isin(0, 1))
-            .groupBy("digest", "toxic")
-            .agg(F.min("doc_id").alias("doc_id"))
-            .orderBy("digest", "toxic")
-            .limit(max_examples)
-        )
-        hashed = texts.withColumn("digest", F.xxhash64("text"))
-        examples = hashed.join(broadcast_if_small(drawn), ["doc_id", "digest"])
-        examples = work.keep(examples.distinct())
-        total, toxic = drawn.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-        vocabulary = _telling_words(examples, total, toxic, min_lift, min_evidence)
-        vectors = work.keep(_term_counts(examples, vocabulary).where(F.size("terms") > 0))
-        if (vectors.agg(F.sum(F.size("terms"))).first()[0] or 0) > MAX_POSTINGS:
-            raise ValueError("the index would not fit in a task; lower max_examples")
+        examples = _examples(texts, labels, max_examples, work)
+        words = work.keep(telling_words(examples, min_lift, min_evidence))
+        _require_at_most(words.count(), MAX_TERMS, "words")
+        vocabulary = words.toArrow()["word"].combine_chunks().cast(pa.string()).sort()
+        idf = inverse_frequencies(texts, vocabulary)
+
+        vectors = work.keep(term_counts(examples, vocabulary))
+        is_bare = F.size("terms") == 0
+        bare, bare_toxic, postings = vectors.agg(
+            F.count_if(is_bare), F.count_if(is_bare & (F.col("label") == 1)), F.sum(F.size("terms"))
+        ).first()
+        _require_at_most(postings or 0, MAX_POSTINGS, "postings")
         # Examples with the same words share blocks, which keeps the blocks' bounds tight.
-        indexed = vectors.orderBy(F.size("terms"), "terms", "digest", "toxic").toArrow()
-
-    idf = _inverse_frequencies(texts, vocabulary)
-    marks = indexed["toxic"].to_numpy()
-    bare, bare_toxic = total - len(marks), toxic - int(marks.sum())
-    model = ToxicityModel(
-        vocabulary,
-        idf,
-        BlockMaxIndex(*_unit_vectors(indexed, idf)),
-        indexed["doc_id"].to_numpy(),
-        marks,
-        neighbours,
-        base_rate=(bare_toxic + 0.5) / (bare + 1),
-    )
-    votes = _left_out_votes(corpus.sparkSession.createDataFrame(indexed), model)
-    bare_vote = model.vote(marks[:0], np.empty(0))
-    slope, intercept = _platt(np.array([*votes, (bare_vote, bare, bare_toxic)], float))
-    return replace(model, slope=slope, intercept=intercept)
+        vectors = vectors.where(~is_bare)
+        indexed = vectors.orderBy(F.size("terms"), "terms", "digest", "label").toArrow()
+        model = ToxicityModel(
+            vocabulary,
+            idf,
+            BlockMaxIndex(*unit_weights(_counts_in(indexed), idf)),
+            indexed["doc_id"].to_numpy(),
+            indexed["label"].to_numpy(),
+            neighbours,
+            base_rate=(bare_toxic + 0.5) / (bare + 1),
+        )
+        outcomes = _left_out_votes(vectors, model)
+    outcomes.append((model.vote(*Neighbours()), bare, bare_toxic))
+    return replace(model, calibration=fit_calibration(*np.array(outcomes, float).T))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, shown: int = 3) -> DataFrame:
@@ -118,108 +118,50 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, shown: int = 3) -> Dat
 
     The score is the probability of being toxic, and the evidence the ``shown`` nearest examples.
     A text without neighbours, such as a null or empty one, scores the calibrated base rate; that is
-    0.5 if there were no labels. Equal texts get equal scores, repeated rows each get a row, other
-    columns are ignored, and no rows give no rows. Nothing is shuffled.
+    0.5 if there were no labels. Ties between examples are broken by their texts, never their ids.
+    Repeated rows each get a row, other columns are ignored, and no rows give no rows. Nothing is
+    shuffled.
     """
     shared = Shared(docs.sparkSession, (model, word_classes()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, classes = shared.value
-        for batch in bounded(batches, _CHARACTERS_AT_ONCE):
-            vectors = pa.record_batch(_count_terms(batch["text"], known.vocabulary, classes))
-            found = known.nearest(vectors, known.neighbours)
+        for batch in bounded(batches):
+            counts = count_terms(split_words(batch["text"], classes), known.vocabulary)
+            found = known.nearest(counts, known.neighbours)
             votes = np.array([known.vote(*neighbours) for neighbours in found])
-            rows, cosines = (np.concatenate([one[:shown] for one in part]) for part in zip(*found))
-            evidence = pa.StructArray.from_arrays(
-                [known.example_ids[rows], known.toxic[rows], cosines],
-                ["example_id", "toxic", "cosine"],
-            )
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "score": _sigmoid(known.slope * votes + known.intercept),
-                    "evidence": as_lists(evidence, offsets_of([len(one[:shown]) for one, _ in found])),
+                    "score": known.calibration.probability(votes),
+                    "evidence": known.evidence(found, shown),
                 }
             )
 
-    return id_and_text(docs).mapInArrow(score, _RESULT)
-
-
-def _count_terms(texts: pa.Array, vocabulary: pa.Array | None, classes: np.ndarray) -> dict:
-    """Each text's lower-cased ``terms`` and their ``counts``.
-
-    Terms are places in the vocabulary, or the words themselves if there is none.
-    """
-    words = split_words(texts, classes)
-    lowered = pc.utf8_lower(words.distinct)
-    known = lowered.unique() if vocabulary is None else vocabulary
-    terms = pc.index_in(lowered, value_set=known).fill_null(-1).to_numpy()[words.ids]
-    pairs, counts = np.unique((rows_of(words.offsets) << 32 | terms)[terms >= 0], return_counts=True)
-    offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-    terms = pairs & 0xFFFFFFFF
-    named = pa.DictionaryArray.from_arrays(terms, known) if vocabulary is None else terms
-    return {"terms": as_lists(named, offsets), "counts": as_lists(counts, offsets)}
-
-
-def _term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """Replaces ``text`` with ``terms`` and ``counts``."""
-    shared = Shared(texts.sparkSession, (vocabulary, word_classes()))
+    return id_and_text(docs).mapInArrow(score, f"doc_id bigint, score double, evidence {_EVIDENCE}")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, _CHARACTERS_AT_ONCE):
-            others = {name: batch[name] for name in batch.schema.names if name != "text"}
-            yield pa.record_batch(others | _count_terms(batch["text"], *shared.value))
 
-    columns = [f"{name} {kind}" for name, kind in texts.drop("text").dtypes]
-    return texts.mapInArrow(count, ", ".join([*columns, "terms array<bigint>, counts array<bigint>"]))
-
-
-def _telling_words(
-    examples: DataFrame, total: int, toxic: int, min_lift: float, min_evidence: float
-) -> pa.StringArray:
-    classes = word_classes()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, _CHARACTERS_AT_ONCE):
-            lists = _count_terms(batch["text"], None, classes)["terms"]
-            words, terms = lists.values.dictionary, lists.values.indices.to_numpy()
-            marks = np.repeat(batch["toxic"].to_numpy(), lists.value_lengths().to_numpy())
-            clean, bad = (np.bincount(terms[marks == mark], minlength=len(words)) for mark in (0, 1))
-            yield pa.record_batch({"word": words, "clean": clean, "bad": bad})
-
-    partial = examples.mapInArrow(count, "word string, clean bigint, bad bigint")
-    counts = partial.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("bad").alias("bad"))
-    clean, bad = F.col("clean"), F.col("bad")
-
-    def surprise(observed: Column, class_size: int) -> Column:
-        expected = (clean + bad) * (class_size / max(total, 1))
-        return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0)
-
-    evidence = F.greatest(surprise(bad, toxic) + surprise(clean, total - toxic), F.lit(0))
-    lifted = bad * (total - toxic) >= min_lift * clean * toxic
-    words = counts.where(lifted & (evidence >= min_evidence)).select("word")
-    found = words.limit(MAX_POSTINGS + 1).toArrow()["word"]
-    if len(found) > MAX_POSTINGS:
-        raise ValueError("the vocabulary would not fit in a task; lower max_examples")
-    return found.combine_chunks().cast(pa.string()).sort()
+def _examples(texts: DataFrame, labels: DataFrame, most: int, work: Workspace) -> DataFrame:
+    """``doc_id``, ``digest``, ``text`` and ``label`` of the drawn examples."""
+    hashed = texts.withColumn("digest", F.xxhash64("text"))
+    marks = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
+    distinct = work.keep(
+        hashed.drop("text")
+        .join(marks.where(F.col("label").isin(0, 1)), "doc_id")
+        .groupBy("digest", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    drawn = broadcast_if_small(work.keep(draw(distinct, ["digest", "label"], most)))
+    return work.keep(hashed.join(drawn, ["doc_id", "digest"]).distinct())
 
 
-def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    # Term -1 is in every document, so the last slot counts the documents.
-    terms = F.explode(F.array_append("terms", -1)).alias("term")
-    counted = _term_counts(texts.select("text"), vocabulary).select(terms).groupBy("term").count()
-    table, frequencies = counted.toArrow(), np.zeros(len(vocabulary) + 1)
-    frequencies[table["term"].to_numpy()] = table["count"].to_numpy()
-    return np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
+def _require_at_most(size: int, most: int, what: str) -> None:
+    if size > most:
+        raise ValueError(f"the model would have {size} {what}, over {most}; lower max_examples")
 
 
-def _unit_vectors(
-    vectors: pa.Table | pa.RecordBatch, idf: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    terms, offsets = from_lists(vectors["terms"])
-    weights = (1 + np.log(from_lists(vectors["counts"])[0])) * idf[terms]
-    rows = rows_of(offsets)
-    return terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows], offsets
+def _counts_in(rows: pa.Table | pa.RecordBatch) -> Vectors:
+    return Vectors(from_lists(rows["terms"])[0], *from_lists(rows["counts"]))
 
 
 def _left_out_votes(vectors: DataFrame, model: ToxicityModel) -> list[tuple[float, int, int]]:
@@ -230,34 +172,11 @@ def _left_out_votes(vectors: DataFrame, model: ToxicityModel) -> list[tuple[floa
         known = shared.value
         for batch in batches:
             votes = []
-            found = known.nearest(batch, known.neighbours + 1)
+            found = known.nearest(_counts_in(batch), known.neighbours + 1)
             for own, (rows, cosines) in zip(batch["doc_id"].to_pylist(), found, strict=True):
                 others = np.flatnonzero(known.example_ids[rows] != own)[: known.neighbours]
                 votes.append(known.vote(rows[others], cosines[others]))
-            yield pa.record_batch({"vote": np.round(votes, 2), "toxic": batch["toxic"]})
-
-    votes = vectors.mapInArrow(vote, "vote double, toxic int").groupBy("vote")
-    return sorted(map(tuple, votes.agg(F.count("*"), F.sum("toxic")).collect()))
-
-
-def _platt(groups: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of the label on the vote, drawn slightly towards leaving votes alone."""
-    votes, examples, toxic = groups.T
-    design, unchanged = np.column_stack([votes, np.ones(len(votes))]), np.array([1.0, 0.0])
-
-    def loss(line: np.ndarray) -> float:
-        logits = design @ line
-        return examples @ np.logaddexp(0, logits) - toxic @ logits + ((line - unchanged) ** 2).sum() / 2
-
-    line = unchanged
-    for _ in range(50):
-        chance = _sigmoid(design @ line)
-        gradient = design.T @ (examples * chance - toxic) + line - unchanged
-        curvature = design.T * (examples * chance * (1 - chance)) @ design + np.eye(2)
-        step = np.linalg.solve(curvature, gradient)
-        line = min((line - step / 2**halvings for halvings in range(20)), key=loss)
-    return float(line[0]), float(line[1])
-
+            yield pa.record_batch({"vote": np.round(votes, 2), "label": batch["label"]})
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
+    votes = vectors.mapInArrow(vote, "vote double, label int").groupBy("vote")
+    return sorted(map(tuple, votes.agg(F.count("*"), F.sum("label")).collect()))

@@ -10,7 +10,10 @@ from review_aspects.llm.chat_format import format_chats
 from review_aspects.llm.json_schema import violations
 from tests.llm.corpus import runs_python, with_clashes
 
-TOOLS = {"add": {"type": "object", "properties": {"n": {"type": "integer"}}, "required": ["n"]}, "any": {}}
+TOOLS = {
+    "add": {"type": "object", "properties": {"n": {"type": "integer"}}, "required": ["n"]},
+    "any": {},
+}
 MESSAGES = (
     "conv_id bigint, turn bigint, role string, text string, tool_call_id string, "
     "tool_calls array<struct<id:string,name:string,arguments:string>>"
@@ -26,8 +29,12 @@ def result(call_id: str | None, text: str = "done") -> tuple:
 
 
 def chats(spark, *conversations: list[tuple], **options) -> list:
-    rows = [(n, turn, *one) for n, turns in enumerate(conversations) for turn, one in enumerate(turns)]
-    formatted = format_chats(with_clashes(constant_frame(spark, rows * 2, MESSAGES)), TOOLS, **options)
+    rows = [
+        (n, turn, *one) for n, turns in enumerate(conversations) for turn, one in enumerate(turns)
+    ]
+    formatted = format_chats(
+        with_clashes(constant_frame(spark, rows * 2, MESSAGES)), TOOLS, **options
+    )
     assert not runs_python(formatted)
     return sorted(formatted.collect())
 
@@ -35,11 +42,18 @@ def chats(spark, *conversations: list[tuple], **options) -> list:
 def test_calls_and_results_are_ordered_and_written_canonically(spark):
     last = ("c", "any", '{ "z": "${b.sum}", "a": {"y": 1.50, "x": ["${a}", "\\u00e9"]} }')
     calls = calling(last, ("b", "any", '"${a}"'), ("d", "any", "[]"), ("a", "add", '{"n": 2}'))
-    turns = [("user", 'say "é"\n', None, None), calls, *map(result, "cabd"), ("assistant", "", None, None)]
+    turns = [
+        ("user", 'say "é"\n', None, None),
+        calls,
+        *map(result, "cabd"),
+        ("assistant", "", None, None),
+    ]
     (row,) = chats(spark, turns)
 
     messages = json.loads(row.chat)
-    assert row.chat == json.dumps(messages, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    assert row.chat == json.dumps(
+        messages, sort_keys=True, separators=(",", ":"), ensure_ascii=False
+    )
     assert [call["id"] for call in messages[1]["tool_calls"]] == list("dabc")
     assert [message.get("tool_call_id") for message in messages] == [None, None, *"dabc", None]
     assert messages[1]["tool_calls"][3]["arguments"] == json.loads(last[2])
@@ -52,15 +66,24 @@ def test_every_problem_is_named_and_no_message_is_lost(spark):
         ([calling(("a", "nope", "{}")), result("a")], ["unknown_tool"]),
         ([calling(("a", "add", '{"n": ')), result("a")], ["malformed_arguments"]),
         ([calling(("a", "add", '{"n": "1"}')), result("a")], ["$.n: type"]),
-        ([calling(("a", "any", '"${b}"'), ("b", "any", '"${a}"')), *map(result, "ab")], ["cyclic_reference"] * 2),
-        ([calling(("b", "any", '"${a}"')), result("b"), calling(fine), result("a")], ["unknown_reference"]),
+        (
+            [calling(("a", "any", '"${b}"'), ("b", "any", '"${a}"')), *map(result, "ab")],
+            ["cyclic_reference"] * 2,
+        ),
+        (
+            [calling(("b", "any", '"${a}"')), result("b"), calling(fine), result("a")],
+            ["unknown_reference"],
+        ),
         ([calling(fine), result("a"), calling(("b", "any", '"${a}"')), result("b")], []),
         ([calling(fine, fine), result("a")], ["duplicate_id"]),
         ([calling(fine)], ["missing_result"]),
         ([calling(fine), result("a"), result("a", "again")], ["duplicate_result"]),
         ([result("a"), calling(fine)], ["early_result"]),
         ([result("a")], ["orphan_result"]),
-        ([calling((None, None, None), None), result(None)], ["malformed_arguments", "missing_result", "orphan_result"]),
+        (
+            [calling((None, None, None), None), result(None)],
+            ["malformed_arguments", "missing_result", "orphan_result"],
+        ),
     ]
     rows = chats(spark, *[turns for turns, _ in cases])
     assert [[one.problem for one in row.problems] for row in rows] == [names for _, names in cases]
@@ -73,6 +96,13 @@ def test_a_long_conversation_comes_in_parts_that_keep_results_with_their_calls(s
     assert [(row.part, row.n_messages, row.valid) for row in rows] == [(0, 3, True), (1, 1, True)]
 
 
+def test_a_flood_of_messages_with_one_turn_number_is_never_gathered(spark):
+    flood = spark.range(900).selectExpr("1L conv_id", "0L turn", "'user' role", "string(id) text")
+    rows = format_chats(flood, TOOLS, part_messages=100).collect()
+    assert sum(row.n_messages for row in rows) == 900
+    assert all(row.n_messages < 200 and not row.valid for row in rows)
+
+
 def test_plain_chats_with_nulls_and_ties(spark):
     rows = [(None, 0, "user", "b"), (None, 0, "user", "a"), (1, None, None, None)]
     messages = constant_frame(spark, rows, "conv_id bigint, turn bigint, role string, text string")
@@ -101,9 +131,13 @@ def test_schema_violations_are_found_at_any_depth(spark):
         '{"other": 1}': ["$: additionalProperties", "$: required size"],
         '{"size": 0.5, "mode": "2"}': ["$.size: minimum", "$.size: type", "$.mode: enum"],
         '{"size": null, "tags": []}': ["$.size: type", "$.tags: minItems"],
-        '{"size": 1, "tags": ["long", 1]}': ["$.tags[]: maxLength", "$.tags[]: pattern", "$.tags[]: type"],
+        '{"size": 1, "tags": ["long", 1]}': [
+            "$.tags[]: maxLength", "$.tags[]: pattern", "$.tags[]: type"
+        ],
     }
     texts = constant_frame(spark, [(text,) for text in expected], "text string")
-    assert dict(texts.select("text", violations(F.parse_json("text"), schema)).collect()) == expected
+    assert dict(
+        texts.select("text", violations(F.parse_json("text"), schema)).collect()
+    ) == expected
     with pytest.raises(ValueError, match="oneOf"):
         violations(F.parse_json("text"), {"oneOf": []})

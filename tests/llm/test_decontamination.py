@@ -23,7 +23,17 @@ def flags(spark, docs, items=ITEMS) -> list:
 
 
 def test_copies_and_consistently_altered_questions_are_caught(spark):
-    altered = QUESTION.format("Mary Lou", "Émile", "1,250.5", "nine", *["miles"] * 2, "Mary Lou", "Émile", "1,250.5", "miles")
+    altered = QUESTION.format(
+        "Mary Lou",
+        "Émile",
+        "1,250.5",
+        "nine",
+        *["miles"] * 2,
+        "Mary Lou",
+        "Émile",
+        "1,250.5",
+        "miles",
+    )
     muddled = QUESTION.format("Cy", "Di", 1, 2, "kg", "feet", "Ed", "Flo", 3, "hours")
     shouted = ORIGINAL.upper().replace(" ", "!!\n")
     words = ORIGINAL.split()
@@ -60,6 +70,8 @@ def test_a_corpus_agrees_with_a_search_for_thirteen_words(spark, corpus):
         return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
 
     leaked = set().union(*(runs(row["text"]) for row in table_rows(corpus, "benchmark")))
-    expected = {row["doc_id"] for row in table_rows(corpus, "documents") if runs(row["text"]) & leaked}
+    expected = {
+        row["doc_id"] for row in table_rows(corpus, "documents") if runs(row["text"]) & leaked
+    }
     found = jobs.document_contamination(spark, corpus).where("contaminated").collect()
     assert expected and {row.doc_id for row in found} == expected

@@ -12,7 +12,9 @@ from review_aspects.llm.kernels.viterbi import best_spans
 from review_aspects.llm.language_id import identify_languages, learn_languages
 from tests.llm.corpus import by_id, documents, identified, prose
 
-SYLLABLES = {"aa": "ta ri mo ken sul", "bb": "zö wüx ßy qé ghz", "cy": "да ни ко ру жем", "zh": "天 地 人 山 水"}
+SYLLABLES = {
+    "aa": "ta ri mo ken sul", "bb": "zö wüx ßy qé ghz", "cy": "да ни ко ру жем", "zh": "天 地 人 山 水"
+}
 
 
 def said(lang: str, words: int, seed: int = 99) -> str:
@@ -36,7 +38,9 @@ def test_viterbi_finds_the_best_of_all_labellings(penalty):
 
     def value(labelling, start: int) -> float:
         switches = sum(first != second for first, second in pairwise(labelling))
-        return sum(scores[label, start + n] for n, label in enumerate(labelling)) - penalty * switches
+        return sum(
+            scores[label, start + n] for n, label in enumerate(labelling)
+        ) - penalty * switches
 
     for start, end in pairwise(offsets):
         best = max(value(labelling, start) for labelling in product(range(3), repeat=end - start))

@@ -37,8 +37,12 @@ def log_scores(corpus: list, texts: list, order: int, own: int) -> list[float]:
 
 
 @pytest.mark.parametrize(("order", "leave_one_out"), [(1, True), (2, False), (3, True), (4, False)])
-def test_scores_follow_the_definition_however_little_is_broadcast(spark, tmp_path, order, leave_one_out):
-    corpus = [*ODD_TEXTS, "of the " * 20_000, *[prose(seed % 25, 80, "a b c") for seed in range(30)]]
+def test_scores_follow_the_definition_however_little_is_broadcast(
+    spark, tmp_path, order, leave_one_out
+):
+    corpus = [
+        *ODD_TEXTS, "of the " * 20_000, *[prose(seed % 25, 80, "a b c") for seed in range(30)]
+    ]
     texts = corpus if leave_one_out else [*ODD_TEXTS, f"{prose(77, 300, 'a b c')} unknown of the"]
     counts = count_ngrams(documents(spark, corpus), str(tmp_path), order, leave_one_out)
     expected = log_scores(corpus, texts, order, int(leave_one_out))
@@ -52,7 +56,9 @@ def test_scores_follow_the_definition_however_little_is_broadcast(spark, tmp_pat
 
 def test_a_score_worked_out_by_hand(spark, tmp_path):
     counts = count_ngrams(documents(spark, ["a b a c"]), str(tmp_path))
-    rows = by_id(backoff_scores(identified(spark, [(None, ""), (1, "A b, c d"), (2, "a"), (2, "a")]), counts))
+    rows = by_id(
+        backoff_scores(identified(spark, [(None, ""), (1, "A b, c d"), (2, "a"), (2, "a")]), counts)
+    )
     chance = 2 / 4 * 1 / 2 * (0.4 * 1 / 4) * (0.4 * 0.4 * 1 / 4)
     assert rows[0] == (None, 0, 0, None)
     assert rows[1] == pytest.approx((1, 4, math.log(chance), chance ** (-1 / 4)), abs=1e-4)
@@ -67,6 +73,8 @@ def test_an_empty_corpus(spark, tmp_path):
 
 def test_a_corpus_scores_itself_leaving_one_out(spark, data_root):
     folder = str(data_root / "sf0.001")
-    texts = [row["text"] for row in sorted(table_rows(folder, "documents"), key=lambda r: r["doc_id"])]
+    texts = [
+        row["text"] for row in sorted(table_rows(folder, "documents"), key=lambda r: r["doc_id"])
+    ]
     scores = [row.log_score for row in by_id(jobs.document_perplexity(spark, folder))]
     assert scores == pytest.approx(log_scores(texts, texts, order=2, own=1), rel=1e-5)

@@ -47,10 +47,21 @@ def test_a_corpus_agrees_with_all_pairs(spark, corpus):
 
 def test_chains_thresholds_and_odd_texts_without_any_broadcast(spark):
     words, essay = prose(1, 200).split(), prose(2, 40_000)
-    chain = [" ".join(words[start : start + 49]) for start in range(0, 100, 5)]  # 40 of 50: just linked
+    # Neighbours in the chain share 40 of 50 shingles, and the next two texts 39 of 49.
+    chain = [" ".join(words[start : start + 49]) for start in range(0, 100, 5)]
     too_far = [" ".join(prose(3, 60).split()[start : start + 48]) for start in (0, 5)]
     boilerplate = [f"{prose(4, 60)} {prose(seed, 30)}" for seed in range(10, 20)]
-    texts = [*chain, *too_far, *boilerplate, *ODD_TEXTS * 2, "ONE\ttwo ", "É", "é", essay, f"{essay} more"]
+    texts = [
+        *chain,
+        *too_far,
+        *boilerplate,
+        *ODD_TEXTS * 2,
+        "ONE\ttwo ",
+        "É",
+        "é",
+        essay,
+        f"{essay} more",
+    ]
     random.Random(1).shuffle(texts)
     with overridden(spark, {MAX_BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         rows = rows_of(near_duplicate_groups(documents(spark, texts)))
@@ -58,7 +69,9 @@ def test_chains_thresholds_and_odd_texts_without_any_broadcast(spark):
 
 
 def test_repeated_rows_null_ids_and_no_rows(spark):
-    rows = rows_of(near_duplicate_groups(identified(spark, [(5, "a"), (5, "a"), (None, "a"), (-1, "A")])))
+    rows = rows_of(
+        near_duplicate_groups(identified(spark, [(5, "a"), (5, "a"), (None, "a"), (-1, "A")]))
+    )
     assert rows == [(None, 1, None, 0), (-1, 1, -1, 2), (5, 1, -1, 2), (5, 1, -1, 2)]
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
@@ -66,13 +79,18 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
 def test_recursive_regions_and_crowds_count_every_link_once(spark, monkeypatch):
     pick, levels = random.Random(6), []
     line = [set(range(start, start + 40)) for start in pick.sample(range(400), 150)]
-    crowd = [set(range(1_000, 1_060)) - set(pick.sample(range(1_000, 1_060), n % 12)) | {-n} for n in range(1, 70)]
+    crowd = [
+        set(range(1_000, 1_060)) - set(pick.sample(range(1_000, 1_060), n % 12)) | {-n}
+        for n in range(1, 70)
+    ]
     sets = dict(enumerate(line + crowd))
     divide = metric_join._in_cells
     monkeypatch.setattr(metric_join, "_in_cells", lambda *a: levels.append(a[1]) or divide(*a))
 
     rows = [(0, key, 1, sorted(members)) for key, members in sets.items()]
-    frame = constant_frame(spark, rows, "region bigint, doc_id bigint, copies bigint, shingles array<bigint>")
+    frame = constant_frame(
+        spark, rows, "region bigint, doc_id bigint, copies bigint, shingles array<bigint>"
+    )
     with workspace(spark, "test") as work:
         links = MetricJoin(pivots=4, block_sets=25).links(frame, work)
         degrees = dict(links.groupBy("node").sum("links").collect())
@@ -84,7 +102,9 @@ def test_recursive_regions_and_crowds_count_every_link_once(spark, monkeypatch):
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_a_long_chain_is_one_component(spark, shuffled):
     nodes = random.Random(2).sample(range(100), 100) if shuffled else range(100)
-    edges = constant_frame(spark, [*zip(nodes, nodes[1:]), (500, 501), (7, 7)], "node bigint, other bigint")
+    edges = constant_frame(
+        spark, [*zip(nodes, nodes[1:]), (500, 501), (7, 7)], "node bigint, other bigint"
+    )
     with workspace(spark, "test") as work:
         components = dict(connected_components(edges, work).collect())
     assert components == dict.fromkeys(range(100), 0) | {500: 500, 501: 500}

@@ -21,7 +21,9 @@ def fewest_sequences(lengths, capacity: int) -> int:
     def best(left: tuple, loads: tuple) -> int:
         if not left:
             return len(loads)
-        grown = [(*loads[:n], load + left[0], *loads[n + 1 :]) for n, load in enumerate((*loads, 0))]
+        grown = [
+            (*loads[:n], load + left[0], *loads[n + 1 :]) for n, load in enumerate((*loads, 0))
+        ]
         return min(best(left[1:], tuple(sorted(g))) for g in grown if max(g) <= capacity)
 
     return best(tuple(sorted(lengths, reverse=True)), ())
@@ -68,7 +70,11 @@ def test_sets_of_one_two_and_three_pieces_are_fixed():
 def test_runs_place_pieces_as_best_fit_does_one_by_one(histogram):
     runs = plan_packing(histogram, 40)
     places = [
-        (run.first_sequence + n // run.per_sequence, run.first_offset + n % run.per_sequence * run.length, run.length)
+        (
+            run.first_sequence + n // run.per_sequence,
+            run.first_offset + n % run.per_sequence * run.length,
+            run.length,
+        )
         for run in runs
         for n in range(run.pieces)
     ]
@@ -82,7 +88,10 @@ def test_documents_can_be_read_back_from_their_sequences(spark, library_ids):
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose(0, 20_000), *["a copy"] * 90]
     texts += [prose(seed, seed) for seed in range(40)]
     placed = pack(cut_into_pieces(tokenize(documents(spark, texts), load_tokenizer(spark)), 64), 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(placed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4")
+        for row in assemble_sequences(placed).collect()
+    }
 
     rows, read = sorted(placed.collect()), defaultdict(list)
     for row in rows:
@@ -99,7 +108,9 @@ def test_repeated_unusable_and_no_pieces(spark):
     pieces = pieces.withColumn("length", pieces["offset"])
     placed = pack(pieces, 10)
     assert placed.columns == [*pieces.columns, "sequence_id"]
-    assert gapless_loads(placed.select("sequence_id", "offset", "length").dropna().collect(), 10) == [10, 10]
+    assert gapless_loads(
+        placed.select("sequence_id", "offset", "length").dropna().collect(), 10
+    ) == [10, 10]
     assert placed.where("sequence_id IS NULL AND offset IS NULL AND rank = 'clash'").count() == 2
     assert pack(pieces.limit(0)).count() == 0
 

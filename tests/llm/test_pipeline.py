@@ -19,7 +19,9 @@ TEXTS = [
 
 
 def write_corpus(spark, folder, texts) -> str:
-    rows = [(n, text, "aa" if n % 2 else None, None, text and len(text)) for n, text in enumerate(texts)]
+    rows = [
+        (n, text, "aa" if n % 2 else None, None, text and len(text)) for n, text in enumerate(texts)
+    ]
     docs = with_clashes(constant_frame(spark, rows + rows[-1:], DOCUMENTS))
     docs.coalesce(2).write.parquet(f"{folder}/documents.parquet")
     benchmark = constant_frame(spark, [(0, LEAK)], "item_id bigint, text string")
@@ -45,7 +47,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, library
     assert sizes == {n: len(library_ids(text)) for n, text in texts.items()}
 
 
-@pytest.mark.parametrize(("texts", "packed"), [(TEXTS, {2, 6, 7, 8}), ([], set())], ids=["some", "none"])
+@pytest.mark.parametrize(
+    ("texts", "packed"), [(TEXTS, {2, 6, 7, 8}), ([], set())], ids=["some", "none"]
+)
 def test_a_whole_run(spark, tmp_path, texts, packed):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts))
     assert {row.doc_id for row in pieces.collect()} == packed

@@ -7,7 +7,15 @@ from collections import Counter
 import pytest
 
 from review_aspects.llm import jobs
-from review_aspects.llm.quality import ABSTAIN, BAD, GOOD, assess_quality, fit_label_model, text_measures
+from review_aspects.llm.__main__ import main
+from review_aspects.llm.quality import (
+    ABSTAIN,
+    BAD,
+    GOOD,
+    assess_quality,
+    fit_label_model,
+    text_measures,
+)
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, identified, prose, runs_python
 from tests.support import table_rows
 
@@ -17,7 +25,9 @@ def base_measures(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if line.strip(" \t\v\f\r")]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     uses = Counter(windows)
-    repeated = {start + k for start, window in enumerate(windows) if uses[window] > 1 for k in range(5)}
+    repeated = {
+        start + k for start, window in enumerate(windows) if uses[window] > 1 for k in range(5)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -60,6 +70,11 @@ def test_repeated_rows_stay_and_no_rows_give_none(spark):
     assert assess_quality(documents(spark, [])).count() == 0
 
 
+def test_the_command_line_stores_a_result(spark, data_root, tmp_path):
+    main(["document_quality", "--data", f"{data_root}/sf0.001", "--output", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 200
+
+
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, corpus):
     labels = {row["doc_id"]: row["quality"] for row in table_rows(corpus, "labels")}
     rows = jobs.document_quality(spark, corpus).where("n_words >= 10").collect()

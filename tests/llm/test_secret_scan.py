@@ -40,37 +40,56 @@ def test_secrets_are_masked_and_their_look_alikes_are_not(spark, model):
     masked = mask_secrets(documents(spark, texts), model)
     rows = by_id(masked)
     assert [row.text for row in rows] == [frame.format(MASK) for frame in secret] + harmless
-    found = [text[s.start : s.start + s.length] for text, row in zip(texts, rows) for s in row.secrets]
+    found = [
+        text[s.start : s.start + s.length] for text, row in zip(texts, rows) for s in row.secrets
+    ]
     assert found == list(secret.values())
     assert all(row.n_candidates for row in rows) and not runs_python(masked)
 
 
 def test_the_path_decides_between_a_leak_and_a_fixture(spark, model):
-    rows = [(n, f'token = "{HEX}"', path) for n, path in enumerate([".env", None, "tests/test_a.py"])]
+    rows = [
+        (n, f'token = "{HEX}"', path) for n, path in enumerate([".env", None, "tests/test_a.py"])
+    ]
     docs = constant_frame(spark, rows, "doc_id bigint, text string, file string")
     assert [len(row.secrets) for row in by_id(mask_secrets(docs, model, path="file"))] == [1, 1, 0]
 
 
 def test_odd_rows_pass_through(spark, model):
-    rows = [*enumerate(ODD_TEXTS), (None, "a"), (20, "a" * 20_000), *[(21, f"key={HEX} " * 500)] * 2]
+    rows = [
+        *enumerate(ODD_TEXTS), (None, "a"), (20, "a" * 20_000), *[(21, f"key={HEX} " * 500)] * 2
+    ]
     docs = identified(spark, rows).withColumn("secrets", F.lit("clash"))
     masked = mask_secrets(docs, model)
     assert masked.columns == [*docs.columns, "n_candidates"]
-    assert [row.text for row in by_id(masked)] == ["a", *ODD_TEXTS, "a" * 20_000, *[f"key={MASK} " * 500] * 2]
+    assert [row.text for row in by_id(masked)] == [
+        "a", *ODD_TEXTS, "a" * 20_000, *[f"key={MASK} " * 500] * 2
+    ]
     assert mask_secrets(documents(spark, []), model).count() == 0
 
 
 def test_exactly_the_planted_tokens_of_a_corpus_are_masked(spark, corpus, model):
-    planted = {r["doc_id"]: re.sub("[0-9a-fA-F]{40}", MASK, r["text"]) for r in table_rows(corpus, "documents")}
+    planted = {
+        r["doc_id"]: re.sub("[0-9a-fA-F]{40}", MASK, r["text"])
+        for r in table_rows(corpus, "documents")
+    }
     masked = mask_secrets(read_table(spark, corpus, "documents"), model, path="source")
     assert dict(masked.select("doc_id", "text").collect()) == planted
 
 
 def test_reviewed_findings_teach_the_model(spark):
     values = [hashlib.md5(bytes([n])).hexdigest() for n in range(60)]
-    rows = [(value, f"{word} ", None, None, word == "sha") for value in values for word in ("sha", "key")]
-    findings = constant_frame(spark, [*rows, (None, "", "", "", True), (HEX, "", "", "", None)], FINDINGS)
-    masked = mask_secrets(documents(spark, [f"sha {HEX}", f"key {HEX}"]), learn_secrets(findings, []))
+    rows = [
+        (value, f"{word} ", None, None, word == "sha")
+        for value in values
+        for word in ("sha", "key")
+    ]
+    findings = constant_frame(
+        spark, [*rows, (None, "", "", "", True), (HEX, "", "", "", None)], FINDINGS
+    )
+    masked = mask_secrets(
+        documents(spark, [f"sha {HEX}", f"key {HEX}"]), learn_secrets(findings, [])
+    )
     assert [row.text for row in by_id(masked)] == [f"sha {MASK}", f"key {HEX}"]
     with pytest.raises(ValueError, match="no labelled findings"):
         learn_secrets(findings.limit(0), [])
@@ -79,8 +98,12 @@ def test_reviewed_findings_teach_the_model(spark):
 def test_features_worked_out_by_hand(spark):
     finding = constant_frame(spark, [("getUser9x_", "token: '", "", "docs/a.md", True)], FINDINGS)
     (features,) = finding.select(candidate_features(F.struct("*"), ["get", "use", "user"])).first()
-    assert (features.length, features.dictionary_coverage, features.wordlike_pairs) == (10, 0.7, 0.5)
-    assert (features.class_changes, features.test_path, features.after_credential_word) == (0.6, 1, 1)
+    assert (
+        features.length, features.dictionary_coverage, features.wordlike_pairs
+    ) == (10, 0.7, 0.5)
+    assert (
+        features.class_changes, features.test_path, features.after_credential_word
+    ) == (0.6, 1, 1)
 
 
 def test_the_dictionary_holds_the_common_short_words(spark):
@@ -89,6 +112,8 @@ def test_the_dictionary_holds_the_common_short_words(spark):
 
 
 def test_a_forest_in_sql_learns_what_no_single_split_can(spark):
-    grid = spark.range(400).selectExpr("id % 20 AS x", "id DIV 20 AS y", "double((x < 7) != (y < 12)) label")
+    grid = spark.range(400).selectExpr(
+        "id % 20 AS x", "id DIV 20 AS y", "double((x < 7) != (y < 12)) label"
+    )
     votes = grid.withColumn("share", fit_forest(grid).vote_shares(F.array(F.struct("x", "y")))[0])
     assert votes.where("round(share) != label").count() <= 4

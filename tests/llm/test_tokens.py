@@ -62,7 +62,11 @@ def test_the_byte_layout_and_damage_to_it():
 
 def test_files_give_back_all_ids_in_order(spark, tmp_path, library_ids):
     texts = [*ODD_TEXTS, prose(0, 30_000), *[prose(seed, 300) for seed in range(60)]]
-    rows = [(None, "no id"), *[(7 * n - 20, text) for n, text in enumerate(texts)], *[(2**40, "twice")] * 2]
+    rows = [
+        (None, "no id"),
+        *[(7 * n - 20, text) for n, text in enumerate(texts)],
+        *[(2**40, "twice")] * 2,
+    ]
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_token_files(identified(spark, rows[::-1]), load_tokenizer(spark), str(tmp_path))
     stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()

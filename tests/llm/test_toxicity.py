@@ -42,7 +42,9 @@ def test_the_index_gives_the_exhaustive_answer_with_its_ties(block_rows):
 def test_blocks_that_cannot_win_are_not_opened(monkeypatch):
     index, opened = index_of(np.linspace(0.1, 1, 1_000)[:, None], block_rows=10), []
     score = index._score
-    monkeypatch.setattr(index, "_score", lambda blocks, by: opened.extend(blocks) or score(blocks, by))
+    monkeypatch.setattr(
+        index, "_score", lambda blocks, by: opened.extend(blocks) or score(blocks, by)
+    )
     assert list(index.search(np.array([0]), np.array([1.0]), 3)[0]) == [999, 998, 997]
     assert len(opened) == 2
 
@@ -58,7 +60,9 @@ def test_evidence_holds_the_exact_cosines_over_all_words_of_the_examples(spark):
 
     docs = documents(spark, texts)
     model = learn_toxicity(docs, labelled(spark, [0, 1] * 20), min_lift=0, min_evidence=0)
-    for row, cosines in zip(by_id(score_toxicity(docs, model)), vectors @ vectors[:40].T, strict=True):
+    for row, cosines in zip(
+        by_id(score_toxicity(docs, model)), vectors @ vectors[:40].T, strict=True
+    ):
         assert [one.cosine for one in row.evidence] == pytest.approx(sorted(cosines)[:-4:-1])
         assert all(one.cosine == pytest.approx(cosines[one.example_id]) for one in row.evidence)
         assert all(one.toxic == one.example_id % 2 for one in row.evidence)
