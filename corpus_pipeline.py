@@ -28,14 +28,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the smallest id of each group of exact and near copies, and one row of a repeated id."""
+    """Keeps the smallest id of each group of near copies, and one row of a repeated id."""
     groups = near_duplicate_groups(docs)
     kept = _without(docs, groups.where("component_id != doc_id"))
-    repeated = checkpoint(groups.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1"))
+    rows_per_id = groups.where("component_id = doc_id AND n_links > 0").groupBy("doc_id").count()
+    repeated = checkpoint(rows_per_id.where("count > 1"))
     if repeated.isEmpty():
         return kept
-    singled = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return _without(kept, repeated).unionByName(singled)
+    repeats = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi")
+    return _without(kept, repeated).unionByName(repeats.dropDuplicates(["doc_id"]))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def distinct_pairs(rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def hashed_features(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a row and a bucket below ``width`` that a character or a pair of them falls in."""
+    """The rows, and the buckets below ``width``, of their characters and character pairs."""
     code_points, text_ends = concatenate(texts)
     row_at = np.repeat(np.arange(len(texts)), np.diff(text_ends, prepend=-1))
     singles = np.flatnonzero(code_points != _END_OF_TEXT)

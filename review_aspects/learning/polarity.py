@@ -16,7 +16,8 @@ def learn_polarity(reviews: DataFrame, min_comments: int = 20, min_ratio: int =
 
     The words are discovered in the distinct comments of the high and of the low band. One takes a
     side if ``min_comments`` of those hold it, and its smoothed rate in one band is ``min_ratio``
-    times that in the other. A word that holds another word of its side adds nothing and is left out.
+    times that in the other. A word that holds another word of its side adds nothing and is left
+    out.
     """
     band = F.col("band")
     comments = reviews.where(band.isin(HIGH, LOW)).select("band", "comment").distinct()

@@ -55,7 +55,8 @@ class TextClassifier:
                 for portion in portions(batch[text]):
                     rows, buckets = hashed_features(batch[text][portion], width)
                     slots = pc.index_in(batch[label][portion], values).to_numpy()
-                    cells, texts = np.unique(buckets * len(values) + slots[rows], return_counts=True)
+                    cells = buckets * len(values) + slots[rows]
+                    cells, texts = np.unique(cells, return_counts=True)
                     yield pa.record_batch({"cell": cells, "texts": texts})
 
         partial = spread(examples.select(text, label)).mapInArrow(count, "cell long, texts long")
@@ -70,7 +71,8 @@ class TextClassifier:
     def predict(self, text: Column | str) -> Column:
         """The likeliest class of each text."""
         classes = pa.array(self.classes, to_arrow_type(self.class_type))
-        priors, width, known, weights = self.priors, self.width, pd.Index(self.buckets), self.weights
+        priors, width, weights = self.priors, self.width, self.weights
+        known = pd.Index(self.buckets)
 
         def likeliest(texts: pa.Array) -> np.ndarray:
             rows, buckets = hashed_features(texts, width)

@@ -32,8 +32,9 @@ def opinion_tags(
 
     def described(opinion: Column) -> Column:
         def as_target(other: Column) -> Column:
-            rank = F.struct(other["end"], -other["start"], other["tag"]["leaves"].alias("leaves"))
-            return F.when(other["tag"]["leaves"].isNotNull() & (other["end"] <= opinion["start"]), rank)
+            leaves = other["tag"]["leaves"]
+            rank = F.struct(other["end"], -other["start"], leaves.alias("leaves"))
+            return F.when(leaves.isNotNull() & (other["end"] <= opinion["start"]), rank)
 
         return F.struct(
             opinion["tag"]["opinion"].alias("opinion"),

@@ -47,15 +47,17 @@ def read_dictionaries(
 ) -> DataFrame:
     """``aspect_id, term`` for every line of the files at ``paths`` below ``folder``.
 
-    ``encoding`` is any charset that Python knows, such as GBK or GB18030. A file with bytes that are
-    invalid in it is an error, since its terms would silently match nothing.
+    ``encoding`` is any charset that Python knows, such as GBK or GB18030. A file with bytes that
+    are invalid in it is an error, since its terms would silently match nothing.
     """
     if hidden := [p for p in paths.values() if PurePosixPath(p).name.startswith(("_", "."))]:
         raise ValueError(f"Spark would skip these dictionaries as hidden files: {hidden}")
     files, encoding = _files_in(spark, folder), codecs.lookup(encoding).name
     _require_files(paths, [path for path in paths.values() if files.is_file(f"{folder}/{path}")])
     if isinstance(files, LocalFiles) or not paths:
-        rows = [(p, _local_text(files, f"{folder}/{p}", encoding)) for p in sorted({*paths.values()})]
+        rows = [
+            (p, _local_text(files, f"{folder}/{p}", encoding)) for p in sorted({*paths.values()})
+        ]
         return _entries(constant_frame(spark, rows, FILES_SCHEMA), paths)
 
     locations = [escape_glob(f"{folder}/{path}") for path in set(paths.values())]

@@ -76,8 +76,8 @@ class StoredTable:
     """Spark writes each change to a new folder, and a small version file then publishes it.
 
     The version file lists the table's current folders and the deliveries they include. A run that
-    stops before it is written has changed nothing, and a delivery that is listed is skipped. A table
-    is meant to have one writer at a time.
+    stops before it is written has changed nothing, and a delivery that is listed is skipped. A
+    table is meant to have one writer at a time.
 
     With ``keys``, a change holds only the rows of the keys that it touches, one for each. Reading
     gives each key's row with the greatest ``precedence`` columns, and of those the last written.

@@ -59,7 +59,9 @@ def test_trie_agrees_with_the_definitions(terms, texts, text_type):
     assert trie.longest(batch).to_pylist() == [longest(entries, text) for text in texts]
     counts = [[contained(entries, text).count(tag) for tag in range(8)] for text in texts]
     assert trie.counted(batch, 8).to_pylist() == counts
-    places = [sorted(tuple(hit.values()) for hit in hits) for hits in trie.located(batch).to_pylist()]
+    places = [
+        sorted(tuple(hit.values()) for hit in hits) for hits in trie.located(batch).to_pylist()
+    ]
     assert places == [located(entries, text) for text in texts]
 
 

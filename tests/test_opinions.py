@@ -54,7 +54,9 @@ def test_without_negations_both_sentiment_jobs_agree(spark, tmp_path):
 @on_every_warehouse
 def test_learnt_terms_take_a_side_and_recover_the_listed_ones(spark, warehouse, tmp_path):
     rated = [r for r in table_rows(warehouse, "film_reviews") if r["comment"]]
-    high, low = ({r["comment"] for r in rated if r["score"] in s} for s in (range(8, 100), range(4)))
+    high, low = (
+        {r["comment"] for r in rated if r["score"] in s} for s in (range(8, 100), range(4))
+    )
 
     def figures(term: str) -> tuple:
         in_high, in_low = (sum(term in comment for comment in band) for band in (high, low))
