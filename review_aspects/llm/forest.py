@@ -29,7 +29,11 @@ def fit_forest(examples: DataFrame, trees: int = 25, depth: int = 8, seed: int =
     names = [name for name in examples.columns if name != "label"]
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
     classifier = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", minInstancesPerNode=2, seed=seed
+        numTrees=trees,
+        maxDepth=depth,
+        featureSubsetStrategy="0.5",
+        minInstancesPerNode=2,
+        seed=seed,
     )
     described = [tree.toDebugString.splitlines()[1:] for tree in classifier.fit(assembled).trees]
     return Forest(tuple(_as_sql(iter(lines), names) for lines in described))
