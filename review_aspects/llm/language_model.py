@@ -7,6 +7,7 @@ lower-cased runs of letters and digits, and n-grams are identified by 64-bit has
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -104,31 +105,44 @@ def backoff_scores(
         if rare is not None:
             rare_tables[n] = rare
 
+    rows = rows.withColumn("n_words", F.col("reach").isNotNull().cast("int"))
     if rare_tables:
         is_open = F.coalesce(*[f"gram_{n}" for n in rare_tables]).isNotNull()
-        pending = rows.where(is_open)
-        for n, rare in rare_tables.items():
-            # Rows with nothing to look up at this order are spread by document.
-            pending = pending.withColumn("gram", F.coalesce(f"gram_{n}", F.xxhash64("doc_id")))
-            score = F.coalesce(at_order(n, F.col("log_ratio")), "score")
-            pending = pending.join(
-                rare, "gram", "left"
-            ).withColumn("score", score).drop("log_ratio")
-        rows = rows.where(~is_open).select("doc_id", "score").union(
-            pending.select("doc_id", "score")
-        )
+        settled = rows.where(~is_open).select("doc_id", "score", "n_words")
+        rows = settled.unionByName(_look_up_rare(rows.where(is_open), rare_tables, at_order))
 
-    log_score = F.coalesce(F.sum("score"), F.lit(0)) / _UNIT
     totals = rows.groupBy("doc_id").agg(
-        F.count("score").alias("n_words"), log_score.alias("log_score")
+        F.sum("n_words").alias("n_words"), (F.zeroifnull(F.sum("score")) / _UNIT).alias("log_score")
     )
     return totals.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
+def _look_up_rare(
+    rows: DataFrame, tables: dict[int, DataFrame], at_order: Callable[[int, Column], Column]
+) -> DataFrame:
+    """Joins the tables from the highest order down.
+
+    Between two joins, a document's words with the same open n-grams are summed. Those that are
+    settled thereby go on as one row.
+    """
+    rows, missed = rows.withColumn("n_words", F.lit(1)), F.col("log_ratio").isNull()
+    for n in sorted(tables, reverse=True):
+        # Rows with nothing to look up at this order are spread by document.
+        keyed = rows.withColumn("gram", F.coalesce(f"gram_{n}", F.xxhash64("doc_id")))
+        score = F.coalesce(at_order(n, F.col("log_ratio")) * F.col("n_words"), "score")
+        rows = keyed.join(tables[n], "gram", "left").withColumn("score", score)
+        lower = {f"gram_{k}": F.when(missed, F.col(f"gram_{k}")) for k in tables if k < n}
+        if lower:
+            reach = F.when(F.coalesce(*lower.values()).isNotNull(), F.col("reach"))
+            alike = rows.withColumns({**lower, "reach": reach}).groupBy("doc_id", "reach", *lower)
+            rows = alike.agg(F.sum("score").alias("score"), F.sum("n_words").alias("n_words"))
+    return rows.select("doc_id", "score", "n_words")
+
+
 def _positions(docs: DataFrame, order: int) -> DataFrame:
-    """One row per word: ``word_k``, the hash of the word k places back, and the orders in ``reach``.
+    """One row per word, with ``word_k``, the hash of the word k places back.
 
-    A text without words keeps one row of nulls.
+    ``reach`` is the highest order that ends there. A text without words keeps one row of nulls.
     """
     texts = id_and_text(docs).select("doc_id", matches(F.lower("text"), _WORD).alias("words"))
     at = F.col("at")
