@@ -39,8 +39,9 @@ def word_vectors(
     totals = checkpoint(pairs.groupBy("word").agg(F.sum("count").alias("total")))
     contexts = pairs.groupBy("context").agg(F.sum("count").alias("context_total"))
     expected = F.col("total") / totals.agg(F.sum("total")).scalar() * F.col("context_total")
-    # Adding one to both sides keeps a single chance meeting of rare words from counting for much.
-    information = F.log((F.col("count") + 1) / (shift * expected + 1))
+    # Chance meetings of rare words count for little: one is added to both sides of the ratio, and
+    # a context weighs more the more often it was seen.
+    information = F.log((F.col("count") + 1) / (shift * expected + 1)) * F.log1p("count")
     sign = F.when(F.xxhash64("context") < 0, -1).otherwise(1)
     return (
         pairs.join(broadcast_if_small(checkpoint(contexts)), "context")
