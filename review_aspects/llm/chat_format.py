@@ -160,10 +160,13 @@ def _link(call_id: str) -> Column:
 
 
 def _by_identifier(rows: DataFrame, call_id: str, **aggregates: Column) -> DataFrame:
-    """The build side of a hash join. It has one row per identifier, however often that is used."""
+    """The build side of a hash join, with one row per identifier however often that is used.
+
+    It is stored, so that the joins come straight from their shuffles and Spark can split hot keys.
+    """
     groups = rows.where(F.col(call_id).isNotNull()).groupBy(_link(call_id))
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return groups.agg(*named).hint("shuffle_hash")
+    return checkpoint(groups.agg(*named)).hint("shuffle_hash")
 
 
 def _looked_up(rows: DataFrame, call_id: str, identifiers: DataFrame) -> DataFrame:

@@ -65,8 +65,9 @@ def learn_languages(examples: DataFrame) -> LanguageProfiles:
 
     Each task adds up fixed-width counts, so at most ``MAX_LANGUAGES`` such rows are ever gathered.
     """
-    labelled = examples.select("text", F.col("lang").cast("string")).dropna()
-    names = examples.select(F.col("lang").cast("string")).dropna().distinct()
+    lang = F.col("lang").cast("string")
+    labelled = examples.select(F.make_valid_utf8("text").alias("text"), lang).dropna()
+    names = examples.select(lang).dropna().distinct()
     languages = sorted(row.lang for row in names.take(MAX_LANGUAGES + 1)) or [UNDETERMINED]
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
@@ -75,11 +76,11 @@ def learn_languages(examples: DataFrame) -> LanguageProfiles:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(GRAM_BUCKETS + SCRIPT_CLASSES))
         for batch in bounded(batches):
-            for lang in batch["lang"].unique():
-                words = split_words(batch["text"].filter(pc.equal(batch["lang"], lang)), classes)
+            for name in batch["lang"].unique():
+                words = split_words(batch["text"].filter(pc.equal(batch["lang"], name)), classes)
                 uses = np.bincount(words.ids)
                 script, owners, buckets = word_features(words.distinct, classes)
-                total = totals[languages.index(lang.as_py())]
+                total = totals[languages.index(name.as_py())]
                 total[:GRAM_BUCKETS] += np.bincount(buckets, uses[owners], GRAM_BUCKETS)
                 total[GRAM_BUCKETS:] += np.bincount(script, uses, SCRIPT_CLASSES)
         for row, total in totals.items():

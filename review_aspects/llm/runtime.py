@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_aspects.session import overridden
@@ -66,11 +66,24 @@ def draw(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame:
     return likely.orderBy(lot).limit(most)
 
 
+def with_group_value(rows: DataFrame, key: str, aggregate: Column) -> DataFrame:
+    """Adds an aggregate over all rows with the same integer key, however many share one.
+
+    Spark splits a hot key only if both sides of a join come straight from a shuffle. The groups are
+    therefore joined on another form of the key than the one that they were grouped by.
+    """
+    groups = rows.groupBy(F.col(key).alias("group")).agg(aggregate)
+    return rows.join(groups, F.bitwise_not(key) == F.bitwise_not("group")).drop("group")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, so that no other column can clash. Null text becomes empty."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """Only ``doc_id`` and ``text``, so that no other column can clash.
+
+    Null text becomes empty, and bytes that are not UTF-8 become U+FFFD.
+    """
+    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))

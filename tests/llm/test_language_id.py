@@ -71,6 +71,12 @@ def test_odd_rows(spark, profiles):
     assert identify_languages(documents(spark, []), profiles).count() == 0
 
 
+def test_bytes_that_are_not_utf8_divide_words(spark, profiles):
+    # The damaged byte is made up for the test.
+    docs = spark.range(1).selectExpr("id AS doc_id", "'tari' || string(x'FF') || 'moken' AS text")
+    assert identify_languages(docs, profiles).first().spans == [("aa", 0, 10)]
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     nothing = learn_languages(constant_frame(spark, [("word", None)], "text string, lang string"))
     assert identify_languages(documents(spark, ["word"]), nothing).first().lang_pred == "und"
