@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from review_aspects.functions.batches.characters import portions
 
-CHARACTERS_AT_ONCE = 4_000_000
+CHARACTERS_AT_ONCE = 1_000_000
 
 
 def bounded(
@@ -18,6 +18,8 @@ def bounded(
         if batch.num_rows:
             for portion in portions(batch["text"], characters):
                 yield batch[portion]
+    # Workers outlive their tasks, and Arrow would hold on to the most that one ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -32,7 +32,7 @@ class Words(NamedTuple):
 @cache
 def general_categories() -> np.ndarray:
     """The two-letter Unicode category of every code point."""
-    return np.array([unicodedata.category(chr(code)) for code in range(sys.maxunicode + 1)], "S2")
+    return np.fromiter(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))), "S2")
 
 
 def in_categories(*prefixes: str) -> np.ndarray:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from review_aspects.functions.constants import constant_frame
 from review_aspects.llm.packing_plan import Run, plan_packing
-from review_aspects.llm.runtime import shuffle_partitions
+from review_aspects.llm.runtime import computed, shuffle_partitions
 from review_aspects.llm.tokenization import BYTES_PER_ID
-from review_aspects.session import checkpoint
 
 CAPACITY = 1024
 _RUNS = ", ".join(f"{name} bigint" for name in Run._fields)
@@ -42,7 +41,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(4 * shuffle_partitions(spark)))
-    rows = checkpoint(
+    rows = computed(
         pieces.select(
             F.struct("*").alias("row"),
             F.coalesce(F.col("length").cast("bigint"), F.lit(0)).alias("length"),

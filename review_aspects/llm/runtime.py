@@ -10,10 +10,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from review_aspects.session import overridden
+from review_aspects.session import checkpoint, overridden
 from review_aspects.sources.filesystem import escape_glob, scratch_folder
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# By default a batch of documents can take 64 MB, several times over and outside the JVM's heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2800k"}
 
 
 class Shared:
@@ -51,11 +53,17 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
 def written(rows: DataFrame, path: str, compression: str = "zstd") -> DataFrame:
     """Writes a new table, frees the shuffle files that led to it, and reads it back."""
     spark = rows.sparkSession
-    with overridden(spark, _FREE_SHUFFLE_FILES):
+    with overridden(spark, _FREE_SHUFFLE_FILES | _SMALL_BATCHES):
         rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def computed(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint of rows that Python derives from texts."""
+    with overridden(rows.sparkSession, _SMALL_BATCHES):
+        return checkpoint(rows)
+
+
 def draw(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame:
     """At most so many of some stored rows, chosen by the hash of their keys.
 

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from review_aspects.functions.arrays import once
+
 # Words of which identifiers are commonly made.
 CODE_WORDS = """
     abstract access account api application array async base bean buffer builder cache class client
@@ -56,25 +58,27 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str], rows: int =
     ]
     case = F.col("id") % len(cases)
     kind, context, secret = (F.lit(list(column))[case] for column in zip(*cases))
-    values = _as_map(_values(dictionary))
+    values = _as_map(_values(F.slice("words", 3, 7)))
     openings = _as_map({name: _one_of(texts, name) for name, texts in _CONTEXTS.items()})
     in_tests = _below(8, "tests") == 0
     path = F.when(in_tests, _one_of(_TEST_PATHS, "path")).otherwise(_one_of(_PATHS, "path"))
-    return spark.range(rows, numPartitions=1).select(
+    purposes = F.lit(["before", "after", *[f"word {n}" for n in range(7)]])
+    words = once(F.transform(purposes, lambda purpose: _one_of(dictionary, purpose)))
+    numbered = spark.range(rows, numPartitions=1).withColumn("words", words)
+    return numbered.select(
         values[kind].alias("candidate"),
-        F.concat(_one_of(dictionary, "before"), F.lit(" "), openings[context]).alias("before"),
-        F.concat(F.lit(" "), _one_of(dictionary, "after")).alias("after"),
+        F.concat(F.col("words")[0], F.lit(" "), openings[context]).alias("before"),
+        F.concat(F.lit(" "), F.col("words")[1]).alias("after"),
         path.alias("path"),
         # Tests and manuals are full of invented keys; only a provider's format counts there.
         (secret & (~in_tests | kind.isin("prefixed", "access_key_id"))).alias("is_secret"),
     )
 
 
-def _values(dictionary: Sequence[str]) -> dict[str, Column]:
+def _values(words: Column) -> dict[str, Column]:
     digits = F.sha2(F.col("id").cast("string"), 384)
     base64 = F.base64(F.unhex(digits))
     letters = F.regexp_replace(base64, "[^A-Za-z0-9]", "")
-    words = F.array(*[_one_of(dictionary, f"word {n}") for n in range(7)])
     some_words = F.slice(words, 1, 2 + _below(4, "words"))
 
     def in_any_case(text: Column) -> Column:
@@ -105,9 +109,9 @@ def _as_map(entries: dict[str, Column]) -> Column:
     return F.map_from_arrays(F.lit(list(entries)), F.array(*entries.values()))
 
 
-def _below(count: int, purpose: str) -> Column:
+def _below(count: int, purpose: Column | str) -> Column:
     return F.pmod(F.hash("id", F.lit(purpose)), F.lit(count))
 
 
-def _one_of(texts: Sequence[str], purpose: str) -> Column:
+def _one_of(texts: Sequence[str], purpose: Column | str) -> Column:
     return F.split(F.lit("\t".join(texts)), "\t")[_below(len(texts), purpose)]

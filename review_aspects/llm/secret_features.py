@@ -1,10 +1,12 @@
 """What tells a leaked credential from a long word, an identifier, a checksum or a placeholder."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from review_aspects.functions.constants import constant
 from review_aspects.llm.expressions import let, matches, share
 from review_aspects.session import persisted
 
@@ -64,7 +66,12 @@ def candidate_features(finding: Column, dictionary: Sequence[str]) -> Column:
 
 
 def _listed(value: Column, entries: Sequence[str]) -> Column:
-    return value.isin(list(entries)) if entries else F.lit(False)
+    """Membership in a hash table that is one literal. ``isin`` would add a plan node per entry."""
+    buckets = [[] for _ in range(len(entries) // 2 + 1)]
+    for entry in entries:
+        buckets[zlib.crc32(entry.encode()) % len(buckets)].append(entry)
+    bucket = constant(buckets, "array<array<string>>")[F.crc32(value) % len(buckets)]
+    return F.array_contains(bucket, value)
 
 
 def _covered(lowered: Column, dictionary: Sequence[str]) -> Column:

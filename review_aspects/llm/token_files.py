@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from review_aspects.llm.kernels import vbyte
 from review_aspects.llm.kernels.ragged import as_binary, as_lists, bounded, offsets_of
 from review_aspects.llm.runtime import Shared, id_and_text, written
-from review_aspects.llm.tokenization import token_counts
+from review_aspects.llm.tokenization import CHARACTERS_PER_LOOKUP, token_counts
 from review_aspects.session import broadcast_if_small
 from review_aspects.sources.filesystem import escape_glob
 
@@ -54,7 +54,7 @@ def write_token_files(docs: DataFrame, tokenizer: Shared, folder: str) -> None:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, ids_before = TaskContext.get().partitionId(), 0
-        for batch in bounded(batches):
+        for batch in bounded(batches, CHARACTERS_PER_LOOKUP):
             ids, offsets = tokenizer.value.encode(batch["text"])
             yield _blocks(shard, ids_before, batch["doc_id"], rank_of_id.take(ids), offsets)
             ids_before += len(ids)

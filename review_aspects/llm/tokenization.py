@@ -18,6 +18,7 @@ from review_aspects.llm.kernels.ragged import as_binary, bounded
 from review_aspects.llm.runtime import Shared, id_and_text
 
 BYTES_PER_ID = 4
+CHARACTERS_PER_LOOKUP = 3_000_000  # each lookup passes over all the chunks that are remembered
 
 
 def load_tokenizer(spark: SparkSession, path: str | None = None, end_id: int = 2) -> Shared:
@@ -34,7 +35,7 @@ def tokenize(docs: DataFrame, tokenizer: Shared) -> DataFrame:
     """``doc_id`` and ``ids`` for each row. A null or empty text has only the end id."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
+        for batch in bounded(batches, CHARACTERS_PER_LOOKUP):
             ids = as_binary(*tokenizer.value.encode(batch["text"]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
@@ -45,7 +46,7 @@ def token_counts(docs: DataFrame, tokenizer: Shared) -> DataFrame:
     """``token_id`` and ``uses`` over all documents: at most one row per id of the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
+        for batch in bounded(batches, CHARACTERS_PER_LOOKUP):
             uses = np.bincount(tokenizer.value.encode(batch["text"])[0])
             used = np.flatnonzero(uses)
             yield pa.record_batch({"token_id": used, "uses": uses[used]})
