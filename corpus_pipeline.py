@@ -12,7 +12,7 @@ from review_aspects.llm.decontamination import benchmark_matches
 from review_aspects.llm.jobs import packing_manifest, read_table
 from review_aspects.llm.language_id import UNDETERMINED, identify_languages, learn_languages
 from review_aspects.llm.near_duplicates import near_duplicate_groups
-from review_aspects.llm.runtime import workspace
+from review_aspects.llm.runtime import computed, workspace
 from review_aspects.llm.secret_scan import starter_model, with_scan
 from review_aspects.session import broadcast_if_small, checkpoint
 
@@ -21,7 +21,7 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes texts without letters, and those in no language that the ``lang`` tags teach."""
+    """Removes texts without letters, and those without a main language among the ``lang`` tags."""
     found = identify_languages(docs, learn_languages(docs))
     unknown = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SCORE)
     return _without(docs, found.where(unknown))
@@ -77,5 +77,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ids are not rejected. While those are few, no text is shuffled."""
-    ids = broadcast_if_small(checkpoint(rejected.select(F.col("doc_id").alias("rejected_id"))))
+    ids = broadcast_if_small(computed(rejected.select(F.col("doc_id").alias("rejected_id"))))
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["rejected_id"]), "left_anti")
