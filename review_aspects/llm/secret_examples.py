@@ -88,7 +88,7 @@ def _values(words: Column) -> dict[str, Column]:
     camel_case = F.array_join(F.transform(some_words, lambda word: F.initcap(word)), "")
     separated = F.replace(F.array_join(some_words, " "), F.lit(" "), _one_of("_-/.", "separator"))
     return {
-        "hex": in_any_case(F.left(digits, 32 + 8 * _below(5, "size"))),
+        "hex": in_any_case(F.left(digits, 16 + 4 * _below(13, "size"))),
         "base64": F.left(base64, 24 + _below(41, "size")),
         "alphanumeric": F.left(letters, 20 + _below(30, "size")),
         "prefixed": F.concat(

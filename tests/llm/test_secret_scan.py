@@ -27,6 +27,7 @@ def test_secrets_are_masked_and_their_look_alikes_are_not(spark, model):
     secret = {
         '😂 token = "{}" and so on': HEX,
         "use {} to log in": "AKIA" + "Q7ZR4MX2KD9WPL3T",
+        "password={}": HEX[:20],
         "password: {}": "r8Tq2!xZk7#d",
         "Authorization: Bearer {}": "Zk3vQ9xLm2PqR7sTb1NwY5cHd8JfG4aE",
     }
