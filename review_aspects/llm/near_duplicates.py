@@ -21,15 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_aspects.llm.components import connected_components
-from review_aspects.llm.kernels.ragged import as_lists, bounded, changes, from_lists
-from review_aspects.llm.kernels.shingles import owners, shingle_sets
+from review_aspects.llm.kernels.ragged import as_lists, bounded
+from review_aspects.llm.kernels.shingles import shingle_sets
 from review_aspects.llm.metric_join import MetricJoin
-from review_aspects.llm.runtime import Workspace, id_and_text, shuffle_partitions, workspace
+from review_aspects.llm.owned_shingles import owned_shingles
+from review_aspects.llm.runtime import Workspace, id_and_text, workspace
 from review_aspects.session import broadcast_if_small, checkpoint
 
-_SHINGLES_PER_SHARD = 1_000_000
-_SEVERAL = np.iinfo(np.int64).min  # stands for the owner of a shingle that several sets hold
-
 
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, join: MetricJoin = MetricJoin()
@@ -105,38 +103,10 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
 def _without_loners(classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id`` and ``copies`` of the sets that may have a link.
 
-    A shingle that no other document holds counts against a set in every comparison. Looking for
-    such shingles among the non-negative hashes halves the shuffle; the count is then a lower bound,
-    so a set that it rules out is still ruled out rightly.
+    A shingle that no other document holds counts against a set in every comparison.
     """
     volume = classes.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0
-    shards = max(volume // (2 * _SHINGLES_PER_SHARD) + 1, shuffle_partitions(texts.sparkSession))
-    shard_width = np.iinfo(np.int64).max // shards
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            shingles, offsets = shingle_sets(batch["text"], width)
-            holders = np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets))
-            # However common a shingle is, a batch sends it once.
-            shingles, holders = owners(shingles[shingles >= 0], holders[shingles >= 0], _SEVERAL)
-            shard = shingles // shard_width
-            bounds = np.append(np.flatnonzero(changes(shard)), len(shard))
-            lists = {"shingles": as_lists(shingles, bounds), "holders": as_lists(holders, bounds)}
-            yield pa.record_batch({"shard": shard[bounds[:-1]], **lists})
-
-    def count(shard: pa.Table) -> pa.Table:
-        shingles, holders = (from_lists(shard[name])[0] for name in ("shingles", "holders"))
-        holders = owners(shingles, holders, _SEVERAL)[1]
-        doc_ids, owned = np.unique(holders[holders != _SEVERAL], return_counts=True)
-        return pa.table({"doc_id": doc_ids, "owned": owned})
-
-    owned = (
-        texts.mapInArrow(post, "shard bigint, shingles array<bigint>, holders array<bigint>")
-        .groupBy("shard")
-        .applyInArrow(count, "doc_id bigint, owned bigint")
-        .groupBy("doc_id")
-        .agg(F.sum("owned").alias("owned"))
-    )
+    owned = owned_shingles(texts, width, volume)
     shareable = F.col("n_shingles") - F.coalesce("owned", F.lit(0))
     possible = 100 * shareable >= percent * F.col("n_shingles")
     return classes.join(owned, "doc_id", "left").where(possible).select("doc_id", "copies")
