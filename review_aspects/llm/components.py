@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from review_aspects.llm.runtime import Workspace
+from review_aspects.llm.runtime import Workspace, with_group_value
 
 
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
@@ -30,8 +30,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    smallest = F.least("node", F.min("other")).alias("smallest")
-    return edges.join(edges.groupBy("node").agg(smallest), "node")
+    return with_group_value(edges, "node", F.min(F.least("node", "other")).alias("smallest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from review_aspects.llm.kernels.ragged import as_lists, bounded
 from review_aspects.llm.kernels.shingles import shingle_sets
 from review_aspects.llm.metric_join import MetricJoin
 from review_aspects.llm.owned_shingles import owned_shingles
-from review_aspects.llm.runtime import Workspace, id_and_text, workspace
+from review_aspects.llm.runtime import Workspace, id_and_text, with_group_value, workspace
 from review_aspects.session import broadcast_if_small, checkpoint
 
 
@@ -115,9 +115,8 @@ def _without_loners(classes: DataFrame, texts: DataFrame, width: int, percent: i
 def _first_regions(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """``doc_id`` and ``region`` of the sets that share one of their rarest shingles."""
     postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-    rarity = postings.groupBy("shingle").agg(F.count("*").alias("holders"))
     ordered = (
-        postings.join(rarity, "shingle")
+        with_group_value(postings, "shingle", F.count("*").alias("holders"))
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("by_rarity"))
@@ -126,6 +125,6 @@ def _first_regions(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     enough = F.expr(f"int(bigint(size(by_rarity)) * {100 - percent} DIV 100 + 1)")
     rarest = ordered.select("doc_id", F.inline(F.slice("by_rarity", 1, enough)))
     rarest = work.keep(rarest.where("holders > 1").drop("holders"))
-    firsts = rarest.groupBy("shingle").agg(F.min("doc_id").alias("other"))
-    edges = rarest.join(firsts, "shingle").select(F.col("doc_id").alias("node"), "other")
+    firsts = with_group_value(rarest, "shingle", F.min("doc_id").alias("other"))
+    edges = firsts.select(F.col("doc_id").alias("node"), "other")
     return connected_components(work.keep(edges.distinct()), work).toDF("doc_id", "region")

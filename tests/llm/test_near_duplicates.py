@@ -5,16 +5,17 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from review_aspects.functions.constants import constant_frame
 from review_aspects.llm import jobs, metric_join
 from review_aspects.llm.components import connected_components
 from review_aspects.llm.metric_join import MetricJoin
 from review_aspects.llm.near_duplicates import near_duplicate_groups
-from review_aspects.llm.runtime import workspace
+from review_aspects.llm.runtime import with_group_value, workspace
 from review_aspects.session import MAX_BROADCAST_ROWS, overridden
 from tests.llm.corpus import ODD_TEXTS, documents, identified, prose
-from tests.support import rows_of, table_rows
+from tests.support import final_plan, rows_of, table_rows
 
 
 def shingles(text: str | None) -> set:
@@ -99,6 +100,21 @@ def test_recursive_regions_and_crowds_count_every_link_once(spark, monkeypatch):
     assert found == all_pairs(sets) and len(levels) >= 2
 
 
+def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark):
+    rows = spark.range(9_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    }
+    with overridden(spark, as_if_large):
+        counted = with_group_value(rows, "key", F.count("*").alias("size"))
+        assert "skew=true" in final_plan(counted)
+    assert rows_of(counted.groupBy("size").count()) == [(1, 6_000), (3_000, 3_000)]
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_a_long_chain_is_one_component(spark, shuffled):
     nodes = random.Random(2).sample(range(100), 100) if shuffled else range(100)
