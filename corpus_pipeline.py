@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all
 that the stage before it kept. All but the last return the columns that they were given. Documents
-are identified by ``doc_id``, and no documents give no rows.
+are identified by ``doc_id``, so rows without one are kept or removed together. Null and empty texts
+go in the first stage, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -4,8 +4,10 @@ import gzip
 
 import pytest
 
-from review_aspects import read_dictionaries, read_review_lines
+from review_aspects import dictionary_paths, read_dictionaries, read_review_lines
+from review_aspects.cli import main
 from review_aspects.functions.constants import constant_frame
+from review_aspects.plans.report import legacy_charset_report
 from review_aspects.sources.dictionary_files import (
     CharsetError,
     dictionary_entries,
@@ -73,6 +75,25 @@ def test_a_dictionary_in_another_charset_is_named(spark, tmp_path, encoding, con
         read_dictionaries(spark, str(tmp_path), {1: "music.txt", 2: "plain.txt"}, encoding)
 
 
+def test_the_report_is_the_same_from_either_charset(spark, awkward):
+    legacy = rows_of(legacy_charset_report(spark, awkward))
+    assert legacy == rows_of(legacy_charset_report(spark, awkward, "utf-8"))
+    assert any(mentions for *_, mentions in legacy)
+
+
+def test_the_command_line_takes_the_charset(spark, tmp_path, capsys):
+    for leaf, path in dictionary_paths().items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_bytes("配乐".encode("gbk") * (leaf == 18))
+    (tmp_path / "feed.txt").write_text("1,9,t,配乐好\n", encoding="utf-8")
+    command = ["report", "--reviews", f"{tmp_path}/feed.txt", "--dictionaries", str(tmp_path)]
+    main([*command, "--encoding", "gbk"])
+    assert "音乐  :   1" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(command)
+    assert "音乐.txt" in capsys.readouterr().err
+
+
 def test_two_leaves_may_share_a_file(spark, files, tmp_path):
     write_dictionary_files(files, str(tmp_path))
     shared = dict.fromkeys([1, 2], "乙/blank.txt")
