@@ -1,14 +1,17 @@
 """Packs tokenized documents into as few training sequences as it can, without needless cuts."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from review_aspects.functions.constants import constant_frame
+from review_aspects.functions.constants import constant, constant_frame
 from review_aspects.llm.packing_plan import Run, plan_packing
 from review_aspects.llm.runtime import computed, shuffle_partitions
 from review_aspects.llm.tokenization import BYTES_PER_ID
 
 CAPACITY = 1024
+_GROUPS_PER_TASK = 4
 _RUNS = ", ".join(f"{name} bigint" for name in Run._fields)
 
 
@@ -40,16 +43,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     place, and both columns are null.
     """
     spark = pieces.sparkSession
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(4 * shuffle_partitions(spark)))
-    rows = computed(
-        pieces.select(
-            F.struct("*").alias("row"),
-            F.coalesce(F.col("length").cast("bigint"), F.lit(0)).alias("length"),
-            salt.alias("salt"),
-        )
-    )
-    histogram = rows.where(F.col("length").between(1, capacity)).groupBy("length").count()
-    plan = plan_packing(dict(histogram.collect()), capacity)
+    length = F.col("length").cast("bigint")
+    usable = F.when(length.between(1, capacity), length).otherwise(0)
+    rows = computed(pieces.select(F.struct("*").alias("row"), usable.alias("length")))
+    histogram = dict(rows.groupBy("length").count().collect())
+    plan = plan_packing({size: count for size, count in histogram.items() if size}, capacity)
     runs = constant_frame(spark, plan, _RUNS).withColumnRenamed("length", "run_length")
 
     place = F.col("rank") - F.col("first_rank")
@@ -57,7 +55,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     sequence_id = F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))
     offset = F.col("first_offset") + place % F.col("per_sequence") * F.col("length")
     placed = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
-    joined = _ranked_by_length(rows).join(F.broadcast(runs), in_run, "left")
+    joined = _ranked_by_length(rows, histogram).join(F.broadcast(runs), in_run, "left")
     return joined.select(placed.alias("row")).select("row.*")
 
 
@@ -73,11 +71,24 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_by_length(rows: DataFrame) -> DataFrame:
-    """Numbers the pieces of each length from 0. The salt keeps a common length out of one task."""
-    salts_so_far = Window.partitionBy("length").orderBy("salt")
-    earlier = (F.sum("count").over(salts_so_far) - F.col("count")).alias("earlier")
-    groups = rows.groupBy("length", "salt").count().select("length", "salt", earlier)
-    in_group = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece")
+def _ranked_by_length(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
+    """Numbers the pieces of each length from 0, in one shuffle.
+
+    Each length is salted in proportion to its share of the pieces. That gives even groups, at most
+    one per length and ``_GROUPS_PER_TASK`` per task, whose sizes say where each starts counting.
+    """
+    spark, pieces = rows.sparkSession, max(sum(histogram.values()), 1)
+    spare = _GROUPS_PER_TASK * shuffle_partitions(spark)
+    lengths = range(max(histogram, default=0) + 1)
+    salts = constant([1 + spare * histogram.get(n, 0) // pieces for n in lengths], "array<int>")
+    salt = F.pmod(F.hash("row.doc_id", "row.piece"), salts[F.col("length")])
+    salted, keys = rows.withColumn("salt", salt), ["length", "salt"]
+
+    counted, firsts = Counter(), []
+    for length, group, size in sorted(salted.groupBy(keys).count().collect()):
+        firsts.append((length, group, counted[length]))
+        counted[length] += size
+    groups = constant_frame(spark, firsts, "length bigint, salt int, earlier bigint")
+    in_group = Window.partitionBy(keys).orderBy("row.doc_id", "row.piece")
     rank = F.col("earlier") + F.row_number().over(in_group) - 1
-    return rows.join(groups, ["length", "salt"]).select("row", "length", rank.alias("rank"))
+    return salted.join(F.broadcast(groups), keys).select("row", "length", rank.alias("rank"))
