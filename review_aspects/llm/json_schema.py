@@ -2,84 +2,194 @@
 
 import json
 import operator
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from review_aspects.llm.expressions import let
+
+Schema = Mapping | bool
+
 # Each JSON type, as ``schema_of_variant`` spells it.
 _TYPES = {
-    "object": "OBJECT.*",
-    "array": "ARRAY.*",
+    "object": "OBJECT",
+    "array": "ARRAY",
     "string": "STRING",
     "boolean": "BOOLEAN",
     "null": "VOID",
-    "number": "BIGINT|DOUBLE|DECIMAL.*",
+    "number": "BIGINT|DOUBLE|DECIMAL",
     "integer": r"BIGINT|DECIMAL\(\d+,0\)",
 }
 # Each limit: the type that it applies to, and the comparison that breaks it.
 _LIMITS = {
     "minimum": ("number", operator.lt),
     "maximum": ("number", operator.gt),
+    "exclusiveMinimum": ("number", operator.le),
+    "exclusiveMaximum": ("number", operator.ge),
     "minLength": ("string", operator.lt),
     "maxLength": ("string", operator.gt),
     "minItems": ("array", operator.lt),
     "maxItems": ("array", operator.gt),
+    "minProperties": ("object", operator.lt),
+    "maxProperties": ("object", operator.gt),
+}
+_CHECKED = {
+    *("type", "enum", "const", "pattern", "items", "uniqueItems"),
+    *("required", "properties", "additionalProperties"),
+    *("$ref", "allOf", "anyOf", "oneOf", "not"),
+    *_LIMITS,
+}
+_ANNOTATIONS = {
+    *("$schema", "$comment", "$defs", "definitions"),
+    *("title", "description", "default", "deprecated", "examples", "format"),
 }
-_CHECKED = {"type", "enum", "pattern", "required", "properties", "additionalProperties", "items"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
 
-def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
+def violations(value: Column, schema: Schema) -> Column:
     """An array of ``"<path>: <keyword>"`` for what a variant breaks; empty if it is absent.
 
-    A schema with a keyword that cannot be checked, such as ``$ref`` or ``oneOf``, is refused.
+    ``$ref`` may point to any named part of the same schema. A schema that is recursive, or that has
+    a keyword which cannot be checked, is refused.
     """
-    unknown = set(schema) - _CHECKED - _ANNOTATIONS - set(_LIMITS)
-    if unknown or isinstance(schema.get("additionalProperties"), Mapping):
-        raise ValueError(f"unsupported at {path}: {sorted(unknown) or ['additionalProperties']}")
+    return _Scope(schema).check_each(F.array(value), schema)
+
+
+@dataclass(frozen=True)
+class _Scope:
+    """A place in the value, and the references that were followed to reach its schema."""
+
+    root: Schema
+    path: str = "$"
+    followed: tuple[str, ...] = ()
+
+    def check_each(self, values: Column, schema: Schema) -> Column:
+        """The violations of an array of variants."""
+
+        def checked(value: Column) -> Column:
+            return _unpacked(value, lambda node: self._check(node, schema))
+
+        found = F.flatten(F.transform(F.array_compact(values), checked))
+        return F.array_distinct(found)
+
+    def _check(self, node: Column, schema: Schema) -> Column:
+        if isinstance(schema, bool):
+            return self._check(node, {} if schema else {"not": {}})
+        if unknown := set(schema) - _CHECKED - _ANNOTATIONS:
+            raise ValueError(f"unsupported at {self.path}: {sorted(unknown)}")
+        broken = _broken_keywords(node, schema) | self._broken_choices(node, schema)
+        found = [F.when(test, F.lit([f"{self.path}: {rule}"])) for rule, test in broken.items()]
+        found += self._within(node, schema)
+        found += [self._check(node, part) for part in schema.get("allOf", ())]
+        if "$ref" in schema:
+            found.append(self._referred(node, schema["$ref"]))
+        return F.flatten(F.array_compact(F.array(*found).cast("array<array<string>>")))
+
+    def _broken_choices(self, node: Column, schema: Mapping) -> dict[str, Column]:
+        def met(options: list[Schema]) -> Column:
+            fits = [(F.size(self._check(node, option)) == 0).cast("int") for option in options]
+            return sum(fits, F.lit(0))
+
+        broken = {}
+        if "anyOf" in schema:
+            broken["anyOf"] = met(schema["anyOf"]) == 0
+        if "oneOf" in schema:
+            broken["oneOf"] = met(schema["oneOf"]) != 1
+        if "not" in schema:
+            broken["not"] = met([schema["not"]]) == 1
+        return broken
 
-    def is_a(*types: str) -> Column:
-        return F.schema_of_variant(value).rlike(f"(?s)^(?:{'|'.join(_TYPES[t] for t in types)})$")
+    def _within(self, node: Column, schema: Mapping) -> list[Column]:
+        """The violations of an object's members and of an array's items."""
+        properties, fields = schema.get("properties", {}), node["object"]
+        parts = [
+            (f".{name}", F.array(F.try_element_at(fields, F.lit(name))), part)
+            for name, part in properties.items()
+        ]
+        if isinstance(others := schema.get("additionalProperties"), Mapping):
+            parts.append((".*", F.map_values(_unlisted(fields, properties)), others))
+        if "items" in schema:
+            parts.append(("[]", node["array"], schema["items"]))
+        return [
+            replace(self, path=self.path + step).check_each(values, part)
+            for step, values, part in parts
+        ]
 
-    def read(json_type: str, sql_type: str) -> Column:
-        return F.when(is_a(json_type), F.try_variant_get(value, "$", sql_type))
+    def _referred(self, node: Column, pointer: str) -> Column:
+        origin, *steps = pointer.split("/")
+        if origin != "#" or pointer in self.followed:
+            raise ValueError(f"unsupported at {self.path}: {pointer} is external or recursive")
+        schema = self.root
+        for step in steps:
+            name = step.replace("~1", "/").replace("~0", "~")
+            if not isinstance(schema, Mapping) or name not in schema:
+                raise ValueError(f"unsupported at {self.path}: {pointer} leads nowhere")
+            schema = schema[name]
+        return replace(self, followed=(*self.followed, pointer))._check(node, schema)
 
-    fields, items = read("object", "map<string,variant>"), read("array", "array<variant>")
-    text, properties = read("string", "string"), schema.get("properties", {})
+
+def _unpacked(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a struct with the variant, its ``kind``, and its content under its JSON type."""
+
+    def node(kind: Column) -> Column:
+        def read(json_type: str, sql_type: str) -> Column:
+            content = F.try_variant_get(value, "$", sql_type)
+            return F.when(_is_a(kind, json_type), content).alias(json_type)
+
+        return F.struct(
+            value.alias("value"),
+            kind.alias("kind"),
+            read("object", "map<string,variant>"),
+            read("array", "array<variant>"),
+            read("string", "string"),
+            read("number", "double"),
+        )
+
+    return let(let(F.schema_of_variant(value), node), body)
+
+
+def _broken_keywords(node: Column, schema: Mapping) -> dict[str, Column]:
+    """For each keyword that needs no further schema, whether the value breaks it."""
+    fields, items = node["object"], node["array"]
     sizes = {
-        "number": read("number", "double"), "string": F.length(text), "array": F.array_size(items)
+        "number": node["number"],
+        "string": F.length(node["string"]),
+        "array": F.array_size(items),
+        "object": F.array_size(F.map_keys(fields)),
     }
-
     broken = {
         keyword: breaks(sizes[json_type], schema[keyword])
         for keyword, (json_type, breaks) in _LIMITS.items()
         if keyword in schema
     }
     if "type" in schema:
-        wanted = schema["type"]
-        broken["type"] = ~is_a(wanted) if isinstance(wanted, str) else ~is_a(*wanted)
+        wanted = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+        broken["type"] = ~_is_a(node["kind"], *wanted)
     if "enum" in schema:
-        choices = [F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"]]
-        broken["enum"] = ~F.to_json(value).isin(choices)
+        broken["enum"] = ~F.to_json(node["value"]).isin([*map(_canonical, schema["enum"])])
+    if "const" in schema:
+        broken["const"] = F.to_json(node["value"]) != _canonical(schema["const"])
     if "pattern" in schema:
-        broken["pattern"] = ~text.rlike(schema["pattern"])
+        broken["pattern"] = ~node["string"].rlike(schema["pattern"])
+    if schema.get("uniqueItems"):
+        different = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+        broken["uniqueItems"] = F.array_size(different) < sizes["array"]
     if schema.get("additionalProperties") is False:
-        broken["additionalProperties"] = F.exists(
-            F.map_keys(fields), lambda k: ~k.isin(list(properties))
-        )
+        others = _unlisted(fields, schema.get("properties", {}))
+        broken["additionalProperties"] = F.array_size(F.map_keys(others)) > 0
     for name in schema.get("required", ()):
         broken[f"required {name}"] = ~F.map_contains_key(fields, name)
+    return broken
+
+
+def _is_a(kind: Column, *types: str) -> Column:
+    return kind.rlike(f"^(?:{'|'.join(_TYPES[name] for name in types)})")
+
 
-    found = [F.when(test, F.array(F.lit(f"{path}: {rule}"))) for rule, test in broken.items()]
-    for name, part in properties.items():
-        field = F.try_element_at(fields, F.lit(name))
-        found.append(_in_each(F.array(field), part, f"{path}.{name}"))
-    if "items" in schema:
-        found.append(_in_each(items, schema["items"], f"{path}[]"))
-    lists = F.array(*found).cast("array<array<string>>")
-    return F.array_distinct(F.flatten(F.array_compact(lists)))
+def _unlisted(fields: Column, properties: Mapping) -> Column:
+    return F.map_filter(fields, lambda name, _: ~name.isin(list(properties)))
 
 
-def _in_each(values: Column, schema: Mapping, path: str) -> Column:
-    return F.flatten(F.transform(values, lambda value: violations(value, schema, path)))
+def _canonical(value: object) -> Column:
+    return F.to_json(F.parse_json(F.lit(json.dumps(value))))

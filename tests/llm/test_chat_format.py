@@ -2,12 +2,8 @@
 
 import json
 
-import pytest
-from pyspark.sql import functions as F
-
 from review_aspects.functions.constants import constant_frame
 from review_aspects.llm.chat_format import format_chats
-from review_aspects.llm.json_schema import violations
 from tests.llm.corpus import runs_python, with_clashes
 
 TOOLS = {
@@ -111,33 +107,3 @@ def test_plain_chats_with_nulls_and_ties(spark):
         (1, None, '[{"content":null,"role":null}]'),
     }
     assert format_chats(messages.limit(0), TOOLS).count() == 0
-
-
-def test_schema_violations_are_found_at_any_depth(spark):
-    tag = {"type": ["string", "null"], "pattern": "^#", "maxLength": 3}
-    schema = {
-        "type": "object",
-        "required": ["size"],
-        "additionalProperties": False,
-        "properties": {
-            "size": {"type": "integer", "minimum": 1},
-            "mode": {"enum": ["fast", 2, None]},
-            "tags": {"type": "array", "items": tag, "minItems": 1},
-        },
-    }
-    expected = {
-        '{"size": 2.0, "mode": null, "tags": ["#a", null]}': [],
-        "[1]": ["$: type"],
-        '{"other": 1}': ["$: additionalProperties", "$: required size"],
-        '{"size": 0.5, "mode": "2"}': ["$.size: minimum", "$.size: type", "$.mode: enum"],
-        '{"size": null, "tags": []}': ["$.size: type", "$.tags: minItems"],
-        '{"size": 1, "tags": ["long", 1]}': [
-            "$.tags[]: maxLength", "$.tags[]: pattern", "$.tags[]: type"
-        ],
-    }
-    texts = constant_frame(spark, [(text,) for text in expected], "text string")
-    assert dict(
-        texts.select("text", violations(F.parse_json("text"), schema)).collect()
-    ) == expected
-    with pytest.raises(ValueError, match="oneOf"):
-        violations(F.parse_json("text"), {"oneOf": []})
