@@ -2,6 +2,9 @@
 
 A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls``, as the
 module of that name describes them, or, if it is a result, a ``tool_call_id``.
+
+Only a narrow table of call identifiers is stored. Results are hash-joined with it, and every other
+text is shuffled once, into its conversation.
 """
 
 from collections.abc import Mapping
@@ -10,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_aspects.functions.arrays import once
-from review_aspects.functions.text import digest
 from review_aspects.llm import tool_calls
+from review_aspects.llm.expressions import total
 from review_aspects.session import broadcast_if_small, checkpoint
 
 _OPTIONAL = {
@@ -29,145 +32,173 @@ def format_chats(
 ) -> DataFrame:
     """Per conversation: ``conv_id``, ``part``, ``chat``, counts, ``problems`` and ``valid``.
 
-    ``chat`` is a JSON array without white space and with sorted keys, so equal chats are equal
-    strings. See ``link_messages`` for its order and its problems.
+    ``tools`` maps each tool's name to the JSON Schema of its arguments. ``chat`` is a JSON array
+    without white space and with sorted keys, so equal chats are equal strings. The calls of a
+    message are in topological order, and their results follow it directly, in that same order.
+
+    Nothing is dropped for being wrong. A problem names the ``call_id`` and is ``unknown_tool``,
+    ``malformed_arguments``, a schema violation, ``cyclic_reference``, ``unknown_reference`` (to no
+    call, or to a later message), ``duplicate_id``, ``missing_result``, ``duplicate_result``,
+    ``early_result`` or ``orphan_result``.
 
     A conversation is gathered ``part_turns`` turns at a time, so a longer one comes in several
-    parts. Where turn numbers repeat so often that a part has over ``part_messages`` messages, it is
-    dealt over several rows, none of them valid. Null ids form one conversation, and null turns a
-    null part. No rows give no rows.
+    parts. Where a part still has over ``part_messages`` different messages, it is dealt over
+    several rows, none of them valid.
+
+    Repeated rows count once, ties in ``turn`` are ordered by their JSON, and null roles and texts
+    are JSON nulls. Null ids form one conversation, and null turns a null part. Other columns are
+    ignored, and no rows give no rows.
     """
+    messages = _normalised(messages)
+    identifiers = checkpoint(_identifiers(messages)).hint("shuffle_hash")
     part = F.struct("conv_id", F.floor(F.col("anchor") / part_turns).alias("part"))
-    linked = checkpoint(link_messages(messages, tools).withColumn("key", part))
-    sizes = linked.groupBy("key").agg(F.ceil(F.count("*") / part_messages).alias("rows"))
-    crowded = broadcast_if_small(checkpoint(sizes.where("rows > 1")))
-
-    in_order = F.sort_array(F.collect_list(F.struct("anchor", "rank", "turn", "json")))
-    problems = F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems"))))
-    return (
-        linked.join(crowded, "key", "left")
-        .groupBy("key.conv_id", "key.part", F.pmod(F.hash("turn", "json"), "rows").alias("dealt"))
+    placed = _spoken(messages, tools).unionByName(_results(messages, identifiers))
+    crowded = _crowded_parts(placed.withColumn("key", part), part_messages)
+    entries = placed.unionByName(_link_problems(messages, identifiers), allowMissingColumns=True)
+
+    # Calls that differ only in their spelling have one JSON form, yet are two messages.
+    spelling = F.when(F.col("n_calls") > 0, F.col("fingerprint"))
+    message = F.struct("anchor", "rank", "turn", "json", "n_calls", spelling.alias("spelling"))
+    chats = (
+        entries.withColumn("key", part)
+        .join(crowded, "key", "left")
+        .groupBy("key.conv_id", "key.part", F.pmod("fingerprint", "rows").alias("dealt"))
         .agg(
-            F.format_string("[%s]", F.array_join(in_order["json"], ",")).alias("chat"),
-            F.count("*").alias("n_messages"),
-            F.sum("n_calls").alias("n_calls"),
-            F.count_if(F.col("rank") > 0).alias("n_results"),
-            problems.alias("problems"),
+            F.sort_array(F.collect_set(F.when(F.isnotnull("json"), message))).alias("messages"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
         )
-        .withColumn("valid", (F.size("problems") == 0) & F.col("dealt").isNull())
-        .drop("dealt")
+    )
+    return chats.select(
+        "conv_id",
+        "part",
+        F.concat(F.lit("["), F.array_join("messages.json", ","), F.lit("]")).alias("chat"),
+        F.size("messages").cast("bigint").alias("n_messages"),
+        total(F.col("messages.n_calls")).alias("n_calls"),
+        F.size(F.array_remove("messages.rank", 0)).cast("bigint").alias("n_results"),
+        "problems",
+        ((F.size("problems") == 0) & F.isnull("dealt")).alias("valid"),
     )
 
 
-def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Each message's ``conv_id``, ``turn``, ``json``, ``n_calls``, ``problems`` and place.
+def _normalised(messages: DataFrame) -> DataFrame:
+    """The known columns, with ``is_result`` and a ``fingerprint`` that repeated rows share."""
+    for name in _OPTIONAL.keys() - set(messages.columns):
+        messages = messages.withColumn(name, F.lit(None).cast(_OPTIONAL[name]))
+    calls = F.coalesce(F.array_compact("tool_calls"), F.array())
+    answers = F.col("role").eqNullSafe("tool") | F.isnotnull("tool_call_id")
+    return messages.select(
+        "conv_id",
+        "turn",
+        "role",
+        "text",
+        "tool_call_id",
+        calls.alias("tool_calls"),
+        (answers & (F.size(calls) == 0)).alias("is_result"),
+        F.xxhash64("turn", "role", F.isnull("text"), "text", F.to_json(calls)).alias("fingerprint"),
+    )
 
-    ``tools`` maps each tool's name to the JSON Schema of its arguments. The calls of a message are
-    put in topological order. Sorting by ``anchor`` and ``rank`` puts their results directly after
-    it, in that same order. Repeated rows count once, null roles and texts are JSON nulls, and other
-    columns are ignored.
 
-    Nothing is dropped for being wrong. A problem names the ``call_id`` and is ``unknown_tool``,
-    ``malformed_arguments``, a schema violation, ``cyclic_reference``, ``unknown_reference`` (to no
-    call, or to a later message), ``duplicate_id``, ``missing_result``, ``duplicate_result``,
-    ``early_result`` or ``orphan_result``.
-    """
-    prepared = checkpoint(_prepared(messages, tools))
-    calls = prepared.select("*", F.posexplode("calls").alias("place", "call"))
-    results = prepared.where("is_result")
-    made = _by_identifier(
-        calls, "call.id", origin=F.min(F.struct("turn", "place")), times_made=F.count("*")
-    )
-    answered = _by_identifier(results, "tool_call_id", times_answered=F.count("*"))
+def _identifiers(messages: DataFrame) -> DataFrame:
+    """One row for each identifier that a call has, however often it is used.
 
-    spoken = (
-        prepared.where("NOT is_result")
-        .join(_link_problems(calls, made, answered), "message", "left")
-        .withColumns({"anchor": F.col("turn"), "rank": F.lit(0)})
-    )
-    orphan = F.col("origin").isNull()
-    returned = _looked_up(results, "tool_call_id", made).withColumns(
-        {
-            "anchor": F.when(orphan, F.col("turn")).otherwise(F.col("origin.turn")),
-            "rank": F.when(orphan, 0).otherwise(F.col("origin.place") + 1),
-            "more": tool_calls.problems(
-                F.col("tool_call_id"),
-                orphan_result=orphan,
-                early_result=F.col("turn") < F.col("origin.turn"),
-            ),
-        }
+    ``origin`` is the turn and place of its first call. Something happened twice if its smallest and
+    largest fingerprints differ, which repeated rows cannot bring about.
+    """
+    is_result, fingerprint = F.col("is_result"), F.col("fingerprint")
+    ordered = tool_calls.in_topological_order(F.col("tool_calls"))
+    ids = F.when(is_result, F.array("tool_call_id")).otherwise(ordered["id"])
+    call = F.when(~is_result, fingerprint.bitwiseXOR(F.col("place")))
+    result = F.when(is_result, fingerprint)
+    return (
+        messages.select("*", F.posexplode_outer(ids).alias("place", "call_id"))
+        .where(F.isnotnull("call_id"))
+        .groupBy(_link("call_id"))
+        .agg(
+            F.min(F.when(~is_result, F.struct("turn", "place"))).alias("origin"),
+            (F.min(call) != F.max(call)).alias("duplicate_id"),
+            F.min(result).isNull().alias("missing_result"),
+            (F.min(result) != F.max(result)).alias("duplicate_result"),
+        )
+        .where(F.isnotnull("origin"))
     )
-    problems = F.sort_array(F.concat("problems", F.coalesce("more", F.array())))
-    columns = ["conv_id", "turn", "json", "n_calls", problems.alias("problems"), "anchor", "rank"]
-    return spoken.select(*columns).union(returned.select(*columns))
 
 
-def _prepared(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Each distinct message with its ordered ``calls``, its ``json`` and its own ``problems``."""
-    for name in _OPTIONAL.keys() - set(messages.columns):
-        messages = messages.withColumn(name, F.lit(None).cast(_OPTIONAL[name]))
-    distinct = messages.select("conv_id", "turn", "role", "text", *_OPTIONAL).distinct()
-
-    def as_json(*more: Column) -> Column:
-        return F.to_json(F.struct(F.col("text").alias("content"), "role", *more), _KEEP_NULLS)
-
-    calls, result_id = F.col("calls"), F.col("tool_call_id")
-    has_calls = F.size(calls) > 0
-    is_result = ~has_calls & (F.col("role").eqNullSafe("tool") | result_id.isNotNull())
-    json = (
-        F.when(has_calls, as_json(tool_calls.canonical_calls(calls).alias("tool_calls")))
-        .when(is_result, as_json(result_id))
-        .otherwise(as_json())
-    )
+def _spoken(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """The messages that stay at their own turn, with the problems that need no join."""
+    calls = F.col("calls")
+    with_calls = _as_json(tool_calls.canonical_calls(calls).alias("tool_calls"))
     ordered = once(tool_calls.in_topological_order(F.col("tool_calls")))
-    return distinct.withColumn("calls", ordered).select(
+    spoken = messages.where("NOT is_result").withColumn("calls", ordered)
+    return spoken.select(
         "conv_id",
         "turn",
-        result_id,
-        calls,
+        "fingerprint",
+        F.col("turn").alias("anchor"),
+        F.lit(0).alias("rank"),
+        F.when(F.size(calls) > 0, with_calls).otherwise(_as_json()).alias("json"),
         F.size(calls).alias("n_calls"),
-        digest(F.to_json(F.struct(*distinct.columns))).alias("message"),
-        is_result.alias("is_result"),
-        json.alias("json"),
         tool_calls.call_problems(calls, tools).alias("problems"),
     )
 
 
-def _link_problems(calls: DataFrame, made: DataFrame, answered: DataFrame) -> DataFrame:
-    """Per ``message``, ``more`` problems: those of its calls that only the joins can show."""
-    call_id = F.col("call.id")
-    linked = _looked_up(calls, "call.id", made).join(answered, "link", "left")
-    unmatched = tool_calls.problems(
-        call_id,
-        duplicate_id=F.col("times_made") > 1,
-        missing_result=F.col("times_answered").isNull(),
-        duplicate_result=F.col("times_answered") > 1,
+def _results(messages: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """The results, anchored at the turn of their call and ranked by its place there."""
+    orphan, call_id = F.isnull("origin"), F.col("tool_call_id")
+    early = F.col("turn") < F.col("origin.turn")
+    return _looked_up(messages.where("is_result"), "tool_call_id", identifiers).select(
+        "conv_id",
+        "turn",
+        "fingerprint",
+        F.when(orphan, F.col("turn")).otherwise(F.col("origin.turn")).alias("anchor"),
+        F.when(orphan, 0).otherwise(F.col("origin.place") + 1).alias("rank"),
+        _as_json(call_id).alias("json"),
+        F.lit(0).alias("n_calls"),
+        tool_calls.problems(call_id, orphan_result=orphan, early_result=early).alias("problems"),
+    )
+
+
+def _link_problems(messages: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """The problems of calls that only the join can show, addressed like their messages."""
+    mentions = messages.select(
+        "conv_id", "turn", "fingerprint", F.inline(tool_calls.mentioned_ids(F.col("tool_calls")))
+    )
+    own, unknown = F.col("mentioned").eqNullSafe(F.col("call_id")), F.isnull("origin")
+    problems = tool_calls.problems(
+        F.col("call_id"),
+        duplicate_id=own & F.col("duplicate_id"),
+        missing_result=own & (unknown | F.col("missing_result")),
+        duplicate_result=own & F.col("duplicate_result"),
+        unknown_reference=~own & (unknown | (F.col("origin.turn") > F.col("turn"))),
     )
-    references = _looked_up(calls.withColumn("used", F.explode("call.uses")), "used", made)
-    dangling = F.col("origin").isNull() | (F.col("origin.turn") > F.col("turn"))
-    unresolved = tool_calls.problems(call_id, unknown_reference=dangling)
     return (
-        linked.select("message", F.explode(unmatched).alias("problem"))
-        .union(references.select("message", F.explode(unresolved)))
-        .groupBy("message")
-        .agg(F.collect_set("problem").alias("more"))
+        _looked_up(mentions, "mentioned", identifiers)
+        .select("conv_id", "fingerprint", F.col("turn").alias("anchor"), problems.alias("problems"))
+        .where(F.size("problems") > 0)
     )
 
 
-def _link(call_id: str) -> Column:
-    """A join key under which a null conversation equals a null conversation."""
-    return F.struct("conv_id", F.col(call_id).alias("call_id")).alias("link")
+def _crowded_parts(placed: DataFrame, most: int) -> DataFrame:
+    """``key`` and the number of ``rows`` of each part with over ``most`` different messages.
 
+    A count of rows, which reads no text, clears nearly all parts.
+    """
+    sizes = checkpoint(placed.groupBy("key").count().where(F.col("count") > most))
+    if not sizes.isEmpty():
+        suspects = placed.join(broadcast_if_small(sizes), "key", "semi")
+        different = suspects.select("key", "fingerprint", F.xxhash64("json")).distinct()
+        sizes = checkpoint(different.groupBy("key").count().where(F.col("count") > most))
+    return broadcast_if_small(sizes.select("key", F.ceil(F.col("count") / most).alias("rows")))
 
-def _by_identifier(rows: DataFrame, call_id: str, **aggregates: Column) -> DataFrame:
-    """The build side of a hash join, with one row per identifier however often that is used.
 
-    It is stored, so that the joins come straight from their shuffles and Spark can split hot keys.
-    """
-    groups = rows.where(F.col(call_id).isNotNull()).groupBy(_link(call_id))
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return checkpoint(groups.agg(*named)).hint("shuffle_hash")
+def _as_json(*more: Column) -> Column:
+    return F.to_json(F.struct(F.col("text").alias("content"), "role", *more), _KEEP_NULLS)
+
+
+def _link(call_id: str) -> Column:
+    """A join key under which a null conversation equals a null conversation."""
+    return F.struct("conv_id", F.col(call_id).alias("call_id")).alias("link")
 
 
 def _looked_up(rows: DataFrame, call_id: str, identifiers: DataFrame) -> DataFrame:
+    """Both sides come straight from their shuffles, so Spark can split a hot identifier."""
     return rows.select("*", _link(call_id)).join(identifiers, "link", "left")

@@ -17,24 +17,38 @@ _FIELDS = ("id", "name", "arguments")
 
 
 def in_topological_order(tool_calls: Column) -> Column:
-    """The calls with the ids that each ``uses``, after those that it uses; ties stay as written.
+    """The calls, each after those whose results it uses; ties stay as written.
 
     Calls in or behind a cycle are ``stuck``, and come last.
     """
 
     def with_uses(call: Column) -> Column:
-        uses = F.regexp_extract_all(F.coalesce(call["arguments"], F.lit("")), F.lit(_REFERENCE))
-        return F.struct(*_fields(call, *_FIELDS), F.array_distinct(uses).alias("uses"))
+        return F.struct(*_fields(call, *_FIELDS), _uses(call).alias("uses"))
 
     def ordered(calls: Column) -> Column:
         def ranked(level: Column, place: Column) -> Column:
             rank = level.isNull().alias("stuck"), level.alias("level"), place.alias("place")
-            return F.struct(*rank, *_fields(calls[place], *_FIELDS, "uses"))
+            return F.struct(*rank, *_fields(calls[place], *_FIELDS))
 
         return F.sort_array(F.transform(_levels(calls), ranked))
 
-    present = F.coalesce(F.array_compact(tool_calls), F.array())
-    return let(F.transform(present, with_uses), ordered)
+    return let(F.transform(tool_calls, with_uses), ordered)
+
+
+def mentioned_ids(tool_calls: Column) -> Column:
+    """Pairs of ``call_id`` and ``mentioned``: each call's own id, and those of other messages."""
+
+    def of_all(calls: Column) -> Column:
+        def of_one(call: Column) -> Column:
+            def pair(mentioned: Column) -> Column:
+                return F.struct(call["id"].alias("call_id"), mentioned.alias("mentioned"))
+
+            elsewhere = F.array_except(_uses(call), calls["id"])
+            return F.transform(F.array_prepend(elsewhere, call["id"]), pair)
+
+        return F.flatten(F.transform(calls, of_one))
+
+    return let(tool_calls, of_all)
 
 
 def call_problems(calls: Column, tools: Mapping[str, Mapping]) -> Column:
@@ -82,6 +96,10 @@ def _named(call_id: Column, names: Column) -> Column:
     return F.transform(names, problem)
 
 
+def _uses(call: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(call["arguments"], F.lit("")), F.lit(_REFERENCE))
+
+
 def _fields(call: Column, *names: str) -> list[Column]:
     return [call[name].alias(name) for name in names]
 

@@ -99,6 +99,19 @@ def test_a_flood_of_messages_with_one_turn_number_is_never_gathered(spark):
     assert all(row.n_messages < 200 and not row.valid for row in rows)
 
 
+def test_a_flood_of_results_to_one_call_is_never_gathered(spark):
+    results = [result("a", str(n)) for n in range(600)]
+    rows = chats(spark, [calling(("a", "any", "1")), *results], part_turns=10, part_messages=100)
+    assert (sum(row.n_results for row in rows), len(rows)) == (600, 7)
+    assert [row.n_calls for row in rows if row.problems] == [1]
+
+
+def test_repeated_rows_do_not_crowd_a_part(spark):
+    copies = spark.range(900).selectExpr("1L conv_id", "id % 3 turn", "'user' role", "'hi' text")
+    (row,) = format_chats(copies, TOOLS, part_messages=100).collect()
+    assert (row.n_messages, row.valid) == (3, True)
+
+
 def test_plain_chats_with_nulls_and_ties(spark):
     rows = [(None, 0, "user", "b"), (None, 0, "user", "a"), (1, None, None, None)]
     messages = constant_frame(spark, rows, "conv_id bigint, turn bigint, role string, text string")
