@@ -98,10 +98,9 @@ def learn_languages(examples: DataFrame) -> LanguageProfiles:
         for part in np.hsplit(counts, [GRAM_BUCKETS])
     )
     log_probabilities = np.log((1 - _SMOOTHING) * grams + _SMOOTHING / GRAM_BUCKETS)
+    uses_script = scripts >= _MIN_SCRIPT_SHARE
     return LanguageProfiles(
-        tuple(languages), log_probabilities.astype(
-            np.float32
-        ), scripts >= _MIN_SCRIPT_SHARE, classes
+        tuple(languages), log_probabilities.astype(np.float32), uses_script, classes
     )
 
 
