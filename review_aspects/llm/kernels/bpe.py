@@ -3,6 +3,7 @@
 import json
 import os
 import string
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -11,9 +12,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from review_aspects.llm.kernels.ragged import as_binary, offsets_of, ranges
+from review_aspects.llm.kernels.words import hash_strings
 
 _MAX_REMEMBERED_BYTES = 24 << 20
-_CHUNKS_PER_CALL = 4096
+_CHUNKS_PER_CALL = 256
+_SPACE = "Ġ"  # how a byte-level vocabulary spells a space
+_SPACED_WORD = r"^ [\pL\pN[:punct:]][^ ]*$"
 # First UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -30,7 +34,6 @@ class ChunkEncoder:
         self._definition = definition
         self._end_id = end_id
         self._punctuation = _safe_punctuation(json.loads(definition))
-        self._tokenizer = None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,39 +68,68 @@ class ChunkEncoder:
         """The place of each distinct chunk in the memory, which learns those it lacks."""
         if self._chunks.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(self._chunks, value_set=chunks).fill_null(-1).to_numpy()
-        known = np.flatnonzero(places >= 0)
-        entries = np.full(len(chunks), -1)
-        entries[places[known]] = known
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._chunks) + np.arange(len(new))
-        self._learn(chunks.take(new))
-        return entries
-
-    def _learn(self, chunks: pa.BinaryArray) -> None:
-        ids, lengths = [self._ids], [np.diff(self._offsets)]
-        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-            texts = chunks[first : first + _CHUNKS_PER_CALL].cast(pa.string()).to_pylist()
-            encodings = self._loaded().encode_batch_fast(texts, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
-            lengths.append(np.fromiter(map(len, lists), np.int64))
-        self._chunks = pa.concat_arrays([self._chunks, chunks])
-        self._ids = np.concatenate(ids)
-        self._offsets = offsets_of(np.concatenate(lengths))
+        hashes = hash_strings(chunks)
+        order = np.argsort(hashes)
+        chunks, hashes = chunks.take(order), hashes[order]
+        slots = np.searchsorted(self._hashes, hashes)
+        entries = self._places.take(slots, mode="clip")
+        # The hash only proposes an entry. After a collision a chunk is merely learned again.
+        new = np.flatnonzero(pc.not_equal(self._chunks.take(entries), chunks))
+        entries[new] = self._learn(chunks.take(new).cast(pa.string()))
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], entries[new])
+        return entries[np.argsort(order)]
+
+    def _learn(self, chunks: pa.StringArray) -> np.ndarray:
+        """Tokenizes and remembers the chunks, and gives their places."""
+        is_word = pc.match_substring_regex(chunks, _SPACED_WORD).to_numpy(zero_copy_only=False)
+        is_word &= self._punctuation is not None
+        words, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
+        ids, lengths = [self._ids], [np.empty(0, np.int64)]
+        for group, tokenize in ((words, self._together), (others, self._one_by_one)):
+            for first in range(0, len(group), _CHUNKS_PER_CALL):
+                found = tokenize(chunks.take(group[first : first + _CHUNKS_PER_CALL]).to_pylist())
+                ids.append(found[0])
+                lengths.append(found[1])
+        order, known = np.concatenate([words, others]), len(self._chunks)
+        ends = len(self._ids) + np.cumsum(np.concatenate(lengths))
+        self._chunks = pa.concat_arrays([self._chunks, chunks.take(order).cast(pa.binary())])
+        self._ids, self._offsets = np.concatenate(ids), np.append(self._offsets, ends)
+        return known + np.argsort(order)
+
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokenizes words as one text, which takes half the time. A space opens each one's ids."""
+        ids = self._one_by_one(["".join(words)])[0]
+        return ids, np.diff(np.flatnonzero(self._opens_word[ids]), append=len(ids))
+
+    def _one_by_one(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(lists), "<u4"), np.array([*map(len, lists)])
 
     def _forget(self) -> None:
-        self._chunks = pa.array([], pa.binary())
+        """Leaves only the empty chunk, so that every lookup finds something to compare."""
+        self._chunks = pa.array([b""], pa.binary())
         self._ids = np.empty(0, "<u4")
-        self._offsets = np.zeros(1, np.int64)
-
-    def _loaded(self) -> Tokenizer:
-        if self._tokenizer is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task owns one core
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer
+        self._offsets = np.zeros(2, np.int64)
+        self._hashes = np.zeros(1, np.uint64)  # ascending, each with its chunk's place
+        self._places = np.zeros(1, np.int32)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task owns one core
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _opens_word(self) -> np.ndarray:
+        """By id, whether the token begins with a space."""
+        vocabulary = self._tokenizer.get_vocab()
+        spaced = [token_id for token, token_id in vocabulary.items() if token.startswith(_SPACE)]
+        return np.isin(np.arange(max(vocabulary.values()) + 1), spaced)
 
 
 def _safe_punctuation(definition: dict) -> np.ndarray | None:
@@ -110,7 +142,8 @@ def _safe_punctuation(definition: dict) -> np.ndarray | None:
         or splitter.get("type") != "ByteLevel"
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
-        or " " in reserved
+        or _SPACE not in definition["model"]["vocab"]
+        or {" ", _SPACE} & set(reserved)
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     ):
         return None

@@ -18,7 +18,7 @@ from review_aspects.llm.kernels.ragged import as_binary, bounded
 from review_aspects.llm.runtime import Shared, id_and_text
 
 BYTES_PER_ID = 4
-CHARACTERS_PER_LOOKUP = 3_000_000  # each lookup passes over all the chunks that are remembered
+CHARACTERS_PER_LOOKUP = 3_000_000  # each distinct word among them is looked up once
 
 
 def load_tokenizer(spark: SparkSession, path: str | None = None, end_id: int = 2) -> Shared:

@@ -21,7 +21,7 @@ from review_aspects.session import overridden
 from tests.llm.corpus import ODD_TEXTS, documents, identified, prose
 from tests.support import rows_of, table_rows
 
-PIECES = [*"ab Z1.,'!|\n\t\r\x1c\x85\xa0 　é天😂", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+PIECES = [*"ab Z1.,'!|\n\t\r\x1c\x85\xa0 　éĠ天😂", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -47,6 +47,14 @@ def test_a_full_memory_is_started_afresh(encoders, monkeypatch):
         assert list(ours.encode(pa.array([text]))[0]) == [*expected, 2]
 
 
+def test_colliding_hashes_change_no_id(encoders, monkeypatch):
+    monkeypatch.setattr(bpe, "hash_strings", lambda chunks: np.ones(len(chunks), np.uint64))
+    ours, library = encoders
+    for text in (prose(3, 2000), prose(3, 2000), prose(4, 50)):
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert list(ours.encode(pa.array([text]))[0]) == [*expected, 2]
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1))))
 def test_any_values_survive_the_byte_coding(values):
