@@ -59,14 +59,18 @@ def band_topics(reviews: DataFrame, words: DataFrame, top_words: int = 10) -> Da
 
 def _count_reviews(reviews: DataFrame, words: DataFrame) -> DataFrame:
     """A band's ``reviews`` per ``word``, per ``topic``, and in all; the other keys are null."""
-    matcher = term_matcher(words.withColumn("term", F.col("word")), F.struct("topic", "word"))
-    tags = F.concat(
-        F.expr("transform(array_distinct(found.word), w -> struct(int(null) topic, w word))"),
-        F.expr("transform(array_distinct(found.topic), t -> struct(t topic, string(null) word))"),
+    # A word is counted by its 64-bit hash and a topic by its number, so one array holds both.
+    entries = words.selectExpr("word AS term", "topic", "xxhash64(word) AS id")
+    matcher = term_matcher(entries, F.struct("topic", "id"))
+    keys = F.concat(F.array_distinct("found.id"), F.array_distinct("found.topic"))
+    meanings = entries.selectExpr(
+        "stack(2, id, int(null), term, bigint(topic), topic, string(null)) AS (key, topic, word)"
     )
     return (
         matcher.tag_longest(spread(reviews.select("band", "comment")), "comment", "found")
-        .select("band", each_and_null(tags).alias("tag"))
-        .groupBy("band", "tag.topic", "tag.word")
+        .select("band", each_and_null(keys).alias("key"))
+        .groupBy("band", "key")
         .agg(F.count("*").alias("reviews"))
+        .join(meanings.distinct(), "key", "left")
+        .select("band", "topic", "word", "reviews")
     )

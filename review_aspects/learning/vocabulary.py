@@ -1,16 +1,30 @@
 """Finds the words of text that is written without spaces, from its statistics alone."""
 
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from review_aspects.functions.batches.characters import portions
+from review_aspects.functions.batches.runs import SINGLES, count_windows, pack_windows
 from review_aspects.functions.text import HAN, clauses
-from review_aspects.session import broadcast_if_small, checkpoint, spread
+from review_aspects.session import broadcast_if_small, checkpoint, overridden, spread
+from review_aspects.sources.filesystem import escape_glob, scratch_folder
 
 _LATIN_WORD = r"([\p{IsLatin}\p{Nd}][\p{IsLatin}\p{Nd}\p{Mn}]+)"
 _NOT_HAN = HAN.replace("[", "[^")
-_FIRST_PASS_LENGTH = 3
+# Longer runs are sharded by a longer start, which spreads the uses of a common word.
+_FIRST_PASS = (SINGLES, range(2, 4), range(4, 13))
+_OPENING_LENGTH = 6
+_CHARACTERS_PER_SHARD = 500_000
+_FREQUENT_SHARE = 2e-6
+# Clauses are short, so the usual 10,000 rows would leave each shard only a few windows per batch.
+_LARGE_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "200000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def distinct_clauses(rows: DataFrame) -> DataFrame:
@@ -37,70 +51,111 @@ def discover_words(
     """
     count = F.col("count")
     characters = texts.agg(F.zeroifnull(F.sum(F.length("clause")))).first()[0]
-    runs = _common_runs(texts, min_count * max_dependence, max_dependence)
-
-    extensions = runs.selectExpr("left(word, length(word) - 1) AS stem", "count AS extended")
-    is_bound = (F.col("word") == F.col("stem")) & (F.col("extended") >= count * max_dependence)
-    free = runs.where(F.col("opens") & (count >= min_count)).join(extensions, is_bound, "anti")
-    cohesive = checkpoint(
-        _with_parts(free, runs)
-        .groupBy("word", "count")
-        .agg(F.max(F.col("head_count") / characters * F.col("tail_count")).alias("by_chance"))
-        .where(count >= F.col("by_chance") * min_cohesion)
-    )
-    compounds = _with_parts(cohesive, cohesive).where(
-        F.greatest("head_count", "tail_count") >= count * compound_ratio
-    )
+    is_free = F.col("opens") & F.col("closes") & (count >= min_count)
+
+    def cohesive(words: DataFrame, known: DataFrame) -> DataFrame:
+        return checkpoint(
+            _with_parts(words, known)
+            .groupBy("word", "count")
+            .agg(F.max(F.col("head_count") / characters * F.col("tail_count")).alias("by_chance"))
+            .where(count >= F.col("by_chance") * min_cohesion)
+        )
+
+    def without_compounds(words: DataFrame, known: DataFrame) -> DataFrame:
+        return checkpoint(
+            _with_parts(words, known)
+            .groupBy("word", "count")
+            .agg(F.max(F.greatest("head_count", "tail_count")).alias("part_count"))
+            .where(F.isnull("part_count") | (F.col("part_count") < count * compound_ratio))
+        )
+
+    with scratch_folder(texts.sparkSession, "character-runs") as folder:
+        shards = characters // _CHARACTERS_PER_SHARD + 1
+        runs = _common_runs(texts, min_count * max_dependence, max_dependence, shards, folder)
+        # Nearly all free runs are compounds of a few frequent words, whose own parts are frequent
+        # too. Settling those first leaves few runs whose parts must be looked up among all others.
+        frequent = checkpoint(runs.where(count >= characters * _FREQUENT_SHARE))
+        free = runs.where(is_free)
+        likely = without_compounds(free, cohesive(frequent.where(is_free), frequent))
+        relevant = _words_and_parts(free, likely)
+        known = cohesive(relevant, _words_and_parts(runs, relevant))
+    chinese = without_compounds(known.join(likely, "word", "semi"), known)
     latin = texts.select(_each_match(F.col("clause"), _LATIN_WORD).alias("word"))
     latin = latin.groupBy("word").count().where(count >= min_count)
-    return cohesive.join(compounds, "word", "anti").select("word").union(latin.select("word"))
+    return chinese.select("word").union(latin.select("word"))
 
 
 def _each_match(text: Column, pattern: str) -> Column:
     return F.explode(F.regexp_extract_all(text, F.lit(pattern)))
 
 
-def _common_runs(texts: DataFrame, needed: float, max_dependence: float) -> DataFrame:
-    """``word, count, opens`` for the common runs of Chinese characters.
+def _common_runs(
+    texts: DataFrame, needed: float, max_dependence: float, shards: int, folder: str
+) -> DataFrame:
+    """``word, count, opens, closes`` for the common runs of Chinese characters, kept in a folder.
+
+    A run of several characters ``opens`` a word unless one character mostly precedes it, and
+    ``closes`` it unless one mostly follows it. A pass shuffles each place in the text once for a
+    whole range of lengths. All uses of a run meet in one shard, so rare runs never become rows.
 
-    A run ``opens`` a word unless one character mostly precedes it. Nearly all long runs are rare,
-    so each pass doubles the length and counts only the runs whose first half is common. From the
-    third pass on that half must also open a word, which ends the passes soon even where long
-    passages recur.
+    A run of 6, 12, 24, ... characters is extended only if it opens a word, which ends the passes
+    soon even where long passages recur.
     """
+    spark = texts.sparkSession
+
+    def count_pass(rows: DataFrame, ranges: Sequence[range], anchored: bool) -> DataFrame:
+        by_shortest = {lengths.start: lengths for lengths in ranges}
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for portion in portions(batch.column(0)):
+                    for lengths in ranges:
+                        yield pack_windows(batch.column(0)[portion], lengths, shards, anchored)
+
+        def count_shard(parcels: pa.Table) -> pa.Table:
+            lengths = by_shortest[parcels["shortest"][0].as_py()]
+            return count_windows(parcels, lengths, needed, max_dependence, _OPENING_LENGTH)
+
+        runs = (
+            rows.mapInArrow(pack, "shortest bigint, shard bigint, windows binary, counts binary")
+            .groupBy("shortest", "shard")
+            .applyInArrow(count_shard, "word string, count bigint, opens boolean, closes boolean")
+        )
+        path = f"{folder}/{min(by_shortest)}"
+        with overridden(spark, _LARGE_BATCHES):
+            runs.write.parquet(path)
+        return spark.read.schema(runs.schema).parquet(escape_glob(path))
+
+    passes = [count_pass(texts.select(F.make_valid_utf8("clause")), _FIRST_PASS, anchored=False)]
     blanked = F.regexp_replace(F.concat(F.lit(" "), "clause"), f"{_NOT_HAN}+", " ")
-    passes, seeds, done, longest = [], None, 0, _FIRST_PASS_LENGTH
-    while seeds is None or not seeds.isEmpty():
-        found = _each_match(blanked, f"(?=(.{HAN}{{{done + 1},{longest}}}))")
+    done = _FIRST_PASS[-1][-1]
+    while not (seeds := passes[-1].where(F.col("opens") & (F.length("word") == done))).isEmpty():
+        found = _each_match(blanked, f"(?=(.{HAN}{{{done + 1},{2 * done + 1}}}))")
         windows = texts.where(F.length("clause") > done).select(found.alias("window"))
-        if seeds is not None:
-            has_seed = F.expr(f"substr(window, 2, {done}) = word")
-            windows = windows.join(broadcast_if_small(seeds.select("word")), has_seed, "semi")
-        most_alike = F.max(F.when(F.col("before") == " ", 0).otherwise(F.col("count")))
-        runs = checkpoint(
-            windows.selectExpr("window", f"explode(sequence({done + 1}, length(window) - 1)) size")
-            .groupBy(F.expr("substr(window, 2, size) AS word"), F.expr("left(window, 1) AS before"))
-            .count()
-            .groupBy("word")
-            .agg(
-                F.sum("count").alias("count"),
-                (most_alike < F.sum("count") * max_dependence).alias("opens"),
-            )
-            .where(F.col("count") >= needed)
-        )
-        passes.append(runs)
-        seeds = runs if seeds is None else runs.where("opens")
-        seeds = seeds.where(F.length("word") == longest)
-        done, longest = longest, 2 * longest
+        has_seed = F.expr(f"substr(window, 2, {done}) = word")
+        windows = windows.join(broadcast_if_small(seeds.select("word")), has_seed, "semi")
+        passes.append(count_pass(windows, [range(done + 1, 2 * done + 1)], anchored=True))
+        done *= 2
     return reduce(DataFrame.union, passes)
 
 
-def _with_parts(words: DataFrame, known: DataFrame) -> DataFrame:
-    """A row per word and cut, with the ``head_count`` and ``tail_count`` of ``known`` parts."""
+def _cuts(words: DataFrame) -> DataFrame:
+    """A row for each way to cut a word into a ``head`` and a ``tail``."""
     cuts = words.where(F.length("word") > 1).selectExpr(
         "word", "count", "explode(sequence(1, length(word) - 1)) AS cut"
     )
+    return cuts.selectExpr("word", "count", "left(word, cut) head", "substr(word, cut + 1) tail")
+
+
+def _words_and_parts(runs: DataFrame, words: DataFrame) -> DataFrame:
+    """Stores the runs that are one of the words, or the head or tail of one."""
+    wanted = checkpoint(_cuts(words).selectExpr("stack(3, word, head, tail) AS word").distinct())
+    return checkpoint(runs.join(broadcast_if_small(wanted), "word", "semi"))
+
+
+def _with_parts(words: DataFrame, known: DataFrame) -> DataFrame:
+    """A row per word and cut, with the ``head_count`` and ``tail_count`` of ``known`` parts."""
+    known = broadcast_if_small(known)
     heads = known.selectExpr("word AS head", "count AS head_count")
     tails = known.selectExpr("word AS tail", "count AS tail_count")
-    with_heads = cuts.join(heads, F.expr("head = left(word, cut)"), "left")
-    return with_heads.join(tails, F.expr("tail = substr(word, cut + 1)"), "left")
+    return _cuts(words).join(heads, "head", "left").join(tails, "tail", "left")

@@ -4,10 +4,14 @@ All words and clauses here are made up for the tests.
 """
 
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from review_aspects.functions.batches.runs import count_windows, pack_windows
 from review_aspects.functions.constants import constant_frame
 from review_aspects.learning.text_classifier import TextClassifier
 from review_aspects.learning.topics import word_topics
@@ -50,6 +54,61 @@ def test_a_long_recurring_run_of_one_character_is_no_word(spark):
     assert words_in(spark, in_varied_company("哈" * 8_000, 6)) == set()
 
 
+def words_by_definition(clauses: list[str]) -> set[str]:
+    uses, neighbours = Counter(), defaultdict(Counter)
+    for text in re.findall("[\u4e00-\u9fff]+", " ".join(clauses)):
+        for start in range(len(text)):
+            for end in range(start + 1, len(text) + 1):
+                uses[text[start:end]] += 1
+                sides = enumerate([text[:start][-1:], text[end : end + 1]])
+                neighbours[text[start:end]].update(side for side in sides if side[1])
+
+    def cuts(word: str) -> list[tuple[str, str]]:
+        return [(word[:cut], word[cut:]) for cut in range(1, len(word))]
+
+    characters = sum(map(len, clauses))
+    cohesive = {
+        word: count
+        for word, count in uses.items()
+        if len(word) > 1
+        and count >= 5
+        and max(neighbours[word].values(), default=0) < count * 0.7
+        and all(count >= uses[head] / characters * uses[tail] * 20 for head, tail in cuts(word))
+    }
+    return {
+        word
+        for word, count in cohesive.items()
+        if all(cohesive.get(part, 0) < 4 * count for cut in cuts(word) for part in cut)
+    }
+
+
+def test_words_follow_the_definition_when_counted_in_many_shards(spark, monkeypatch):
+    monkeypatch.setattr("review_aspects.learning.vocabulary._CHARACTERS_PER_SHARD", 3_000)
+    monkeypatch.setattr("review_aspects.learning.vocabulary._FREQUENT_SHARE", 5e-4)
+    pick = random.Random(7)
+    sizes = [1, 2, 2, 2, 3, 3, 4, 6, 7, 12, 13, 24, 25] * 6
+    words = ["".join(pick.choices(CHARACTERS, k=size)) for size in sizes] + ["-", "😂"]
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    clauses = ["".join(pick.choices(words, weights, k=4)) for _ in range(2_000)] + ["-" * 300_000]
+    expected = words_by_definition(clauses)
+    assert {len(word) for word in expected} >= set(sizes) - {1}
+    assert words_in(spark, [*clauses, "", None]) == expected
+
+
+def test_a_recurring_passage_is_shuffled_once_and_counted_in_full():
+    once, often = (pack_windows(pa.array(["配乐动听"] * n), range(2, 4), 2, False) for n in (1, 900))
+    assert len(often) <= 2
+    assert often.nbytes == once.nbytes
+    runs = count_windows(pa.table(often), range(2, 4), 5, 0.7, 6)
+    assert {tuple(run.values()) for run in runs.to_pylist()} == {
+        ("配乐", 900, True, False),
+        ("乐动", 900, False, False),
+        ("动听", 900, False, True),
+        ("配乐动", 900, True, False),
+        ("乐动听", 900, False, True),
+    }
+
+
 def test_words_that_follow_the_same_word_are_each_others_nearest(spark):
     clauses = ["喜欢配乐", "喜欢旋律", "讨厌反派", "讨厌恶人"] * 50
     vectors = unit_vectors(spark, clauses, ["喜欢", "讨厌", "配乐", "旋律", "反派", "恶人"], sided=True)
