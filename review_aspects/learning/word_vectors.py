@@ -25,15 +25,12 @@ def word_vectors(
     With ``sided``, a context before the word differs from the same one after it. That favours words
     that can stand in for each other over words that merely share a subject.
     """
-    matcher = term_matcher(words.withColumnRenamed("word", "term"), F.col("term"))
-    tokens = matcher.tag_longest(texts, "clause", "words")
     preceding = "'<' || first" if sided else "first"
     pairs = (
-        tokens.select("words", F.posexplode_outer("words").alias("place", "first"))
-        .select("first", F.explode(F.slice("words", F.col("place") + 2, window)).alias("second"))
-        .selectExpr(f"stack(2, first, second, second, {preceding}) AS (word, context)")
+        _ordered_pairs(texts, words, window)
+        .selectExpr(f"stack(2, first, second, second, {preceding}) AS (word, context)", "count")
         .groupBy("word", "context")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     pairs = checkpoint(pairs)
     totals = checkpoint(pairs.groupBy("word").agg(F.sum("count").alias("total")))
@@ -57,6 +54,26 @@ def word_vectors(
     )
 
 
+def _ordered_pairs(texts: DataFrame, words: DataFrame, window: int) -> DataFrame:
+    """``first, second, count``: how often one word follows another within ``window`` words.
+
+    Occurrences are counted by the words' 64-bit hashes, and only the distinct pairs are spelled.
+    """
+    terms = checkpoint(words.selectExpr("word AS term", "xxhash64(word) AS id"))
+    tokens = term_matcher(terms, F.col("id")).tag_longest(texts, "clause", "ids")
+    following = F.explode(F.slice("ids", F.col("place") + 2, window))
+    spellings = broadcast_if_small(terms.distinct())
+    return (
+        tokens.select("ids", F.posexplode_outer("ids").alias("place", "first_id"))
+        .select("first_id", following.alias("second_id"))
+        .groupBy("first_id", "second_id")
+        .count()
+        .join(spellings.toDF("first", "first_id"), "first_id")
+        .join(spellings.toDF("second", "second_id"), "second_id")
+        .select("first", "second", "count")
+    )
+
+
 def _dense(filled: Column, size: int) -> Column:
     """Puts zeros around an ascending, non-empty array of ``slot, value``."""
 

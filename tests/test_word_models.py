@@ -17,6 +17,8 @@ from review_aspects.learning.text_classifier import TextClassifier
 from review_aspects.learning.topics import word_topics
 from review_aspects.learning.vocabulary import discover_words
 from review_aspects.learning.word_vectors import word_vectors
+from review_aspects.session import checkpoint
+from tests.support import final_plan
 
 CHARACTERS = [chr(code) for code in range(0x5000, 0x5400)]
 
@@ -127,6 +129,20 @@ def test_the_rarest_context_still_counts(spark):
     assert vectors["配乐"] @ vectors["旋律"] == pytest.approx(1)
 
 
+def test_occurrences_are_counted_by_number_before_pairs_are_mirrored(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(final_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr("review_aspects.learning.word_vectors.checkpoint", recorded)
+    unit_vectors(spark, ["喜欢配乐", "讨厌反派"] * 9, ["喜欢", "讨厌", "配乐", "反派"])
+    (plan,) = [plan for plan in plans if "Generate stack" in plan]
+    before_mirroring = plan.partition("Generate stack")[2]
+    assert re.search(r"keys=\[\w+#\d+L, \w+#\d+L\], functions=\[partial_count", before_mirroring)
+
+
 def test_small_topics_are_reported(spark):
     clauses = in_varied_company("配乐 动听", 9) + in_varied_company("反派 可恨", 9) + ["-" * 5_000]
     topics = word_topics(clause_frame(spark, clauses).toDF("comment"))
