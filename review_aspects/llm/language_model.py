@@ -10,17 +10,20 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_aspects.llm.expressions import matches
-from review_aspects.llm.runtime import id_and_text, shuffle_partitions, written
+from review_aspects.llm.runtime import id_and_text, shuffle_partitions, workspace, written
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Logarithms are whole millionths, so that sums do not depend on the order of the rows.
 _UNIT = 1_000_000
 _MAX_HASHED_ROWS_PER_TASK = 2_000_000
+# The hash of no words. A null would do, but Spark groups null keys more slowly.
+_NO_CONTEXT = 0
 
 
 @dataclass(frozen=True)
@@ -44,28 +47,30 @@ def count_ngrams(
         raise ValueError("order must be at least 1")
     own = int(leave_one_out)
     uses = (F.count("*") - own).alias("uses")
+    known, lone = F.col("uses") > 0, F.col("context") == _NO_CONTEXT
     positions = _positions(corpus, order)
 
-    unigrams = positions.where(F.col("word_0").isNotNull()).groupBy(F.col("word_0").alias("gram"))
-    unigrams = written(unigrams.agg(uses), f"{folder}/1")
-    words = max((unigrams.agg(F.sum(F.col("uses") + own)).first()[0] or 0) - own, 1)
-    known = F.col("uses") > 0
-    tables = [unigrams.where(known).withColumn("log_ratio", _log(F.col("uses") / words))]
-
-    for n in range(2, order + 1):
-        counts = (
-            positions.where(F.col("reach") >= n)
-            .groupBy(_gram(n - 1, 1).alias("context"), "word_0")
-            .agg(uses)
-            .where(known)
-        )
-        contexts = tables[-1].select(F.col("gram").alias("context"), F.col("uses").alias("total"))
-        table = counts.join(contexts, "context").select(
-            F.xxhash64("context", "word_0").alias("gram"),
-            "uses",
-            _log(F.col("uses") / F.col("total")).alias("log_ratio"),
-        )
-        tables.append(written(table, f"{folder}/{n}"))
+    def counted(*orders: int) -> DataFrame:
+        contexts = F.explode(F.array(*map(_context, orders))).alias("context")
+        grams = positions.select(contexts, F.col("word_0").alias("word")).dropna(subset="context")
+        return grams.groupBy("context", "word").agg(uses).where(known | lone)
+
+    with workspace(corpus.sparkSession, "short-ngrams") as space:
+        # Finding the words costs more than counting them, so one scan serves words and word pairs.
+        short = space.keep(counted(1, 2) if order > 1 else counted(1))
+        unigrams = written(short.where(lone).selectExpr("word AS gram", "uses"), f"{folder}/1")
+        words = max((unigrams.agg(F.sum(F.col("uses") + own)).first()[0] or 0) - own, 1)
+        tables = [unigrams.where(known).withColumn("log_ratio", _log(F.col("uses") / words))]
+
+        for n in range(2, order + 1):
+            counts = short.where(~lone) if n == 2 else counted(n)
+            contexts = tables[-1].selectExpr("gram AS context", "uses AS total")
+            table = counts.join(_with_join_hint(contexts, contexts.count()), "context").select(
+                F.xxhash64("context", "word").alias("gram"),
+                "uses",
+                _log(F.col("uses") / F.col("total")).alias("log_ratio"),
+            )
+            tables.append(written(table, f"{folder}/{n}"))
     return NgramCounts(tuple(tables), words)
 
 
@@ -94,10 +99,10 @@ def backoff_scores(
         *[F.when(F.col("reach") >= n, _gram(n)).alias(f"gram_{n}") for n in range(1, order + 1)],
     )
     rare_tables = {}
-    for n, table in enumerate(counts.tables, 1):
-        common, rare = _split_by_frequency(table, max_broadcast_grams)
+    for n in range(order, 0, -1):
+        common, rare = _split_by_frequency(counts.tables[n - 1], max_broadcast_grams)
         missed = F.col("log_ratio").isNull()
-        # A hit settles its own order and all lower ones, whose keys are therefore cleared.
+        # A hit settles its own order and all lower ones, which are then not looked up.
         still_open = {f"gram_{k}": F.when(missed, F.col(f"gram_{k}")) for k in range(1, n + 1)}
         score = F.coalesce(at_order(n, F.col("log_ratio")), "score")
         rows = rows.join(F.broadcast(common), F.col(f"gram_{n}") == F.col("gram"), "left")
@@ -107,7 +112,7 @@ def backoff_scores(
 
     rows = rows.withColumn("n_words", F.col("reach").isNotNull().cast("int"))
     if rare_tables:
-        is_open = F.coalesce(*[f"gram_{n}" for n in rare_tables]).isNotNull()
+        is_open = reduce(or_, [F.isnotnull(f"gram_{n}") for n in rare_tables])
         settled = rows.where(~is_open).select("doc_id", "score", "n_words")
         rows = settled.unionByName(_look_up_rare(rows.where(is_open), rare_tables, at_order))
 
@@ -161,6 +166,11 @@ def _gram(n: int, back: int = 0) -> Column:
     return reduce(F.xxhash64, [F.col(f"word_{k}") for k in reversed(range(back, back + n))])
 
 
+def _context(n: int) -> Column:
+    """The hash of the n - 1 words before the current one, or null if there are fewer."""
+    return F.when(F.col("reach") >= n, _gram(n - 1, 1) if n > 1 else _NO_CONTEXT)
+
+
 def _log(ratio: Column) -> Column:
     return F.floor(F.log(ratio) * _UNIT + 0.5).cast("int")
 
@@ -179,5 +189,10 @@ def _split_by_frequency(table: DataFrame, most: int) -> tuple[DataFrame, DataFra
     rare_rows = sum(sizes.values()) - taken
     if not rare_rows:
         return common, None
-    fits = rare_rows <= _MAX_HASHED_ROWS_PER_TASK * shuffle_partitions(table.sparkSession)
-    return common, rare.hint("shuffle_hash" if fits else "merge")
+    return common, _with_join_hint(rare, rare_rows)
+
+
+def _with_join_hint(table: DataFrame, rows: int) -> DataFrame:
+    """Asks for a hash join, which sorts nothing, if a task's share of the rows fits in memory."""
+    fits = rows <= _MAX_HASHED_ROWS_PER_TASK * shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash" if fits else "merge")

@@ -6,10 +6,10 @@ from collections import Counter
 import pytest
 import regex
 
-from review_aspects.llm import jobs
+from review_aspects.llm import jobs, language_model, runtime
 from review_aspects.llm.language_model import backoff_scores, count_ngrams
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, identified, prose, runs_python
-from tests.support import table_rows
+from tests.support import final_plan, table_rows
 
 
 def words_of(text: str | None) -> tuple[str, ...]:
@@ -65,6 +65,21 @@ def test_a_score_worked_out_by_hand(spark, tmp_path):
     assert rows[2] == pytest.approx((2, 2, math.log(1 / 4), 2), abs=1e-4)
 
 
+def test_words_and_word_pairs_are_counted_in_one_scan(spark, tmp_path, monkeypatch):
+    plans, written = [], runtime.written
+
+    def recorded(rows, path):
+        plans.append(final_plan(rows))
+        return written(rows, path)
+
+    for module in (runtime, language_model):
+        monkeypatch.setattr(module, "written", recorded)
+    counts = count_ngrams(documents(spark, ["a b a b", "c", None]), str(tmp_path))
+    assert sum("regexp_extract_all" in plan for plan in plans) == 1
+    uses = [sorted(row.uses for row in table.collect()) for table in counts.tables]
+    assert (counts.words, uses) == (5, [[1, 2, 2], [1, 2]])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     counts = count_ngrams(documents(spark, []), str(tmp_path))
     assert backoff_scores(documents(spark, []), counts).count() == 0
