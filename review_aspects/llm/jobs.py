@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from review_aspects.llm.decontamination import benchmark_matches, flag_contamination
 from review_aspects.llm.language_id import identify_languages, learn_languages
-from review_aspects.llm.language_model import backoff_scores, count_ngrams
+from review_aspects.llm.language_model import backoff_scores, count_ngrams, store_words
 from review_aspects.llm.near_duplicates import near_duplicate_groups
 from review_aspects.llm.packing import cut_into_pieces, pack
 from review_aspects.llm.quality import assess_quality
+from review_aspects.llm.runtime import workspace
 from review_aspects.llm.secret_scan import mask_secrets, starter_model
 from review_aspects.llm.token_files import read_token_files, write_token_files
 from review_aspects.llm.tokenization import load_tokenizer, tokenize
 from review_aspects.llm.toxicity import learn_toxicity, score_toxicity
-from review_aspects.session import new_work_folder
+from review_aspects.session import checkpoint, new_work_folder
 
 TOXIC_FROM = 0.7
 
@@ -92,9 +93,11 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 
 def document_perplexity(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
     """Scores every document with the leave-one-out n-gram counts of the whole corpus."""
-    docs = read_table(spark, data_dir, "documents")
-    counts = count_ngrams(docs, new_work_folder(spark, "ngram-counts"), order, leave_one_out=True)
-    return backoff_scores(docs, counts)
+    folder = new_work_folder(spark, "ngram-counts")
+    with workspace(spark, "words") as space:
+        words = store_words(read_table(spark, data_dir, "documents"), space)
+        counts = count_ngrams(words, folder, order, leave_one_out=True)
+        return checkpoint(backoff_scores(words, counts))
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,35 +7,59 @@ lower-cased runs of letters and digits, and n-grams are identified by 64-bit has
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from review_aspects.llm.expressions import matches
-from review_aspects.llm.runtime import id_and_text, shuffle_partitions, workspace, written
+from review_aspects.llm.runtime import (
+    Workspace,
+    id_and_text,
+    shuffle_partitions,
+    workspace,
+    written,
+)
+from review_aspects.session import overridden
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Logarithms are whole millionths, so that sums do not depend on the order of the rows.
 _UNIT = 1_000_000
 _MAX_HASHED_ROWS_PER_TASK = 2_000_000
-# The hash of no words. A null would do, but Spark groups null keys more slowly.
-_NO_CONTEXT = 0
+# N-grams are counted part by part, so that only one part's shuffle files are on disk at a time.
+_PARTS = 2
+# Row groups small enough for a reader to unpack at once, with room for a dictionary of their words.
+_WORD_FILES = {"parquet.block.size": str(16 << 20), "parquet.dictionary.page.size": str(8 << 20)}
+
+
+@dataclass(frozen=True)
+class StoredWords:
+    """A stored table of ``doc_id`` and ``words``, the hashes of a text's words in their order."""
+
+    table: DataFrame
 
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """For n = 1, 2, ..., a stored table of ``gram``, ``uses`` and ``log_ratio``."""
+    """For n = 1, 2, ..., a stored table of ``gram``, ``uses``, ``log_ratio`` and ``gain``.
+
+    The gain is an n-gram's log ratio less the one that it has without its first word.
+    """
 
     tables: tuple[DataFrame, ...]
     words: int
 
 
+def store_words(docs: DataFrame, space: Workspace) -> StoredWords:
+    """Cuts every ``text`` into words once, for documents that are both counted and scored."""
+    with overridden(docs.sparkSession, _WORD_FILES):
+        return StoredWords(space.keep(_words(docs)))
+
+
 def count_ngrams(
-    corpus: DataFrame, folder: str, order: int = 2, leave_one_out: bool = False
+    corpus: DataFrame | StoredWords, folder: str, order: int = 2, leave_one_out: bool = False
 ) -> NgramCounts:
     """Counts every n-gram of every ``text`` up to ``order`` words, into new tables in a folder.
 
@@ -47,35 +71,30 @@ def count_ngrams(
         raise ValueError("order must be at least 1")
     own = int(leave_one_out)
     uses = (F.count("*") - own).alias("uses")
-    known, lone = F.col("uses") > 0, F.col("context") == _NO_CONTEXT
-    positions = _positions(corpus, order)
-
-    def counted(*orders: int) -> DataFrame:
-        contexts = F.explode(F.array(*map(_context, orders))).alias("context")
-        grams = positions.select(contexts, F.col("word_0").alias("word")).dropna(subset="context")
-        return grams.groupBy("context", "word").agg(uses).where(known | lone)
-
-    with workspace(corpus.sparkSession, "short-ngrams") as space:
-        # Finding the words costs more than counting them, so one scan serves words and word pairs.
-        short = space.keep(counted(1, 2) if order > 1 else counted(1))
-        unigrams = written(short.where(lone).selectExpr("word AS gram", "uses"), f"{folder}/1")
+    known = F.col("uses") > 0
+
+    with workspace(_words(corpus).sparkSession, "ngrams") as space:
+        stored = corpus if isinstance(corpus, StoredWords) else store_words(corpus, space)
+        lone = _positions(stored, 1).where(F.col("reach") == 1).select(_gram(1).alias("gram"))
+        unigrams = written(lone.groupBy("gram").agg(uses), f"{folder}/1")
         words = max((unigrams.agg(F.sum(F.col("uses") + own)).first()[0] or 0) - own, 1)
-        tables = [unigrams.where(known).withColumn("log_ratio", _log(F.col("uses") / words))]
+        table = unigrams.where(known).withColumn("log_ratio", _log(F.col("uses") / words))
+        tables = [table.withColumn("gain", F.col("log_ratio") - _log(F.lit(1 / words)))]
 
         for n in range(2, order + 1):
-            counts = short.where(~lone) if n == 2 else counted(n)
-            contexts = tables[-1].selectExpr("gram AS context", "uses AS total")
-            table = counts.join(_with_join_hint(contexts, contexts.count()), "context").select(
-                F.xxhash64("context", "word").alias("gram"),
-                "uses",
-                _log(F.col("uses") / F.col("total")).alias("log_ratio"),
-            )
-            tables.append(written(table, f"{folder}/{n}"))
+            parts = [space.keep(part.agg(uses).where(known)) for part in _grouped(stored, n)]
+            counts = reduce(DataFrame.unionByName, parts)
+            if n == 2:
+                counts = counts.withColumn("ending", F.col("word"))
+            tables.append(written(_with_ratios(counts, tables[-1]), f"{folder}/{n}"))
     return NgramCounts(tuple(tables), words)
 
 
 def backoff_scores(
-    docs: DataFrame, counts: NgramCounts, backoff: float = 0.4, max_broadcast_grams: int = 500_000
+    docs: DataFrame | StoredWords,
+    counts: NgramCounts,
+    backoff: float = 0.4,
+    max_broadcast_grams: int = 500_000,
 ) -> DataFrame:
     """Per ``doc_id``: ``n_words``, the summed natural ``log_score``, and ``perplexity``.
 
@@ -98,66 +117,82 @@ def backoff_scores(
         at_order(0, _log(F.lit(1 / counts.words))).alias("score"),
         *[F.when(F.col("reach") >= n, _gram(n)).alias(f"gram_{n}") for n in range(1, order + 1)],
     )
-    rare_tables = {}
+    rare_tables, rare_rows = {}, 0
     for n in range(order, 0, -1):
-        common, rare = _split_by_frequency(counts.tables[n - 1], max_broadcast_grams)
+        common, rare, left_over = _split_by_frequency(counts.tables[n - 1], max_broadcast_grams)
         missed = F.col("log_ratio").isNull()
         # A hit settles its own order and all lower ones, which are then not looked up.
         still_open = {f"gram_{k}": F.when(missed, F.col(f"gram_{k}")) for k in range(1, n + 1)}
         score = F.coalesce(at_order(n, F.col("log_ratio")), "score")
         rows = rows.join(F.broadcast(common), F.col(f"gram_{n}") == F.col("gram"), "left")
         rows = rows.withColumns({"score": score, **still_open}).drop("gram", "log_ratio")
-        if rare is not None:
-            rare_tables[n] = rare
+        if left_over:
+            rare_tables[f"gram_{n}"] = rare
+            rare_rows += left_over
 
-    rows = rows.withColumn("n_words", F.col("reach").isNotNull().cast("int"))
+    scores = rows.select("doc_id", "score", F.isnotnull("reach").cast("int").alias("n_words"))
     if rare_tables:
-        is_open = reduce(or_, [F.isnotnull(f"gram_{n}") for n in rare_tables])
-        settled = rows.where(~is_open).select("doc_id", "score", "n_words")
-        rows = settled.unionByName(_look_up_rare(rows.where(is_open), rare_tables, at_order))
-
-    totals = rows.groupBy("doc_id").agg(
+        # The ending of a known n-gram is known too, so the gains add up to the longest one's score.
+        open_grams = rows.where(reduce(or_, map(F.isnotnull, rare_tables))).select(
+            "doc_id", F.explode(F.array(*rare_tables)).alias("gram")
+        )
+        gains = _with_join_hint(reduce(DataFrame.unionByName, rare_tables.values()), rare_rows)
+        raised = open_grams.join(gains, "gram").select(
+            "doc_id", (F.col("gain") - penalty).alias("score"), F.lit(0).alias("n_words")
+        )
+        scores = scores.unionByName(raised)
+
+    totals = scores.groupBy("doc_id").agg(
         F.sum("n_words").alias("n_words"), (F.zeroifnull(F.sum("score")) / _UNIT).alias("log_score")
     )
     return totals.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
-def _look_up_rare(
-    rows: DataFrame, tables: dict[int, DataFrame], at_order: Callable[[int, Column], Column]
-) -> DataFrame:
-    """Joins the tables from the highest order down.
+def _grouped(corpus: StoredWords, n: int) -> list[GroupedData]:
+    """The n-grams in disjoint parts, by ``context``, last ``word`` and, beyond pairs, ``ending``.
 
-    Between two joins, a document's words with the same open n-grams are summed. Those that are
-    settled thereby go on as one row.
+    The context is all words but the last, and the ending is all but the first.
     """
-    rows, missed = rows.withColumn("n_words", F.lit(1)), F.col("log_ratio").isNull()
-    for n in sorted(tables, reverse=True):
-        # Rows with nothing to look up at this order are spread by document.
-        keyed = rows.withColumn("gram", F.coalesce(f"gram_{n}", F.xxhash64("doc_id")))
-        score = F.coalesce(at_order(n, F.col("log_ratio")) * F.col("n_words"), "score")
-        rows = keyed.join(tables[n], "gram", "left").withColumn("score", score)
-        lower = {f"gram_{k}": F.when(missed, F.col(f"gram_{k}")) for k in tables if k < n}
-        if lower:
-            reach = F.when(F.coalesce(*lower.values()).isNotNull(), F.col("reach"))
-            alike = rows.withColumns({**lower, "reach": reach}).groupBy("doc_id", "reach", *lower)
-            rows = alike.agg(F.sum("score").alias("score"), F.sum("n_words").alias("n_words"))
-    return rows.select("doc_id", "score", "n_words")
-
-
-def _positions(docs: DataFrame, order: int) -> DataFrame:
+    keys = [_gram(n - 1, 1).alias("context"), _gram(1).alias("word")]
+    if n > 2:
+        keys.append(_gram(n - 1).alias("ending"))
+    grams = _positions(corpus, n).where(F.col("reach") == n)
+    return [grams.where(F.pmod(_gram(n), _PARTS) == part).groupBy(keys) for part in range(_PARTS)]
+
+
+def _with_ratios(counts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The table of one order, from its counts and the table of the order below."""
+    shorter = _with_join_hint(shorter, shorter.count())
+    contexts = shorter.selectExpr("gram AS context", "uses AS total")
+    endings = shorter.selectExpr("gram AS ending", "log_ratio AS below")
+    ratios = counts.join(contexts, "context").select(
+        "ending",
+        F.xxhash64("context", "word").alias("gram"),
+        "uses",
+        _log(F.col("uses") / F.col("total")).alias("log_ratio"),
+    )
+    gain = (F.col("log_ratio") - F.col("below")).alias("gain")
+    return ratios.join(endings, "ending").select("gram", "uses", "log_ratio", gain)
+
+
+def _words(docs: DataFrame | StoredWords) -> DataFrame:
+    if isinstance(docs, StoredWords):
+        return docs.table
+    hashes = F.transform(matches(F.lower("text"), _WORD), lambda word: F.xxhash64(word))
+    return id_and_text(docs).select("doc_id", hashes.alias("words"))
+
+
+def _positions(docs: DataFrame | StoredWords, order: int) -> DataFrame:
     """One row per word, with ``word_k``, the hash of the word k places back.
 
     ``reach`` is the highest order that ends there. A text without words keeps one row of nulls.
     """
-    texts = id_and_text(docs).select("doc_id", matches(F.lower("text"), _WORD).alias("words"))
-    at = F.col("at")
+    texts, at = _words(docs), F.col("at")
     return texts.select("doc_id", "words", F.posexplode_outer("words").alias("at", "word")).select(
         "doc_id",
         F.when(at >= order, order).otherwise(at + 1).alias("reach"),
-        *[
-            F.when(at >= back, F.xxhash64(F.get("words", at - back))).alias(f"word_{back}")
-            for back in range(order)
-        ],
+        F.col("word").alias("word_0"),
+        *[F.get("words", at - back).alias(f"word_{back}") for back in range(1, order)],
     )
 
 
@@ -166,17 +201,12 @@ def _gram(n: int, back: int = 0) -> Column:
     return reduce(F.xxhash64, [F.col(f"word_{k}") for k in reversed(range(back, back + n))])
 
 
-def _context(n: int) -> Column:
-    """The hash of the n - 1 words before the current one, or null if there are fewer."""
-    return F.when(F.col("reach") >= n, _gram(n - 1, 1) if n > 1 else _NO_CONTEXT)
-
-
 def _log(ratio: Column) -> Column:
     return F.floor(F.log(ratio) * _UNIT + 0.5).cast("int")
 
 
-def _split_by_frequency(table: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
-    """At most ``most`` of the commonest n-grams, and the others if there are any."""
+def _split_by_frequency(table: DataFrame, most: int) -> tuple[DataFrame, DataFrame, int]:
+    """At most ``most`` of the commonest n-grams, the others, and the number of those."""
     level = F.floor(4 * F.log2("uses"))  # fewer than 256 values
     sizes = dict(table.groupBy(level).count().collect())
     lowest, taken = max(sizes, default=0) + 1, 0
@@ -185,11 +215,8 @@ def _split_by_frequency(table: DataFrame, most: int) -> tuple[DataFrame, DataFra
             break
         lowest, taken = candidate, taken + sizes[candidate]
     common = table.where(level >= lowest).select("gram", "log_ratio")
-    rare = table.where(level < lowest).select("gram", "log_ratio")
-    rare_rows = sum(sizes.values()) - taken
-    if not rare_rows:
-        return common, None
-    return common, _with_join_hint(rare, rare_rows)
+    rare = table.where(level < lowest).select("gram", "gain")
+    return common, rare, sum(sizes.values()) - taken
 
 
 def _with_join_hint(table: DataFrame, rows: int) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from review_aspects.llm import jobs, language_model, runtime
 from review_aspects.llm.language_model import backoff_scores, count_ngrams
@@ -80,6 +81,29 @@ def test_words_and_word_pairs_are_counted_in_one_scan(spark, tmp_path, monkeypat
     assert (counts.words, uses) == (5, [[1, 2, 2], [1, 2]])
 
 
+def test_a_corpus_that_scores_itself_is_read_once(spark, monkeypatch):
+    texts, reads = [*ODD_TEXTS, prose(1, 80), prose(1, 90)], spark.sparkContext.accumulator(0)
+
+    @F.udf("string", useArrow=False)
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = documents(spark, texts).withColumn("text", counted("text"))
+    monkeypatch.setattr(jobs, "read_table", lambda *_: docs)
+    scores = [row.log_score for row in by_id(jobs.document_perplexity(spark, "", order=3))]
+    assert scores == pytest.approx(log_scores(texts, texts, order=3, own=1), rel=1e-5)
+    assert reads.value == len(texts)
+
+
+def test_rare_ngrams_of_all_orders_share_one_join_and_change_no_digit(spark, tmp_path):
+    docs = documents(spark, [*ODD_TEXTS, *[prose(seed, 80, "a b c") for seed in range(9)]])
+    counts = count_ngrams(docs, str(tmp_path), order=3, leave_one_out=True)
+    joined = backoff_scores(docs, counts, max_broadcast_grams=12)
+    assert final_plan(joined).count("ShuffledHashJoin") == 1
+    assert by_id(joined) == by_id(backoff_scores(docs, counts))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     counts = count_ngrams(documents(spark, []), str(tmp_path))
     assert backoff_scores(documents(spark, []), counts).count() == 0
