@@ -47,6 +47,11 @@ class ChunkEncoder:
         ids = np.insert(self._ids[ranges(starts, lengths)], offsets[1:], self._end_id)
         return ids, offsets + np.arange(len(offsets))
 
+    def narrow_id_type(self) -> str:
+        """The numpy type of 16 bits if that holds every id, and else that of 32."""
+        ids = Tokenizer.from_str(self._definition).get_vocab().values()
+        return "<u2" if max([self._end_id, *ids]) < 1 << 16 else "<u4"
+
     def _cut(self, texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
         text_offsets = offsets_of(pc.binary_length(texts).to_numpy())
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), b"")[0]

@@ -63,3 +63,12 @@ def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     byte_offsets = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
     buffers = [None, byte_offsets, pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def from_binary(rows: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    """The flat values and the offsets of a binary column without nulls."""
+    rows = rows.cast(pa.binary())
+    _, bounds, data = rows.buffers()
+    byte_offsets = np.frombuffer(bounds, np.int32)[rows.offset : rows.offset + len(rows) + 1]
+    values = np.frombuffer(data[byte_offsets[0] : byte_offsets[-1]], dtype)
+    return values, offsets_of(np.diff(byte_offsets) // values.itemsize)

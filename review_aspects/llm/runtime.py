@@ -64,6 +64,13 @@ def computed(rows: DataFrame) -> DataFrame:
         return checkpoint(rows)
 
 
+def computed_after_shuffle(rows: DataFrame) -> DataFrame:
+    """Like ``computed``, and frees the shuffle files. Partitions and their order are kept."""
+    with overridden(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        # A DataFrame takes that setting when it is made.
+        return computed(rows.select("*"))
+
+
 def draw(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame:
     """At most so many of some stored rows, chosen by the hash of their keys.
 

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from review_aspects.llm.kernels import vbyte
-from review_aspects.llm.kernels.ragged import as_binary, as_lists, bounded, offsets_of
-from review_aspects.llm.runtime import Shared, id_and_text, written
-from review_aspects.llm.tokenization import CHARACTERS_PER_LOOKUP, token_counts
+from review_aspects.llm.kernels.ragged import as_binary, as_lists, from_binary, offsets_of
+from review_aspects.llm.runtime import Shared, computed_after_shuffle, id_and_text, written
+from review_aspects.llm.tokenization import encode_texts, token_counts
 from review_aspects.session import broadcast_if_small
 from review_aspects.sources.filesystem import escape_glob
 
@@ -44,8 +44,13 @@ def write_token_files(docs: DataFrame, tokenizer: Shared, folder: str) -> None:
     A null or empty text is stored as the end id alone. Repeated rows are all stored, null ids come
     first, and rows that share an id are ordered by text. No rows give empty tables.
     """
+    ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    id_type = tokenizer.value.narrow_id_type()
+    # No rank is known until all ids are counted, and keeping them costs less than tokenizing again.
+    tokenized = computed_after_shuffle(encode_texts(ordered, tokenizer, id_type))
+
     by_frequency = Window.orderBy(F.desc("uses"), "token_id")  # as many rows as the vocabulary
-    ranks = token_counts(docs, tokenizer).select(
+    ranks = token_counts(tokenized, id_type).select(
         (F.row_number().over(by_frequency) - 1).alias("rank"), "token_id"
     )
     id_of_rank = _ids_by_rank(written(ranks, f"{folder}/ranks"))
@@ -54,13 +59,12 @@ def write_token_files(docs: DataFrame, tokenizer: Shared, folder: str) -> None:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, ids_before = TaskContext.get().partitionId(), 0
-        for batch in bounded(batches, CHARACTERS_PER_LOOKUP):
-            ids, offsets = tokenizer.value.encode(batch["text"])
+        for batch in batches:
+            ids, offsets = from_binary(batch["ids"], id_type)
             yield _blocks(shard, ids_before, batch["doc_id"], rank_of_id.take(ids), offsets)
             ids_before += len(ids)
 
-    ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    blocks = written(ordered.mapInArrow(encode, _BLOCKS), f"{folder}/blocks", "uncompressed")
+    blocks = written(tokenized.mapInArrow(encode, _BLOCKS), f"{folder}/blocks", "uncompressed")
     sizes = blocks.select("shard", F.explode("lengths").alias("length")).groupBy("shard")
     start = F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")  # one row per file
     shards = sizes.agg(F.sum("length").alias("ids")).select("shard", start.alias("start"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_aspects.llm.kernels.bpe import ChunkEncoder
-from review_aspects.llm.kernels.ragged import as_binary, bounded
+from review_aspects.llm.kernels.ragged import as_binary, bounded, from_binary
 from review_aspects.llm.runtime import Shared, id_and_text
 
 BYTES_PER_ID = 4
@@ -33,23 +33,32 @@ def load_tokenizer(spark: SparkSession, path: str | None = None, end_id: int = 2
 
 def tokenize(docs: DataFrame, tokenizer: Shared) -> DataFrame:
     """``doc_id`` and ``ids`` for each row. A null or empty text has only the end id."""
+    return encode_texts(id_and_text(docs), tokenizer, "<u4")
+
+
+def encode_texts(texts: DataFrame, tokenizer: Shared, id_type: str) -> DataFrame:
+    """Tokenizes the rows of ``id_and_text`` in their order, into ``ids`` of a numpy type."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, CHARACTERS_PER_LOOKUP):
-            ids = as_binary(*tokenizer.value.encode(batch["text"]))
+            values, offsets = tokenizer.value.encode(batch["text"])
+            ids = as_binary(values.astype(id_type, copy=False), offsets)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    return id_and_text(docs).mapInArrow(encode, "doc_id bigint, ids binary")
+    return texts.mapInArrow(encode, "doc_id bigint, ids binary")
 
 
-def token_counts(docs: DataFrame, tokenizer: Shared) -> DataFrame:
-    """``token_id`` and ``uses`` over all documents: at most one row per id of the vocabulary."""
+def token_counts(tokenized: DataFrame, id_type: str) -> DataFrame:
+    """``token_id`` and ``uses`` over all ``ids``: at most one row per id of the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, CHARACTERS_PER_LOOKUP):
-            uses = np.bincount(tokenizer.value.encode(batch["text"])[0])
-            used = np.flatnonzero(uses)
-            yield pa.record_batch({"token_id": used, "uses": uses[used]})
-
-    partial = id_and_text(docs).mapInArrow(count, "token_id bigint, uses bigint")
+        uses = np.zeros(0, np.int64)
+        for batch in batches:
+            more = np.bincount(from_binary(batch["ids"], id_type)[0], minlength=len(uses))
+            more[: len(uses)] += uses
+            uses = more
+        used = np.flatnonzero(uses)
+        yield pa.record_batch({"token_id": used, "uses": uses[used]})
+
+    partial = tokenized.select("ids").mapInArrow(count, "token_id bigint, uses bigint")
     return partial.groupBy("token_id").agg(F.sum("uses").alias("uses"))

@@ -4,6 +4,7 @@ import os
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +93,30 @@ def test_files_give_back_all_ids_in_order(spark, tmp_path, library_ids):
     assert sum(len(block["control"] + block["data"]) for block in blocks) < 1.3 * uses.sum()
 
 
+def test_each_text_is_tokenized_once(spark, tmp_path, library_ids):
+    texts, encoded = [*ODD_TEXTS, prose(5, 300)], spark.sparkContext.accumulator(0)
+
+    class CountingEncoder(bpe.ChunkEncoder):
+        def encode(self, texts):
+            encoded.add(len(texts))
+            return super().encode(texts)
+
+    definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    tokenizer = SimpleNamespace(value=CountingEncoder(definition, end_id=2))
+    write_token_files(documents(spark, texts), tokenizer, str(tmp_path))
+    stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [list(np.frombuffer(row.ids, "<u4")) for row in stored] == [*map(library_ids, texts)]
+    assert encoded.value == len(texts)
+
+
+@pytest.mark.parametrize("end_id", [2**16 - 1, 2**16])
+def test_ids_around_sixteen_bits_survive(spark, tmp_path, library_ids, end_id):
+    tokenizer = load_tokenizer(spark, end_id=end_id)
+    write_token_files(documents(spark, ["One two"]), tokenizer, str(tmp_path))
+    ids = np.frombuffer(read_token_files(spark, str(tmp_path)).first().ids, "<u4")
+    assert list(ids) == [*library_ids("One two")[:-1], end_id]
+
+
 def test_no_documents_give_empty_files(spark, tmp_path):
     write_token_files(documents(spark, []), load_tokenizer(spark), str(tmp_path))
     assert read_token_files(spark, str(tmp_path)).count() == 0
